@@ -49,7 +49,7 @@ class GroupCoresets(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         groups = _condensed(stream, self.coresets.keys, self.size, 1, self.dimension).groupBy(*self.coresets.keys)
         changed = groups.applyInPandasWithState(
-            partial(_fold_into_state, size=self.size),
+            partial(_fold_into_state, size=self.size, columns=self.coresets.schema.names),
             self.coresets.schema,
             ", ".join(f"{name} {kind}" for name, kind in _STATE_COLUMNS.items()),
             "update",
@@ -126,7 +126,9 @@ def _condensed(rows: DataFrame, keys: Sequence[str], size: int, members: int, di
     return apply_per_chunk(points, keys, step, SUMMARY, chunk_rows, ["point_id"])
 
 
-def _fold_into_state(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, size: int) -> Iterator[pd.DataFrame]:
+def _fold_into_state(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, size: int, columns: list[str]
+) -> Iterator[pd.DataFrame]:
     summary = dict(zip(_STATE_COLUMNS, state.get)) if state.exists else dict.fromkeys(_STATE_COLUMNS, ())
     for part in parts:
         rows = {name: np.array([*summary[name], *part[name].to_numpy()]) for name in _STATE_COLUMNS}
@@ -134,7 +136,8 @@ def _fold_into_state(key: tuple, parts: Iterator[pd.DataFrame], state: GroupStat
     state.update(tuple(summary[name].tolist() for name in _STATE_COLUMNS))
     by_id = np.argsort(summary["point_id"])
     weights = summary["weight"][by_id]
-    yield pd.DataFrame([(*key, weights.sum(), summary["point_id"][by_id], weights, summary["reach"].max())])
+    coreset = (*key, weights.sum(), summary["point_id"][by_id], weights, summary["reach"].max())
+    yield pd.DataFrame([coreset], columns=columns, dtype=object)
 
 
 def _centers_of_lanes(rows: dict, k: int, z: int) -> dict:
