@@ -4,7 +4,6 @@ A distance is always the square root of the squared differences added in coordin
 helpers add in the same order, so ties and inclusive radii are decided alike wherever they are computed.
 """
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,15 +15,12 @@ UNROLLED_DIMENSIONS = 32
 
 def is_finite_vector(vector: str = "features") -> Column:
     """Whether a vector is non-empty and free of nulls, NaN and infinities. Never null."""
-    # array_contains is null, rather than false, for an array that holds a null.
-    numbers = ~F.array_contains(vector, math.nan)
-    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
-    return F.coalesce(numbers & bounded, F.lit(False))
+    return F.expr(f"coalesce({_finite_sql(vector)}, false)")
 
 
 def is_point(dimension: int, vector: str = "features") -> Column:
     """Whether a vector holds exactly ``dimension`` finite numbers. Never null."""
-    return F.array_size(vector).eqNullSafe(dimension) & is_finite_vector(vector)
+    return F.expr(f"coalesce(array_size({vector}) = {dimension} AND {_finite_sql(vector)}, false)")
 
 
 def coordinates_sql(vector: str, dimension: int) -> list[str]:
@@ -63,3 +59,9 @@ def distance(left: str, right: str, dimension: int | None = None) -> Column:
 def distance_to(position: list[float], vector: str = "features") -> Column:
     """Euclidean distance from a vector column to one fixed position."""
     return distance(vector, f"array({', '.join(literals_sql(position))})", len(position))
+
+
+def _finite_sql(vector: str) -> str:
+    # array_contains is null, rather than false, for an array that holds a null.
+    numbers = f"NOT array_contains({vector}, double('NaN'))"
+    return f"{numbers} AND array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')"

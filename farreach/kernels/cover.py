@@ -1,14 +1,24 @@
-"""Greedy covers of a weighted point set whose distance matrix fits in a task.
+"""Greedy covers of a weighted point set that fits in a task.
 
 The greedy rule is that of Charikar, Khuller, Mount and Narasimhan (2001); the widened radii for weighted
 summaries follow Ceccarello, Pietracaprina and Pucci (2019).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from farreach.kernels.geometry import distance_matrix, least_positive
+from farreach.kernels.geometry import distance_matrix, distances, least_positive, total_weight
+from farreach.kernels.neighbours import ball_sums
+
+
+class Cover(NamedTuple):
+    """Rows of the centers in order of choice, their ball weights then, and the weight each was first to cover."""
+
+    centers: list[int]
+    ball_weights: list[int]
+    covered: list[int]
 
 
 def radius_factors(alpha: float) -> tuple[float, float]:
@@ -16,27 +26,25 @@ def radius_factors(alpha: float) -> tuple[float, float]:
     return 1.0 + 2.0 * alpha, 3.0 + 4.0 * alpha
 
 
-def cover_greedily(
-    matrix: np.ndarray, weight: np.ndarray, k: int, ball_radius: float, cover_radius: float
-) -> tuple[list[int], list[int]]:
-    """Rows of up to ``k`` heaviest balls, and the weight that each was first to cover.
-
-    Ball weights are computed once and then lowered by whatever each center covers.
-    """
+def cover_by_matrix(matrix: np.ndarray, weight: np.ndarray, k: int, ball_radius: float, cover_radius: float) -> Cover:
+    """The greedy cover of a set so small that all its distances can be kept."""
     in_ball = matrix <= ball_radius
-    ball_weight = np.einsum("ij,j->i", in_ball, weight)
-    waiting = np.flatnonzero(weight)
-    centers, covered = [], []
-    for _ in range(k):
-        if not len(waiting):
-            break
-        center = ball_weight.argmax()
-        reached = matrix[center, waiting] <= cover_radius
-        taken, waiting = waiting[reached], waiting[~reached]
-        ball_weight -= np.einsum("ij,i->j", in_ball[taken], weight[taken])
-        centers.append(center)
-        covered.append(weight[taken].sum())
-    return centers, covered
+    return _cover_greedily(
+        weight,
+        k,
+        lambda rows: np.einsum("ij,i->j", in_ball[rows], weight[rows]),
+        lambda center, rows: matrix[center, rows] <= cover_radius,
+    )
+
+
+def cover_by_tree(points: np.ndarray, weight: np.ndarray, k: int, ball_radius: float, cover_radius: float) -> Cover:
+    """The same cover, in memory that is linear in the points."""
+    return _cover_greedily(
+        weight,
+        k,
+        lambda rows: ball_sums(points, points[rows], weight[rows], ball_radius),
+        lambda center, rows: distances(points[rows], points[center]) <= cover_radius,
+    )
 
 
 def first_guess(matrix: np.ndarray) -> float:
@@ -46,33 +54,52 @@ def first_guess(matrix: np.ndarray) -> float:
     return float(matrix[~np.eye(len(matrix), dtype=bool)].min()) / 2
 
 
-def _guesses(matrix: np.ndarray, radius: float) -> Iterator[float]:
-    while True:
-        yield radius
-        radius = 2 * radius or least_positive(matrix) / 2
-
-
 def cover_by_doubling(group: dict, k: int, z: int, alpha: float) -> dict:
     """The cover at the first radius guess that leaves at most ``z`` of the weight out."""
-    weight = group["weight"]
-    total = sum(weight.tolist())
-    if total > np.iinfo(np.int64).max:
-        raise OverflowError("the weights of a group add up to more than a bigint holds")
+    weight, total = group["weight"], total_weight(group["weight"])
     matrix = distance_matrix(group["features"], group["features"])
     first = first_guess(matrix[: k + z + 1, : k + z + 1])
-    ball, cover = radius_factors(alpha)
+    ball, reach = radius_factors(alpha)
     attempts = (
-        (guesses, radius, *cover_greedily(matrix, weight, k, ball * radius, cover * radius))
+        (guesses, radius, cover_by_matrix(matrix, weight, k, ball * radius, reach * radius))
         for guesses, radius in enumerate(_guesses(matrix, first), start=1)
     )
-    guesses, radius, centers, covered = next(attempt for attempt in attempts if total - sum(attempt[-1]) <= z)
+    guesses, radius, cover = next(attempt for attempt in attempts if total - sum(attempt[-1].covered) <= z)
     return {
-        "center_id": np.arange(len(centers)),
-        "point_id": group["point_id"][centers],
-        "features": group["features"][centers],
-        "covered_weight": np.array(covered, dtype=np.int64),
+        "center_id": np.arange(len(cover.centers)),
+        "point_id": group["point_id"][cover.centers],
+        "features": group["features"][cover.centers],
+        "covered_weight": np.array(cover.covered, dtype=np.int64),
         "first_radius": first,
         "final_radius": radius,
         "guesses": guesses,
-        "uncovered_weight": total - sum(covered),
+        "uncovered_weight": total - sum(cover.covered),
     }
+
+
+def _guesses(matrix: np.ndarray, radius: float) -> Iterator[float]:
+    while True:
+        yield radius
+        radius = 2 * radius or least_positive(matrix) / 2
+
+
+def _cover_greedily(
+    weight: np.ndarray,
+    k: int,
+    share_in_balls: Callable[[np.ndarray], np.ndarray],
+    is_covered: Callable[[int, np.ndarray], np.ndarray],
+) -> Cover:
+    """Ball weights are computed once, and then lowered by the share of whatever the last center covered."""
+    waiting, cover = np.flatnonzero(weight), Cover([], [], [])
+    ball_weight = share_in_balls(waiting)
+    while len(waiting):
+        center = ball_weight.argmax()
+        reached = is_covered(center, waiting)
+        taken, waiting = waiting[reached], waiting[~reached]
+        cover.centers.append(center)
+        cover.ball_weights.append(ball_weight[center])
+        cover.covered.append(weight[taken].sum())
+        if len(cover.centers) == k or not len(waiting):
+            break
+        ball_weight -= share_in_balls(taken)
+    return cover

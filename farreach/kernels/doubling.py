@@ -7,18 +7,34 @@ Because it only doubles, errors do not pile up: a cell reaches at most twice the
 four times the radius that the allowed number of centers could achieve.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 
-from farreach.kernels.fit import fit_summary
-from farreach.kernels.geometry import distance_matrix, distances, least_positive
-from farreach.kernels.traversal import totals_by, traverse
+from farreach.kernels.fit import LEAST_SUMMARY, fit_summary, spread_bound
+from farreach.kernels.geometry import distance_matrix, least_positive, separated, totals_by
+from farreach.kernels.traversal import traverse, weighted_picks
 
-SUMMARY = "point_id long, features array<double>, cell long, weight long, reach double, scale double"
+PROMISED_FACTOR = 24
 
 # The scale of rows that have not been folded into a running summary yet.
 UNFOLDED = -1.0
 
 
+def to_bytes(summary: dict) -> bytes:
+    """A summary as one value for a row or the state store. Joining such values lines their rows up."""
+    records = np.empty(len(summary["cell"]), _record(summary["features"].shape[1]))
+    for name in records.dtype.names:
+        records[name] = summary[name]
+    return records.tobytes()
+
+
+def from_bytes(parts: Iterable[bytes], dimension: int) -> dict:
+    """The rows of several summaries, one after the other."""
+    records = np.frombuffer(b"".join(parts), _record(dimension))
+    return {name: np.asfortranarray(records[name]) for name in records.dtype.names}
+
+
 def condense(chunk: dict, size: int, members: int) -> dict:
     """Raw points as at most ``size`` cells of at most ``members`` rows each."""
     stops, _, owner, nearest = traverse(chunk["features"], size)
@@ -31,40 +47,37 @@ def fold(rows: dict, size: int, members: int) -> dict:
     heads = np.flatnonzero(rows["weight"])
     features = np.asfortranarray(rows["features"][heads])
     scale = max(rows["scale"].max(), _power_of_two(rows["reach"].max(where=rows["scale"] == UNFOLDED, initial=0.0)))
-    while len(kept := _separated(features, scale, size + 1)) > size:
+    while len(kept := separated(features, scale, size + 1)) > size:
         scale = 2 * scale or _power_of_two(least_positive(distance_matrix(features[kept], features[kept])))
     to_kept = distance_matrix(features, features[kept])
     return _merged(rows, heads, heads[kept][to_kept.argmin(axis=1)], to_kept.min(axis=1), members, scale)
 
 
 def centers_of(rows: dict, k: int, z: int) -> dict:
-    """Centers for all points behind several summaries whose cells keep ``z + 1`` members.
+    """Centers within 24 times the optimum for all points behind summaries whose cells keep ``z + 1`` members.
 
-    The kept members are real points, so they can be covered within four times the optimum. A cell that has
-    dropped members cannot be left out entirely, and is less than twenty times the optimum across.
+    Usually a fit to the representatives proves itself that good. Otherwise the members are fitted: they are real
+    points, so they can be covered within four times the optimum, and a cell that has dropped members cannot be
+    left out entirely and is less than twenty times the optimum across.
     """
-    heads = np.flatnonzero(rows["weight"])
-    stops, _, owner, nearest = traverse(rows["features"][heads], k + z)
-    merged = _merged(rows, heads, heads[stops][owner], nearest, z + 1, UNFOLDED)
-    centers, _ = fit_summary(merged["features"], np.ones_like(merged["weight"]), k, z, reach=0.0)
-    return {
-        "center_id": merged["point_id"][centers],
-        "features": merged["features"][centers],
-        "n_points": rows["weight"].sum(),
-    }
+    heads, cells = np.flatnonzero(rows["weight"]), ("point_id", "features", "weight", "reach")
+    fitted = weighted_picks({name: rows[name][heads] for name in cells}, max(LEAST_SUMMARY, k + z + 1))
+    fit = fit_summary(fitted["features"], fitted["weight"], k, z, fitted["reach"].max())
+    if fit.upper_bound > PROMISED_FACTOR * max(fit.lower_bound, spread_bound(rows["features"], k, z)):
+        stops, _, owner, nearest = traverse(rows["features"][heads], k + z)
+        fitted = _merged(rows, heads, heads[stops][owner], nearest, z + 1, UNFOLDED)
+        fit = fit_summary(fitted["features"], np.ones_like(fitted["weight"]), k, z, reach=0.0)
+    centers = {"center_id": fitted["point_id"][fit.centers], "features": fitted["features"][fit.centers]}
+    return centers | {"n_points": rows["weight"].sum()}
 
 
-def _power_of_two(value: float) -> float:
-    return float(np.exp2(np.ceil(np.log2(value)))) if value else 0.0
+def _record(dimension: int) -> np.dtype:
+    whole = [(name, "<i8") for name in ("point_id", "cell", "weight")]
+    return np.dtype([*whole, ("reach", "<f8"), ("scale", "<f8"), ("features", "<f8", (dimension,))])
 
 
-def _separated(features: np.ndarray, scale: float, most: int) -> list[int]:
-    """The first ``most`` rows that are each more than ``scale`` from all the ones taken before."""
-    kept, free = [], np.ones(len(features), dtype=bool)
-    while len(kept) < most and free.any():
-        kept.append(free.argmax())
-        free &= distances(features, features[kept[-1]]) > scale
-    return kept
+def _power_of_two(value: float) -> float:
+    return float(np.exp2(np.ceil(np.log2(value)))) if value else 0.0
 
 
 def _merged(rows: dict, heads: np.ndarray, targets: np.ndarray, moves: np.ndarray, members: int, scale: float) -> dict:

@@ -1,20 +1,32 @@
 """Choosing centers, and their number, on a summary that fits in a task."""
 
 from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
 
-from farreach.kernels.cover import cover_greedily
-from farreach.kernels.geometry import distance_matrix, least_positive
-from farreach.kernels.traversal import totals_by, traverse
+from farreach.kernels.cover import cover_by_matrix
+from farreach.kernels.geometry import distance_matrix, least_positive, totals_by
+from farreach.kernels.traversal import traverse
+
+# A summary of this many rows is still fitted in milliseconds, so there is no point in a smaller one.
+LEAST_SUMMARY = 256
 
 _RADIUS_STEP = 1.02
 _POLISH_PASSES = 3
 _CLEAR_SEPARATION = 2.5
 
 
-def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach: float) -> tuple[list[int], float]:
-    """Rows of up to ``k`` good centers, and a lower bound on the best objective of the summarized points.
+class Fit(NamedTuple):
+    """Rows of the chosen centers, an upper bound on their objective, and a lower bound on the best possible one."""
+
+    centers: list[int]
+    upper_bound: float
+    lower_bound: float
+
+
+def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach: float) -> Fit:
+    """Up to ``k`` good centers for the points behind a summary, each of which is within ``reach`` of its row.
 
     Two radius searches supply candidates. The first widens its balls by the summary's ``reach``, so that it
     succeeds at every radius from the optimum up: it ends within ``3 * optimum + 5 * reach``, and where it fails
@@ -24,7 +36,7 @@ def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach:
     matrix, total, covers = distance_matrix(features, features), weight.sum(), []
 
     def feasible(ball_radius: float, cover_radius: float) -> bool:
-        centers, covered = cover_greedily(matrix, weight, k, ball_radius, cover_radius)
+        centers, _, covered = cover_by_matrix(matrix, weight, k, ball_radius, cover_radius)
         covers.append(centers)
         return bool(total - sum(covered) <= z)
 
@@ -38,11 +50,16 @@ def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach:
         bound = ladder[max(0, bisect_left(ladder, True, key=feasible_widened) - 1)]
     bisect_left(np.unique(matrix), True, key=lambda width: feasible(width, 2 * width))
 
-    # Two of the first k + z + 1 farthest-first picks share a center in any solution.
-    gaps = traverse(features, k + z + 1)[1]
-    bound = max(bound, gaps[-1] / 2 if len(gaps) > k + z else 0.0)
+    bound = max(bound, spread_bound(features, k, z))
     best = min(covers, key=lambda centers: _objective(matrix[centers].min(axis=0), weight, z))
-    return _polished(matrix, weight, best, k, z), bound * (1 - 1e-9)
+    best = _polished(matrix, weight, best, k, z)
+    return Fit(best, _objective(matrix[best].min(axis=0), weight, z) + reach, bound * (1 - 1e-9))
+
+
+def spread_bound(features: np.ndarray, k: int, z: int) -> float:
+    """A lower bound on the objective: two of the first ``k + z + 1`` farthest-first picks share a center."""
+    gaps = traverse(features, k + z + 1)[1]
+    return gaps[-1] / 2 if len(gaps) > k + z else 0.0
 
 
 def natural_budget(features: np.ndarray, weight: np.ndarray, max_k: int, max_share: float) -> tuple[int, int]:

@@ -16,8 +16,9 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Distance from every left point to every right point, filled in strips that stay in the CPU cache."""
-    matrix = np.empty((len(left), len(right)))
-    right = np.asfortranarray(right)
+    if len(left) * len(right) <= _CACHED_VALUES:
+        return distances(left[:, None], right)
+    matrix, right = np.empty((len(left), len(right))), np.asfortranarray(right)
     strip = max(1, _CACHED_VALUES // len(right))
     for start in range(0, len(left), strip):
         matrix[start : start + strip] = distances(left[start : start + strip, None], right)
@@ -29,6 +30,15 @@ def least_positive(matrix: np.ndarray) -> float:
     return float(matrix.min(where=matrix > 0, initial=np.inf))
 
 
+def separated(points: np.ndarray, gap: float, most: int) -> list[int]:
+    """The first ``most`` rows that are each more than ``gap`` from all the ones taken before."""
+    kept, free = [], np.ones(len(points), dtype=bool)
+    while len(kept) < most and free.any():
+        kept.append(int(free.argmax()))
+        free &= distances(points, points[kept[-1]]) > gap
+    return kept
+
+
 def hull_corners(points: np.ndarray) -> np.ndarray:
     """Corners of the convex hull of planar points, counterclockwise."""
     points = points[np.lexsort((points[:, 1], points[:, 0]))]
@@ -64,13 +74,26 @@ def planar_diameter(points: np.ndarray) -> float:
     return float(max(distances(end[:, None], corners[nearby]).max() for end in ends))
 
 
-def component_roots(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the lowest node that the edges connect each one to."""
-    root = np.arange(n_nodes)
-    while len(sources):
+def joined(root: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Add edges to a graph whose nodes are numbered from 0. ``root`` is the lowest node connected to each node."""
+    root = root.copy()
+    while (apart := root[sources] != root[targets]).any():
+        sources, targets = root[sources[apart]], root[targets[apart]]
         np.minimum.at(root, np.maximum(sources, targets), np.minimum(sources, targets))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
-        apart = root[sources] != root[targets]
-        sources, targets = root[sources[apart]], root[targets[apart]]
     return root
+
+
+def totals_by(owner: np.ndarray, values: np.ndarray, size: int, combine: np.ufunc = np.add) -> np.ndarray:
+    """Non-negative ``values`` combined per owner, keeping their type so that large weights stay exact."""
+    totals = np.zeros(size, dtype=values.dtype)
+    combine.at(totals, owner, values)
+    return totals
+
+
+def total_weight(weight: np.ndarray) -> int:
+    """The sum of the weights. NumPy would wrap around silently where it exceeds a bigint."""
+    if weight.sum(dtype=float) > 2.0**62 and sum(weight.tolist()) > np.iinfo(np.int64).max:
+        raise OverflowError("the weights add up to more than a bigint holds")
+    return int(weight.sum())

@@ -1,74 +1,125 @@
-"""Exact nearest-center search for a batch of points."""
+"""A k-d tree that answers a whole batch of queries at once, and the exact nearest-center search built on it."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from farreach.kernels.geometry import distances
+from farreach.kernels.geometry import distance_matrix, distances
 
 NO_CENTER = np.iinfo(np.int64).max
 
-_SCANNED_CENTERS = 128
+# Up to this many centers, comparing a point with all of them is faster than a search.
+SCANNED_CENTERS = 128
+
+_SCANNED_POINTS = 4096
 _SEARCH_BATCH = 16_384
 
 
-class CenterTree:
-    """A balanced k-d tree over centers, searched one level at a time for a whole batch of points.
+class Reached(NamedTuple):
+    """Each of the ``queries`` reaches the ``span`` leaves that start at its entry in ``leaves``.
 
-    Nodes are numbered from 1 as in a heap. Centers are referred to by their row in ``ids``, which is sorted,
-    so the lowest row is the lowest id.
+    If they are ``enclosed``, all of their points are in reach of the whole query box.
     """
 
-    def __init__(self, ids: np.ndarray, features: np.ndarray, leaf_size: int = 8):
-        kept = _two_lowest_per_position(ids, features)
-        self.ids, self.features = ids[kept], features[kept]
-        self.depth = max(0, (len(kept) // leaf_size).bit_length() - 1)
-        n_leaves, dimension = 1 << self.depth, features.shape[1]
+    queries: np.ndarray
+    leaves: np.ndarray
+    span: int = 1
+    enclosed: bool = False
+
+
+class KdTree:
+    """A balanced tree whose nodes are numbered from 1 as in a heap.
+
+    Attributes:
+        boxes: the lowest and the highest coordinates under each node.
+        rows: for each leaf, the rows of ``features`` in it. A few rows occur twice, so that all leaves are equally big.
+        is_filler: where in ``rows`` these second copies stand.
+    """
+
+    def __init__(self, features: np.ndarray, leaf_size: int):
+        self.features, self.depth = features, max(0, (len(features) // leaf_size).bit_length() - 1)
+        self.n_leaves = n_leaves = 1 << self.depth
         self.axis, self.split = np.zeros(n_leaves, dtype=np.int64), np.zeros(n_leaves)
-        self.boxes = np.zeros((2, 2 * n_leaves, dimension))
+        self.boxes = np.zeros((2, 2 * n_leaves, features.shape[1]))
 
-        # Repeating a few centers gives all nodes of a level the same size.
-        members = np.resize(np.arange(len(kept)), -(-len(kept) // n_leaves) * n_leaves)
+        slots = np.arange(-(-len(features) // n_leaves) * n_leaves)
+        filled = features.T.take(slots, axis=1, mode="wrap")
         for level in range(self.depth + 1):
             nodes = np.arange(1 << level, 2 << level)
-            members = members.reshape(len(nodes), -1)
-            spread = self.features.T[:, members]
+            slots = slots.reshape(len(nodes), -1)
+            spread = filled.take(slots, axis=1)
             self.boxes[:, nodes] = spread.min(axis=2).T, spread.max(axis=2).T
             if level < self.depth:
-                self.axis[nodes] = (self.boxes[1, nodes] - self.boxes[0, nodes]).argmax(axis=1)
-                middle = members.shape[1] // 2
-                halves = self.features[members, self.axis[nodes, None]].argpartition(middle, axis=1)
-                members = np.take_along_axis(members, halves, axis=1)
-                self.split[nodes] = self.features[members[:, middle], self.axis[nodes]]
-        self.members = np.sort(members, axis=1)
-        self.member_features = self.features[self.members]
+                self.axis[nodes] = widest = (self.boxes[1, nodes] - self.boxes[0, nodes]).argmax(axis=1)
+                middle = slots.shape[1] // 2
+                halves = spread[widest, np.arange(len(nodes))].argpartition(middle, axis=1)
+                slots = np.take_along_axis(slots, halves, axis=1)
+                self.split[nodes] = filled[widest, slots[:, middle]]
+        self.rows, self.is_filler = slots % len(features), slots >= len(features)
+
+    @property
+    def leaf_boxes(self) -> np.ndarray:
+        return self.boxes[:, self.n_leaves :]
 
     def home_leaf(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose share of space holds each point."""
         rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
             node = 2 * node + (points[rows, self.axis[node]] >= self.split[node])
-        return node - (1 << self.depth)
+        return node - self.n_leaves
 
     def leaves_within(self, points: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a leaf whose share of space comes within its bound, ordered by row."""
+        """Pairs of a point's row and a leaf whose share of space comes within the point's bound."""
         shares = np.empty_like(self.boxes)
         shares[0], shares[1] = -np.inf, np.inf
         for level in range(self.depth):
             nodes = np.arange(1 << level, 2 << level)
             shares[:, 2 * nodes] = shares[:, 2 * nodes + 1] = shares[:, nodes]
             shares[1, 2 * nodes, self.axis[nodes]] = shares[0, 2 * nodes + 1, self.axis[nodes]] = self.split[nodes]
-        rows, leaves = map(np.concatenate, zip(*self._descend(points, bound, shares)))
-        by_row = np.argsort(rows, kind="stable")
-        return rows[by_row], leaves[by_row]
+        rows, leaves, _, _ = zip(*self.descend(points, points, bound, shares))
+        return np.concatenate(rows), np.concatenate(leaves)
+
+    def descend(
+        self, low: np.ndarray, high: np.ndarray, bound: np.ndarray, boxes: np.ndarray, stop_if_enclosed: bool = False
+    ) -> Iterator[Reached]:
+        """The leaves within the bound of each query box, in batches. The caller may lower the bounds meanwhile."""
+        pending = [(0, np.arange(len(low)), np.ones(len(low), dtype=np.int64))]
+        while pending:
+            level, queries, nodes = pending.pop()
+            if len(queries) > _SEARCH_BATCH:
+                half = len(queries) // 2
+                pending += [(level, queries[half:], nodes[half:]), (level, queries[:half], nodes[:half])]
+                continue
+            below = boxes[0].take(nodes, axis=0) - high.take(queries, axis=0)
+            above = low.take(queries, axis=0) - boxes[1].take(nodes, axis=0)
+            origin, span = np.zeros(low.shape[1]), 1 << (self.depth - level)
+            near = distances(np.maximum(np.maximum(below, above), 0.0), origin) <= bound[queries]
+            if stop_if_enclosed and (inside := distances(np.minimum(below, above), origin) <= bound[queries]).any():
+                yield Reached(queries[inside], nodes[inside] * span - self.n_leaves, span, enclosed=True)
+                near &= ~inside
+            if level == self.depth:
+                yield Reached(queries[near], nodes[near] - self.n_leaves)
+            else:
+                pending.append((level + 1, queries[near].repeat(2), (2 * nodes[near, None] + (0, 1)).ravel()))
+
+
+class CenterTree(KdTree):
+    """A tree over centers. They are referred to by their row in ``ids``, which is sorted."""
+
+    def __init__(self, ids: np.ndarray, features: np.ndarray, leaf_size: int = 8):
+        kept = _two_lowest_per_position(ids, features)
+        super().__init__(features[kept], leaf_size)
+        self.ids, self._leaf_features = ids[kept], self.features[self.rows]
 
     def nearest(self, points: np.ndarray, excluded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Row of each point's nearest center other than its ``excluded`` id (or ``NO_CENTER``), and the distance."""
-        if len(self.ids) <= _SCANNED_CENTERS and excluded is None:
-            return self._scan(points)
+        if len(self.ids) <= SCANNED_CENTERS and excluded is None:
+            return scan_nearest(points, self.features)
+        points = np.ascontiguousarray(points)
         home = self.home_leaf(points)
         center, least = self._search_leaves(points, np.arange(len(points)), home, excluded)
-        for rows, leaves in self._descend(points, least, self.boxes):
+        for rows, leaves, _, _ in self.descend(points, points, least, self.boxes):
             away = leaves != home[rows]
             rows = rows[away]
             found, distance = self._search_leaves(points, rows, leaves[away], excluded)
@@ -78,41 +129,26 @@ class CenterTree:
             np.minimum.at(center, rows[tied], found[tied])
         return center, least
 
-    def _scan(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        center, least = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
-        for row, position in enumerate(self.features):
-            distance = distances(points, position)
-            np.putmask(center, distance < least, row)
-            np.minimum(least, distance, out=least)
-        return center, least
-
     def _search_leaves(
         self, points: np.ndarray, rows: np.ndarray, leaves: np.ndarray, excluded: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        members = self.members[leaves]
-        distance = distances(points[rows, None], self.member_features[leaves])
+        members = self.rows[leaves]
+        distance = distances(points[rows, None], self._leaf_features[leaves])
         if excluded is not None:
             barred = self.ids[members] == excluded[rows, None]
             distance[barred], members[barred] = np.inf, NO_CENTER
         least = distance.min(axis=1)
         return np.where(distance == least[:, None], members, NO_CENTER).min(axis=1), least
 
-    def _descend(self, points: np.ndarray, bound: np.ndarray, boxes: np.ndarray) -> Iterator[tuple]:
-        """Batches of (row, leaf) whose box is within the row's bound, which the caller may lower meanwhile."""
-        pending = [(0, np.arange(len(points)), np.ones(len(points), dtype=np.int64))]
-        while pending:
-            level, rows, nodes = pending.pop()
-            if len(rows) > _SEARCH_BATCH:
-                half = len(rows) // 2
-                pending += [(level, rows[half:], nodes[half:]), (level, rows[:half], nodes[:half])]
-            elif level == self.depth:
-                yield rows, nodes - (1 << self.depth)
-            else:
-                rows, nodes = rows.repeat(2), (2 * nodes[:, None] + (0, 1)).ravel()
-                position = points[rows]
-                closest = np.clip(position, boxes[0].take(nodes, axis=0), boxes[1].take(nodes, axis=0))
-                near = distances(position, closest) <= bound[rows]
-                pending.append((level + 1, rows[near], nodes[near]))
+
+def scan_nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each point's nearest of a few centers, the first on ties, and the distance to it."""
+    center, least = np.empty(len(points), dtype=np.int64), np.empty(len(points))
+    for start in range(0, len(points), _SCANNED_POINTS):
+        strip = slice(start, start + _SCANNED_POINTS)
+        matrix = distance_matrix(centers, points[strip])
+        center[strip], least[strip] = matrix.argmin(axis=0), matrix.min(axis=0)
+    return center, least
 
 
 def _two_lowest_per_position(ids: np.ndarray, features: np.ndarray) -> np.ndarray:

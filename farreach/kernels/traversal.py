@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from farreach.kernels.geometry import distances
+from farreach.kernels.geometry import distances, totals_by
 
 Route = Sequence[tuple[np.ndarray, float]]
 
@@ -36,13 +36,6 @@ def traverse(features: np.ndarray, size: int, route: Route = ()) -> tuple[np.nda
     return np.array(farthest), np.array(gaps), owner, nearest
 
 
-def totals_by(owner: np.ndarray, values: np.ndarray, size: int, combine: np.ufunc = np.add) -> np.ndarray:
-    """Non-negative ``values`` combined per owner, keeping their type so that large weights stay exact."""
-    totals = np.zeros(size, dtype=values.dtype)
-    combine.at(totals, owner, values)
-    return totals
-
-
 def weighted_picks(block: dict, size: int, route: Route = ()) -> dict:
     """The traversal of a block, with the weight that each stop attracts and how far away that weight lies."""
     farthest, gaps, owner, nearest = traverse(block["features"], size, route)

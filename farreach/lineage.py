@@ -19,16 +19,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="farreach-")
-        context.setCheckpointDir(folder)
+    if folder := context.getCheckpointDir():
+        return folder
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farreach-"))
     return context.getCheckpointDir()
 
 
@@ -69,29 +68,22 @@ class Measured(NamedTuple):
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Checkpoint ``frame``, counting its rows, its bytes and any further aggregates in the same pass."""
-    row_size = sum((_value_size(F.col(f.name), f.dataType) for f in frame.schema), F.lit(8))
+    row_size = " + ".join(["8L", *(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])
+    totals = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_size}) AS _size")]
     observation = Observation()
-    stored = checkpoint(
-        frame.observe(
-            observation,
-            F.count("*").alias("_rows"),
-            F.sum(row_size).alias("_size"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
-    )
+    stored = checkpoint(frame.observe(observation, *totals, *[value.alias(name) for name, value in figures.items()]))
     observed = observation.get
     return Measured(stored, observed.pop("_rows"), observed.pop("_size") or 0, observed)
 
 
-def _value_size(value: Column, kind: T.DataType) -> Column | int:
+def _size_sql(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, T.StringType | T.BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
-        return sum((_value_size(value[f.name], f.dataType) for f in kind), 16)
+        return " + ".join(["16L", *(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     if not isinstance(kind, T.ArrayType):
-        return 8
+        return "8L"
     if isinstance(kind.elementType, T.NumericType):
-        elements = F.array_size(value) * 8
-    else:
-        elements = F.aggregate(value, F.lit(0), lambda size, item: size + _value_size(item, kind.elementType))
-    return F.coalesce(elements, F.lit(0)) + 24
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
+    return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {_size_sql('item', kind.elementType)}), 0)"

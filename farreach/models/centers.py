@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.functions.columns import period_start
-from farreach.kernels.fit import fit_summary, natural_budget
+from farreach.kernels.fit import LEAST_SUMMARY, fit_summary, natural_budget
 from farreach.limits import Limits, require_budget, require_non_negative, require_whole
 from farreach.lineage import checkpoint, measure
 from farreach.operators.cover import greedy_cover
@@ -27,7 +27,6 @@ from farreach.operators.traversal import summarize
 CERTIFIED_FACTOR = 4
 
 _FITTED = "center_id long, features array<double>, k int, z long, n_points long, lower_bound double"
-_LEAST_SUMMARY = 256
 
 
 class Certified(NamedTuple):
@@ -45,8 +44,8 @@ def fit_centers(points: DataFrame, k: int, z: int, dimension: int, keys: Sequenc
     Returns the keys, ``center_id`` and ``features``, with the group's ``n_points`` and ``lower_bound``.
     """
     require_budget(k, z)
-    size = max(_LEAST_SUMMARY, k + z + 1)
-    if size > max(_LEAST_SUMMARY, Limits.of(points).solver_rows):
+    size = max(LEAST_SUMMARY, k + z + 1)
+    if size > max(LEAST_SUMMARY, Limits.of(points).solver_rows):
         raise ValueError(f"k + z = {k + z} is too large for a summary; use sampled_centers or kcenter_outliers")
     summary = summarize(points, size, dimension, keys)
     return checkpoint(apply_per_group(summary, keys, partial(_fit, k=k, z=z), _FITTED, ["pick"]).drop("k", "z"))
@@ -124,7 +123,7 @@ def choose_and_cluster(points: DataFrame, dimension: int, max_k: int = 64, max_o
     """
     require_whole("max_k", max_k, 1)
     require_non_negative("max_outlier_share", max_outlier_share)
-    summary = summarize(points, max(_LEAST_SUMMARY, 4 * max_k), dimension)
+    summary = summarize(points, max(LEAST_SUMMARY, 4 * max_k), dimension)
     step = partial(_choose_and_fit, max_k=max_k, max_share=max_outlier_share)
     fitted = measure(apply_per_group(summary, (), step, _FITTED, ["pick"]), z=F.max("z"))
     profiles = cluster_profiles(points, fitted.frame, fitted.figures["z"] or 0, dimension)
@@ -133,7 +132,7 @@ def choose_and_cluster(points: DataFrame, dimension: int, max_k: int = 64, max_o
 
 
 def _fit(summary: dict, k: int, z: int) -> dict:
-    rows, bound = fit_summary(summary["features"], summary["weight"], k, z, summary["reach"].max())
+    rows, _, bound = fit_summary(summary["features"], summary["weight"], k, z, summary["reach"].max())
     centers = {"center_id": summary["point_id"][rows], "features": summary["features"][rows]}
     return centers | {"k": k, "z": z, "n_points": summary["weight"].sum(), "lower_bound": bound}
 

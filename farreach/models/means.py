@@ -1,46 +1,82 @@
 """Trimmed k-means (Chawla and Gionis, 2013): Lloyd's iteration that sets the farthest points aside."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farreach.kernels.kdtree import CenterTree
 from farreach.limits import require_whole
 from farreach.lineage import checkpoint
-from farreach.operators.nearest import nearest_center
+from farreach.operators.blocks import apply_per_block, block_rows, pack_in_place
+from farreach.operators.grouped import apply_per_chunk
+from farreach.operators.nearest import collect_if_small, nearest_center, tree_of
 from farreach.operators.objective import is_outlier
-from farreach.operators.ranking import place_in_partition
+
+_PARTIAL_SUMS = "center_id long, point_id long, distance double, n_members long, total array<double>"
+
+# The distance given to a sum of several points, which tells it from a single point that is held back.
+_SUMMED = -1.0
 
 
 def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: int, dimension: int) -> DataFrame:
     """Move each center to the mean of its points, ignoring the ``z`` farthest of the table, ``iterations`` times.
 
-    An iteration reads the points once: each partition adds up all but its own ``z`` farthest, and the true
-    outliers are found among those held back. A center without points stays where it is.
+    An iteration reads the points once: each block adds up all but its own farthest, and the true outliers are
+    found among those held back. A center without points stays where it is.
 
     Returns ``center_id``, ``features`` and the ``n_members`` of the last iteration.
     """
+    require_whole("z", z, 0)
     require_whole("iterations", iterations, 1)
-    points, sums = points.select("point_id", "features"), [f"_sum{axis}" for axis in range(dimension)]
-    for _ in range(iterations):
-        assigned = nearest_center(points, centers, dimension).sortWithinPartitions(F.desc("distance"), "point_id")
-        partial = checkpoint(
-            assigned.withColumn("point_id", F.when(place_in_partition() <= z, F.col("point_id")))
-            .groupBy("center_id", "point_id")
-            .agg(
-                F.max("distance").alias("distance"),
-                F.count("*").alias("n_members"),
-                *[F.expr(f"sum(get(features, {axis})) AS {name}") for axis, name in enumerate(sums)],
-            )
-        )
-        outlier = F.col("point_id").isNotNull() & is_outlier(partial.dropna(subset="point_id"), z)
-        staying = centers.select(F.col("center_id").cast("long"), "features", F.lit(0).alias("n_members"))
-        mean = f"array({', '.join(f'sum({name}) / sum(n_members)' for name in sums)})"
-        centers = checkpoint(
-            partial.where(~outlier)
-            .unionByName(staying, allowMissingColumns=True)
-            .groupBy("center_id")
-            .agg(
-                F.expr(f"if(sum(n_members) > 0, {mean}, max(features)) AS features"),
-                F.sum("n_members").alias("n_members"),
-            )
-        )
+    points = points.select("point_id", "features")
+    centers = centers.selectExpr("CAST(center_id AS long)", "features", "0L AS n_members")
+    local = collect_if_small(centers, dimension)
+    if local is None:
+        step, chunk_rows = partial(_partial_sums, z=z), block_rows(points, dimension)
+        for _ in range(iterations):
+            sums = apply_per_chunk(nearest_center(points, centers, dimension), (), step, _PARTIAL_SUMS, chunk_rows)
+            centers = checkpoint(_moved(centers, sums, z, dimension))
+    elif len(local):
+        blocks = pack_in_place(points, dimension)
+        for _ in range(iterations):
+            sums = apply_per_block(blocks, (), partial(_assign_and_sum, tree=tree_of(local), z=z), _PARTIAL_SUMS)
+            before, local = local, _moved(centers, sums, z, dimension).toArrow().sort_by("center_id")
+            centers = points.sparkSession.createDataFrame(local)
+            if local.equals(before):
+                break
     return centers
+
+
+def _moved(centers: DataFrame, sums: DataFrame, z: int, dimension: int) -> DataFrame:
+    sums, held_back = checkpoint(sums), F.col("distance") != _SUMMED
+    members = sums.where(~(held_back & is_outlier(sums.where(held_back), z)))
+    mean = ", ".join(f"sum(get(total, {axis})) / sum(n_members)" for axis in range(dimension))
+    return (
+        members.unionByName(centers.withColumn("n_members", F.lit(0)), allowMissingColumns=True)
+        .groupBy("center_id")
+        .agg(
+            F.expr(f"if(sum(n_members) > 0, array({mean}), max(features)) AS features"),
+            F.sum("n_members").alias("n_members"),
+        )
+    )
+
+
+def _assign_and_sum(block: dict, tree: CenterTree, z: int) -> dict:
+    rows, distance = tree.nearest(block["features"])
+    return _partial_sums(block | {"center_id": tree.ids[rows], "distance": distance}, z)
+
+
+def _partial_sums(block: dict, z: int) -> dict:
+    """A row for each of the ``z + 1`` farthest points, and one per center for the sum of its other points."""
+    held, summed = np.split(np.lexsort((block["point_id"], -block["distance"])), [z + 1])
+    centers, owner, sizes = np.unique(block["center_id"][summed], return_inverse=True, return_counts=True)
+    totals = np.column_stack([np.bincount(owner, values[summed]) for values in block["features"].T])
+    return {
+        "center_id": np.concatenate([block["center_id"][held], centers]),
+        "point_id": np.concatenate([block["point_id"][held], np.zeros_like(centers)]),
+        "distance": np.concatenate([block["distance"][held], np.full(len(centers), _SUMMED)]),
+        "n_members": np.concatenate([np.ones_like(held), sizes]),
+        "total": np.concatenate([block["features"][held], totals]),
+    }

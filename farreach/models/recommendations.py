@@ -1,5 +1,7 @@
 """Personal product rankings from groups of customers with a similar taste."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
 from farreach.lineage import checkpoint, measure
-from farreach.operators.baskets import best_unbought
-from farreach.operators.popularity import product_popularity_two_phase, top_products
+from farreach.operators.offers import best_unbought
+from farreach.operators.popularity import most_popular_first, product_popularity_two_phase, top_products
 from farreach.operators.purchases import PAIR, product_customer_pairs
 from farreach.operators.ranking import with_position
 from farreach.operators.skew import lookup
@@ -19,26 +21,37 @@ SIGNATURE_PRODUCTS = 512
 # Each group is credited with this many purchases of the average taste, so that small groups stay sensible.
 PRIOR_PURCHASES = 200.0
 
+_OFFER = ["customer_id", "rank", "product_id"]
+
+
+class Recommender:
+    """Ranks, for every customer of the training purchases, the products that they have not bought yet."""
+
+    def __init__(self, purchases: DataFrame):
+        self.pairs = measure(product_customer_pairs(purchases))
+        self.popularity = checkpoint(product_popularity_two_phase(self.pairs.frame))
 
-def recommend(purchases: DataFrame, n: int, n_tastes: int = 10, iterations: int = 4) -> DataFrame:
-    """For every customer, ``n`` unbought products with ``rank``: those most bought by customers of their taste.
+    def by_popularity(self, n: int) -> DataFrame:
+        """The baseline: ``customer_id``, ``rank`` and ``product_id`` of the ``n`` most popular unbought products."""
+        ranking = with_position(self.popularity, most_popular_first()).drop("popularity")
+        return best_unbought(self.pairs.frame, ranking, n).select(*_OFFER)
 
-    Neither customers nor products are ever compared in pairs, so the work is linear in the purchases.
-    """
-    pairs = measure(product_customer_pairs(purchases))
-    popularity = checkpoint(product_popularity_two_phase(pairs.frame))
-    tastes = customer_tastes(pairs.frame, popularity, n_tastes, iterations)
-    grouped = lookup(pairs.frame, tastes, ["customer_id"])
+    def by_taste(self, n: int, n_tastes: int = 10, iterations: int = 4) -> DataFrame:
+        """The same columns for the products that are bought most by customers of the same taste.
 
-    prior = popularity.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))).alias("taste"),
-        "product_id",
-        (PRIOR_PURCHASES * F.col("popularity") / pairs.rows).alias("prior"),
-    )
-    votes = grouped.select("taste", "product_id").unionByName(prior, allowMissingColumns=True)
-    scores = votes.groupBy("taste", "product_id").agg((F.count("*") + F.max("prior")).alias("score"))
-    ranking = with_position(scores, [F.desc("score"), "product_id"], ["taste"]).drop("score")
-    return best_unbought(grouped, ranking, n, ["taste"]).select("customer_id", "rank", "product_id")
+        Neither customers nor products are ever compared in pairs, so the work is linear in the purchases.
+        """
+        tastes = customer_tastes(self.pairs.frame, self.popularity, n_tastes, iterations)
+        grouped = lookup(self.pairs.frame, tastes, ["customer_id"])
+        prior = self.popularity.select(
+            F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))).alias("taste"),
+            "product_id",
+            (PRIOR_PURCHASES * F.col("popularity") / self.pairs.rows).alias("prior"),
+        )
+        votes = grouped.select("taste", "product_id").unionByName(prior, allowMissingColumns=True)
+        scores = votes.groupBy("taste", "product_id").agg((F.count("*") + F.max("prior")).alias("score"))
+        ranking = with_position(scores, [F.desc("score"), "product_id"], ["taste"]).drop("score")
+        return best_unbought(grouped, ranking, n, ["taste"]).select(*_OFFER)
 
 
 def customer_tastes(pairs: DataFrame, popularity: DataFrame, n_tastes: int, iterations: int) -> DataFrame:
@@ -61,11 +74,12 @@ def customer_tastes(pairs: DataFrame, popularity: DataFrame, n_tastes: int, iter
     return profiles.select("customer_id", taste.alias("taste"))
 
 
-def count_hits(recommended: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """One row: ``n_recommended``, and the ``hits`` among them that the customer went on to buy."""
+def count_hits(rankings: dict[str, DataFrame], later_purchases: DataFrame) -> DataFrame:
+    """Per named ``ranking`` that has rows: ``n_recommended``, and the ``hits`` that customers went on to buy."""
+    offers = [rows.select(*PAIR, F.lit(name).alias("ranking")) for name, rows in rankings.items()]
     bought = product_customer_pairs(later_purchases).withColumn("_hit", F.lit(True))
-    outcomes = recommended.join(bought, PAIR, "left")
-    return outcomes.agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
+    outcomes = reduce(DataFrame.union, offers).join(bought.hint("merge"), PAIR, "left")
+    return outcomes.groupBy("ranking").agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
 
 
 def _likeliest_taste(log_shares: np.ndarray) -> Column:

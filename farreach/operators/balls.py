@@ -1,18 +1,20 @@
-"""The weight within a radius of each point, counted without listing the pairs of dense places."""
+"""The weight within a radius of each point, counted without listing pairs."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import coordinates_sql, distance_sql
-from farreach.limits import Limits, require_non_negative, require_whole
+from farreach.kernels.geometry import total_weight
+from farreach.kernels.neighbours import ball_sums
+from farreach.limits import require_non_negative, require_whole
 from farreach.lineage import checkpoint
-from farreach.operators import grid
-from farreach.operators.grid import Box, Radius
-from farreach.operators.points import in_groups, merge_positions, spread_to_points, weighted
+from farreach.operators.districts import Districts, into_districts, score_points, score_positions
+from farreach.operators.grid import Radius, small_cell
+from farreach.operators.points import merge_positions, spread_to_points, with_unit_weights
 from farreach.operators.ranking import top_n
-from farreach.operators.skew import lookup, tiled_join, with_shards
 
 
 def ball_weights(points: DataFrame, radius: float, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -20,18 +22,13 @@ def ball_weights(points: DataFrame, radius: float, dimension: int, keys: Sequenc
 
     Rows of weight 0, such as points that are already covered, are scored but add nothing to any ball.
     """
-    points = weighted(in_groups(points, keys))
-    positions = checkpoint(merge_positions(points, dimension, keys))
-    scored = weigh_balls(positions.drop("weight"), positions, radius, dimension, keys)
-    return spread_to_points(points, scored.drop("point_id"), dimension, keys)
+    return score_points(points, radius, dimension, keys, partial(weigh_balls, radius=radius))
 
 
 def heaviest_ball(points: DataFrame, radius: float, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per group with any weight, the ``point_id`` (lowest on ties) and ``ball_weight`` of its heaviest ball."""
-    positions = checkpoint(merge_positions(points, dimension, keys))
-    scored = weigh_balls(positions.drop("weight"), positions, radius, dimension, keys)
-    best = top_n(scored.where(F.col("ball_weight") > 0), [F.desc("ball_weight"), "point_id"], 1, keys)
-    return best.select(*keys, "point_id", "ball_weight")
+    scored = ball_weights(points, radius, dimension, keys).select(*keys, "point_id", "ball_weight")
+    return top_n(scored.where(F.col("ball_weight") > 0), [F.desc("ball_weight"), "point_id"], 1, keys).drop("rank")
 
 
 def approximate_ball_weights(points: DataFrame, radius: float, dimension: int, tolerance: float = 0.2) -> DataFrame:
@@ -41,9 +38,11 @@ def approximate_ball_weights(points: DataFrame, radius: float, dimension: int, t
     of lattice positions however dense the data is.
     """
     require_non_negative("tolerance", tolerance)
-    corner = grid.cell_corner(dimension, grid.clique_side_sql(radius * tolerance, dimension))
-    estimated = ball_weights(points.withColumn("features", F.array(*corner.values())), radius, dimension)
-    return estimated.select("point_id", F.col("ball_weight").alias("ball_weight_estimate"))
+    snapped = points.withColumn("features", F.array(*small_cell(radius * tolerance, dimension).values()))
+    lattice = merge_positions(snapped, dimension)
+    weighed = score_positions(lattice, radius, dimension, (), partial(weigh_balls, radius=radius))
+    estimates = weighed.select("features", F.col("ball_weight").alias("ball_weight_estimate"))
+    return spread_to_points(snapped, estimates, dimension).select("point_id", "ball_weight_estimate")
 
 
 def isolated_points(points: DataFrame, radius: float, min_neighbors: int, dimension: int) -> DataFrame:
@@ -52,64 +51,33 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int, dimens
     Points that share a small cell with enough others cannot be isolated, so only the rest are counted around.
     """
     require_whole("min_neighbors", min_neighbors, 1)
-    positions = checkpoint(merge_positions(points.drop("weight"), dimension))
-    corner = grid.cell_corner(dimension, grid.clique_side_sql(radius, dimension))
-    cells = positions.withColumns(corner).groupBy(*corner).agg(F.sum("weight").alias("weight"))
-    sparse = cells.where(F.col("weight") <= min_neighbors).drop("weight")
-    suspects = checkpoint(lookup(points.withColumns(corner), sparse, list(corner), "semi").drop(*corner))
-    lonely = weigh_balls(suspects, positions, radius, dimension).where(F.col("ball_weight") <= min_neighbors)
+    cell = small_cell(radius, dimension)
+    heads = top_n(points.withColumns(cell), ["point_id"], min_neighbors + 1, list(cell))
+    heads = heads.withColumn("_held", F.count("*").over(Window.partitionBy(*cell)))
+    suspects = checkpoint(heads.where(F.col("_held") <= min_neighbors).select(*points.columns))
+    rows = suspects.selectExpr("*", "true AS scored", "false AS counted").unionByName(
+        with_unit_weights(points).selectExpr("point_id", "features", "weight", "false AS scored", "true AS counted"),
+        allowMissingColumns=True,
+    )
+    weighed = weigh_balls(into_districts(rows.fillna(0, "weight"), radius, dimension), radius)
+    lonely = weighed.where(F.col("ball_weight") <= min_neighbors)
     return lonely.select(*points.columns, (F.col("ball_weight") - 1).cast("int").alias("n_neighbors"))
 
 
-def weigh_balls(
-    candidates: DataFrame, positions: DataFrame, radius: Radius, dimension: int, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add to each candidate the ``ball_weight`` of the merged, weighted ``positions`` within ``radius`` of it.
+def weigh_balls(districts: Districts, radius: Radius) -> DataFrame:
+    """The scored rows, each with the ``ball_weight`` of the counted rows within ``radius`` of it."""
+    inputs = ["features", "weight", "scored", "counted", *([radius] if isinstance(radius, str) else [])]
+    weighed = districts.extend(inputs, partial(_weigh_district, radius=radius), "ball_weight long")
+    weighed = weighed.where("scored").drop("scored", "shared")
+    if not districts.is_cut:
+        return weighed
+    return weighed.groupBy(*weighed.drop("ball_weight").columns).agg(F.sum("ball_weight").alias("ball_weight"))
 
-    Both inputs are read more than once and should be cheap to read.
-    """
-    shared = [*keys, *([radius] if isinstance(radius, str) else [])]
-    positions = positions.where(F.col("weight") > 0).select(*shared, "point_id", "features", "weight")
-    if dimension <= grid.LOW_DIMENSION:
-        return _weigh_patches(candidates, positions, radius, dimension, keys)
-    shares = positions.select(*shared, "features", F.col("weight").alias("_share"))
-    pairs = grid.radius_join(candidates.select(*shared, "point_id", "features"), shares, radius, dimension, keys)
-    totals = pairs.groupBy(*keys, "point_id").agg(F.sum("_share").alias("ball_weight"))
-    return candidates.join(totals.hint("merge"), [*keys, "point_id"], "left").fillna(0, "ball_weight")
-
-
-def _weigh_patches(
-    candidates: DataFrame, positions: DataFrame, radius: Radius, dimension: int, keys: Sequence[str]
-) -> DataFrame:
-    """Pack positions into patches; one inside a ball counts as a whole, and only those on its rim are opened."""
-    reach, side = grid.radius_sql(radius), grid.side_sql(radius, 2.0)
-    radius_column = [radius] if isinstance(radius, str) else []
-    cell = grid.home_cell(coordinates_sql("features", dimension), side)
-    everything = candidates.select(*keys, *radius_column, "features").unionByName(positions.drop("point_id", "weight"))
-    typical, fullest = grid.crowding(everything, cell, keys)
-    tile_rows = Limits.of(candidates).tile_rows
-    balanced = fullest <= tile_rows
-
-    # Finer patches cost more box tests and fewer rim points; the two balance at this root of the crowding.
-    patch_side = grid.side_sql(radius, min(1.0, 3.0 / typical ** (1 / (dimension + 1))))
-    patch_keys = [*keys, *radius_column]
-    if not balanced:
-        corner = grid.cell_corner(dimension, patch_side)
-        positions = with_shards(positions.withColumns(corner), [*keys, *corner], max(1, tile_rows // 8))
-        patch_keys.append("shard")
-    box = Box.named("_patch", dimension)
-    packed = grid.patches(positions, dimension, patch_side, patch_keys, "_patch")
-    packed = grid.to_touched_cells(packed if balanced else checkpoint(packed), box.grown(reach), side)
-    packed = packed.select(*keys, *cell, *box.low, *box.high, "_patch_weight", "_patch_members")
-
-    own = {f"_own{axis}": F.get("features", axis) for axis in range(dimension)}
-    here, others = Box.around(list(own)), [name for name in candidates.columns if name != "features"]
-    placed = candidates.withColumns(own | cell).drop("features")
-    near = tiled_join(placed, packed, [*keys, *cell], F.expr(f"{here.nearest(box)} <= {reach}"), "left", balanced)
-    opened = near.selectExpr("*", f"inline_outer(if({here.farthest(box)} <= {reach}, NULL, _patch_members))")
-    share = F.expr(
-        f"CASE WHEN member_weight IS NULL THEN coalesce(_patch_weight, 0)"
-        f" WHEN {distance_sql(own, grid.member_coordinates(dimension))} <= {reach} THEN member_weight ELSE 0 END"
-    )
-    totals = opened.groupBy(*others, *own).agg(F.sum(share).alias("ball_weight"))
-    return totals.withColumn("features", F.array(*own)).select(*candidates.columns, "ball_weight")
+
+def _weigh_district(rows: dict, radius: Radius) -> dict:
+    features, scored, counted = rows["features"], rows["scored"], rows["counted"] & (rows["weight"] > 0)
+    sums, weight = np.zeros(len(features), dtype=np.int64), rows["weight"][counted]
+    if scored.any() and total_weight(weight):
+        reach = rows[radius][0] if isinstance(radius, str) else radius
+        sums[scored] = ball_sums(features[scored], features[counted], weight, reach)
+    return {"ball_weight": sums}

@@ -1,100 +1,81 @@
-"""What customers buy together, what they have not bought yet, and which products reach the most of them."""
+"""Which products customers buy together.
 
-from collections.abc import Sequence
+Products are numbered, so that a pair is one bigint. No pair of an ordinary customer is shuffled with that
+customer: the pairs are made distinct inside the customer's row and counted before the shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.limits import Limits, require_whole
-from farreach.lineage import checkpoint, local_table, measure
-from farreach.operators.popularity import most_popular_first, product_popularity, product_popularity_two_phase
-from farreach.operators.purchases import PAIR, product_customer_pairs
+from farreach.lineage import checkpoint, measure
 from farreach.operators.ranking import top_n, with_position
-from farreach.operators.skew import lookup, tiled_join
+from farreach.operators.skew import lookup, split_crowded, spread, tiled_join
 
 _BASKET = ["transaction_id", "customer_id"]
-_PRODUCT_PAIR = ["product_a", "product_b"]
-_PAGE_BITS = 64
-_ID_ROW_BYTES = 16
+_NUMBER_BITS = 32
+_PAIR_SQL = f"shiftleft(low, {_NUMBER_BITS}) | high"
+_ENDS_SQL = [f"shiftrightunsigned(pair, {_NUMBER_BITS}) AS low", f"pair & {2**_NUMBER_BITS - 1} AS high"]
 
 
 def product_pair_popularity(purchases: DataFrame, min_customers: int) -> DataFrame:
     """Pairs of products (``product_a`` < ``product_b``) that ``min_customers`` or more bought in one transaction.
 
-    Products that are too rare on their own are removed first. A qualifying pair must also occur outside any
-    ``min_customers - 1`` baskets, so the very largest baskets are not expanded into pairs: they only vouch for
-    the pairs found elsewhere. Other large baskets are expanded tile by tile.
+    Products that are too rare on their own are removed first. Transactions of every size count.
     """
     require_whole("min_customers", min_customers, 1)
-    tile_rows = Limits.of(purchases).tile_rows
-    frequent = product_popularity(purchases).where(F.col("popularity") >= min_customers).select("product_id")
-    items = checkpoint(lookup(purchases.select(*_BASKET, "product_id"), frequent, ["product_id"], "semi").distinct())
-
-    large = items.groupBy(*_BASKET).count().where(F.col("count") > tile_rows)
-    largest = measure(top_n(large, [F.desc("count"), *_BASKET], min_customers))
-    giants = largest.derived(largest.frame.where(F.col("rank") < min_customers))
-    expanded = lookup(items, giants, _BASKET, "anti") if largest.rows else items
-    first, second = (expanded.withColumnRenamed("product_id", name) for name in _PRODUCT_PAIR)
-    in_order = F.col("product_a") < F.col("product_b")
-    buyers = tiled_join(first, second, _BASKET, in_order, balanced=largest.rows < min_customers)
-    buyers = buyers.select(*_PRODUCT_PAIR, "customer_id")
-    if largest.rows:
-        buyers, vouching = checkpoint(buyers.distinct()), lookup(items, giants, _BASKET, "semi")
-        first, second = (vouching.withColumnRenamed("product_id", name) for name in _PRODUCT_PAIR)
-        vouched = lookup(buyers.select(*_PRODUCT_PAIR).distinct(), first, ["product_a"])
-        vouched = lookup(vouched, second, [*_BASKET, "product_b"], "semi")
-        buyers = buyers.unionByName(vouched.drop("transaction_id"))
-    counts = buyers.groupBy(*_PRODUCT_PAIR).agg(F.count_distinct("customer_id").alias("popularity"))
-    return counts.where(F.col("popularity") >= min_customers)
-
-
-def popular_unbought_products(purchases: DataFrame, n: int) -> DataFrame:
-    """For every customer, the ``n`` most popular products that they have not bought."""
-    ranking = with_position(product_popularity(purchases), most_popular_first())
-    return best_unbought(purchases, ranking, n).select("customer_id", "rank", "product_id", "popularity")
-
-
-def best_unbought(purchases: DataFrame, ranking: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
-    """For every customer, the first ``n`` products of a ranking that they have not bought, with ``rank`` from 1.
-
-    ``ranking`` gives every bought product a ``position`` from 1 without gaps; with ``keys`` there is one ranking
-    for each group of customers. What a customer owns is kept as one bit mask per page of 64 positions, and only
-    as many pages are opened as could be needed, which for nearly all customers is the first.
-    """
-    require_whole("n", n, 1)
-    ranking, customer, half_page = measure(ranking), [*keys, "customer_id"], _PAGE_BITS // 2
-    pages = checkpoint(
-        lookup(purchases.select(*keys, *PAIR), ranking, [*keys, "product_id"])
-        .groupBy(*customer, F.expr(f"(position - 1) div {_PAGE_BITS} AS _page"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int((position - 1) % {_PAGE_BITS}))) AS _owned"))
-    )
-    last_page = F.count_if(F.bit_count("_owned") > half_page) + (n - 1) // half_page
-    opened = pages.groupBy(*customer).agg(last_page.alias("_last"))
-    opened = opened.select(*customer, F.explode(F.sequence(F.lit(0), "_last")).alias("_page"))
-    free = f"slice(filter(sequence(0, {_PAGE_BITS - 1}), bit -> getbit(coalesce(_owned, 0L), bit) = 0), 1, {n})"
-    unbought = (
-        opened.join(pages.hint("merge"), [*customer, "_page"], "left")
-        .withColumn("_bit", F.explode(F.expr(free)))
-        .select(*customer, (F.col("_page") * _PAGE_BITS + F.col("_bit") + 1).alias("position"))
+    frequent = purchases.groupBy("product_id").count().where(F.col("count") >= min_customers).drop("count")
+    numbers = measure(with_position(checkpoint(frequent), ["product_id"], name="number"))
+    if numbers.rows >= 2**_NUMBER_BITS:
+        raise OverflowError(f"{numbers.rows} products are too many to number; raise min_customers")
+    items = lookup(purchases.select(*_BASKET, "product_id"), numbers, ["product_id"]).drop("product_id")
+
+    ordinary, heavy = split_crowded(items, ["customer_id"], Limits.of(purchases).tile_rows)
+    votes = _votes_of_ordinary_customers(ordinary)
+    if heavy is not None:
+        votes = _with_votes_of_heavy_customers(votes, checkpoint(heavy.distinct()), min_customers)
+    pairs = _totalled(votes).where(F.col("popularity") >= min_customers).selectExpr(*_ENDS_SQL, "popularity")
+    for end, name in (("low", "product_a"), ("high", "product_b")):
+        pairs = lookup(pairs, numbers.derived(numbers.frame.toDF(name, end)), [end])
+    return pairs.select("product_a", "product_b", "popularity")
+
+
+def _votes_of_ordinary_customers(items: DataFrame) -> DataFrame:
+    """One row for each customer and ``pair``. A customer's lines are bounded, and so is the list of their pairs."""
+    baskets = (
+        spread(items, ["customer_id"])
+        .groupBy("customer_id", "transaction_id")
+        .agg(F.sort_array(F.collect_set("number")).alias("basket"))
     )
-    best = top_n(unbought, ["position"], n, customer).withColumn("rank", F.col("rank").cast("int"))
-    return lookup(best, ranking, [*keys, "position"]).drop("position")
+    in_basket = f"transform(basket, (low, at) -> transform(slice(basket, at + 2, size(basket)), high -> {_PAIR_SQL}))"
+    distinct_pairs = f"array_distinct(flatten(transform(baskets, basket -> flatten({in_basket}))))"
+    customers = baskets.where(F.size("basket") > 1).groupBy("customer_id").agg(F.collect_list("basket").alias("baskets"))
+    return customers.selectExpr(f"explode({distinct_pairs}) AS pair", "1L AS popularity")
 
 
-def greedy_product_reach(purchases: DataFrame, n: int) -> DataFrame:
-    """Up to ``n`` products, each bought by the most customers that no earlier one has reached.
+def _with_votes_of_heavy_customers(votes: DataFrame, items: DataFrame, min_customers: int) -> DataFrame:
+    """Add the votes of customers with too many lines for one row, by joining their baskets tile by tile.
 
-    Returns ``step`` (from 1), ``product_id``, ``new_customers`` and the running total ``reached``.
+    A qualifying pair must also occur outside any ``min_customers - 1`` baskets. So that many of the very largest
+    are not expanded into pairs at all: they only vouch for the pairs found elsewhere.
     """
-    require_whole("n", n, 1)
-    unreached, chosen, reached = product_customer_pairs(purchases), [], 0
-    for step in range(1, n + 1):
-        pairs = measure(unreached)
-        if not pairs.rows:
-            break
-        best = product_popularity_two_phase(pairs.frame).orderBy(*most_popular_first()).first()
-        reached += best.popularity
-        chosen.append((step, best.product_id, best.popularity, reached))
-        buyers = pairs.frame.where(F.col("product_id") == best.product_id).select("customer_id")
-        unreached = lookup(pairs.frame, pairs.derived(buyers, best.popularity * _ID_ROW_BYTES), ["customer_id"], "anti")
-    return local_table(purchases.sparkSession, chosen, "step int, product_id string, new_customers long, reached long")
+
+    def as_ends(rows: DataFrame) -> list[DataFrame]:
+        return [rows.withColumnRenamed("number", end) for end in ("low", "high")]
+
+    large = items.groupBy(*_BASKET).count().where(F.col("count") > Limits.of(items).tile_rows)
+    giants = measure(top_n(large, [F.desc("count"), *_BASKET], min_customers).where(F.col("rank") < min_customers))
+    expanded = lookup(items, giants, _BASKET, "anti") if giants.rows else items
+    buyers = tiled_join(*as_ends(expanded), _BASKET, F.col("low") < F.col("high"))
+    buyers = buyers.selectExpr(f"{_PAIR_SQL} AS pair", "customer_id").distinct()
+    if giants.rows:
+        votes, buyers = checkpoint(_totalled(votes)), checkpoint(buyers)
+        found = votes.select("pair").union(buyers.select("pair")).distinct().selectExpr("pair", *_ENDS_SQL)
+        lows, highs = as_ends(lookup(items, giants, _BASKET, "semi"))
+        vouched = lookup(lookup(found, lows, ["low"]), highs, [*_BASKET, "high"], "semi")
+        buyers = buyers.union(vouched.select("pair", "customer_id")).distinct()
+    return votes.union(buyers.selectExpr("pair", "1L AS popularity"))
+
+
+def _totalled(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("pair").agg(F.sum("popularity").alias("popularity"))

@@ -1,75 +1,83 @@
 """Groups of points that are linked by chains of short hops."""
 
-from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import distance_sql
-from farreach.kernels.geometry import component_roots
+from farreach.kernels.geometry import joined, totals_by
+from farreach.kernels.neighbours import chain_labels
 from farreach.limits import Limits
 from farreach.lineage import checkpoint, measure
-from farreach.operators import grid
-from farreach.operators.grid import Box
+from farreach.operators.districts import Districts, score_points
 from farreach.operators.grouped import apply_per_chunk
-from farreach.operators.points import merge_positions
-from farreach.operators.skew import lookup, task_count, tiled_join, with_shards
+from farreach.operators.skew import lookup
 
-# Links are first contracted within squares this many radii wide, which leaves only those that cross a border.
-_DISTRICT_RADII = 128.0
+_ROOTS = "node long, root long"
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def radius_components(points: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Add ``component_id`` (the lowest ``point_id``) and ``component_size``, linking points within ``radius``.
+    """Per ``point_id``, the lowest id (``component_id``) and the ``component_size`` of its chain-linked group.
 
-    All points of a small cell are linked, so the graph has cells for nodes and a bounded number of edges for
-    each, however many points crowd together.
+    Two points are linked if they are within ``radius``. Each district finds its own components, so the graph
+    that remains to be solved across the cluster has only the few that touch a border.
     """
-    grid.require_low_dimension(dimension)
-    side = grid.clique_side_sql(radius, dimension)
-    corner = grid.cell_corner(dimension, side)
-    positions = checkpoint(merge_positions(points.drop("weight"), dimension))
-    sharded = with_shards(positions.withColumns(corner), list(corner), Limits.of(points).tile_rows)
-    cells = checkpoint(grid.patches(sharded, dimension, side, ["shard"], "source"))
-
-    links = _cell_links(cells, radius, dimension)
-    district = grid.home_cell(Box.named("source", dimension).low, grid.side_sql(radius, _DISTRICT_RADII))
-    roots = connected_components(links, list(district.values())).withColumnRenamed("node", "source_id")
-    labelled = cells.select(*corner, "source_id", "source_weight").join(roots.hint("merge"), "source_id", "left")
-    labelled = checkpoint(labelled.withColumn("root", F.coalesce("root", "source_id")))
-    components = labelled.groupBy("root").agg(
-        F.min("source_id").alias("component_id"), F.sum("source_weight").alias("component_size")
-    )
-    by_cell = lookup(labelled.select(*corner, "root").distinct(), components, ["root"]).drop("root")
-    return lookup(points.withColumns(corner), by_cell, list(corner)).drop(*corner)
+    label = partial(_label_components, radius=radius)
+    labelled = score_points(points.select("point_id", "features"), radius, dimension, (), label)
+    return labelled.select("point_id", "component_id", "component_size")
 
 
-def connected_components(edges: DataFrame, locality: Sequence[Column | str] = ("source_id",)) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the edges (``source_id``, ``target_id``), a ``root`` shared by its whole component.
 
-    Each task contracts the edges that it holds. Nodes that several tasks saw link their local roots, which
-    gives a smaller graph to contract next. Edges that agree on ``locality`` start in the same task.
+    While the graph is too large for a task, each task contracts the edges that it holds. Nodes that several
+    tasks saw link their local roots, which gives a smaller graph to contract next.
     """
-    task_rows, tasks = Limits.of(edges).task_rows, task_count(edges)
-    edges, levels = edges.repartition(tasks, *locality).select("source_id", "target_id"), []
-    while True:
-        local = checkpoint(apply_per_chunk(edges, (), _local_roots, "node long, root long", task_rows))
+    task_rows = Limits.of(edges).task_rows
+    remaining, levels = measure(edges.select("source_id", "target_id").distinct()), []
+    while remaining.rows > task_rows:
+        ranges = remaining.frame.repartitionByRange(remaining.rows // task_rows + 1, "target_id", "source_id")
+        local = checkpoint(apply_per_chunk(ranges.sortWithinPartitions("target_id"), (), _local_roots, _ROOTS, task_rows))
         levels.append(measure(local.groupBy("node").agg(F.min("root").alias("parent"))))
-        joined = lookup(local, levels[-1], ["node"]).where(F.col("root") != F.col("parent"))
-        remaining = measure(joined.selectExpr("root AS source_id", "parent AS target_id").distinct())
-        if remaining.rows <= task_rows:
-            break
-        edges = remaining.frame.repartitionByRange(tasks, "target_id", "source_id").sortWithinPartitions("target_id")
+        disputed = lookup(local, levels[-1], ["node"]).where(F.col("root") != F.col("parent"))
+        remaining = measure(disputed.selectExpr("root AS source_id", "parent AS target_id").distinct())
 
-    roots = apply_per_chunk(remaining.frame.coalesce(1), (), _local_roots, "node long, root long", task_rows)
+    roots = apply_per_chunk(remaining.frame.coalesce(1), (), _local_roots, _ROOTS, task_rows)
     for level in reversed(levels):
         resolved = lookup(level.frame, roots.withColumnRenamed("node", "parent"), ["parent"], "left")
         roots = resolved.select("node", F.coalesce("root", "parent").alias("root"))
     return roots
 
 
+def _label_components(districts: Districts, radius: float) -> DataFrame:
+    step = partial(_district_components, radius=radius)
+    local = checkpoint(districts.extend(["point_id", "features", "weight", "scored"], step, "node long, size long"))
+    same_point = F.min("node").over(Window.partitionBy("point_id"))
+    links = local.where("shared").select(F.col("node").alias("source_id"), same_point.alias("target_id"))
+    roots = measure(connected_components(links))
+
+    points = local.where("scored").dropDuplicates(["point_id"]) if districts.is_cut else local.where("scored")
+    crossing = lookup(points, roots, ["node"]).groupBy("root")
+    crossing = crossing.agg(F.min("node").alias("component_id"), F.sum("weight").alias("component_size"))
+    corrections = lookup(roots.frame, roots.derived(crossing, 2 * roots.size), ["root"])
+    return lookup(points, roots.derived(corrections, 2 * roots.size), ["node"], "left").select(
+        "point_id",
+        "features",
+        F.coalesce("component_id", "node").alias("component_id"),
+        F.coalesce("component_size", "size").alias("component_size"),
+    )
+
+
+def _district_components(rows: dict, radius: float) -> dict:
+    """For each row, the lowest id of its component within the district, and the weight scored there."""
+    label, ids = chain_labels(rows["features"], radius), rows["point_id"]
+    lowest = np.full(len(ids), ids.max())
+    np.minimum.at(lowest, label, ids)
+    return {"node": lowest[label], "size": totals_by(label, rows["weight"] * rows["scored"], len(ids))[label]}
+
+
 def _local_roots(edges: dict) -> dict:
     nodes, ends = np.unique(np.concatenate([edges["source_id"], edges["target_id"]]), return_inverse=True)
     # Roots are chosen in scrambled order; by plain id, a chain of rising ids would lose one node per pass.
@@ -77,26 +85,4 @@ def _local_roots(edges: dict) -> dict:
     by_priority = np.argsort((mixed ^ (mixed >> np.uint64(32))) * _SCRAMBLE)
     sources, targets = np.argsort(by_priority)[ends].reshape(2, -1)
     nodes = nodes[by_priority]
-    return {"node": nodes, "root": nodes[component_roots(len(nodes), sources, targets)]}
-
-
-def _cell_links(cells: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Pairs of cells with two points within the radius. The search of a pair stops at its first such points."""
-    reach, side = grid.radius_sql(radius), grid.side_sql(radius, 3.0)
-    source, target = Box.named("source", dimension), Box.named("target", dimension)
-    sources = cells.select("source_id", "source_members", *source.low, *source.high)
-    targets = sources.toDF("target_id", "target_members", *target.low, *target.high)
-
-    # A source is placed by its lower corner, which lies up to a cell's side below its points.
-    below = target.grown(f"{reach} + 1.001D * {grid.clique_side_sql(radius, dimension)}").low
-    targets = grid.to_touched_cells(targets, Box(below, target.grown(reach).high), side)
-    cell = grid.home_cell(source.low, side)
-    close = F.expr(f"source_id < target_id AND {source.nearest(target)} <= {reach}")
-    pairs = tiled_join(sources.withColumns(cell), targets, list(cell), close)
-
-    one, other = grid.member_coordinates(dimension, "one"), grid.member_coordinates(dimension, "other")
-    return pairs.where(
-        f"{source.farthest(target)} <= {reach} OR exists(source_members, one ->"
-        f" {Box.around(one).nearest(target)} <= {reach}"
-        f" AND exists(target_members, other -> {distance_sql(one, other)} <= {reach}))"
-    )
+    return {"node": nodes, "root": nodes[joined(np.arange(len(nodes)), sources, targets)]}

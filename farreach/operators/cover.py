@@ -1,5 +1,6 @@
 """Covering points with balls: what given centers leave out, and the greedy choice of centers at one radius."""
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -9,21 +10,24 @@ from pyspark.sql import functions as F
 
 from farreach.functions.columns import evaluated_once
 from farreach.functions.vectors import vector_distance_sql
-from farreach.kernels.cover import radius_factors
-from farreach.kernels.geometry import distances
+from farreach.kernels.cover import cover_by_tree, radius_factors
+from farreach.kernels.geometry import distances, separated, total_weight
 from farreach.limits import Limits, require_non_negative, require_whole
 from farreach.lineage import Measured, checkpoint, measure
 from farreach.operators.balls import weigh_balls
-from farreach.operators.grid import Radius, radius_sql
-from farreach.operators.grouped import apply_per_group
+from farreach.operators.districts import district_capacity, into_districts
+from farreach.operators.grid import LOW_DIMENSION, Grid, Radius, radius_sql, small_cell, small_cell_side
+from farreach.operators.grouped import apply_per_group, to_numpy
 from farreach.operators.nearest import nearest_center
 from farreach.operators.points import merge_positions, weighted
 from farreach.operators.ranking import top_n
-from farreach.operators.skew import lookup
+from farreach.operators.skew import lookup, split_crowded
 
 # Conclusions drawn from the triangle inequality leave this much room for rounding.
 _ROUNDING = 1e-9
 
+_CHOICES = "center_id int, point_id long, features array<double>, ball_weight long"
+
 
 def with_center_distance(points: DataFrame, centers: DataFrame, dimension: int) -> DataFrame:
     """Add the ``distance`` to the nearest center, which is infinite if there are no centers."""
@@ -61,54 +65,112 @@ def uncovered_weight(
     return totals.select(F.inline("guesses")).withColumn("feasible", F.col("uncovered_weight") <= z)
 
 
-def greedy_cover(
-    points: DataFrame, k: int, radius: Radius, dimension: int, alpha: float = 0.0, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Choose up to ``k`` centers per group: take the heaviest uncovered ball, cover around it, and repeat.
+def greedy_cover(points: DataFrame, k: int, radius: float, dimension: int, alpha: float = 0.0) -> DataFrame:
+    """Choose up to ``k`` centers: take the heaviest uncovered ball, cover around it, and repeat.
 
     Balls have radius ``(1 + 2 * alpha) * radius`` and a center covers ``(3 + 4 * alpha) * radius``. Covered
-    points stay candidates, and the lowest ``point_id`` wins ties.
-
-    A center changes only the balls near it. So each pass takes from the list of heaviest balls as many centers
-    as do not affect each other, and then weighs again only the balls that they have touched.
+    points stay candidates, and the lowest ``point_id`` wins ties. Places that are provably too light to matter
+    are only counted; the rest goes to ``greedy_cover_by_group``.
 
     Returns:
-        The keys, ``center_id`` (order of choice), ``point_id``, ``features``, ``ball_weight`` when chosen,
+        ``center_id`` (order of choice), ``point_id``, ``features``, ``ball_weight`` when chosen,
         ``newly_covered`` and ``uncovered_after``.
     """
     require_whole("k", k, 1)
     require_non_negative("alpha", alpha)
-    shortlist_rows = Limits.of(points).top_rows
-    fresh = {
-        "_ball": F.col("_guess") * radius_factors(alpha)[0],
-        "ball_weight": F.lit(None).cast("long"),
-        "center_id": F.lit(None).cast("int"),
-        "_chosen": F.lit(0),
-        "_nearby": F.lit(True),
-    }
+    points = weighted(points).select("point_id", "features", "weight")
+    if dimension > LOW_DIMENSION:
+        return greedy_cover_by_group(points, k, radius, dimension, alpha)
+    ball, cover = (factor * radius for factor in radius_factors(alpha))
+    cell = small_cell(ball, dimension)
+    cells = points.withColumns(cell).groupBy(*cell).agg(F.sum("weight").alias("weight"))
+    cells = measure(cells.select(F.array(*cell).alias("features"), "weight"), total=F.sum("weight"))
+    contested = _contested(points, cells.frame, k, ball, cover, dimension)
+    centers = greedy_cover_by_group(contested, k, radius, dimension, alpha)
+    covered = F.sum("newly_covered").over(Window.orderBy("center_id"))
+    return centers.withColumn("uncovered_after", (cells.figures["total"] or 0) - covered)
+
+
+def greedy_cover_by_group(
+    points: DataFrame, k: int, radius: Radius, dimension: int, alpha: float = 0.0, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The keys and the ``greedy_cover`` of every group, each of which may have a radius of its own."""
+    require_whole("k", k, 1)
+    require_non_negative("alpha", alpha)
     positions = merge_positions(points.withColumn("_guess", F.expr(radius_sql(radius))), dimension, [*keys, "_guess"])
+    ordinary, crowded = split_crowded(checkpoint(positions), keys, district_capacity(points, dimension))
+    returns = f"{_CHOICES}, newly_covered long, uncovered_after long"
+    centers = apply_per_group(ordinary, keys, partial(_cover_group, k=k, alpha=alpha), returns, ["point_id"])
+    if crowded is None:
+        return centers
+    return centers.unionByName(_cover_in_passes(crowded, k, dimension, alpha, keys))
+
+
+def _contested(points: DataFrame, cells: DataFrame, k: int, ball: float, cover: float, dimension: int) -> DataFrame:
+    """The points that a center could weigh or cover, judging by the weights of ``cells`` that fit inside a ball.
+
+    Of ``k`` cells so far apart that no center reaches two, one is still whole at every choice, so each chosen
+    ball weighs at least as much as the lightest of them. Light cells can make up only half of that weight.
+    """
+    heaviest = cells.orderBy(F.desc("weight")).limit(Limits.of(points).top_rows).toArrow()
+    apart = separated(to_numpy(heaviest["features"]), 2 * (cover + ball), k) if len(heaviest) else []
+    if len(apart) < k:
+        return points
+    half = heaviest["weight"][apart[-1]].as_py() // 2
+    cells_per_ball = (math.ceil(2 * ball / small_cell_side(ball, dimension)) + 1) ** dimension
+    heavy = cells.where(F.col("weight") >= half // cells_per_ball)
+
+    # A ball touches only cells whose corner is within two radii. One such corner marks each promising place.
+    places = Grid(2 * ball, 1.0, dimension).to_touched_cells(heavy, "_place").groupBy("_place")
+    promising = places.agg(F.sum("weight").alias("weight"), F.min("features").alias("features"))
+    grid = Grid(cover + 4 * ball, 0.5, dimension)
+    around = grid.to_touched_cells(promising.where(F.col("weight") >= half), "_cell").select("_cell").distinct()
+    return lookup(points.withColumn("_cell", grid.home_cell()), around, ["_cell"], "semi").drop("_cell")
+
+
+def _cover_group(group: dict, k: int, alpha: float) -> dict:
+    total, radii = total_weight(group["weight"]), [factor * group["_guess"][0] for factor in radius_factors(alpha)]
+    centers, ball_weights, covered = np.array(cover_by_tree(group["features"], group["weight"], k, *radii), np.int64)
+    return {
+        "center_id": np.arange(len(centers)),
+        "point_id": group["point_id"][centers],
+        "features": group["features"][centers],
+        "ball_weight": ball_weights,
+        "newly_covered": covered,
+        "uncovered_after": total - covered.cumsum(),
+    }
+
+
+def _cover_in_passes(positions: DataFrame, k: int, dimension: int, alpha: float, keys: Sequence[str]) -> DataFrame:
+    """Cover groups that are too large for a task.
+
+    A center changes only the balls near it. So each pass takes from the list of heaviest balls as many centers
+    as do not affect each other, and then weighs again only the balls that they have touched. Every position
+    carries its ``ball_weight`` (null while stale), the ``center_id`` that covers it, the number of centers that its
+    group has ``_chosen``, and whether it is ``_nearby`` a stale ball.
+    """
+    start = positions.withColumns(
+        {
+            "_ball": F.col("_guess") * radius_factors(alpha)[0],
+            "ball_weight": F.lit(None).cast("long"),
+            "center_id": F.lit(None).cast("int"),
+            "_chosen": F.lit(0),
+            "_nearby": F.lit(True),
+        }
+    )
     active = F.col("_chosen") < k
     stale = active & F.col("ball_weight").isNull()
     waiting = active & F.col("center_id").isNull() & (F.col("weight") > 0)
     progress = {"stale": F.count_if(stale), "waiting": F.count_if(waiting)}
 
-    state, chosen = measure(positions.withColumns(fresh), **progress), []
+    state, chosen = measure(start, **progress), []
     while not chosen or state.figures["waiting"]:
         scored = state.frame
         if state.figures["stale"]:
-            candidates, counted = scored.where(stale).drop("ball_weight"), scored.where(waiting & F.col("_nearby"))
-            weighed = weigh_balls(candidates, counted, "_ball", dimension, keys)
-            scored = checkpoint(weighed.unionByName(scored.where(~stale)) if chosen else weighed)
-        heaviest_first = [F.desc("ball_weight"), "point_id"]
-        shortlist = top_n(scored.where(active & (F.col("ball_weight") > 0)), heaviest_first, shortlist_rows, keys)
-        centers = apply_per_group(
-            shortlist.select(*keys, "rank", "_guess", "_chosen", "point_id", "features", "ball_weight"),
-            keys,
-            partial(_independent_centers, k=k, alpha=alpha),
-            "center_id int, point_id long, features array<double>, ball_weight long",
-            ["rank"],
-        )
-        chosen.append(measure(centers))
+            involved = scored.withColumns({"scored": stale, "counted": waiting & F.col("_nearby")}).drop("ball_weight")
+            weighed = weigh_balls(into_districts(involved, "_ball", dimension, keys), "_ball")
+            scored = checkpoint(weighed.unionByName(scored.where(~stale)).hint("rebalance") if chosen else weighed)
+        chosen.append(measure(_next_centers(scored.where(active), k, alpha, keys)))
         state = measure(_cover_around(scored, chosen[-1], dimension, alpha, keys), **progress)
 
     centers = reduce(DataFrame.unionByName, [batch.frame for batch in chosen])
@@ -118,6 +180,13 @@ def greedy_cover(
     return centers.join(gains, [*keys, "center_id"])
 
 
+def _next_centers(scored: DataFrame, k: int, alpha: float, keys: Sequence[str]) -> DataFrame:
+    candidates = scored.select(*keys, "_guess", "_chosen", "point_id", "features", "ball_weight")
+    heaviest_first = [F.desc("ball_weight"), "point_id"]
+    shortlist = top_n(candidates.where(F.col("ball_weight") > 0), heaviest_first, Limits.of(scored).top_rows, keys)
+    return apply_per_group(shortlist, keys, partial(_independent_centers, k=k, alpha=alpha), _CHOICES, ["rank"])
+
+
 def _independent_centers(shortlist: dict, k: int, alpha: float) -> dict:
     """Walk down the heaviest balls, skipping emptied ones, until one comes whose weight may have changed."""
     ball, cover = radius_factors(alpha)

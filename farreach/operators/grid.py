@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import coordinates_sql, distance, norm_sql
+from farreach.functions.vectors import coordinates_sql, distance
 from farreach.limits import require_non_negative
 from farreach.operators.points import in_groups
 from farreach.operators.skew import tiled_join
@@ -21,38 +21,51 @@ Radius = float | str
 # Operators that treat whole cells alike need few enough neighbouring cells.
 LOW_DIMENSION = 3
 
-_GRID_AXES = 8
-_COMPARISONS_PER_SHUFFLED_ROW = 40
+_MOST_AXES = 8
+_COMPARISONS_PER_SHUFFLED_ROW = 80
 
 
-class Box(NamedTuple):
-    """SQL for the lowest and the highest coordinate on each axis. A point is a box without extent."""
+class Grid(NamedTuple):
+    """Cubic cells on the first ``axes`` coordinates, each ``width`` radii wide.
 
-    low: list[str]
-    high: list[str]
+    A cell is named by one bigint, made of the low bits of its index on each axis, because that shuffles and sorts
+    fastest. Cells that share a name lie hundreds of cells apart, so they only add pairs that fail the distance test.
+    """
+
+    radius: Radius
+    width: float
+    axes: int
+
+    def home_cell(self, vector: str = "features") -> Column:
+        """The cell that holds a vector."""
+        return self._name([self._index(value) for value in coordinates_sql(vector, self.axes)])
 
-    @classmethod
-    def around(cls, position: list[str]) -> "Box":
-        return cls(position, position)
+    def to_touched_cells(self, rows: DataFrame, name: str, vector: str = "features") -> DataFrame:
+        """Repeat each row for every cell within the radius of its vector, adding that cell as ``name``."""
+        indexes = [f"_index{axis}" for axis in range(self.axes)]
+        for index, (first, last) in zip(indexes, self._touched(vector)):
+            rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {index}")
+        return rows.withColumn(name, self._name(indexes)).drop(*indexes)
 
-    @classmethod
-    def named(cls, prefix: str, dimension: int) -> "Box":
-        return cls(*([f"{prefix}_{end}{axis}" for axis in range(dimension)] for end in ("low", "high")))
+    def is_near_border(self, vector: str = "features") -> Column:
+        """Whether more than one cell is within the radius of a vector."""
+        return F.expr(" OR ".join(f"{first} < {last}" for first, last in self._touched(vector)))
 
-    def grown(self, reach: str) -> "Box":
-        """The box extended by ``reach`` all round, and a little more so that rounding cannot lose a pair."""
-        margin = f"(({reach}) * 1.000000001D + 1E-150D)"
-        return Box([f"{low} - {margin}" for low in self.low], [f"{high} + {margin}" for high in self.high])
+    def _index(self, value: str) -> str:
+        # At radius zero any small cell serves.
+        radius = radius_sql(self.radius)
+        return f"floor(({value}) / if({radius} > 1E-140D, {radius} * {self.width!r}D, 1E-9D))"
 
-    def nearest(self, other: "Box") -> str:
-        """SQL for a distance that no pair of points from the two boxes is below."""
-        ends = zip(self.low, self.high, other.low, other.high)
-        return norm_sql(f"greatest({low} - {top}, {bottom} - {high}, 0D)" for low, high, bottom, top in ends)
+    def _touched(self, vector: str) -> list[tuple[str, str]]:
+        # A little more than the radius, so that rounding cannot lose a pair.
+        reach = f"({radius_sql(self.radius)} * 1.000000001D + 1E-150D)"
+        values = coordinates_sql(vector, self.axes)
+        return [(self._index(f"{value} - {reach}"), self._index(f"{value} + {reach}")) for value in values]
 
-    def farthest(self, other: "Box") -> str:
-        """SQL for a distance that no pair of points from the two boxes is above."""
-        ends = zip(self.low, self.high, other.low, other.high)
-        return norm_sql(f"greatest({high} - {bottom}, {top} - {low})" for low, high, bottom, top in ends)
+    def _name(self, indexes: list[str]) -> Column:
+        bits = min(63, 64 // self.axes)
+        parts = [f"shiftleft({index} & {2**bits - 1}L, {axis * bits})" for axis, index in enumerate(indexes)]
+        return F.expr(" | ".join(parts))
 
 
 def radius_sql(radius: Radius) -> str:
@@ -63,80 +76,27 @@ def radius_sql(radius: Radius) -> str:
     return f"{float(radius)!r}D"
 
 
-def side_sql(radius: Radius, factor: float) -> str:
-    """SQL for a cell side of ``factor`` radii. At radius zero any small side serves."""
-    return f"if({radius_sql(radius)} > 1E-140D, {radius_sql(radius)} * {factor!r}D, 1E-9D)"
-
-
-def clique_side_sql(radius: float, dimension: int) -> str:
-    """SQL for a cell side at which any two points of a cell are within ``radius`` of each other."""
-    return f"greatest({radius_sql(radius)} * {0.999 / math.sqrt(dimension)!r}D, 1E-200D)"
-
-
 def require_low_dimension(dimension: int) -> None:
     """Refuse points of more dimensions than a cell-by-cell method can handle."""
     if not 1 <= dimension <= LOW_DIMENSION:
         raise ValueError(f"dimension must be from 1 to {LOW_DIMENSION}, not {dimension!r}")
 
 
-def cell_corner(dimension: int, side: str) -> dict[str, Column]:
-    """The lower corner of the cell that holds ``features``. A value too large to round is its own cell."""
+def small_cell_side(diameter: float, dimension: int) -> float:
+    """A cell side at which any two points of a cell are within ``diameter`` of each other."""
+    require_non_negative("radius", diameter)
+    return max(diameter * 0.999 / math.sqrt(dimension), 1e-200)
+
+
+def small_cell(diameter: float, dimension: int) -> dict[str, Column]:
+    """The lower corner of the cell of ``small_cell_side`` around ``features``. A value too large to round stays."""
+    side = f"{small_cell_side(diameter, dimension)!r}D"
     return {
-        f"_corner{axis}": F.expr(f"if(abs({value} / {side}) < {2**53}D, floor({value} / {side}) * {side}, {value})")
+        f"_corner{axis}": F.expr(f"if(abs({value} / {side}) < {2**40}D, floor({value} / {side}) * {side}, {value})")
         for axis, value in enumerate(coordinates_sql("features", dimension))
     }
 
 
-def home_cell(position: list[str], side: str) -> dict[str, Column]:
-    """Join key of the cell that holds a position."""
-    return {f"_cell{axis}": F.expr(f"floor({value} / {side})") for axis, value in enumerate(position[:_GRID_AXES])}
-
-
-def to_touched_cells(rows: DataFrame, box: Box, side: str) -> DataFrame:
-    """Repeat each row for every cell that its box touches, adding the cell's join key."""
-    for axis, (low, high) in enumerate(zip(box.low[:_GRID_AXES], box.high)):
-        cells = F.expr(f"sequence(floor(({low}) / {side}), floor(({high}) / {side}))")
-        rows = rows.withColumn(f"_cell{axis}", F.explode(cells))
-    return rows
-
-
-def crowding(rows: DataFrame, cell: dict[str, Column], keys: Sequence[str]) -> tuple[float, int]:
-    """How many rows share a cell with the average row, and how many the fullest cell holds."""
-    size = F.col("count").cast("double")
-    cells = rows.groupBy(*keys, *cell.values()).count()
-    typical, fullest = cells.agg(F.sum(size * size) / F.sum(size), F.max("count")).first()
-    return typical or 1.0, fullest or 0
-
-
-def patches(points: DataFrame, dimension: int, side: str, keys: Sequence[str], prefix: str) -> DataFrame:
-    """Pack weighted points by cell and ``keys``, which must keep every patch small.
-
-    A patch has the ``Box`` named ``prefix``, and ``_id``, ``_weight`` and ``_members`` after that prefix.
-    """
-    box, corner = Box.named(prefix, dimension), cell_corner(dimension, side)
-    values = [F.get("features", axis) for axis in range(dimension)]
-    member = F.struct(
-        *[value.alias(name) for value, name in zip(values, member_coordinates(dimension))],
-        F.col("weight").alias("member_weight"),
-    )
-    return (
-        points.withColumns(corner)
-        .groupBy(*keys, *corner)
-        .agg(
-            *[F.min(value).alias(name) for value, name in zip(values, box.low)],
-            *[F.max(value).alias(name) for value, name in zip(values, box.high)],
-            F.min("point_id").alias(f"{prefix}_id"),
-            F.sum("weight").alias(f"{prefix}_weight"),
-            F.collect_list(member).alias(f"{prefix}_members"),
-        )
-    )
-
-
-def member_coordinates(dimension: int, member: str = "") -> list[str]:
-    """Names of the coordinates of a patch's member, qualified by ``member`` if given."""
-    return [f"{member}{'.' if member else ''}member{axis}" for axis in range(dimension)]
-
-
 def radius_join(
     left: DataFrame, right: DataFrame, radius: Radius, dimension: int, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -145,17 +105,15 @@ def radius_join(
     Returns the keys, the other columns of both sides, whose names must differ, and ``distance``. The left rows
     are the ones that are sent to several cells, so the smaller table belongs on the left.
     """
-    left = in_groups(left, keys).withColumnRenamed("features", "_left")
-    right = in_groups(right, keys).withColumnRenamed("features", "_right")
-    position = coordinates_sql("_right", dimension)
-    side = side_sql(radius, _cell_factor(right, position, radius, keys))
-    cell = home_cell(position, side)
-    probes = to_touched_cells(left, Box.around(coordinates_sql("_left", dimension)).grown(radius_sql(radius)), side)
+    left, right = in_groups(left, keys), in_groups(right, keys)
+    grid = _fitted_grid(right, radius, dimension, keys)
+    probes = grid.to_touched_cells(left, "_cell").withColumnRenamed("features", "_left")
+    placed = right.withColumn("_cell", grid.home_cell()).withColumnRenamed("features", "_right")
     if isinstance(radius, str):
         probes = probes.drop(radius)
     apart = distance("_left", "_right", dimension)
-    pairs = tiled_join(probes, right.withColumns(cell), [*keys, *cell], apart <= F.expr(radius_sql(radius)))
-    return pairs.withColumn("distance", apart).drop("_left", "_right", *cell)
+    pairs = tiled_join(probes, placed, [*keys, "_cell"], apart <= F.expr(radius_sql(radius)))
+    return pairs.withColumn("distance", apart).drop("_left", "_right", "_cell")
 
 
 def radius_self_join(points: DataFrame, radius: Radius, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -166,15 +124,16 @@ def radius_self_join(points: DataFrame, radius: Radius, dimension: int, keys: Se
     return pairs.select(*keys, "left_id", "right_id", "distance")
 
 
-def _cell_factor(points: DataFrame, position: list[str], radius: Radius, keys: Sequence[str]) -> float:
-    """The cell side in radii. Wide cells mean fewer copies of each probe but more pairs to compare."""
-    axes = min(len(position), _GRID_AXES)
+def _fitted_grid(points: DataFrame, radius: Radius, dimension: int, keys: Sequence[str]) -> Grid:
+    """Wide cells mean fewer copies of each probe but more pairs to compare; in many dimensions the data decides."""
+    axes = min(dimension, _MOST_AXES)
     if axes <= LOW_DIMENSION:
-        return 2.0
-    trial = 2.0 * axes
-    typical, _ = crowding(points, home_cell(position, side_sql(radius, trial)), keys)
+        return Grid(radius, 2.0, axes)
+    trial, size = Grid(radius, 3.0 * axes, axes), F.col("count").cast("double")
+    cells = points.groupBy(*keys, trial.home_cell()).count()
+    cellmates = (cells.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1.0) - 1.0
 
-    def cost(factor: float) -> float:
-        return (1 + 2 / factor) ** axes * (_COMPARISONS_PER_SHUFFLED_ROW + typical * (factor / trial) ** axes)
+    def cost(width: int) -> float:
+        return (1 + 2 / width) ** axes * (_COMPARISONS_PER_SHUFFLED_ROW + cellmates * (width / trial.width) ** axes)
 
-    return float(min(range(2, 4 * axes), key=cost))
+    return Grid(radius, float(min(range(2, 8 * axes), key=cost)), axes)

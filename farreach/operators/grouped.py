@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from farreach.operators.skew import task_count
+from farreach.operators.skew import spread
 
 Step = Callable[[dict[str, np.ndarray]], dict]
 
@@ -31,10 +31,23 @@ def apply_per_group(
         for table in _whole_groups(batches, keys):
             yield _run_step(table, keys, step, arrow_schema)
 
-    rows = rows.repartition(task_count(rows), *keys) if keys else rows.repartition(1)
-    if keys or order:
-        rows = rows.sortWithinPartitions(*keys, *order)
-    return rows.mapInArrow(run, schema)
+    return _gathered(rows, keys, order).mapInArrow(run, schema)
+
+
+def extend_per_group(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], step: Step, adds: str) -> DataFrame:
+    """Like ``apply_per_group``, for a step that reads only ``inputs`` and adds columns to every row of its group."""
+    added = StructType.fromDDL(adds)
+    arrow_fields = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, keys):
+            results = _results(table, _group_starts(table, keys), inputs, step)
+            for field in arrow_fields:
+                values = np.concatenate([result[field.name] for result in results])
+                table = table.append_column(field, _to_arrow(values, field.type))
+            yield from table.to_batches()
+
+    return _gathered(rows, keys).mapInArrow(run, StructType([*rows.schema, *added]))
 
 
 def apply_per_chunk(
@@ -68,6 +81,11 @@ def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel(), kind)
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    rows = spread(rows, keys) if keys else rows.repartition(1)
+    return rows.sortWithinPartitions(*keys, *order) if keys or order else rows
+
+
 def _output_schema(rows: DataFrame, keys: Sequence[str], returns: str) -> StructType:
     key_fields = [StructField(key, rows.schema[key].dataType) for key in keys]
     return StructType(key_fields + StructType.fromDDL(returns).fields)
@@ -107,14 +125,18 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def _run_step(table: pa.Table, keys: Sequence[str], step: Step, schema: pa.Schema) -> pa.RecordBatch:
-    starts = _group_starts(table, keys)
-    columns = {name: to_numpy(table[name]) for name in table.column_names if name not in keys}
+def _results(table: pa.Table, starts: np.ndarray, inputs: Sequence[str], step: Step) -> list[dict]:
+    columns = {name: to_numpy(table[name]) for name in inputs}
     with np.errstate(over="ignore"):
-        results = [
+        return [
             step({name: values[start:end] for name, values in columns.items()})
-            for start, end in pairwise([*starts, len(table)])
+            for start, end in pairwise([*starts.tolist(), len(table)])
         ]
+
+
+def _run_step(table: pa.Table, keys: Sequence[str], step: Step, schema: pa.Schema) -> pa.RecordBatch:
+    starts = _group_starts(table, keys)
+    results = _results(table, starts, [name for name in table.column_names if name not in keys], step)
     sizes = [len(next(iter(result.values()))) for result in results]
     output = [table[key].take(starts.repeat(sizes)).combine_chunks() for key in keys]
     for field in list(schema)[len(keys) :]:

@@ -4,6 +4,7 @@ The aim is at most ``k`` input points as centers such that, once points weighing
 farthest point is as close to a center as possible.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -11,16 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farreach.kernels.cover import cover_by_doubling, radius_factors
+from farreach.kernels.fit import LEAST_SUMMARY, fit_summary
 from farreach.limits import Limits, require_budget, require_non_negative
 from farreach.lineage import checkpoint, measure
-from farreach.operators.cover import greedy_cover
+from farreach.operators.cover import greedy_cover_by_group
 from farreach.operators.grouped import apply_per_group
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import objective
 from farreach.operators.pairs import initial_radius
 from farreach.operators.points import in_groups, merge_positions, weighted
 from farreach.operators.skew import lookup, split_crowded
-from farreach.operators.traversal import farthest_first, weighted_coreset
+from farreach.operators.traversal import summarize, weighted_coreset
 
 # The slack that makes up for coreset points standing in for their neighbours: balls of 5r, covers of 11r.
 CORESET_ALPHA = 2.0
@@ -29,7 +31,7 @@ _CENTERS = (
     "center_id int, point_id long, features array<double>, covered_weight long, "
     "first_radius double, final_radius double, guesses int, uncovered_weight long"
 )
-_GUESSES_PER_PASS = 3
+_GUESSES_PER_PASS = 4
 
 
 def kcenter_outliers_by_group(
@@ -52,7 +54,7 @@ def kcenter_outliers_by_group(
     centers = apply_per_group(ordinary, keys, step, _CENTERS, ["point_id"])
     if crowded is None:
         return centers
-    crowded = checkpoint(crowded.drop("shard").withColumn("_crowded", F.lit(True)))
+    crowded = checkpoint(crowded.withColumn("_crowded", F.lit(True)))
     solved = _solve_by_joins(crowded, k, z, dimension, [*keys, "_crowded"], alpha)
     return centers.unionByName(solved.select(*centers.columns))
 
@@ -120,7 +122,7 @@ def _solve_by_joins(points: DataFrame, k: int, z: int, dimension: int, keys: lis
             F.expr("int(_doublings + if(first_radius > 0, 1, 2)) AS guesses"),
         )
         attempt = [*keys, "guesses"]
-        covers = greedy_cover(lookup(positions, guesses, keys), k, "final_radius", dimension, alpha, attempt)
+        covers = greedy_cover_by_group(lookup(positions, guesses, keys), k, "final_radius", dimension, alpha, attempt)
         feasible = (
             covers.withColumn("uncovered_weight", F.min("uncovered_after").over(Window.partitionBy(*attempt)))
             .where(F.col("uncovered_weight") <= z)
@@ -128,7 +130,7 @@ def _solve_by_joins(points: DataFrame, k: int, z: int, dimension: int, keys: lis
         )
         accepted = feasible.where(F.col("guesses") == F.col("_earliest")).join(guesses, attempt)
         solved.append(checkpoint(accepted.withColumnRenamed("newly_covered", "covered_weight")))
-        remaining = pending.frame.where("_has_weight").join(solved[-1], keys, "anti")
+        remaining = pending.frame.dropna(subset="_bound").join(solved[-1], keys, "anti")
         pending = measure(remaining.withColumn("_next", F.col("_next") + _GUESSES_PER_PASS))
     return reduce(DataFrame.unionByName, solved)
 
@@ -138,8 +140,8 @@ def _radius_ladders(
 ) -> DataFrame:
     """Per group, the first positive guess (``_base``) and how often to double it next; -1 stands for guess 0.
 
-    While ``k + z + 1`` weighted points are further apart than a cover is wide, ``k`` centers leave more than
-    ``z`` of them out, so such guesses are counted but not tried.
+    A guess whose covers are narrower than a lower ``_bound`` on the optimum must fail, so it is counted but not
+    tried. A group without any weight has no bound.
     """
     ladders = initial_radius(points, k, z, dimension, keys).withColumns(
         {
@@ -147,11 +149,13 @@ def _radius_ladders(
             "_next": F.expr("if(first_radius > 0, 0L, -1L)"),
         }
     )
-    heavy = positions.where(F.col("weight") > 0)
-    if k + z < Limits.of(points).top_rows:
-        spread = farthest_first(heavy, k + z + 1, dimension, keys).where(F.col("pick") == k + z)
-        width = 2.000001 * radius_factors(alpha)[1] * F.col("_base")
-        hopeful = F.ceil(F.log2(F.try_divide(F.nullif("gap", F.lit(float("inf"))), width)))
-        ladders = ladders.join(spread.select(*keys, "gap"), keys, "left")
-        ladders = ladders.withColumn("_next", F.greatest("_next", hopeful)).drop("gap")
-    return ladders.join(positions.groupBy(*keys).agg((F.max("weight") > 0).alias("_has_weight")), keys)
+    summary = summarize(positions.where(F.col("weight") > 0), LEAST_SUMMARY, dimension, keys)
+    bounds = apply_per_group(summary, keys, partial(_least_objective, k=k, z=z), "_bound double", ["pick"])
+    # The bound is for centers that have weight; a center of weight 0 between them may need only half the radius.
+    width = 2.000001 * radius_factors(alpha)[1] * F.col("_base")
+    hopeful = F.ceil(F.log2(F.try_divide(F.nullif("_bound", F.lit(math.inf)), width)))
+    return ladders.join(bounds, keys, "left").withColumn("_next", F.greatest("_next", hopeful))
+
+
+def _least_objective(summary: dict, k: int, z: int) -> dict:
+    return {"_bound": [fit_summary(summary["features"], summary["weight"], k, z, summary["reach"].max()).lower_bound]}

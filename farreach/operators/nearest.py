@@ -1,22 +1,23 @@
 """Exact nearest-center assignment for any number of centers."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farreach.functions.columns import evaluated_once
 from farreach.functions.vectors import coordinates_sql, distance, distance_sql, literals_sql
-from farreach.kernels.kdtree import NO_CENTER, CenterTree
+from farreach.kernels.kdtree import NO_CENTER, SCANNED_CENTERS, CenterTree, scan_nearest
 from farreach.limits import Limits
 from farreach.lineage import checkpoint, measure
-from farreach.operators.grouped import to_numpy
+from farreach.operators.grouped import extend_per_group, to_numpy
 from farreach.operators.points import in_groups
-from farreach.operators.skew import cut_into_tiles, lookup, split_crowded, task_count, tiled_join
+from farreach.operators.skew import cut_into_tiles, largest_group, lookup, split_crowded, tiled_join
 
+_REGIONS_PER_TASK = 8
 _SAMPLES_PER_REGION = 64
 _ROW_NUMBER = "_row"
 
@@ -41,7 +42,7 @@ def nearest_center(
     limits = Limits.of(points)
     if keys:
         stored = measure(centers)
-        most = stored.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        most = largest_group(stored.frame, keys) or 1
         if most * dimension > limits.inline_terms:
             return _by_region(points, stored.frame, dimension, keys, excluding)
         listed = F.sort_array(F.collect_list(F.struct("center_id", "features"))).alias("_centers")
@@ -56,7 +57,7 @@ def nearest_center(
     if not len(small):
         unassigned = {"center_id": F.lit(None).cast("long"), "distance": F.lit(None).cast("double")}
         return points.withColumns(unassigned).where(F.lit(False))
-    tree = _tree_of(small)
+    tree = tree_of(small)
     if len(tree.ids) * dimension > limits.inline_terms:
         return _by_shared_tree(points, tree, excluding)
     choices = [(f"{center}L", literals_sql(position)) for center, position in zip(tree.ids, tree.features)]
@@ -90,10 +91,15 @@ def collect_if_small(centers: DataFrame, dimension: int) -> pa.Table | None:
     return table if len(table) <= capacity else None
 
 
+def tree_of(centers: pa.Table, leaf_size: int = 8) -> CenterTree:
+    """A search tree for a local table of centers."""
+    return CenterTree(to_numpy(centers["center_id"]), to_numpy(centers["features"]), leaf_size)
+
+
 def trees_by_group(centers: pa.Table, keys: Sequence[str], leaf_size: int = 8) -> dict[tuple, CenterTree]:
     """A search tree for each group of a local table of centers."""
     groups = _rows_by_group([centers[key] for key in keys], len(centers))
-    return {group: _tree_of(centers.take(rows), leaf_size) for group, rows in groups}
+    return {group: tree_of(centers.take(rows), leaf_size) for group, rows in groups}
 
 
 def _broadcast_capacity(centers: DataFrame, dimension: int) -> int:
@@ -101,10 +107,6 @@ def _broadcast_capacity(centers: DataFrame, dimension: int) -> int:
     return Limits.of(centers).broadcast_bytes // (24 * (dimension + 1))
 
 
-def _tree_of(centers: pa.Table, leaf_size: int = 8) -> CenterTree:
-    return CenterTree(to_numpy(centers["center_id"]), to_numpy(centers["features"]), leaf_size)
-
-
 def _rows_by_group(key_columns: Sequence[pa.Array], n_rows: int) -> Iterator[tuple[tuple, np.ndarray]]:
     if not key_columns:
         if n_rows:
@@ -160,33 +162,41 @@ def _by_region(
     points: DataFrame, centers: DataFrame, dimension: int, keys: Sequence[str], excluding: str | None
 ) -> DataFrame:
     """Bring each point together with the regions of centers that may hold its nearest one, and keep the best."""
-    task_points = Limits.of(points).task_points(dimension)
+    task_points = max(2, Limits.of(points).task_points(dimension) // _REGIONS_PER_TASK)
     maps = _region_maps(centers, dimension, keys, task_points)
     if maps is None:
         probes, placed = points.withColumn("_region", F.lit(0)), centers.withColumn("_region", F.lit(0))
     else:
         probes, placed = _route(points, centers, maps, keys, excluding)
     probes, placed, tile = cut_into_tiles(probes, placed, [*keys, "_region"], task_points)
-
-    def search(block: pa.Table, nearby: pa.Table) -> pa.Table:
-        if len(block) and len(nearby):
-            found = _search(_tree_of(nearby), block["features"], block[excluding] if excluding else None)
-        else:
-            found = [pa.nulls(len(block), pa.int64()), pa.nulls(len(block), pa.float64())]
-        return block.append_column("center_id", found[0]).append_column("distance", found[1])
-
-    schema = StructType(probes.schema.fields + StructType.fromDDL("center_id long, distance double").fields)
-    left, right = (
-        side.toDF(*side.columns).repartition(task_count(side), *tile).groupBy(*tile) for side in (probes, placed)
+    rows = probes.selectExpr("*", "false AS _is_center", f"{excluding or '0L'} AS _id").unionByName(
+        placed.selectExpr(*tile, "features", "true AS _is_center", "center_id AS _id"), allowMissingColumns=True
     )
-    assigned = left.cogroup(right).applyInArrow(search, schema).dropna(subset="center_id")
-    assigned = assigned.select(*points.columns, "center_id", "distance")
+    step = partial(_search_region, excluding=bool(excluding))
+    assigned = extend_per_group(rows, tile, ["features", "_is_center", "_id"], step, "center_id long, distance double")
+    assigned = assigned.where(~F.isnan("distance")).select(*points.columns, "center_id", "distance")
     if maps is None:
         return assigned
     best = F.min_by(F.struct("*"), F.struct("distance", "center_id"))
     return assigned.groupBy(*keys, "point_id").agg(best.alias("_best")).select("_best.*")
 
 
+def _search_region(rows: dict, excluding: bool) -> dict:
+    """Assign the points of a region to its centers. Rows that get no center have a distance of NaN."""
+    features, ids = rows["features"], rows["_id"]
+    center_id, least = np.zeros(len(ids), dtype=np.int64), np.full(len(ids), np.nan)
+    points, centers = np.flatnonzero(~rows["_is_center"]), np.flatnonzero(rows["_is_center"])
+    if len(points) and 0 < len(centers) <= SCANNED_CENTERS and not excluding:
+        centers = centers[np.argsort(ids[centers])]
+        found, least[points] = scan_nearest(features[points], features[centers])
+        center_id[points] = ids[centers[found]]
+    elif len(points) and len(centers):
+        tree = CenterTree(ids[centers], features[centers])
+        found, apart = tree.nearest(features[points], ids[points] if excluding else None)
+        center_id[points], least[points] = tree.ids.take(found, mode="clip"), np.where(found == NO_CENTER, np.nan, apart)
+    return {"center_id": center_id, "distance": least}
+
+
 def _region_maps(
     centers: DataFrame, dimension: int, keys: Sequence[str], task_points: int
 ) -> dict[tuple, CenterTree] | None:
@@ -194,7 +204,7 @@ def _region_maps(
 
     The sample only balances the work. A region that still comes out too large is cut into tiles.
     """
-    _, crowded = split_crowded(centers.withColumn("point_id", F.col("center_id")), keys, task_points)
+    _, crowded = split_crowded(centers, keys, task_points)
     if crowded is None:
         return None
     n_centers, capacity = crowded.count(), _broadcast_capacity(centers, dimension)

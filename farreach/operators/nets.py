@@ -7,10 +7,9 @@ from itertools import cycle, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import coordinates_sql, distance
+from farreach.functions.vectors import distance
 from farreach.lineage import measure
-from farreach.operators import grid
-from farreach.operators.grid import Box
+from farreach.operators.grid import Grid, require_low_dimension, small_cell, small_cell_side
 from farreach.operators.skew import lookup
 
 
@@ -21,29 +20,26 @@ def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     one colour are more than ``radius`` apart. Colour by colour, every cell makes its first uncovered point a
     center. That takes nine passes in the plane, over fewer points each time.
     """
-    grid.require_low_dimension(dimension)
-    reach, side = grid.radius_sql(radius), grid.side_sql(radius, 2.0)
-    position = coordinates_sql("features", dimension)
-    small_side = grid.clique_side_sql(radius, dimension)
-    corner, cell = grid.cell_corner(dimension, small_side), grid.home_cell(position, side)
-    period = math.isqrt(dimension) + 2
-    own_colour = F.array(*[F.pmod(index, F.lit(period)) for index in grid.home_cell(position, small_side).values()])
-    first_position = F.array(*[F.min_by(F.expr(value), "point_id") for value in position])
-    ball = Box.around(coordinates_sql("_center", dimension)).grown(reach)
+    require_low_dimension(dimension)
+    grid, cell = Grid(radius, 2.0, dimension), small_cell(radius, dimension)
+    side, period = small_cell_side(radius, dimension), math.isqrt(dimension) + 2
+    position = [F.get("features", axis) for axis in range(dimension)]
+    own_colour = F.array(*[F.pmod(F.floor(value / side), F.lit(period)) for value in position])
+    first_position = F.array(*[F.min_by(value, "point_id") for value in position])
+    covers = distance("features", "_center", dimension) <= radius
 
-    uncovered, chosen = points.select("point_id", "features"), []
+    uncovered, chosen = points.select("point_id", "features", grid.home_cell().alias("_cell")), []
     for colour in cycle(product(range(period), repeat=dimension)):
         centers = measure(
             uncovered.where(own_colour == F.lit(list(colour)).cast("array<long>"))
-            .groupBy(*corner.values())
+            .groupBy(*cell.values())
             .agg(F.min("point_id").alias("center_id"), first_position.alias("_center"))
             .select("center_id", "_center")
         )
         chosen.append(centers.frame.withColumnRenamed("_center", "features"))
-        balls = grid.to_touched_cells(centers.frame.drop("center_id"), ball, side)
+        balls = grid.to_touched_cells(centers.frame.drop("center_id"), "_cell", "_center")
         balls = centers.derived(balls, centers.size * 3**dimension)
-        covers = distance("features", "_center", dimension) <= radius
-        rest = measure(lookup(uncovered.withColumns(cell), balls, list(cell), "anti", covers).drop(*cell))
+        rest = measure(lookup(uncovered, balls, ["_cell"], "anti", covers))
         if not rest.rows:
             break
         uncovered = rest.frame

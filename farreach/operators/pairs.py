@@ -17,7 +17,7 @@ from farreach.operators.grid import radius_self_join
 from farreach.operators.grouped import apply_per_chunk, apply_per_group
 from farreach.operators.points import in_groups, merge_positions
 from farreach.operators.ranking import top_n
-from farreach.operators.skew import cut_into_tiles, lookup, split_crowded, tiled_join, with_shards
+from farreach.operators.skew import cut_into_tiles, lookup, split_crowded, tiled_join
 
 
 def pairwise_distances(points: DataFrame, dimension: int, keys: Sequence[str], mirror: bool = False) -> DataFrame:
@@ -43,7 +43,11 @@ def closest_distance(points: DataFrame, dimension: int, keys: Sequence[str] = ()
     lists those.
     """
     positions = checkpoint(merge_positions(points.drop("weight"), dimension, keys).drop("weight"))
-    sharded = with_shards(positions, keys, max(2, Limits.of(points).tile_rows // 8))
+    shard_rows = max(2, Limits.of(points).tile_rows // 8)
+    small, large = split_crowded(positions, keys, shard_rows, shard_rows)
+    sharded = small.withColumn("shard", F.lit(0))
+    if large is not None:
+        sharded = sharded.unionByName(large)
     sampled = apply_per_group(sharded.drop("point_id"), [*keys, "shard"], _closest, "_radius double")
     bounds = sampled.where(F.col("_radius") < math.inf).groupBy(*keys).agg(F.min("_radius").alias("_radius"))
     close = radius_self_join(lookup(positions, bounds.dropna(subset="_radius"), keys), "_radius", dimension, keys)
@@ -74,7 +78,7 @@ def initial_radius(points: DataFrame, k: int, z: int, dimension: int, keys: Sequ
     def half_closest(rows: DataFrame, name: str) -> DataFrame:
         return closest_distance(rows, dimension, keys).select(*keys, (F.col("distance") / 2).alias(name))
 
-    crowded = checkpoint(crowded.drop("shard"))
+    crowded = checkpoint(crowded)
     heads = top_n(crowded, ["point_id"], head, keys).drop("rank")
     if head <= solver_rows:
         firsts = radii_in_task(heads).drop("fallback_radius")

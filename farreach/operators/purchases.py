@@ -12,7 +12,7 @@ PAIR = ["product_id", "customer_id"]
 
 def is_purchase() -> Column:
     """Whether a line is a known customer buying a positive quantity of a known product."""
-    return (F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("customer_id").isNotNull()
+    return F.expr("quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL")
 
 
 def country_key() -> Column:

@@ -17,11 +17,6 @@ _ROW_BITS = 33
 _BINS_PER_LOG_UNIT = 512
 
 
-def place_in_partition() -> Column:
-    """The row's number within its partition, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-
-
 def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each group from 1, by a range sort plus the row counts of the earlier partitions."""
     ordered = _range_sorted(rows, [*keys, *order], name)

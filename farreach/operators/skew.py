@@ -8,10 +8,25 @@ from pyspark.sql import functions as F
 from farreach.limits import Limits
 from farreach.lineage import Measured, measure
 
+_TASKS_PER_CORE = 4
 
-def task_count(frame: DataFrame) -> int:
-    """Partitions for a step whose cost is computation, which adaptive execution would merge by input size."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` for a step whose cost is computation rather than bytes.
+
+    Adaptive execution merges partitions by their size, which would leave cores idle here. So it may only do that
+    when the session asks for many more partitions than there are cores.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _TASKS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(partitions, *keys)
+
+
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def lookup(
@@ -51,23 +66,16 @@ def split_crowded(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Rows of the groups that have at most ``limit`` rows, and rows of the others (None if there are none).
 
-    The latter get a ``shard`` column that cuts each group by ``point_id`` into parts of about ``shard_rows``.
+    With ``shard_rows``, the latter get a ``shard`` column that cuts each group by ``point_id`` into such parts.
     """
     crowded = _shard_counts(rows, keys, limit, shard_rows or limit)
     if not crowded.rows:
         return rows, None
     tagged = lookup(rows, crowded, keys, "left")
-    sharded = tagged.dropna(subset="_shards").withColumn("shard", F.pmod(F.xxhash64("point_id"), "_shards"))
-    return tagged.where(F.col("_shards").isNull()).drop("_shards"), sharded.drop("_shards")
-
-
-def with_shards(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:
-    """Add a ``shard`` column that cuts each group by ``point_id`` into parts of about ``shard_rows`` at most."""
-    crowded = _shard_counts(rows, keys, shard_rows, shard_rows)
-    if not crowded.rows:
-        return rows.withColumn("shard", F.lit(0).cast("long"))
-    shard = F.pmod(F.xxhash64("point_id"), _or_one("_shards"))
-    return lookup(rows, crowded, keys, "left").withColumn("shard", shard).drop("_shards")
+    large = tagged.where(F.col("_shards").isNotNull())
+    if shard_rows:
+        large = large.withColumn("shard", F.pmod(F.xxhash64("point_id"), "_shards"))
+    return tagged.where(F.col("_shards").isNull()).drop("_shards"), large.drop("_shards")
 
 
 def cut_into_tiles(
@@ -95,25 +103,11 @@ def cut_into_tiles(
     return place(left, "_high", "_wide"), place(right, "_wide", "_high"), [*keys, "_tile_high", "_tile_wide"]
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    condition: Column | None = None,
-    how: str = "inner",
-    balanced: bool = False,
-) -> DataFrame:
-    """A many-to-many join in which the pairs of a hot key are spread over many tasks.
-
-    With ``how="left"``, a left row comes out once for every tile in which it finds no partner. A caller that
-    has already counted the keys and found none hot can save the count with ``balanced``.
-    """
-    tile_keys = keys
-    if not balanced:
-        left, right, tile_keys = cut_into_tiles(left, right, keys, Limits.of(left).tile_rows)
-    tasks = task_count(left)
-    left, right = left.repartition(tasks, *tile_keys), right.repartition(tasks, *tile_keys)
-    return _join(left, right.hint("merge"), tile_keys, how, condition).drop(*tile_keys[len(keys) :])
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
+    """A many-to-many inner join in which the pairs of a hot key are spread over many tasks."""
+    left, right, tile_keys = cut_into_tiles(left, right, keys, Limits.of(left).tile_rows)
+    pairs = _join(spread(left, tile_keys), spread(right, tile_keys).hint("merge"), tile_keys, "inner", condition)
+    return pairs.drop(*tile_keys[len(keys) :])
 
 
 def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int, shard_rows: int) -> Measured:
@@ -131,7 +125,7 @@ def _each(count: str) -> Column:
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    matches = [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

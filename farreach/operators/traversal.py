@@ -7,18 +7,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farreach.kernels.traversal import totals_by, traverse, weighted_picks
+from farreach.kernels.geometry import totals_by
+from farreach.kernels.traversal import traverse, weighted_picks
 from farreach.limits import Limits, require_whole
-from farreach.lineage import checkpoint, measure
+from farreach.lineage import measure
+from farreach.operators.blocks import PACKED_COLUMNS, apply_per_block, block_rows, pack_by_shard, pack_in_place
 from farreach.operators.grouped import apply_per_chunk, apply_per_group
 from farreach.operators.points import bucketize, in_groups, weighted
 from farreach.operators.skew import lookup, split_crowded
 
 _PICKS = "pick int, point_id long, features array<double>, gap double, weight long, reach double"
-_PACKED_TYPES = {"point_id": np.int64, "features": np.float64, "weight": np.int64, "reach": np.float64}
-
-# A block is small enough for its traversal to run from the CPU cache.
-_BLOCKS_PER_TASK = 32
 _NOMINEES_PER_STEP = 256
 _OFF_ROUTE = -1
 
@@ -36,17 +34,14 @@ def farthest_first(points: DataFrame, k: int, dimension: int, keys: Sequence[str
     """
     require_whole("k", k, 1)
     points = _traversal_input(points, keys)
-    task_points = Limits.of(points).task_points(dimension)
-    block_rows = max(2, task_points // _BLOCKS_PER_TASK)
-    packed = ", ".join(f"{name} binary" for name in _PACKED_TYPES if name in points.columns)
     if keys:
-        ordinary, crowded = split_crowded(points, keys, task_points, block_rows)
+        task_points = Limits.of(points).task_points(dimension)
+        ordinary, crowded = split_crowded(points, keys, task_points, block_rows(points, dimension))
         picks = apply_per_group(ordinary, keys, partial(weighted_picks, size=k), _PICKS, ["point_id"])
         if crowded is not None:
-            blocks = apply_per_group(crowded, [*keys, "shard"], _pack, packed, ["point_id"]).drop("shard")
-            picks = picks.unionByName(_traverse_blocks(blocks, k, keys))
+            picks = picks.unionByName(_traverse_blocks(pack_by_shard(crowded, keys), k, keys))
     else:
-        picks = _traverse_blocks(apply_per_chunk(points, keys, _pack, packed, block_rows, ["point_id"]), k, keys)
+        picks = _traverse_blocks(pack_in_place(points, dimension), k, keys)
     return picks.withColumn("gap", F.when(F.col("pick") > 0, F.col("gap")))
 
 
@@ -65,10 +60,9 @@ def summarize(points: DataFrame, size: int, dimension: int, keys: Sequence[str]
     ``farthest_first``, the choice depends on the layout of the table.
     """
     require_whole("size", size, 1)
-    task_points = Limits.of(points).task_points(dimension)
-    step, chunk_rows = partial(weighted_picks, size=size), max(2 * size, task_points // _BLOCKS_PER_TASK)
+    step, chunk_rows = partial(weighted_picks, size=size), max(2 * size, block_rows(points, dimension))
     local = measure(apply_per_chunk(_traversal_input(points, keys), keys, step, _PICKS, chunk_rows, ["point_id"]))
-    if local.rows > task_points:
+    if local.rows > Limits.of(points).task_points(dimension):
         return farthest_first(local.frame, size, dimension, keys).fillna(np.inf, "gap")
     return apply_per_group(local.frame, keys, step, _PICKS, ["point_id"])
 
@@ -76,7 +70,7 @@ def summarize(points: DataFrame, size: int, dimension: int, keys: Sequence[str]
 def _traversal_input(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "weight" in points.columns:
         points = weighted(points)
-    return in_groups(points, keys).select(*keys, *[name for name in _PACKED_TYPES if name in points.columns])
+    return in_groups(points, keys).select(*keys, *[name for name in PACKED_COLUMNS if name in points.columns])
 
 
 def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:
@@ -87,11 +81,10 @@ def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFram
     all nominees so far is proposed next, and it is right for at least one more step. A few passes usually settle
     all ``k`` picks, where picking one at a time would take ``k``.
     """
-    blocks = checkpoint(blocks)
     lanes = max(1, min(_NOMINEES_PER_STEP, Limits.of(blocks).task_rows // (k * k)))
     asked, pool, settled = blocks.withColumn("route", F.lit(b"")), None, []
     while True:
-        nominees = apply_per_chunk(asked, keys, partial(_nominate, size=k), f"{_PICKS}, block long", chunk_rows=1)
+        nominees = apply_per_block(asked, keys, partial(_nominate, size=k), f"{_PICKS}, block long")
         best = F.min(F.struct((-F.col("gap")).alias("shortfall"), "point_id", "features", "gap"))
         nominees = (
             nominees.groupBy(*keys, "pick", F.pmod(F.xxhash64("block"), F.lit(lanes)))
@@ -113,15 +106,8 @@ def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFram
         pool = unsettled.drop("route", "settled")
 
 
-def _pack(block: dict) -> dict:
-    packed = {name: values.astype(_PACKED_TYPES[name], copy=False).tobytes("F") for name, values in block.items()}
-    return {name: np.array([values], dtype=object) for name, values in packed.items()}
-
-
-def _nominate(packed: dict, size: int) -> dict:
-    block = {name: np.frombuffer(packed[name][0], kind) for name, kind in _PACKED_TYPES.items() if name in packed}
-    block["features"] = block["features"].reshape((len(block["point_id"]), -1), order="F")
-    stops = np.frombuffer(packed["route"][0]).reshape(-1, block["features"].shape[1] + 1)
+def _nominate(block: dict, size: int) -> dict:
+    stops = np.frombuffer(block["route"]).reshape(-1, block["features"].shape[1] + 1)
     return weighted_picks(block, size, [(stop[:-1], stop[-1]) for stop in stops]) | {"block": block["point_id"][0]}
 
 

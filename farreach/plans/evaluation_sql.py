@@ -69,10 +69,12 @@ SELECT center_id, count(*) FILTER (rank > 50) AS n_members, count(*) FILTER (ran
 FROM {plan("profiles_now", 8)} LEFT JOIN {_RANKED_MEASUREMENTS} USING (center_id) GROUP BY center_id"""
 
 PLAN_REASSIGNMENT = f"""
-SELECT was.center_id AS old_center_id, now.center_id AS new_center_id, count(*) AS n_points,
-       count(*) FILTER (now.distance < was.distance) AS n_closer,
-       avg(was.distance) AS mean_old_distance, avg(now.distance) AS mean_new_distance
-FROM {PICKUPS_BY_DEPOT} was JOIN {assigned(PICKUPS, _NEXT_DEPOTS, 2)} now USING (point_id) GROUP BY ALL"""
+WITH before AS MATERIALIZED (
+    SELECT point_id, features, center_id AS old_center_id, distance AS old_distance FROM {PICKUPS_BY_DEPOT})
+SELECT old_center_id, center_id AS new_center_id, count(*) AS n_points,
+       count(*) FILTER (distance < old_distance) AS n_closer,
+       avg(old_distance) AS mean_old_distance, avg(distance) AS mean_new_distance
+FROM {assigned("before", _NEXT_DEPOTS, 2)} GROUP BY ALL"""
 
 CENTER_REMOVAL_IMPACT = f"""
 WITH remaining AS (

@@ -97,7 +97,7 @@ def ball_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pickup, the pickups within a block that are more than three blocks from any current depot."""
     depots = inputs.center_plan(spark, data_dir, "depots_now", PLANE)
     served = cover.with_center_distance(_pickup_positions(spark, data_dir), depots, PLANE)
-    counted = served.withColumn("weight", (F.col("distance") > 3 * BLOCK).cast("long"))
+    counted = served.select("point_id", "features", (F.col("distance") > 3 * BLOCK).cast("long").alias("weight"))
     return balls.ball_weights(counted, BLOCK, PLANE).select("point_id", "ball_weight")
 
 
@@ -119,7 +119,7 @@ def isolated_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pickups that are linked by hops of at most a block."""
-    return components.radius_components(_pickup_positions(spark, data_dir), BLOCK, PLANE).drop("features")
+    return components.radius_components(_pickup_positions(spark, data_dir), BLOCK, PLANE)
 
 
 def radius_net(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from farreach.jobs.popularity import IncrementalPopularity, answer_popularity_requests
 from farreach.jobs.segments import segment_customers, top_products_by_segment
 from farreach.lineage import scratch_folder
-from farreach.models.recommendations import count_hits, recommend
-from farreach.operators import baskets, points, popularity, purchases, sketches, trends
+from farreach.models.recommendations import Recommender, count_hits
+from farreach.operators import baskets, offers, points, popularity, purchases, sketches, trends
 from farreach.plans import inputs
 from farreach.sources.store import JobFolder
 from farreach.sources.tables import read_table
@@ -112,12 +112,12 @@ def product_pair_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_unbought_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, the five most popular products that they have not bought."""
-    return baskets.popular_unbought_products(inputs.purchases(spark, data_dir), 5)
+    return offers.popular_unbought_products(inputs.purchases(spark, data_dir), 5)
 
 
 def greedy_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products that together reach many distinct customers."""
-    return baskets.greedy_product_reach(inputs.purchases(spark, data_dir), 10)
+    return offers.greedy_product_reach(inputs.purchases(spark, data_dir), 10)
 
 
 def approx_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,14 +165,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, output: str | No
     dated, is_training = _dated(spark, data_dir), F.expr("invoice_ts < TIMESTAMP_NTZ '2024-08-01'")
     training, later = dated.where(is_training), dated.where(~is_training)
     folder = JobFolder(spark, output or scratch_folder(spark, "recommendations"), data_dir=str(data_dir))
-    recommended = folder.table("recommendations", lambda: recommend(training, 10))
-
-    def hits() -> DataFrame:
-        model = count_hits(recommended, later).withColumn("ranking", F.lit("model"))
-        baseline = count_hits(baskets.popular_unbought_products(training, 10), later)
-        return model.unionByName(baseline.withColumn("ranking", F.lit("popularity")))
-
-    folder.table("hits", hits)
+    model = Recommender(training)
+    recommended = folder.table("recommendations", lambda: model.by_taste(10))
+    folder.table("hits", lambda: count_hits({"model": recommended, "popularity": model.by_popularity(10)}, later))
     return recommended
 
 

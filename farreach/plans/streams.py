@@ -11,7 +11,7 @@ from farreach.streaming.clustering import GroupCoresets, RunningCenters, Sliding
 from farreach.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
 from farreach.streaming.purchases import CountryPopularity, DailyPopularity, LiveTopProducts, NewBuyers
 
-_PURCHASE = ["product_id", "customer_id", "quantity", "country", "loaded_on"]
+_PURCHASE = ["product_id", "customer_id", "quantity", "loaded_on"]
 _POINT = ["point_id", "seen_at", "features"]
 
 
@@ -24,19 +24,19 @@ def stream_popularity_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product and customer, emitted once when their first purchase arrives."""
     job = NewBuyers(spark, scratch_folder(spark, "new-buyers"))
-    return backfill(job, read_table(spark, data_dir, "invoice_lines").select(*_PURCHASE), "loaded_on")
+    return backfill(job, _invoice_lines(spark, data_dir), "loaded_on")
 
 
 def stream_country_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted table of popularity per country and product."""
     job = CountryPopularity(spark, scratch_folder(spark, "country-popularity"))
-    return backfill(job, read_table(spark, data_dir, "invoice_lines").select(*_PURCHASE), "loaded_on")
+    return backfill(job, _invoice_lines(spark, data_dir, "country"), "loaded_on")
 
 
 def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per product and invoice day, from deliveries at most a week late."""
     job = DailyPopularity(spark, scratch_folder(spark, "daily-popularity"), grace_days=7)
-    return backfill(job, read_table(spark, data_dir, "invoice_lines"), "loaded_on")
+    return backfill(job, _invoice_lines(spark, data_dir, "transaction_id", "invoice_ts"), "loaded_on")
 
 
 def stream_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +78,9 @@ def stream_sliding_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(job, _measurements(spark, data_dir), "point_id")
 
 
+def _invoice_lines(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_lines").select(*_PURCHASE, *further_columns)
+
+
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_points").select(*_POINT)

@@ -42,6 +42,11 @@ class JobFolder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._located(name))
 
+    def subfolder(self, name: str) -> str:
+        """The path of a subfolder, which is created if need be."""
+        self._files.mkdirs(self._located(name))
+        return self.path(name)
+
     def children(self, name: str) -> list[str]:
         """Names of the entries of a subfolder; none if it does not exist."""
         if not self.has(name):

@@ -28,7 +28,7 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3
     """Feed a table to a job in order of ``arrival`` and return the job's result.
 
     The rows go unchanged into an inbox, one delivery at a time; with ``as_text``, a table of lines goes as text
-    files. The job resumes from its checkpoint for each delivery, and so does a backfill that was interrupted.
+    files. Each delivery becomes one batch. A backfill that was interrupted resumes from the job's checkpoint.
     """
     folder = job.folder
     if not folder.has(_WAITING):
@@ -38,17 +38,15 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3
         else:
             folder.write(_WAITING, parts, ["delivery"])
 
-    def catch_up() -> None:
-        inbox, options = folder.path(_INBOX), {"recursiveFileLookup": "true"}
-        if as_text:
-            job.catch_up(stream_lines(job.spark, inbox, **options))
-        else:
-            job.catch_up(job.spark.readStream.schema(table.schema).options(**options).parquet(inbox))
-
-    if folder.has(_INBOX):
-        catch_up()
+    inbox, options = folder.subfolder(_INBOX), {"recursiveFileLookup": "true"}
+    if as_text:
+        stream = stream_lines(job.spark, inbox, **options)
+    else:
+        stream = job.spark.readStream.schema(table.schema).options(**options).parquet(inbox)
     waiting = [name.removeprefix("delivery=") for name in folder.children(_WAITING) if name.startswith("delivery=")]
-    for delivery in sorted(waiting, key=int):
-        folder.move(f"{_WAITING}/delivery={delivery}", f"{_INBOX}/{delivery}")
+    with job.running(stream) as catch_up:
         catch_up()
+        for delivery in sorted(waiting, key=int):
+            folder.move(f"{_WAITING}/delivery={delivery}", f"{_INBOX}/{delivery}")
+            catch_up()
     return job.result()

@@ -1,19 +1,20 @@
-"""One-pass clustering of point streams with state of fixed size.
+"""One-pass clustering of point streams, with summaries of fixed size in Spark's state store.
 
 Every partition first condenses its own points, so a busy group sends few rows through the shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from farreach.kernels.doubling import SUMMARY, UNFOLDED, centers_of, condense, fold
+from farreach.kernels.doubling import centers_of, condense, fold, from_bytes, to_bytes
 from farreach.limits import Limits, require_budget, require_whole
 from farreach.lineage import measure
 from farreach.models.centers import center_lists
@@ -22,18 +23,13 @@ from farreach.operators.points import in_groups, valid_points
 from farreach.sources.store import BatchTable
 from farreach.streaming.job import StreamJob, each_batch
 
-_CENTERS = "center_id long, features array<double>, n_points long, last_lane int"
-_STATE_COLUMNS = {
-    "point_id": "array<long>",
-    "features": "array<array<double>>",
-    "weight": "array<long>",
-    "reach": "array<double>",
-    "scale": "array<double>",
-}
+_CENTERS = "center_id long, features array<double>, n_points long, last_day int"
+_STATE = "summary binary, day int"
+_CHUNKS_PER_FOLD = 64
 
 
 class GroupCoresets(StreamJob):
-    """Keeps at most ``size`` weighted representatives for each value of a bigint ``key``, in the state store.
+    """Keeps at most ``size`` weighted representatives for each value of a bigint ``key``.
 
     Every point lies within ``reach`` of the representative that counts it, and ``reach`` is at most eight times
     the radius of the best ``size`` centers, in whatever order the points arrive.
@@ -42,19 +38,14 @@ class GroupCoresets(StreamJob):
     def __init__(self, spark: SparkSession, output: str, key: str, size: int, dimension: int):
         require_whole("size", size, 1)
         super().__init__(spark, output, key=key, size=size, dimension=dimension)
-        self.size, self.dimension = size, dimension
-        schema = f"{key} long, n_points long, point_ids array<long>, weights array<long>, reach double"
-        self.coresets = BatchTable(self.folder, "coresets", schema, keys=[key])
+        self.key, self.size, self.dimension = key, size, dimension
+        self.columns = f"{key} long, n_points long, point_ids array<long>, weights array<long>, reach double"
+        self.coresets = BatchTable(self.folder, "coresets", self.columns, keys=[key])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        groups = _condensed(stream, self.coresets.keys, self.size, 1, self.dimension).groupBy(*self.coresets.keys)
-        changed = groups.applyInPandasWithState(
-            partial(_fold_into_state, size=self.size, columns=self.coresets.schema.names),
-            self.coresets.schema,
-            ", ".join(f"{name} {kind}" for name, kind in _STATE_COLUMNS.items()),
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        condensed = _condensed(stream, [self.key], self.size, 1, self.dimension)
+        update = partial(_update_coreset, size=self.size, dimension=self.dimension, columns=self.coresets.schema.names)
+        changed = _stateful(condensed, self.key, update, self.columns)
         return {"coresets": each_batch(changed, self.coresets.upsert, "update")}
 
     def result(self) -> DataFrame:
@@ -64,81 +55,109 @@ class GroupCoresets(StreamJob):
 class RunningCenters(StreamJob):
     """Keeps ``k`` centers for all points so far, within 24 times the best objective with ``z`` outliers.
 
-    The state is ``lanes`` independent summaries of at most ``(k + z) * (z + 1)`` rows, which are updated in
-    parallel and solved together after each batch.
+    The state is ``lanes`` independent summaries of at most ``(k + z) * (z + 1)`` rows. They are updated in
+    parallel, and after each batch they are solved together and the ``centers`` stored.
     """
 
     def __init__(self, spark: SparkSession, output: str, k: int, z: int, dimension: int, lanes: int = 32):
         require_budget(k, z)
         require_whole("lanes", lanes, 1)
         super().__init__(spark, output, k=k, z=z, dimension=dimension, lanes=lanes)
-        self.k, self.z, self.dimension, self.lanes = k, z, dimension, lanes
-        self.summaries = BatchTable(self.folder, "summaries", f"lane int, {SUMMARY}")
+        self.k, self.z, self.dimension, self.lanes, self.days = k, z, dimension, lanes, 1
         self.centers = BatchTable(self.folder, "centers", _CENTERS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        condensed = _condensed(self._in_lanes(stream), ["lane"], self.k + self.z, self.z + 1, self.dimension)
-        return {"centers": each_batch(condensed, self._absorb)}
+        size, members = self.k + self.z, self.z + 1
+        condensed = _condensed(stream.withColumns(self._routing()), ["home", "day"], size, members, self.dimension)
+        # Every lane hears of every chunk, so that all of them learn the date and report their summary.
+        addressed = condensed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        addressed = addressed.selectExpr("lane", "day", "if(lane = home, summary, NULL) AS summary")
+        update = partial(_update_lane, size=size, members=members, dimension=self.dimension, days=self.days)
+        summaries = _stateful(addressed, "lane", update, _STATE)
+        return {"centers": each_batch(summaries, self._store_centers, "update")}
 
     def result(self) -> DataFrame:
         return center_lists(self.centers.read(), ["n_points"])
 
-    def _in_lanes(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("lane", F.spark_partition_id() % self.lanes)
+    def _routing(self) -> dict[str, Column]:
+        """A point's ``home`` lane and its ``day``. Here it is always the same day, so nothing is forgotten."""
+        return {"home": F.spark_partition_id() % self.lanes, "day": F.lit(0)}
 
-    def _remembered(self, summaries: DataFrame) -> DataFrame:
-        return summaries
-
-    def _absorb(self, batch: int, condensed: DataFrame) -> bool:
-        rows = self._remembered(condensed.unionByName(self.summaries.read(before=batch)))
-        rows = rows.withColumn("new", F.col("scale") == UNFOLDED)
-        step = partial(fold, size=self.k + self.z, members=self.z + 1)
-        self.summaries.replace(batch, apply_per_group(rows, ["lane"], step, SUMMARY, ["new", "point_id"]))
-        solve = partial(_centers_of_lanes, k=self.k, z=self.z)
-        centers = apply_per_group(self.summaries.read_batch(batch), (), solve, _CENTERS, ["point_id"])
-        return self.centers.replace(batch, centers)
+    def _store_centers(self, batch: int, summaries: DataFrame) -> bool:
+        solve = partial(_centers_of_lanes, k=self.k, z=self.z, dimension=self.dimension)
+        centers = measure(apply_per_group(summaries, (), solve, _CENTERS, ["summary"]))
+        if centers.rows:
+            self.centers.replace(batch, centers.frame)
+        return True
 
 
 class SlidingCenters(RunningCenters):
     """Keeps such centers for the last ``days`` calendar days, counted back from the latest ``seen_at``.
 
-    Each day is a lane of its own, and is dropped from the state when it leaves the window.
+    The lanes are a ring with one day in each, and a day is removed from the state when it leaves the window.
     """
 
     def __init__(self, spark: SparkSession, output: str, k: int, z: int, dimension: int, days: int):
         super().__init__(spark, output, k, z, dimension, lanes=days)
+        self.days = days
 
     def result(self) -> DataFrame:
-        centers = self.centers.read().withColumn("window_end", F.date_from_unix_date("last_lane"))
+        centers = self.centers.read().withColumn("window_end", F.date_from_unix_date("last_day"))
         return center_lists(centers, ["window_end", "n_points"])
 
-    def _in_lanes(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("lane", F.unix_date(F.col("seen_at").cast("date")))
-
-    def _remembered(self, summaries: DataFrame) -> DataFrame:
-        stored = measure(summaries, last_day=F.max("lane"))
-        return stored.frame.where(F.col("lane") > (stored.figures["last_day"] or 0) - self.lanes)
+    def _routing(self) -> dict[str, Column]:
+        day = F.unix_date(F.col("seen_at").cast("date"))
+        return {"home": F.pmod(day, F.lit(self.lanes)), "day": day}
 
 
 def _condensed(rows: DataFrame, keys: Sequence[str], size: int, members: int, dimension: int) -> DataFrame:
+    """One ``summary`` for each group's share of each chunk of the stream."""
+
+    def step(chunk: dict) -> dict:
+        return {"summary": np.array([to_bytes(condense(chunk, size, members))], dtype=object)}
+
     points = in_groups(valid_points(rows, dimension), keys).select(*keys, "point_id", "features")
-    step, chunk_rows = partial(condense, size=size, members=members), Limits.of(rows).task_points(dimension)
-    return apply_per_chunk(points, keys, step, SUMMARY, chunk_rows, ["point_id"])
+    return apply_per_chunk(points, keys, step, "summary binary", Limits.of(rows).task_points(dimension), ["point_id"])
+
+
+def _stateful(rows: DataFrame, key: str, update: Callable, returns: str) -> DataFrame:
+    return rows.groupBy(key).applyInPandasWithState(update, returns, _STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def _folded(summary: bytes, chunks: Iterable[bytes], size: int, members: int, dimension: int) -> bytes:
+    for several in batched(chunks, _CHUNKS_PER_FOLD):
+        summary = to_bytes(fold(from_bytes([summary, *several], dimension), size, members))
+    return summary
+
+
+def _update_coreset(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, size: int, dimension: int, columns: list[str]
+) -> Iterator[pd.DataFrame]:
+    summary = state.get[0] if state.exists else b""
+    for part in parts:
+        summary = _folded(summary, part["summary"], size, 1, dimension)
+    state.update((summary, 0))
+    cells = from_bytes([summary], dimension)
+    by_id = np.argsort(cells["point_id"])
+    weights = cells["weight"][by_id]
+    coreset = (*key, weights.sum(), cells["point_id"][by_id].tolist(), weights.tolist(), cells["reach"].max())
+    yield pd.DataFrame(np.array([coreset], dtype=object), columns=columns, dtype=object)
 
 
-def _fold_into_state(
-    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, size: int, columns: list[str]
+def _update_lane(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, size: int, members: int, dimension: int, days: int
 ) -> Iterator[pd.DataFrame]:
-    summary = dict(zip(_STATE_COLUMNS, state.get)) if state.exists else dict.fromkeys(_STATE_COLUMNS, ())
+    """Keep and report the summary of the one day in the window that belongs to this lane."""
+    summary, day = state.get if state.exists else (b"", -np.inf)
     for part in parts:
-        rows = {name: np.array([*summary[name], *part[name].to_numpy()]) for name in _STATE_COLUMNS}
-        summary = fold(rows | {"cell": rows["point_id"]}, size, members=1)
-    state.update(tuple(summary[name].tolist() for name in _STATE_COLUMNS))
-    by_id = np.argsort(summary["point_id"])
-    weights = summary["weight"][by_id]
-    coreset = (*key, weights.sum(), summary["point_id"][by_id], weights, summary["reach"].max())
-    yield pd.DataFrame([coreset], columns=columns, dtype=object)
+        today = int(part["day"].max())
+        if (own_day := today - (today - int(key[0])) % days) > day:
+            summary, day = b"", own_day
+        summary = _folded(summary, part["summary"][part["day"] == day].dropna(), size, members, dimension)
+    state.update((summary, day))
+    if summary:
+        yield pd.DataFrame({"summary": [bytes(summary)], "day": [day]})
 
 
-def _centers_of_lanes(rows: dict, k: int, z: int) -> dict:
-    return centers_of(rows, k, z) | {"last_lane": rows["lane"].max()}
+def _centers_of_lanes(lanes: dict, k: int, z: int, dimension: int) -> dict:
+    return centers_of(from_bytes(lanes["summary"], dimension), k, z) | {"last_day": lanes["day"].max()}

@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,6 +43,22 @@ class StreamJob(ABC):
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
+    @contextmanager
+    def running(self, stream: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run the job for the length of a ``with`` block, which gets a function that waits until it is up to date."""
+        queries = self.start(stream)
+
+        def catch_up() -> None:
+            # A first wait can be ended by a look at the source that began before the latest arrival.
+            for query in 2 * queries:
+                query.processAllAvailable()
+
+        try:
+            yield catch_up
+        finally:
+            for query in queries:
+                query.stop()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         queries = self.start(stream, availableNow=True)
@@ -54,7 +71,7 @@ class StreamJob(ABC):
 
 
 def each_batch(stream: DataFrame, store: Callable[[int, DataFrame], bool], mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each batch to ``store``, which returns False if it had stored that batch before."""
+    """A writer that hands each batch to ``store``, which returns False if it left a replayed batch unread."""
 
     def handle(rows: DataFrame, batch: int) -> None:
         if not store(batch, rows):

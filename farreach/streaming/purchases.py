@@ -11,10 +11,13 @@ from farreach.limits import require_text, require_whole
 from farreach.operators.popularity import product_popularity_two_phase, top_products
 from farreach.operators.purchases import PAIR, country_key, filter_country, filter_purchases
 from farreach.sources.store import BatchTable
-from farreach.sources.tables import SCHEMAS
 from farreach.sources.text import parse_invoice_lines
 from farreach.streaming.job import StreamJob, each_batch
 
+_SET_ASIDE = (
+    "transaction_id string, product_id string, customer_id long, quantity int, invoice_ts timestamp_ntz, loaded_on date"
+)
+
 
 def thin_repeats(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch.
@@ -109,7 +112,7 @@ class DailyPopularity(StreamJob):
         self.grace_days = grace_days
         schema = "invoice_date date, product_id string, popularity long"
         self.popularity = BatchTable(self.folder, "popularity", schema, keys=["invoice_date", "product_id"])
-        self.set_aside = BatchTable(self.folder, "set_aside", SCHEMAS["invoice_lines"])
+        self.set_aside = BatchTable(self.folder, "set_aside", _SET_ASIDE)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         purchases, invoice_date = filter_purchases(stream), F.col("invoice_ts").cast("date")

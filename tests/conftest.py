@@ -16,7 +16,9 @@ def spark():
         "farreach-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },

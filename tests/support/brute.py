@@ -107,7 +107,7 @@ def labels(points: list[Point], centers: list[Point], z: int) -> list[tuple[int,
 
 def neighbours(points: list[Point], radius: float) -> list[np.ndarray]:
     """For each point, the indexes of the points within ``radius``."""
-    strip = math.ceil(5_000_000 / len(points))
+    strip = math.ceil(100_000 / len(points))
     strips = (distance_table(points[start : start + strip], points) for start in range(0, len(points), strip))
     return [np.flatnonzero(row <= radius) for table in strips for row in table]
 
