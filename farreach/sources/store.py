@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from farreach.limits import require_text
 
+BATCHES_BETWEEN_COMPACTIONS = 16
+
 _ARGUMENTS = "_arguments.json"
 _SCHEMA = "_schema.json"
 _COMPLETE_STATE = "_COMPLETE_STATE"
-_BATCHES_BETWEEN_COMPACTIONS = 16
 
 
 class JobFolder:
@@ -148,7 +149,7 @@ class BatchTable:
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Insert or update rows by key. Only they are written, except when the batches are compacted now and then."""
         earlier = self._live_batches(batch)
-        if len(earlier) < _BATCHES_BETWEEN_COMPACTIONS:
+        if len(earlier) < BATCHES_BETWEEN_COMPACTIONS:
             return self._store(batch, rows)
         changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
         return self.replace(batch, self._latest(changes.unionByName(self._scan(earlier))))

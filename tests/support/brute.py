@@ -24,6 +24,11 @@ class Solution(NamedTuple):
     uncovered_weight: int
 
 
+def numbered(positions: np.ndarray, weights: np.ndarray | None = None) -> list[Point]:
+    return [Point(row, list(positions[row]), 1 if weights is None else weights[row]) for row in range(len(positions))]
+
+
+@np.errstate(over="ignore")
 def distance_table(points: list[Point], others: list[Point]) -> np.ndarray:
     left, right = np.array([point.features for point in points]), np.array([other.features for other in others])
     return np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T)))

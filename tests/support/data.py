@@ -1,13 +1,16 @@
-"""A data folder as DuckDB sees it, and temporary session settings."""
+"""A data folder as DuckDB sees it, temporary session settings, text files and staged failures."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import SparkSession
 
 from farreach.limits import SETTING_PREFIX
+from farreach.sources.store import JobFolder
 from farreach.sources.tables import SCHEMAS, table_path
 from tests.support.brute import Point
 
@@ -47,3 +50,26 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def limits(spark: SparkSession, **values: int):
     return settings(spark, {SETTING_PREFIX + name: value for name, value in values.items()})
+
+
+def text_folder(parent: Path, **files: str) -> str:
+    """Add text files to a folder under ``parent`` and return its path."""
+    folder = parent / "source"
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stopped_before(table: str) -> Iterator[None]:
+    """Expect a job to break off at the worst moment: when it has computed a table but not yet published it."""
+    publish = JobFolder.move
+
+    def move(folder: JobFolder, name: str, new_name: str) -> None:
+        if new_name == table:
+            raise OSError("stopped by the test")
+        publish(folder, name, new_name)
+
+    with patch.object(JobFolder, "move", move), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from farreach.lineage import local_table
@@ -43,6 +45,18 @@ def center_table(spark: SparkSession, positions: Iterable) -> DataFrame:
     return point_table(spark, positions).withColumnRenamed("point_id", "center_id")
 
 
+def dated_points(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Points on a line from their id, their day in ISO form and their position; the last two may be None."""
+    points = [(row_id, day and datetime.fromisoformat(day), at if at is None else _features(at)) for row_id, day, at in rows]
+    return local_table(spark, points, "point_id long, seen_at timestamp_ntz, features array<double>")
+
+
+def clumps(size: int, dimension: int) -> np.ndarray:
+    """Whole-numbered positions, so that ties are common, in three clumps of which one is around the origin."""
+    chance = np.random.default_rng(size)
+    return np.round(96 * chance.integers(-1, 2, (size, 1)) + chance.normal(0, 4, (size, dimension)))
+
+
 def _features(position: object) -> list[float]:
     return [float(value) for value in position] if isinstance(position, Iterable) else [float(position)]
 
