@@ -52,8 +52,8 @@ def cluster_all_files(spark, source, k, z, buckets, output, *, dimension, strict
 
 def answer_cluster_requests(spark, requests, table, dimension, output):
     """Cluster a table of points once for each row of a table of requests."""
-    results = kcenter.answer_cluster_requests(spark.read.parquet(requests), spark.read.parquet(table), output, dimension)
-    return [results.orderBy("run_id")]
+    runs, points = spark.read.parquet(requests), spark.read.parquet(table)
+    return [kcenter.answer_cluster_requests(runs, points, output, dimension).orderBy("run_id")]
 
 
 def label_points(spark, table, dimension, k, z, buckets, output):
@@ -85,7 +85,10 @@ def watch_top_products(spark, top, country, source, output, *, every):
 
 def watch_centers(spark, table, dimension, k, z, output, *, days, every):
     """Keep centers for the points that arrive in a table."""
-    job = SlidingCenters(spark, output, k, z, dimension, days) if days else RunningCenters(spark, output, k, z, dimension)
+    if days:
+        job = SlidingCenters(spark, output, k, z, dimension, days)
+    else:
+        job = RunningCenters(spark, output, k, z, dimension)
     return _watch(job, spark.readStream.schema(_ARRIVING_POINTS).parquet(table), every)
 
 
@@ -137,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
         "k": {"type": _at_least(1), "help": "the most centers"},
         "z": {"type": _at_least(0), "help": "the number of outliers allowed"},
         "buckets": {"type": _at_least(1), "help": "the number of parts that each contribute a coreset"},
-        "dimension": {"type": _at_least(1), "help": "coordinates per point; for text, that of the first point if unset"},
+        "dimension": {"type": _at_least(1), "help": "coordinates per point; if optional, those of the first point"},
         "radius": {"type": _at_least(0, float), "help": "the distance that a center covers"},
         "days": {"type": _at_least(1), "help": "forget points that are older than this many days"},
         "every": {"type": _at_least(1), "help": "keep running, and look for new files after this many seconds"},

@@ -13,7 +13,7 @@ from farreach.functions.vectors import is_point
 from farreach.jobs.loading import sort_lines
 from farreach.limits import require_budget, require_text, require_whole
 from farreach.lineage import checkpoint
-from farreach.operators.kcenter import kcenter_outliers, kcenter_outliers_by_group, kcenter_summary, solve_coreset
+from farreach.operators.kcenter import kcenter_outliers_by_group, kcenter_summary, solve_budgets, solve_coreset
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import is_outlier
 from farreach.operators.points import valid_points
@@ -92,31 +92,30 @@ def answer_cluster_requests(
 ) -> DataFrame:
     """Cluster the same points once for each request (``run_id``, ``k``, ``z``, ``n_buckets``).
 
-    Each result is stored as soon as it is known, and a later call skips the runs that are stored. Identical
-    requests share one clustering. Invalid ones are listed in ``invalid_runs`` and hold up nothing.
+    Each result is stored as soon as it is known, and a later call skips the runs that are stored. Requests with
+    the same ``n_buckets`` share their passes over the points. Invalid ones are listed in ``invalid_runs`` and hold
+    up nothing.
     """
-    spark, points = requests.sparkSession, valid_points(rows, dimension)
+    spark = requests.sparkSession
     folder = JobFolder(spark, output, job="cluster-requests", dimension=dimension)
     outcome = "run_id long, n_centers int, final_radius double, guesses int, objective double"
     results = BatchTable(folder, "runs", outcome)
     refusals = BatchTable(folder, "invalid_runs", "run_id long, k int, z int, n_buckets int")
 
-    valid = F.coalesce((F.col("k") >= 1) & (F.col("z") >= 0) & (F.col("n_buckets") >= 1), F.lit(False))
+    valid = F.expr("coalesce(k >= 1 AND z >= 0 AND n_buckets >= 1, false)")
     refusals.replace(max(refusals.batches(), default=-1) + 1, requests.where(~valid))
     finished, waiting = set(results.batches()), defaultdict(list)
     for request in requests.where(valid).toLocalIterator():
         if request.run_id not in finished:
-            waiting[request.k, request.z, request.n_buckets].append(request.run_id)
+            waiting[request.n_buckets].append(request)
 
-    def run(k: int, z: int, n_buckets: int) -> None:
-        centers = checkpoint(kcenter_outliers(points, k, z, n_buckets, dimension))
-        summary = kcenter_summary(points, centers, z, dimension)
-        for run_id in waiting[k, z, n_buckets]:
-            results.append(run_id, summary.withColumn("run_id", F.lit(run_id)))
-            summary = results.read_batch(run_id)
+    def run(n_buckets: int) -> None:
+        outcomes = solve_budgets(rows, {(request.k, request.z) for request in waiting[n_buckets]}, n_buckets, dimension)
+        for request in waiting[n_buckets]:
+            results.append(request.run_id, outcomes[request.k, request.z].withColumn("run_id", F.lit(request.run_id)))
 
     with ThreadPoolExecutor(concurrency) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(run), *arguments) for arguments in waiting]:
+        for started in [pool.submit(inheritable_thread_target(spark)(run), n_buckets) for n_buckets in waiting]:
             started.result()
     return results.read()
 
@@ -132,7 +131,7 @@ def label_points(rows: DataFrame, output: str, k: int, z: int, n_buckets: int, d
     points = valid_points(rows, dimension).select("point_id", "features")
     folder = JobFolder(rows.sparkSession, output, job="label", k=k, z=z, n_buckets=n_buckets, dimension=dimension)
     folder.table("quarantine", lambda: rows.where(~is_point(dimension)))
-    coreset = _stored_coreset(folder, points, k, z, n_buckets, dimension)
+    coreset = _stored_coreset(folder, rows.select("point_id", "features"), k, z, n_buckets, dimension)
     centers = _stored_centers(folder, coreset, k, z, n_buckets, dimension)
 
     def labels() -> DataFrame:

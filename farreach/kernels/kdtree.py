@@ -7,11 +7,12 @@ import numpy as np
 
 from farreach.kernels.geometry import distance_matrix, distances
 
-NO_CENTER = np.iinfo(np.int64).max
+LEAF_SIZE = 8
 
-# Up to this many centers, comparing a point with all of them is faster than a search.
-SCANNED_CENTERS = 128
+_NO_CENTER = np.iinfo(np.int64).max
 
+# Up to this many centers, comparing a point with all of them is faster than a search.
+_SCANNED_CENTERS = 128
 _SCANNED_POINTS = 4096
 _SEARCH_BATCH = 16_384
 
@@ -105,17 +106,17 @@ class KdTree:
 
 
 class CenterTree(KdTree):
-    """A tree over centers. They are referred to by their row in ``ids``, which is sorted."""
+    """A tree over centers. Their rows are in order of ``ids``, so the lowest row wins a tie."""
 
-    def __init__(self, ids: np.ndarray, features: np.ndarray, leaf_size: int = 8):
+    def __init__(self, ids: np.ndarray, features: np.ndarray, leaf_size: int = LEAF_SIZE):
         kept = _two_lowest_per_position(ids, features)
         super().__init__(features[kept], leaf_size)
         self.ids, self._leaf_features = ids[kept], self.features[self.rows]
 
     def nearest(self, points: np.ndarray, excluded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Row of each point's nearest center other than its ``excluded`` id (or ``NO_CENTER``), and the distance."""
-        if len(self.ids) <= SCANNED_CENTERS and excluded is None:
-            return scan_nearest(points, self.features)
+        """The id of each point's nearest center other than its ``excluded`` one, and the distance (NaN if none)."""
+        if len(self.ids) <= _SCANNED_CENTERS and excluded is None:
+            return _scan(points, self.ids, self.features)
         points = np.ascontiguousarray(points)
         home = self.home_leaf(points)
         center, least = self._search_leaves(points, np.arange(len(points)), home, excluded)
@@ -123,11 +124,11 @@ class CenterTree(KdTree):
             away = leaves != home[rows]
             rows = rows[away]
             found, distance = self._search_leaves(points, rows, leaves[away], excluded)
-            center[rows[distance < least[rows]]] = NO_CENTER
+            center[rows[distance < least[rows]]] = _NO_CENTER
             np.minimum.at(least, rows, distance)
             tied = distance == least[rows]
             np.minimum.at(center, rows[tied], found[tied])
-        return center, least
+        return self.ids.take(center, mode="clip"), np.where(center == _NO_CENTER, np.nan, least)
 
     def _search_leaves(
         self, points: np.ndarray, rows: np.ndarray, leaves: np.ndarray, excluded: np.ndarray | None
@@ -136,19 +137,28 @@ class CenterTree(KdTree):
         distance = distances(points[rows, None], self._leaf_features[leaves])
         if excluded is not None:
             barred = self.ids[members] == excluded[rows, None]
-            distance[barred], members[barred] = np.inf, NO_CENTER
+            distance[barred], members[barred] = np.inf, _NO_CENTER
         least = distance.min(axis=1)
-        return np.where(distance == least[:, None], members, NO_CENTER).min(axis=1), least
+        return np.where(distance == least[:, None], members, _NO_CENTER).min(axis=1), least
+
+
+def nearest_of(
+    points: np.ndarray, ids: np.ndarray, centers: np.ndarray, excluded: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """``CenterTree.nearest`` for centers that are searched only once, so that a few need no tree."""
+    if len(ids) <= _SCANNED_CENTERS and excluded is None:
+        by_id = np.argsort(ids)
+        return _scan(points, ids[by_id], centers[by_id])
+    return CenterTree(ids, centers).nearest(points, excluded)
 
 
-def scan_nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row of each point's nearest of a few centers, the first on ties, and the distance to it."""
+def _scan(points: np.ndarray, ids: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     center, least = np.empty(len(points), dtype=np.int64), np.empty(len(points))
     for start in range(0, len(points), _SCANNED_POINTS):
         strip = slice(start, start + _SCANNED_POINTS)
         matrix = distance_matrix(centers, points[strip])
         center[strip], least[strip] = matrix.argmin(axis=0), matrix.min(axis=0)
-    return center, least
+    return ids[center], least
 
 
 def _two_lowest_per_position(ids: np.ndarray, features: np.ndarray) -> np.ndarray:

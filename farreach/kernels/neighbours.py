@@ -8,9 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 
 from farreach.kernels.geometry import distance_matrix, distances, joined, totals_by
-from farreach.kernels.kdtree import KdTree, Reached
+from farreach.kernels.kdtree import LEAF_SIZE, KdTree, Reached
 
-_LEAF_SIZE = 8
 _LEAF_PAIRS_PER_STRIP = 192
 
 # Up to this many pairs, comparing them all is faster than building a tree.
@@ -72,7 +71,7 @@ def _tree_of_positions(points: np.ndarray) -> tuple[KdTree, np.ndarray]:
     is_new = np.concatenate([[True], (points[order[1:]] != points[order[:-1]]).any(axis=1)])
     rows = np.empty_like(order)
     rows[order] = is_new.cumsum() - 1
-    return KdTree(np.asfortranarray(points[order[is_new]]), _LEAF_SIZE), rows
+    return KdTree(np.asfortranarray(points[order[is_new]]), LEAF_SIZE), rows
 
 
 def _reached_leaves(asked: KdTree, tree: KdTree, radius: float) -> Iterator[Reached]:

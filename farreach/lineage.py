@@ -15,6 +15,8 @@ from farreach.limits import Limits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LARGEST_KEPT_ESTIMATE = 10**60
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,9 +39,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and continue from a reliable copy of it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now and continue from a reliable copy of it.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. In a loop that number soon has
+    millions of digits and stalls planning, so a table, which starts from its true size, is written now and then.
+    """
+    spark = frame.sparkSession
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LARGEST_KEPT_ESTIMATE:
+        shared_folder(spark)
+        return frame.checkpoint()
+    table = scratch_folder(spark, "checkpoint")
+    frame.write.parquet(table)
+    return spark.read.schema(frame.schema).parquet(table)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

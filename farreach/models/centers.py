@@ -82,15 +82,17 @@ def uniform_sample(points: DataFrame, size: int, n_points: int) -> DataFrame:
     return top_n(likely, [draw, "point_id"], size).drop("rank")
 
 
-def sampled_centers(points: DataFrame, k: int, z: int, dimension: int, sample_size: int = 20_000) -> DataFrame:
-    """Centers from a uniform sample, for outlier budgets that are a share of the table and too large to summarize.
+def sampled_centers(
+    points: DataFrame, n_points: int, k: int, z: int, dimension: int, sample_size: int = 20_000
+) -> DataFrame:
+    """Centers from a uniform sample, for outlier budgets that are a share of the ``n_points`` and too large to list.
 
     The sample may leave out three quarters of its share of ``z``. With high probability that is more than it
     holds of any ``z / 2`` points, and stands for fewer than ``z`` of the table.
     """
     require_budget(k, z)
     require_whole("sample_size", sample_size, 1)
-    points, n_points = points.select("point_id", "features"), points.count()
+    points = points.select("point_id", "features")
     if n_points > sample_size:
         points, z = uniform_sample(points, sample_size, n_points), 3 * z * sample_size // (4 * n_points)
     # A fixed layout makes the fit independent of how the table happens to be split.

@@ -11,8 +11,9 @@ from farreach.limits import require_whole
 from farreach.lineage import checkpoint
 from farreach.operators.blocks import apply_per_block, block_rows, pack_in_place
 from farreach.operators.grouped import apply_per_chunk
-from farreach.operators.nearest import collect_if_small, nearest_center, tree_of
+from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import is_outlier
+from farreach.operators.small_centers import collect_if_small, tree_of
 
 _PARTIAL_SUMS = "center_id long, point_id long, distance double, n_members long, total array<double>"
 
@@ -64,8 +65,8 @@ def _moved(centers: DataFrame, sums: DataFrame, z: int, dimension: int) -> DataF
 
 
 def _assign_and_sum(block: dict, tree: CenterTree, z: int) -> dict:
-    rows, distance = tree.nearest(block["features"])
-    return _partial_sums(block | {"center_id": tree.ids[rows], "distance": distance}, z)
+    center_id, distance = tree.nearest(block["features"])
+    return _partial_sums(block | {"center_id": center_id, "distance": distance}, z)
 
 
 def _partial_sums(block: dict, z: int) -> dict:

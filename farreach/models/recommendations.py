@@ -1,93 +1,107 @@
-"""Personal product rankings from groups of customers with a similar taste."""
+"""Personal product rankings from the main directions of taste (PureSVD; Cremonesi, Koren and Turrin, 2010).
 
-from functools import reduce
+A customer's profile is a bit mask over the best sellers. One pass adds up how often two of these share a buyer, the
+leading eigenvectors of that table of fixed size are the tastes, and a second pass projects each profile on them.
+Customers are never compared with each other, so the work is linear in the purchases.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farreach.limits import require_whole
-from farreach.lineage import checkpoint, measure
-from farreach.operators.offers import best_unbought
-from farreach.operators.popularity import most_popular_first, product_popularity_two_phase, top_products
+from farreach.lineage import Measured, measure
+from farreach.operators.grouped import apply_per_chunk
+from farreach.operators.offers import PAGE_BITS, best_unbought, owned_on_page, popularity_ranking
 from farreach.operators.purchases import PAIR, product_customer_pairs
-from farreach.operators.ranking import with_position
 from farreach.operators.skew import lookup
 
-# Tastes are told apart by this many best sellers, which bounds both the model and a customer's profile.
+# The model covers this many best sellers. All other products follow them in order of popularity.
 SIGNATURE_PRODUCTS = 512
-
-# Each group is credited with this many purchases of the average taste, so that small groups stay sensible.
-PRIOR_PURCHASES = 200.0
+TASTES = 16
 
 _OFFER = ["customer_id", "rank", "product_id"]
+_CHUNK_CUSTOMERS = 65_536
+_STRIP_CUSTOMERS = 1024
+
+
+class Recommendations(NamedTuple):
+    """Two tables of ``customer_id``, ``rank`` (from 1) and ``product_id``: personal, and by plain popularity."""
+
+    model: DataFrame
+    popularity: DataFrame
 
 
-class Recommender:
-    """Ranks, for every customer of the training purchases, the products that they have not bought yet."""
-
-    def __init__(self, purchases: DataFrame):
-        self.pairs = measure(product_customer_pairs(purchases))
-        self.popularity = checkpoint(product_popularity_two_phase(self.pairs.frame))
-
-    def by_popularity(self, n: int) -> DataFrame:
-        """The baseline: ``customer_id``, ``rank`` and ``product_id`` of the ``n`` most popular unbought products."""
-        ranking = with_position(self.popularity, most_popular_first()).drop("popularity")
-        return best_unbought(self.pairs.frame, ranking, n).select(*_OFFER)
-
-    def by_taste(self, n: int, n_tastes: int = 10, iterations: int = 4) -> DataFrame:
-        """The same columns for the products that are bought most by customers of the same taste.
-
-        Neither customers nor products are ever compared in pairs, so the work is linear in the purchases.
-        """
-        tastes = customer_tastes(self.pairs.frame, self.popularity, n_tastes, iterations)
-        grouped = lookup(self.pairs.frame, tastes, ["customer_id"])
-        prior = self.popularity.select(
-            F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))).alias("taste"),
-            "product_id",
-            (PRIOR_PURCHASES * F.col("popularity") / self.pairs.rows).alias("prior"),
-        )
-        votes = grouped.select("taste", "product_id").unionByName(prior, allowMissingColumns=True)
-        scores = votes.groupBy("taste", "product_id").agg((F.count("*") + F.max("prior")).alias("score"))
-        ranking = with_position(scores, [F.desc("score"), "product_id"], ["taste"]).drop("score")
-        return best_unbought(grouped, ranking, n, ["taste"]).select(*_OFFER)
-
-
-def customer_tastes(pairs: DataFrame, popularity: DataFrame, n_tastes: int, iterations: int) -> DataFrame:
-    """Each customer's ``taste``, from a mixture of multinomials fitted by hard expectation-maximization."""
-    require_whole("n_tastes", n_tastes, 1)
-    signature = top_products(popularity, SIGNATURE_PRODUCTS).select("product_id", (F.col("rank") - 1).alias("slot"))
-    profiles = lookup(pairs, signature, ["product_id"], "left").groupBy("customer_id")
-    profiles = checkpoint(profiles.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
-
-    taste = F.pmod(F.hash("customer_id"), F.lit(n_tastes))
-    for _ in range(iterations):
-        bought = profiles.withColumn("taste", taste).select("taste", F.explode("slots").alias("slot"))
-        counts = bought.groupBy("taste", "slot").count().toArrow()
-        if not len(counts):
-            break
-        buyers = np.zeros((SIGNATURE_PRODUCTS, n_tastes))
-        buyers[counts["slot"].to_numpy(), counts["taste"].to_numpy()] = counts["count"].to_numpy()
-        buyers += PRIOR_PURCHASES * np.maximum(buyers.sum(axis=1, keepdims=True), 1) / buyers.sum()
-        taste = _likeliest_taste(np.log(buyers / buyers.sum(axis=0)))
-    return profiles.select("customer_id", taste.alias("taste"))
-
-
-def count_hits(rankings: dict[str, DataFrame], later_purchases: DataFrame) -> DataFrame:
-    """Per named ``ranking`` that has rows: ``n_recommended``, and the ``hits`` that customers went on to buy."""
-    offers = [rows.select(*PAIR, F.lit(name).alias("ranking")) for name, rows in rankings.items()]
+def recommend(purchases: DataFrame, n: int) -> Recommendations:
+    """For every customer, ``n`` products that others have bought but they have not; all of them, if there are fewer."""
+    ranking = popularity_ranking(purchases)
+    by_popularity = best_unbought(purchases, ranking, n).select(*_OFFER)
+    size = min(SIGNATURE_PRODUCTS, ranking.rows)
+    has_choice = F.expr(f"aggregate(owned, {n}, (needed, page) -> needed + bit_count(page)) <= {size}")
+    profiles = measure(_profiles(purchases, ranking), without_choice=F.count_if(~has_choice))
+
+    step = partial(_best_positions, affinity=_fit_affinity(profiles.frame, size), n=n)
+    returns = "customer_id long, rank int, position long"
+    personal = apply_per_chunk(profiles.frame.where(has_choice), (), step, returns, _CHUNK_CUSTOMERS)
+    personal = lookup(personal, ranking, ["position"]).select(*_OFFER)
+    if profiles.figures["without_choice"]:
+        sated = profiles.frame.where(~has_choice).select("customer_id")
+        personal = personal.unionByName(lookup(by_popularity, sated, ["customer_id"], "semi"))
+    return Recommendations(personal, by_popularity)
+
+
+def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame:
+    """Per ``ranking`` that has rows: ``n_recommended``, and the ``hits`` that customers went on to buy."""
+    named = [rows.select(*PAIR, F.lit(name).alias("ranking")) for name, rows in offers._asdict().items()]
     bought = product_customer_pairs(later_purchases).withColumn("_hit", F.lit(True))
-    outcomes = reduce(DataFrame.union, offers).join(bought.hint("merge"), PAIR, "left")
+    outcomes = reduce(DataFrame.union, named).join(bought, PAIR, "left")
     return outcomes.groupBy("ranking").agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
 
 
-def _likeliest_taste(log_shares: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def likeliest(slots: pa.Array) -> pa.Array:
-        customer = np.arange(len(slots)).repeat(slots.value_lengths().to_numpy())
-        bought = slots.flatten().to_numpy()
-        likelihood = [np.bincount(customer, shares[bought], len(slots)) for shares in log_shares.T]
-        return pa.array(np.argmax(likelihood, axis=0), pa.int32())
-
-    return likeliest("slots")
+def _profiles(purchases: DataFrame, ranking: Measured) -> DataFrame:
+    pages = F.array(*[owned_on_page(page) for page in range(SIGNATURE_PRODUCTS // PAGE_BITS)])
+    return lookup(purchases.select(*PAIR), ranking, ["product_id"]).groupBy("customer_id").agg(pages.alias("owned"))
+
+
+def _fit_affinity(profiles: DataFrame, size: int) -> np.ndarray:
+    """How much owning the product of each row speaks for the product of each column."""
+    step = partial(_shared_buyers, size=size)
+    parts = apply_per_chunk(profiles, (), step, "cell int, shared double", _CHUNK_CUSTOMERS)
+    totals = parts.groupBy("cell").agg(F.sum("shared").alias("shared")).toArrow()
+    shared = np.bincount(totals["cell"].to_numpy(), totals["shared"].to_numpy(), size * size).reshape(size, size)
+    # Dividing by the roots of the totals keeps the best sellers from drowning out the tastes.
+    scale = np.sqrt(shared.sum(axis=1) + 1)
+    strengths, tastes = np.linalg.eigh(shared / np.outer(scale, scale))
+    tastes = tastes[:, strengths > 0][:, -TASTES:]
+    return ((tastes / scale[:, None]) @ (tastes.T * scale)).astype(np.float32)
+
+
+def _ownership(chunk: dict, size: int) -> Iterator[np.ndarray]:
+    """The profiles of a chunk, strip by strip, as a matrix of zeros and ones."""
+    for start in range(0, len(chunk["owned"]), _STRIP_CUSTOMERS):
+        pages = np.ascontiguousarray(chunk["owned"][start : start + _STRIP_CUSTOMERS], dtype="<i8")
+        yield np.unpackbits(pages.view(np.uint8), axis=1, count=size, bitorder="little").astype(np.float32)
+
+
+def _shared_buyers(chunk: dict, size: int) -> dict:
+    """The buyers of every two products, where a customer counts the less the more they own."""
+    shared = sum((owned / owned.sum(axis=1, keepdims=True).clip(min=1)).T @ owned for owned in _ownership(chunk, size))
+    np.fill_diagonal(shared, 0)
+    cells = np.flatnonzero(shared)
+    return {"cell": cells, "shared": shared.ravel()[cells].astype(float)}
+
+
+def _best_positions(chunk: dict, affinity: np.ndarray, n: int) -> dict:
+    best, more_popular_first = [], np.arange(len(affinity), dtype=np.float32) * 1e-9
+    for owned in _ownership(chunk, len(affinity)):
+        cost = np.where(owned, np.inf, more_popular_first - owned @ affinity)
+        slots = cost.argpartition(n - 1, axis=1)[:, :n]
+        best.append(np.take_along_axis(slots, np.take_along_axis(cost, slots, axis=1).argsort(axis=1), axis=1))
+    return {
+        "customer_id": chunk["customer_id"].repeat(n),
+        "rank": np.tile(np.arange(1, n + 1), len(chunk["customer_id"])),
+        "position": np.concatenate(best).ravel() + 1,
+    }

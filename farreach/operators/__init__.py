@@ -3,5 +3,6 @@
 Points have a unique ``point_id`` (bigint), which gives their order and breaks ties, and ``features``
 (array<double>), which ``points.valid_points`` has checked. Centers have ``center_id`` and ``features``.
 Operators that take ``keys`` treat each combination of these columns as a problem of its own; rows with a null
-key belong to no group.
+key belong to no group. Those that solve whole groups (traversals, coresets, k-center, initial radius, diameter)
+check the features themselves, and are fastest when given the unchecked table.
 """

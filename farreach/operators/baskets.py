@@ -46,10 +46,11 @@ def _votes_of_ordinary_customers(items: DataFrame) -> DataFrame:
         spread(items, ["customer_id"])
         .groupBy("customer_id", "transaction_id")
         .agg(F.sort_array(F.collect_set("number")).alias("basket"))
+        .where("size(basket) > 1")
     )
     in_basket = f"transform(basket, (low, at) -> transform(slice(basket, at + 2, size(basket)), high -> {_PAIR_SQL}))"
     distinct_pairs = f"array_distinct(flatten(transform(baskets, basket -> flatten({in_basket}))))"
-    customers = baskets.where(F.size("basket") > 1).groupBy("customer_id").agg(F.collect_list("basket").alias("baskets"))
+    customers = baskets.groupBy("customer_id").agg(F.collect_list("basket").alias("baskets"))
     return customers.selectExpr(f"explode({distinct_pairs}) AS pair", "1L AS popularity")
 
 

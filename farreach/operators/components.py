@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, levels = measure(edges.select("source_id", "target_id").distinct()), []
     while remaining.rows > task_rows:
         ranges = remaining.frame.repartitionByRange(remaining.rows // task_rows + 1, "target_id", "source_id")
-        local = checkpoint(apply_per_chunk(ranges.sortWithinPartitions("target_id"), (), _local_roots, _ROOTS, task_rows))
+        ordered = ranges.sortWithinPartitions("target_id")
+        local = checkpoint(apply_per_chunk(ordered, (), _local_roots, _ROOTS, task_rows))
         levels.append(measure(local.groupBy("node").agg(F.min("root").alias("parent"))))
         disputed = lookup(local, levels[-1], ["node"]).where(F.col("root") != F.col("parent"))
         remaining = measure(disputed.selectExpr("root AS source_id", "parent AS target_id").distinct())

@@ -69,9 +69,11 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as an array; equally long vectors become a matrix with contiguous columns."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    if pa.types.is_list(column.type):
-        return np.asfortranarray(column.flatten().to_numpy().reshape(len(column), -1))
-    return column.to_numpy(zero_copy_only=False)
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    if column.null_count or len(column.value_lengths().unique()) > 1:
+        raise ValueError("vectors are missing or of unequal length; pass the table through valid_points first")
+    return np.asfortranarray(column.flatten().to_numpy().reshape(len(column), -1))
 
 
 def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -5,7 +5,7 @@ farthest point is as close to a center as possible.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +18,11 @@ from farreach.lineage import checkpoint, measure
 from farreach.operators.cover import greedy_cover_by_group
 from farreach.operators.grouped import apply_per_group
 from farreach.operators.nearest import nearest_center
-from farreach.operators.objective import objective
+from farreach.operators.objective import largest_distances, objective
 from farreach.operators.pairs import initial_radius
-from farreach.operators.points import in_groups, merge_positions, weighted
-from farreach.operators.skew import lookup, split_crowded
-from farreach.operators.traversal import summarize, weighted_coreset
+from farreach.operators.points import bucketize, in_groups, merge_positions, split_by_size, valid_points, weighted
+from farreach.operators.skew import lookup
+from farreach.operators.traversal import summarize, traversals, weighted_coreset
 
 # The slack that makes up for coreset points standing in for their neighbours: balls of 5r, covers of 11r.
 CORESET_ALPHA = 2.0
@@ -48,8 +48,8 @@ def kcenter_outliers_by_group(
     """
     require_budget(k, z)
     require_non_negative("alpha", alpha)
-    points = weighted(in_groups(points, keys)).select(*keys, "point_id", "features", "weight")
-    ordinary, crowded = split_crowded(points, keys, Limits.of(points).solver_rows)
+    points = weighted(points).select(*keys, "point_id", "features", "weight")
+    ordinary, crowded = split_by_size(points, dimension, keys, Limits.of(points).solver_rows)
     step = partial(cover_by_doubling, k=k, z=z, alpha=alpha)
     centers = apply_per_group(ordinary, keys, step, _CENTERS, ["point_id"])
     if crowded is None:
@@ -96,9 +96,7 @@ def kcenter_summary(
 
     ``centers`` come from one of the solvers; they are read twice, so store or checkpoint them first.
     """
-    search = centers.groupBy(*keys, "first_radius", "final_radius", "guesses").agg(
-        F.count("*").cast("int").alias("n_centers")
-    )
+    search = _search_figures(centers, keys)
     points = in_groups(points, keys).select(*keys, "point_id", "features")
     quality = objective(nearest_center(points, centers, dimension, keys), z, keys, drop_ties)
     sizes = points.groupBy(*keys).agg(F.count("*").alias("n_points"))
@@ -109,6 +107,35 @@ def kcenter_summary(
     return summary.select(*keys, "n_points", "n_centers", "first_radius", "final_radius", "guesses", "objective")
 
 
+def solve_budgets(
+    rows: DataFrame, budgets: Collection[tuple[int, int]], n_buckets: int, dimension: int
+) -> dict[tuple[int, int], DataFrame]:
+    """For each ``(k, z)``, a row with the ``n_centers``, radius guesses and ``objective`` of ``kcenter_outliers``.
+
+    All budgets share one shuffle for their coresets and one pass for their objectives.
+    """
+    numbered, sizes = dict(enumerate(budgets)), list({k + z + 1 for k, z in budgets})
+    coresets = checkpoint(traversals(bucketize(rows, n_buckets), sizes, dimension, ["bucket"]))
+
+    def solution(plan: int, k: int, z: int) -> DataFrame:
+        coreset = coresets.where(F.col("size") == k + z + 1)
+        return solve_coreset(coreset, k, z, n_buckets, dimension).withColumn("plan", F.lit(plan))
+
+    centers = checkpoint(reduce(DataFrame.unionByName, [solution(plan, *budget) for plan, budget in numbered.items()]))
+    depth = max(z for _, z in budgets) + 1
+    tails = checkpoint(largest_distances(valid_points(rows, dimension), centers, depth, dimension, "plan"))
+
+    def outcome(plan: int, z: int) -> DataFrame:
+        own = F.col("plan") == plan
+        return lookup(_search_figures(centers.where(own), ()), objective(tails.where(own), z), (), "left")
+
+    return {(k, z): outcome(plan, z) for plan, (k, z) in numbered.items()}
+
+
+def _search_figures(centers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return centers.groupBy(*keys, "first_radius", "final_radius", "guesses").agg(F.expr("int(count(*)) AS n_centers"))
+
+
 def _solve_by_joins(points: DataFrame, k: int, z: int, dimension: int, keys: list[str], alpha: float) -> DataFrame:
     """Guesses do not depend on each other, so several are covered at once and the first feasible one is kept."""
     positions = checkpoint(merge_positions(points, dimension, keys))
@@ -149,7 +176,8 @@ def _radius_ladders(
             "_next": F.expr("if(first_radius > 0, 0L, -1L)"),
         }
     )
-    summary = summarize(positions.where(F.col("weight") > 0), LEAST_SUMMARY, dimension, keys)
+    size = min(LEAST_SUMMARY, Limits.of(points).solver_rows)
+    summary = summarize(positions.where(F.col("weight") > 0), size, dimension, keys)
     bounds = apply_per_group(summary, keys, partial(_least_objective, k=k, z=z), "_bound double", ["pick"])
     # The bound is for centers that have weight; a center of weight 0 between them may need only half the radius.
     width = 2.000001 * radius_factors(alpha)[1] * F.col("_base")

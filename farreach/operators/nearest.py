@@ -1,7 +1,6 @@
 """Exact nearest-center assignment for any number of centers."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +9,17 @@ from pyspark.sql import functions as F
 
 from farreach.functions.columns import evaluated_once
 from farreach.functions.vectors import coordinates_sql, distance, distance_sql, literals_sql
-from farreach.kernels.kdtree import NO_CENTER, SCANNED_CENTERS, CenterTree, scan_nearest
+from farreach.kernels.kdtree import CenterTree
 from farreach.limits import Limits
 from farreach.lineage import checkpoint, measure
-from farreach.operators.grouped import extend_per_group, to_numpy
+from farreach.operators.grouped import to_numpy
 from farreach.operators.points import in_groups
-from farreach.operators.skew import cut_into_tiles, largest_group, lookup, split_crowded, tiled_join
+from farreach.operators.regions import nearest_by_region
+from farreach.operators.skew import lookup, tiled_join
+from farreach.operators.small_centers import collect_if_small, rows_by_group, tree_of, trees_by_group
 
-_REGIONS_PER_TASK = 8
-_SAMPLES_PER_REGION = 64
-_ROW_NUMBER = "_row"
+# With more groups than this, a batch holds too few points of each for a search from the task to pay off.
+_MOST_SHARED_TREES = 128
 
 
 def nearest_center(
@@ -38,28 +38,18 @@ def nearest_center(
     each task, so the points are not shuffled. Larger tables are cut into spatial regions and joined.
     """
     points = in_groups(points, keys)
-    centers = in_groups(centers, keys).select(*keys, F.col("center_id").cast("long"), "features")
-    limits = Limits.of(points)
+    centers = in_groups(centers, keys).selectExpr(*keys, "CAST(center_id AS long)", "features")
     if keys:
-        stored = measure(centers)
-        most = largest_group(stored.frame, keys) or 1
-        if most * dimension > limits.inline_terms:
-            return _by_region(points, stored.frame, dimension, keys, excluding)
-        listed = F.sort_array(F.collect_list(F.struct("center_id", "features"))).alias("_centers")
-        joined = lookup(points, stored.derived(stored.frame.groupBy(*keys).agg(listed)), keys)
-        slots = [f"get(_centers, {slot})" for slot in range(most)]
-        choices = [(f"{slot}.center_id", coordinates_sql(f"{slot}.features", dimension)) for slot in slots]
-        return _by_expression(joined, choices, dimension, excluding).drop("_centers")
+        return _within_groups(points, centers, dimension, keys, excluding)
 
     small = collect_if_small(centers, dimension)
     if small is None:
-        return _by_region(points, checkpoint(centers), dimension, keys, excluding)
+        return nearest_by_region(points, checkpoint(centers), dimension, keys, excluding)
     if not len(small):
-        unassigned = {"center_id": F.lit(None).cast("long"), "distance": F.lit(None).cast("double")}
-        return points.withColumns(unassigned).where(F.lit(False))
+        return points.selectExpr("*", "0L AS center_id", "0D AS distance").where("false")
     tree = tree_of(small)
-    if len(tree.ids) * dimension > limits.inline_terms:
-        return _by_shared_tree(points, tree, excluding)
+    if len(tree.ids) * dimension > Limits.of(points).inline_terms:
+        return _by_shared_trees(points, {(): tree}, keys, excluding)
     choices = [(f"{center}L", literals_sql(position)) for center, position in zip(tree.ids, tree.features)]
     return _by_expression(points, choices, dimension, excluding)
 
@@ -84,44 +74,21 @@ def center_distances(points: DataFrame, centers: DataFrame, dimension: int) -> D
     return pairs.select(*points.columns, "center_id", distance("features", "_center", dimension).alias("distance"))
 
 
-def collect_if_small(centers: DataFrame, dimension: int) -> pa.Table | None:
-    """The centers as a local table if they fit a broadcast, and None otherwise."""
-    capacity = _broadcast_capacity(centers, dimension)
-    table = centers.limit(capacity + 1).toArrow()
-    return table if len(table) <= capacity else None
-
-
-def tree_of(centers: pa.Table, leaf_size: int = 8) -> CenterTree:
-    """A search tree for a local table of centers."""
-    return CenterTree(to_numpy(centers["center_id"]), to_numpy(centers["features"]), leaf_size)
-
-
-def trees_by_group(centers: pa.Table, keys: Sequence[str], leaf_size: int = 8) -> dict[tuple, CenterTree]:
-    """A search tree for each group of a local table of centers."""
-    groups = _rows_by_group([centers[key] for key in keys], len(centers))
-    return {group: tree_of(centers.take(rows), leaf_size) for group, rows in groups}
-
-
-def _broadcast_capacity(centers: DataFrame, dimension: int) -> int:
-    """How many centers fit a broadcast; a search tree holds each id and coordinate about three times."""
-    return Limits.of(centers).broadcast_bytes // (24 * (dimension + 1))
-
-
-def _rows_by_group(key_columns: Sequence[pa.Array], n_rows: int) -> Iterator[tuple[tuple, np.ndarray]]:
-    if not key_columns:
-        if n_rows:
-            yield (), np.arange(n_rows)
-        return
-    names = [f"key{index}" for index in range(len(key_columns))]
-    table = pa.table([*key_columns, np.arange(n_rows)], [*names, _ROW_NUMBER])
-    groups = table.group_by(names, use_threads=False).aggregate([(_ROW_NUMBER, "list")])
-    for group, rows in zip(groups.select(names).to_pylist(), groups[f"{_ROW_NUMBER}_list"]):
-        yield tuple(group.values()), rows.values.to_numpy()
-
-
-def _search(tree: CenterTree, features: pa.Array, excluded: pa.Array | None = None) -> list[pa.Array]:
-    rows, least = tree.nearest(to_numpy(features), None if excluded is None else to_numpy(excluded))
-    return [pa.array(tree.ids.take(rows, mode="clip"), mask=rows == NO_CENTER), pa.array(least)]
+def _within_groups(
+    points: DataFrame, centers: DataFrame, dimension: int, keys: Sequence[str], excluding: str | None
+) -> DataFrame:
+    stored = measure(centers)
+    n_groups, most = stored.frame.groupBy(*keys).count().selectExpr("count(*)", "coalesce(max(count), 1)").first()
+    if most * dimension <= Limits.of(points).inline_terms:
+        listed = F.sort_array(F.collect_list(F.struct("center_id", "features"))).alias("_centers")
+        joined = lookup(points, stored.derived(stored.frame.groupBy(*keys).agg(listed)), keys)
+        slots = [f"get(_centers, {slot})" for slot in range(most)]
+        choices = [(f"{slot}.center_id", coordinates_sql(f"{slot}.features", dimension)) for slot in slots]
+        return _by_expression(joined, choices, dimension, excluding).drop("_centers")
+    small = collect_if_small(stored.frame, dimension) if n_groups <= _MOST_SHARED_TREES else None
+    if small is None:
+        return nearest_by_region(points, stored.frame, dimension, keys, excluding)
+    return _by_shared_trees(points, trees_by_group(small, keys), keys, excluding)
 
 
 def _by_expression(
@@ -141,106 +108,26 @@ def _by_expression(
         .select(
             *points.columns,
             F.expr(f"get(array({ids}), int(array_position(_distances, array_min(_distances))) - 1) AS center_id"),
-            F.array_min("_distances").alias("distance"),
+            F.expr("array_min(_distances) AS distance"),
         )
     )
     return assigned.dropna(subset="center_id") if excluding else assigned
 
 
-def _by_shared_tree(points: DataFrame, tree: CenterTree, excluding: str | None) -> DataFrame:
+def _by_shared_trees(
+    points: DataFrame, trees: dict[tuple, CenterTree], keys: Sequence[str], excluding: str | None
+) -> DataFrame:
     @F.arrow_udf("center_id long, distance double")
-    def search(*columns: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_search(tree, *columns), ["center_id", "distance"])
+    def search(features: pa.Array, excluded: pa.Array, *group_columns: pa.Array) -> pa.Array:
+        positions = to_numpy(features)
+        center_id, least = np.zeros(len(positions), dtype=np.int64), np.full(len(positions), np.nan)
+        for group, rows in rows_by_group(group_columns, len(positions)):
+            if group in trees:
+                barred = to_numpy(excluded)[rows] if excluding else None
+                center_id[rows], least[rows] = trees[group].nearest(positions[rows], barred)
+        return pa.StructArray.from_arrays([center_id, least], ["center_id", "distance"])
 
     # Declared non-deterministic only so that a later filter does not run the search a second time.
-    found = search.asNondeterministic()("features", *([excluding] if excluding else []))
+    found = search.asNondeterministic()("features", excluding or F.lit(0), *keys)
     assigned = points.withColumn("_found", found).select(*points.columns, "_found.*")
-    return assigned.dropna(subset="center_id") if excluding else assigned
-
-
-def _by_region(
-    points: DataFrame, centers: DataFrame, dimension: int, keys: Sequence[str], excluding: str | None
-) -> DataFrame:
-    """Bring each point together with the regions of centers that may hold its nearest one, and keep the best."""
-    task_points = max(2, Limits.of(points).task_points(dimension) // _REGIONS_PER_TASK)
-    maps = _region_maps(centers, dimension, keys, task_points)
-    if maps is None:
-        probes, placed = points.withColumn("_region", F.lit(0)), centers.withColumn("_region", F.lit(0))
-    else:
-        probes, placed = _route(points, centers, maps, keys, excluding)
-    probes, placed, tile = cut_into_tiles(probes, placed, [*keys, "_region"], task_points)
-    rows = probes.selectExpr("*", "false AS _is_center", f"{excluding or '0L'} AS _id").unionByName(
-        placed.selectExpr(*tile, "features", "true AS _is_center", "center_id AS _id"), allowMissingColumns=True
-    )
-    step = partial(_search_region, excluding=bool(excluding))
-    assigned = extend_per_group(rows, tile, ["features", "_is_center", "_id"], step, "center_id long, distance double")
-    assigned = assigned.where(~F.isnan("distance")).select(*points.columns, "center_id", "distance")
-    if maps is None:
-        return assigned
-    best = F.min_by(F.struct("*"), F.struct("distance", "center_id"))
-    return assigned.groupBy(*keys, "point_id").agg(best.alias("_best")).select("_best.*")
-
-
-def _search_region(rows: dict, excluding: bool) -> dict:
-    """Assign the points of a region to its centers. Rows that get no center have a distance of NaN."""
-    features, ids = rows["features"], rows["_id"]
-    center_id, least = np.zeros(len(ids), dtype=np.int64), np.full(len(ids), np.nan)
-    points, centers = np.flatnonzero(~rows["_is_center"]), np.flatnonzero(rows["_is_center"])
-    if len(points) and 0 < len(centers) <= SCANNED_CENTERS and not excluding:
-        centers = centers[np.argsort(ids[centers])]
-        found, least[points] = scan_nearest(features[points], features[centers])
-        center_id[points] = ids[centers[found]]
-    elif len(points) and len(centers):
-        tree = CenterTree(ids[centers], features[centers])
-        found, apart = tree.nearest(features[points], ids[points] if excluding else None)
-        center_id[points], least[points] = tree.ids.take(found, mode="clip"), np.where(found == NO_CENTER, np.nan, apart)
-    return {"center_id": center_id, "distance": least}
-
-
-def _region_maps(
-    centers: DataFrame, dimension: int, keys: Sequence[str], task_points: int
-) -> dict[tuple, CenterTree] | None:
-    """For groups with more centers than a task takes, a tree over a sample whose leaves are the regions.
-
-    The sample only balances the work. A region that still comes out too large is cut into tiles.
-    """
-    _, crowded = split_crowded(centers, keys, task_points)
-    if crowded is None:
-        return None
-    n_centers, capacity = crowded.count(), _broadcast_capacity(centers, dimension)
-    n_regions = 4 * n_centers // task_points
-    leaf_size = max(2, min(_SAMPLES_PER_REGION, task_points // 4, capacity // (2 * n_regions)))
-    fraction = min(1.0, min(n_regions * leaf_size, capacity / 2) / n_centers)
-    sample = crowded.sample(fraction=fraction, seed=0).limit(capacity).toArrow()
-    return trees_by_group(sample, keys, leaf_size)
-
-
-def _route(
-    points: DataFrame, centers: DataFrame, maps: dict[tuple, CenterTree], keys: Sequence[str], excluding: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Send a center to its own region, and a point to every region as close as its nearest sampled center."""
-
-    @F.arrow_udf("long")
-    def home(features: pa.Array, *group_columns: pa.Array) -> pa.Array:
-        positions, regions = to_numpy(features), np.zeros(len(features), dtype=np.int64)
-        for group, rows in _rows_by_group(group_columns, len(features)):
-            if group in maps:
-                regions[rows] = maps[group].home_leaf(positions[rows])
-        return pa.array(regions)
-
-    @F.arrow_udf("array<long>")
-    def reachable(features: pa.Array, excluded: pa.Array, *group_columns: pa.Array) -> pa.Array:
-        positions, visits = to_numpy(features), []
-        for group, rows in _rows_by_group(group_columns, len(features)):
-            if group in maps:
-                _, bound = maps[group].nearest(positions[rows], to_numpy(excluded)[rows] if excluding else None)
-                visitors, regions = maps[group].leaves_within(positions[rows], bound)
-                visits.append((rows[visitors], regions))
-            else:
-                visits.append((rows, np.zeros_like(rows)))
-        rows, regions = map(np.concatenate, zip(*visits))
-        offsets = np.concatenate([[0], np.bincount(rows).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, regions[np.argsort(rows, kind="stable")])
-
-    regions = reachable.asNondeterministic()("features", excluding or F.lit(0), *keys)
-    return points.withColumn("_region", F.explode(regions)), centers.withColumn("_region", home("features", *keys))
+    return assigned.where("NOT isnan(distance)") if keys or excluding else assigned

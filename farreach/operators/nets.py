@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farreach.functions.vectors import distance
 from farreach.lineage import measure
-from farreach.operators.grid import Grid, require_low_dimension, small_cell, small_cell_side
+from farreach.operators.grid import Grid, require_low_dimension, small_cell_side
 from farreach.operators.skew import lookup
 
 
@@ -21,9 +21,11 @@ def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     center. That takes nine passes in the plane, over fewer points each time.
     """
     require_low_dimension(dimension)
-    grid, cell = Grid(radius, 2.0, dimension), small_cell(radius, dimension)
+    grid = Grid(radius, 2.0, dimension)
     side, period = small_cell_side(radius, dimension), math.isqrt(dimension) + 2
     position = [F.get("features", axis) for axis in range(dimension)]
+    # Far out, where cells can no longer be numbered, every value is a cell of its own.
+    cell = [F.when(F.abs(value / side) < 2.0**53, F.floor(value / side) * side).otherwise(value) for value in position]
     own_colour = F.array(*[F.pmod(F.floor(value / side), F.lit(period)) for value in position])
     first_position = F.array(*[F.min_by(value, "point_id") for value in position])
     covers = distance("features", "_center", dimension) <= radius
@@ -32,7 +34,7 @@ def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     for colour in cycle(product(range(period), repeat=dimension)):
         centers = measure(
             uncovered.where(own_colour == F.lit(list(colour)).cast("array<long>"))
-            .groupBy(*cell.values())
+            .groupBy(*cell)
             .agg(F.min("point_id").alias("center_id"), first_position.alias("_center"))
             .select("center_id", "_center")
         )

@@ -11,10 +11,10 @@ from farreach.kernels.kdtree import CenterTree
 from farreach.limits import Limits, require_whole
 from farreach.lineage import checkpoint
 from farreach.operators.grouped import apply_per_chunk
-from farreach.operators.nearest import collect_if_small, nearest_center, trees_by_group
+from farreach.operators.nearest import nearest_center
 from farreach.operators.points import in_groups
 from farreach.operators.ranking import rows_at_ranks, top_n, with_running_total
-from farreach.operators.skew import lookup
+from farreach.operators.small_centers import collect_if_small, trees_by_group
 
 _CHUNK_ROWS = 32_768
 
@@ -89,30 +89,33 @@ def approximate_objective(assigned: DataFrame, permilles: Sequence[int], accurac
 
 
 def compare_plans(points: DataFrame, centers: DataFrame, z: int, dimension: int, plan: str = "plan_name") -> DataFrame:
-    """``n_centers`` and the ``objective`` on all points for every plan, that is, every value of ``plan``.
+    """``n_centers`` and the ``objective`` on all points for every plan, that is, every value of ``plan``."""
+    require_whole("z", z, 0)
+    sizes = in_groups(centers, [plan]).groupBy(plan).agg(F.count("*").cast("int").alias("n_centers"))
+    return sizes.join(objective(largest_distances(points, centers, z + 1, dimension, plan), z, [plan]), plan, "left")
+
+
+def largest_distances(points: DataFrame, centers: DataFrame, count: int, dimension: int, plan: str) -> DataFrame:
+    """Rows of ``plan`` and ``distance`` that include each plan's ``count`` largest nearest-center distances.
 
-    Plans that fit a broadcast together are all scored in a single pass over the points.
+    Plans that fit a broadcast together are all measured in a single pass over the points.
     """
-    centers = in_groups(centers, [plan]).select(plan, F.col("center_id").cast("long"), "features")
-    sizes = centers.groupBy(plan).agg(F.count("*").cast("int").alias("n_centers"))
+    centers = in_groups(centers, [plan]).selectExpr(plan, "CAST(center_id AS long)", "features")
     small = collect_if_small(centers, dimension)
     if small is None:
-        points, scored = points.select("point_id", "features"), []
-        for (name,) in sizes.select(plan).toLocalIterator():
-            assigned = nearest_center(points, centers.where(F.col(plan) == name), dimension)
-            scored.append(checkpoint(objective(assigned, z).withColumn(plan, F.lit(name))))
-        scores = reduce(DataFrame.unionByName, scored)
-    elif len(small):
-        step = partial(_largest_distances, trees=trees_by_group(small, [plan]), count=z + 1)
-        returns = f"_plan {centers.schema[plan].dataType.simpleString()}, distance double"
-        tails = apply_per_chunk(points.select("features"), (), step, returns, _CHUNK_ROWS)
-        scores = objective(tails.withColumnRenamed("_plan", plan), z, [plan])
-    else:
-        return sizes.withColumn("objective", F.lit(None).cast("double"))
-    return sizes.join(scores, plan, "left")
-
-
-def _largest_distances(chunk: dict, trees: dict[tuple, CenterTree], count: int) -> dict:
+        points, tails = points.select("point_id", "features"), []
+        for (name,) in centers.select(plan).distinct().toLocalIterator():
+            farthest = top_outliers(nearest_center(points, centers.where(F.col(plan) == name), dimension), count)
+            tails.append(checkpoint(farthest.select(F.lit(name).alias(plan), "distance")))
+        return reduce(DataFrame.unionByName, tails)
+    if not len(small):
+        return centers.selectExpr(plan, "0D AS distance")
+    step = partial(_largest_in_chunk, trees=trees_by_group(small, [plan]), count=count)
+    returns = f"_plan {centers.schema[plan].dataType.simpleString()}, distance double"
+    return apply_per_chunk(points.select("features"), (), step, returns, _CHUNK_ROWS).withColumnRenamed("_plan", plan)
+
+
+def _largest_in_chunk(chunk: dict, trees: dict[tuple, CenterTree], count: int) -> dict:
     count = min(count, len(chunk["features"]))
     tails = [np.partition(tree.nearest(chunk["features"])[1], -count)[-count:] for tree in trees.values()]
     names = np.array([name for (name,) in trees], dtype=object)

@@ -1,49 +1,57 @@
 """What to offer: the best products that a customer has not bought yet, and those that reach the most customers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
-from farreach.lineage import checkpoint, local_table, measure
+from farreach.lineage import Measured, checkpoint, local_table, measure
 from farreach.operators.popularity import most_popular_first, product_popularity, product_popularity_two_phase
 from farreach.operators.purchases import PAIR, product_customer_pairs
 from farreach.operators.ranking import top_n, with_position
 from farreach.operators.skew import lookup
 
-_PAGE_BITS = 64
-_PAGE_SQL = f"(position - 1) div {_PAGE_BITS}"
-_BIT_SQL = f"shiftleft(1L, int((position - 1) % {_PAGE_BITS}))"
+# What a customer owns of a ranking is kept as one bit mask for each page of this many positions.
+PAGE_BITS = 64
+
+_PAGE_SQL = f"(position - 1) div {PAGE_BITS}"
+_BIT_SQL = f"shiftleft(1L, int((position - 1) % {PAGE_BITS}))"
+_CUSTOMER = ["customer_id"]
 _ID_ROW_BYTES = 16
 
 
 def popular_unbought_products(purchases: DataFrame, n: int) -> DataFrame:
     """For every customer, the ``n`` most popular products that they have not bought."""
-    ranking = with_position(product_popularity(purchases), most_popular_first())
-    return best_unbought(purchases, ranking, n).select("customer_id", "rank", "product_id", "popularity")
+    offers = best_unbought(purchases, popularity_ranking(purchases), n)
+    return offers.select("customer_id", "rank", "product_id", "popularity")
+
+
+def popularity_ranking(purchases: DataFrame) -> Measured:
+    """Every bought product with its ``popularity`` and its ``position`` from 1."""
+    return measure(with_position(product_popularity(purchases), most_popular_first()))
+
+
+def owned_on_page(page: int) -> Column:
+    """An aggregate: the bit mask of the values of ``position`` that lie on a page, counted from 0."""
+    return F.expr(f"bit_or(if({_PAGE_SQL} = {page}, {_BIT_SQL}, 0L))")
 
 
-def best_unbought(purchases: DataFrame, ranking: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
+def best_unbought(purchases: DataFrame, ranking: Measured, n: int) -> DataFrame:
     """For every customer, the first ``n`` products of a ranking that they have not bought, with ``rank`` from 1.
 
-    ``ranking`` gives every bought product a ``position`` from 1 without gaps; with ``keys`` there is one ranking
-    for each group of customers. What a customer owns is kept as one bit mask per page of 64 positions. The first
-    page answers nearly everybody, and further ones are opened only for customers who own too much of it.
+    The first page answers nearly everybody. Further ones are opened only for customers who own too much of it.
     """
     require_whole("n", n, 1)
-    ranking, customer = measure(ranking), [*keys, "customer_id"]
-    bought = lookup(purchases.select(*keys, *PAIR), ranking, [*keys, "product_id"]).select(*customer, "position")
-    first_pages = bought.groupBy(*customer).agg(F.expr(f"bit_or(if({_PAGE_SQL} = 0, {_BIT_SQL}, 0L)) AS _owned"))
-    answered = _PAGE_BITS - F.bit_count("_owned") >= n
-    first_pages = measure(first_pages, open=F.count_if(~answered))
+    bought = lookup(purchases.select(*PAIR), ranking, ["product_id"]).select("customer_id", "position")
+    answered = PAGE_BITS - F.bit_count("_owned") >= n
+    first_pages = bought.groupBy("customer_id").agg(owned_on_page(0).alias("_owned"))
+    first_pages = measure(first_pages, unanswered=F.count_if(~answered))
 
-    best = first_pages.frame.where(answered).select(*customer, F.posexplode(_free_bits(n)).alias("_index", "_bit"))
-    best = best.selectExpr(*customer, "_index + 1 AS rank", "_bit + 1L AS position")
-    if n_open := first_pages.figures["open"]:
-        rest = first_pages.derived(first_pages.frame.where(~answered), n_open * len(customer) * _ID_ROW_BYTES)
-        best = best.unionByName(_search_all_pages(lookup(bought, rest, customer, "semi"), n, customer))
-    return lookup(best.withColumn("rank", F.col("rank").cast("int")), ranking, [*keys, "position"]).drop("position")
+    best = first_pages.frame.where(answered).select("customer_id", F.posexplode(_free_bits(n)).alias("_index", "_bit"))
+    best = best.selectExpr("customer_id", "_index + 1 AS rank", "_bit + 1L AS position")
+    if n_unanswered := first_pages.figures["unanswered"]:
+        rest = first_pages.derived(first_pages.frame.where(~answered).drop("_owned"), n_unanswered * _ID_ROW_BYTES)
+        best = best.unionByName(_search_all_pages(lookup(bought, rest, _CUSTOMER, "semi"), n))
+    return lookup(best.withColumn("rank", F.col("rank").cast("int")), ranking, ["position"]).drop("position")
 
 
 def greedy_product_reach(purchases: DataFrame, n: int) -> DataFrame:
@@ -61,28 +69,28 @@ def greedy_product_reach(purchases: DataFrame, n: int) -> DataFrame:
         reached += best.popularity
         chosen.append((step, best.product_id, best.popularity, reached))
         buyers = pairs.frame.where(F.col("product_id") == best.product_id).select("customer_id")
-        unreached = lookup(pairs.frame, pairs.derived(buyers, best.popularity * _ID_ROW_BYTES), ["customer_id"], "anti")
+        unreached = lookup(pairs.frame, pairs.derived(buyers, best.popularity * _ID_ROW_BYTES), _CUSTOMER, "anti")
     return local_table(purchases.sparkSession, chosen, "step int, product_id string, new_customers long, reached long")
 
 
-def _search_all_pages(bought: DataFrame, n: int, customer: list[str]) -> DataFrame:
+def _search_all_pages(bought: DataFrame, n: int) -> DataFrame:
     """Each customer's first ``n`` free positions. A page that is at most half owned has half a page of them."""
-    half_page = _PAGE_BITS // 2
-    pages = bought.groupBy(*customer, F.expr(f"{_PAGE_SQL} AS _page")).agg(F.expr(f"bit_or({_BIT_SQL}) AS _owned"))
+    half_page = PAGE_BITS // 2
+    pages = bought.groupBy("customer_id", F.expr(f"{_PAGE_SQL} AS _page")).agg(F.expr(f"bit_or({_BIT_SQL}) AS _owned"))
     pages = checkpoint(pages)
     last_page = F.count_if(F.bit_count("_owned") > half_page) + (n - 1) // half_page
-    opened = pages.groupBy(*customer).agg(last_page.alias("_last"))
-    opened = opened.select(*customer, F.explode(F.sequence(F.lit(0), "_last")).alias("_page"))
+    opened = pages.groupBy("customer_id").agg(last_page.alias("_last"))
+    opened = opened.select("customer_id", F.explode(F.sequence(F.lit(0), "_last")).alias("_page"))
     free = (
-        opened.join(pages.hint("merge"), [*customer, "_page"], "left")
+        opened.join(pages.hint("merge"), ["customer_id", "_page"], "left")
         .fillna(0, "_owned")
         .withColumn("_bit", F.explode(_free_bits(n)))
-        .select(*customer, (F.col("_page") * _PAGE_BITS + F.col("_bit") + 1).alias("position"))
+        .selectExpr("customer_id", f"_page * {PAGE_BITS} + _bit + 1 AS position")
     )
-    return top_n(free, ["position"], n, customer)
+    return top_n(free, ["position"], n, _CUSTOMER)
 
 
 def _free_bits(n: int) -> Column:
     """The first ``n`` bits that are not set in ``_owned``."""
-    worth_trying = F.sequence(F.lit(0), F.least(F.bit_count("_owned") + min(n, _PAGE_BITS), F.lit(_PAGE_BITS)) - 1)
-    return F.slice(F.filter(worth_trying, lambda bit: F.getbit("_owned", bit) == 0), 1, n)
+    worth_trying = f"sequence(0, least(bit_count(_owned) + {min(n, PAGE_BITS)}, {PAGE_BITS}) - 1)"
+    return F.expr(f"slice(filter({worth_trying}, bit -> getbit(_owned, bit) = 0), 1, {n})")

@@ -15,7 +15,7 @@ from farreach.limits import Limits, require_budget
 from farreach.lineage import checkpoint, measure
 from farreach.operators.grid import radius_self_join
 from farreach.operators.grouped import apply_per_chunk, apply_per_group
-from farreach.operators.points import in_groups, merge_positions
+from farreach.operators.points import in_groups, merge_positions, split_by_size
 from farreach.operators.ranking import top_n
 from farreach.operators.skew import cut_into_tiles, lookup, split_crowded, tiled_join
 
@@ -64,13 +64,13 @@ def initial_radius(points: DataFrame, k: int, z: int, dimension: int, keys: Sequ
     """
     require_budget(k, z)
     solver_rows, head = Limits.of(points).solver_rows, k + z + 1
-    points = in_groups(points, keys).select(*keys, "point_id", "features")
+    points = points.select(*keys, "point_id", "features")
 
     def radii_in_task(rows: DataFrame) -> DataFrame:
         returns = "first_radius double, fallback_radius double"
         return apply_per_group(rows, keys, partial(_start_radii, head=head), returns, ["point_id"])
 
-    ordinary, crowded = split_crowded(points, keys, solver_rows)
+    ordinary, crowded = split_by_size(points, dimension, keys, solver_rows)
     radii = radii_in_task(ordinary).withColumn("fallback_radius", F.nullif("fallback_radius", F.lit(math.inf)))
     if crowded is None:
         return radii
@@ -96,9 +96,9 @@ def diameter(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     even those exceed a task, every two tiles of them are compared.
     """
     task_rows = Limits.of(points).task_rows
-    points = in_groups(points, keys).select(*keys, "point_id", "features")
+    points = points.select(*keys, "point_id", "features")
     returns = "n_points long, diameter double"
-    ordinary, crowded = split_crowded(points, keys, task_rows)
+    ordinary, crowded = split_by_size(points, dimension=2, keys=keys, limit=task_rows)
     result = apply_per_group(ordinary.drop("point_id"), keys, _size_and_diameter, returns)
     if crowded is None:
         return result

@@ -1,6 +1,8 @@
 """Describing, comparing and improving a given set of centers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farreach.functions.vectors import distance_to
@@ -9,9 +11,11 @@ from farreach.lineage import checkpoint, local_table, measure
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import is_outlier
 from farreach.operators.points import weighted
-from farreach.operators.ranking import rows_at_ranks, with_position
+from farreach.operators.ranking import rows_at_ranks, tail_floor, with_position
 from farreach.operators.skew import lookup
 
+_TAIL_PER_OUTLIER = 16
+
 
 def center_weights(points: DataFrame, centers: DataFrame, dimension: int) -> DataFrame:
     """The number (or total ``weight``) of the points nearest to each center; 0 for an unused center."""
@@ -95,12 +99,29 @@ def extend_plan(points: DataFrame, centers: DataFrame, steps: int, z: int, dimen
     """
     require_whole("steps", steps, 0)
     require_whole("z", z, 0)
-    served = checkpoint(nearest_center(points, centers, dimension).select("point_id", "features", "distance"))
-    added = []
-    for step in range(1, steps + 1):
-        worst = rows_at_ranks(served, "distance", [z + 1], ties=["point_id"]).first()
-        if worst is None or worst.distance == 0:
-            break
-        added.append((step, worst.point_id, worst.distance))
-        served = served.withColumn("distance", F.least("distance", distance_to(worst.features)))
+    served = nearest_center(points.select("point_id", "features"), centers, dimension).drop("center_id")
+    added = [(step, *worst) for step, worst in zip(range(1, steps + 1), _worst_members(served, z))]
     return local_table(points.sparkSession, added, "step int, point_id long, objective_before double")
+
+
+def _worst_members(served: DataFrame, z: int) -> Iterator[tuple[int, float]]:
+    """The id and distance of the worst served point after the outliers, each time after making the last a center.
+
+    Distances only fall, so just the far tail is ranked, until new centers have worn it down below its floor.
+    """
+
+    def worst_of(rows: DataFrame) -> Row | None:
+        return rows_at_ranks(rows, "distance", [z + 1], ties=["point_id"]).first()
+
+    worst, floor = None, 0.0
+    while True:
+        if worst is None or worst.distance < floor:
+            floor = tail_floor(served, "distance", _TAIL_PER_OUTLIER * (z + 1))
+            tail = checkpoint(served.where(F.col("distance") >= floor))
+            worst = worst_of(tail)
+        if worst is None or worst.distance == 0:
+            return
+        yield worst.point_id, worst.distance
+        closer = F.least("distance", distance_to(worst.features))
+        served, tail = served.withColumn("distance", closer), tail.withColumn("distance", closer)
+        worst = worst_of(tail)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farreach.functions.vectors import UNROLLED_DIMENSIONS, distance, is_point
 from farreach.limits import require_whole
-from farreach.operators.skew import lookup
+from farreach.operators.skew import lookup, split_crowded
 
 
 def valid_points(rows: DataFrame, dimension: int) -> DataFrame:
@@ -35,6 +35,17 @@ def weighted(points: DataFrame) -> DataFrame:
     return points.where(F.col("weight") >= 0).withColumn("weight", F.col("weight").cast("long"))
 
 
+def split_by_size(
+    rows: DataFrame, dimension: int, keys: Sequence[str], limit: int, shard_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """``skew.split_crowded`` for the valid points among unchecked rows.
+
+    Groups are sized before their points are checked, so that this extra pass reads the keys alone.
+    """
+    ordinary, crowded = split_crowded(in_groups(rows, keys), keys, limit, shard_rows)
+    return valid_points(ordinary, dimension), None if crowded is None else valid_points(crowded, dimension)
+
+
 def with_distance(rows: DataFrame, left: str, right: str, dimension: int | None = None) -> DataFrame:
     """Add the Euclidean ``distance`` between two vector columns."""
     return rows.withColumn("distance", distance(left, right, dimension))

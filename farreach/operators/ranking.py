@@ -74,8 +74,7 @@ def rows_at_ranks(
     if not callable(ranks) and max(ranks) <= limits.top_rows:
         return top_n(rows, order, max(ranks), keys).where(F.col("rank").isin(*ranks))
 
-    lowest_bin = F.lit(np.iinfo(np.int64).min)
-    binned = rows.withColumn("_bin", F.coalesce(F.floor(F.ln(value) * _BINS_PER_LOG_UNIT), lowest_bin))
+    binned = rows.withColumn("_bin", _bin(value))
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "_bin").count()
     histogram = histogram.withColumns(
@@ -99,6 +98,18 @@ def rows_at_ranks(
     return ranked.where(F.array_contains("_ranks", F.col("rank"))).select(*rows.columns, "rank")
 
 
+def tail_floor(rows: DataFrame, value: str, n: int) -> float:
+    """A high threshold that at least ``n`` of the non-negative values reach; 0 if there are fewer. One pass."""
+    histogram = rows.groupBy(_bin(value)).agg(F.count("*").alias("_rows"), F.min(value).alias("_least"))
+    histogram = histogram.withColumn("_reaching", F.sum("_rows").over(Window.orderBy(F.desc("_least"))))
+    return histogram.where(F.col("_reaching") >= n).agg(F.max("_least")).first()[0] or 0.0
+
+
+def _bin(value: str) -> Column:
+    """The value's place in a logarithmic histogram. The range of a double bounds the number of bins."""
+    return F.expr(f"coalesce(floor(ln({value}) * {_BINS_PER_LOG_UNIT}), {-(2**63)}L)")
+
+
 def _range_sorted(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sorted rows with their partition (``_part``) and, under ``name``, an id that is consecutive within it."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

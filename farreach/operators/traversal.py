@@ -13,11 +13,14 @@ from farreach.limits import Limits, require_whole
 from farreach.lineage import measure
 from farreach.operators.blocks import PACKED_COLUMNS, apply_per_block, block_rows, pack_by_shard, pack_in_place
 from farreach.operators.grouped import apply_per_chunk, apply_per_group
-from farreach.operators.points import bucketize, in_groups, weighted
-from farreach.operators.skew import lookup, split_crowded
+from farreach.operators.points import bucketize, in_groups, split_by_size, valid_points, weighted
+from farreach.operators.skew import lookup
 
 _PICKS = "pick int, point_id long, features array<double>, gap double, weight long, reach double"
-_NOMINEES_PER_STEP = 256
+
+# Blocks are dealt into lanes, and each lane passes on only its best nominee for a step.
+_FEWEST_LANES = 8
+_MOST_LANES = 256
 _OFF_ROUTE = -1
 
 
@@ -33,16 +36,23 @@ def farthest_first(points: DataFrame, k: int, dimension: int, keys: Sequence[str
         largest distance to one of these, plus that point's own ``reach`` if the input is itself a summary.
     """
     require_whole("k", k, 1)
-    points = _traversal_input(points, keys)
+    return traversals(points, [k], dimension, keys).drop("size")
+
+
+def traversals(points: DataFrame, sizes: Sequence[int], dimension: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``farthest_first`` for several numbers of picks, told apart by ``size``, from one shuffle of the points."""
+    points, parts = _traversal_input(points, keys), []
     if keys:
         task_points = Limits.of(points).task_points(dimension)
-        ordinary, crowded = split_crowded(points, keys, task_points, block_rows(points, dimension))
-        picks = apply_per_group(ordinary, keys, partial(weighted_picks, size=k), _PICKS, ["point_id"])
-        if crowded is not None:
-            picks = picks.unionByName(_traverse_blocks(pack_by_shard(crowded, keys), k, keys))
+        ordinary, crowded = split_by_size(points, dimension, keys, task_points, block_rows(points, dimension))
+        step = partial(_picks_of_each_size, sizes=sizes)
+        parts.append(apply_per_group(ordinary, keys, step, f"{_PICKS}, size long", ["point_id"]))
+        blocks = None if crowded is None else pack_by_shard(crowded, keys)
     else:
-        picks = _traverse_blocks(pack_in_place(points, dimension), k, keys)
-    return picks.withColumn("gap", F.when(F.col("pick") > 0, F.col("gap")))
+        blocks = pack_in_place(valid_points(points, dimension), dimension)
+    if blocks is not None:
+        parts += [_traverse_blocks(blocks, size, keys).selectExpr("*", f"{size}L AS size") for size in sizes]
+    return reduce(DataFrame.unionByName, parts).withColumn("gap", F.expr("if(pick > 0, gap, NULL)"))
 
 
 def weighted_coreset(
@@ -73,15 +83,21 @@ def _traversal_input(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_groups(points, keys).select(*keys, *[name for name in PACKED_COLUMNS if name in points.columns])
 
 
+def _picks_of_each_size(group: dict, sizes: Sequence[int]) -> dict:
+    walks = [weighted_picks(group, size) for size in sizes]
+    columns = {name: np.concatenate([walk[name] for walk in walks]) for name in walks[0]}
+    return columns | {"size": np.repeat(sizes, [len(walk["pick"]) for walk in walks])}
+
+
 def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:
     """Traverse groups that are spread over many blocks, by proposing a whole route and letting them check it.
 
     In one pass each block follows the proposed route and nominates its farthest point at every step. If the
     best nominee of each step is the route's own stop, the route is the true traversal. Otherwise a traversal of
-    all nominees so far is proposed next, and it is right for at least one more step. A few passes usually settle
+    the nominees is proposed next, and it is right for at least one more step. A few passes usually settle
     all ``k`` picks, where picking one at a time would take ``k``.
     """
-    lanes = max(1, min(_NOMINEES_PER_STEP, Limits.of(blocks).task_rows // (k * k)))
+    lanes = max(_FEWEST_LANES, min(_MOST_LANES, Limits.of(blocks).task_rows // (2 * k)))
     asked, pool, settled = blocks.withColumn("route", F.lit(b"")), None, []
     while True:
         nominees = apply_per_block(asked, keys, partial(_nominate, size=k), f"{_PICKS}, block long")
@@ -95,7 +111,7 @@ def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFram
         if pool is not None:
             nominees = nominees.unionByName(pool.withColumn("fresh", F.lit(False)))
         returns = f"{_PICKS}, route binary, settled boolean"
-        proposals = apply_per_group(nominees, keys, partial(_propose, size=k), returns)
+        proposals = apply_per_group(nominees, keys, partial(_propose, size=k, spares=k * lanes), returns)
         proposals = measure(proposals, open=F.count_if(~F.col("settled")), route_bytes=F.sum(F.length("route") + 64))
         settled.append(proposals.frame.where("settled").drop("route", "settled"))
         if not proposals.figures["open"]:
@@ -111,11 +127,11 @@ def _nominate(block: dict, size: int) -> dict:
     return weighted_picks(block, size, [(stop[:-1], stop[-1]) for stop in stops]) | {"block": block["point_id"][0]}
 
 
-def _propose(rows: dict, size: int) -> dict:
-    """Traverse a group's nominees. Those not on the new route are kept for the next pass, unless it is settled."""
+def _propose(rows: dict, size: int, spares: int) -> dict:
+    """Traverse a group's nominees. Unless that settles it, the ``spares`` farthest off the new route are kept too."""
     ids, first_rows = np.unique(rows["point_id"], return_index=True)
     features = np.asfortranarray(rows["features"][first_rows])
-    stops, gaps, _, _ = traverse(features, size)
+    stops, gaps, _, off_route = traverse(features, size)
     fresh = rows["fresh"]
     checked = ~fresh & (rows["pick"] != _OFF_ROUTE)
     if np.array_equal(ids[stops], rows["point_id"][checked][rows["pick"][checked].argsort()]):
@@ -129,8 +145,8 @@ def _propose(rows: dict, size: int) -> dict:
             "route": np.full(len(stops), None),
             "settled": True,
         }
-    pick, route = np.full(len(ids), _OFF_ROUTE), np.full(len(ids), None)
-    pick[stops] = np.arange(len(stops))
-    route[stops[0]] = np.column_stack([features[stops], gaps]).tobytes()
+    kept = np.concatenate([stops, np.setdiff1d(np.argsort(-off_route)[:spares], stops)])
+    pick, route = np.arange(len(kept)), np.full(len(kept), None)
+    pick[len(stops) :], route[0] = _OFF_ROUTE, np.column_stack([features[stops], gaps]).tobytes()
     unknown = {"gap": 0.0, "weight": 0, "reach": 0.0}
-    return {"pick": pick, "point_id": ids, "features": features, "route": route, "settled": False} | unknown
+    return {"pick": pick, "point_id": ids[kept], "features": features[kept], "route": route, "settled": False} | unknown

@@ -29,13 +29,13 @@ def farthest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farthest_first_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight well-spread pickups in every area, weighted by the pickups nearest to them."""
-    picks = traversal.farthest_first(inputs.pickups(spark, data_dir), 8, PLANE, AREA)
+    picks = traversal.farthest_first(read_table(spark, data_dir, "pickups"), 8, PLANE, AREA)
     return picks.select("area_id", F.col("pick").alias("center_id"), "point_id", "weight")
 
 
 def weighted_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A coreset of the measurements for ten centers and fifty outliers, from 16 buckets."""
-    measurements = inputs.measurements(spark, data_dir)
+    measurements = read_table(spark, data_dir, "feature_points")
     return traversal.weighted_coreset(measurements, size=10 + 50 + 1, n_buckets=16, dimension=PROFILE).drop("gap")
 
 
@@ -46,7 +46,7 @@ def greedy_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_outliers_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four centers for each weighted set, leaving out a weight of at most ten."""
-    members = inputs.weighted_sets(spark, data_dir)
+    members = read_table(spark, data_dir, "weighted_points")
     solved = kcenter.kcenter_outliers_by_group(members, k=4, z=10, dimension=PLANE, keys=SET, alpha=2.0)
     return solved.select("set_id", "center_id", "point_id", "final_radius", "guesses", "uncovered_weight")
 
@@ -72,9 +72,9 @@ def kcenter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_outliers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four centers for the pickups of every area with twenty outliers, and each area's objective."""
-    pickups, z = inputs.pickups(spark, data_dir), 20
+    pickups, z = read_table(spark, data_dir, "pickups"), 20
     solved = checkpoint(kcenter.kcenter_outliers(pickups, k=4, z=z, n_buckets=8, dimension=PLANE, keys=AREA))
-    quality = objective(nearest_center(pickups, solved, PLANE, AREA), z, AREA)
+    quality = objective(nearest_center(inputs.pickups(spark, data_dir), solved, PLANE, AREA), z, AREA)
     return solved.join(quality, AREA).select("area_id", "center_id", "point_id", "final_radius", "objective")
 
 
@@ -110,7 +110,7 @@ def sampled_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
     measurements = inputs.measurements(spark, data_dir)
     n_points = measurements.count()
     z = n_points // 100
-    chosen = centers.sampled_centers(measurements, k=12, z=z, dimension=PROFILE)
+    chosen = centers.sampled_centers(measurements, n_points, k=12, z=z, dimension=PROFILE)
     quality = objective(nearest_center(measurements, chosen, PROFILE), z)
     scored = lookup(centers.center_lists(chosen), quality, (), "left")
     return scored.selectExpr(f"{n_points}L AS n_points", f"{z}L AS z", "*")
@@ -165,4 +165,4 @@ def prototype_classifier(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _measurement_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kcenter.kcenter_outliers(inputs.measurements(spark, data_dir), dimension=PROFILE, **_CLUSTERING)
+    return kcenter.kcenter_outliers(read_table(spark, data_dir, "feature_points"), dimension=PROFILE, **_CLUSTERING)

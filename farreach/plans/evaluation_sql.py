@@ -42,7 +42,8 @@ WITH centers AS {valid("center_plans", 8)},
 scores AS (
     SELECT plan_name, min({distance("p", "c", 8)}) AS objective FROM {MEASUREMENTS} p, centers c
     GROUP BY plan_name, point_id QUALIFY row_number() OVER (PARTITION BY plan_name ORDER BY objective DESC) = 50 + 1)
-SELECT plan_name, count(*)::INTEGER AS n_centers, objective FROM centers LEFT JOIN scores USING (plan_name) GROUP BY ALL"""
+SELECT plan_name, count(*)::INTEGER AS n_centers, objective
+FROM centers LEFT JOIN scores USING (plan_name) GROUP BY ALL"""
 
 KCENTER_OBJECTIVE_DROP_TIES = f"""
 SELECT area_id, count(*) FILTER (place <= 5) AS n_dropped, max(distance) FILTER (place > 5) AS objective
@@ -59,7 +60,8 @@ WITH beyond_budget AS (
     SELECT set_id, distance FROM {assigned(WEIGHTED_SETS, plan("hubs_now", 2), 2)}
     QUALIFY sum(weight) OVER (PARTITION BY set_id ORDER BY distance DESC) > 10)
 SELECT set_id, sum(weight)::BIGINT AS total_weight, objective
-FROM {WEIGHTED_SETS} LEFT JOIN (SELECT set_id, max(distance) AS objective FROM beyond_budget GROUP BY ALL) USING (set_id)
+FROM {WEIGHTED_SETS}
+LEFT JOIN (SELECT set_id, max(distance) AS objective FROM beyond_budget GROUP BY ALL) USING (set_id)
 GROUP BY ALL"""
 
 CLUSTER_PROFILES = f"""

@@ -85,12 +85,13 @@ def uncovered_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest distance between two pickups of each area."""
-    return pairs.diameter(inputs.pickups(spark, data_dir), AREA)
+    return pairs.diameter(read_table(spark, data_dir, "pickups"), AREA)
 
 
 def initial_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each point set's radius search starts, for four centers and an outlier weight of ten."""
-    return pairs.initial_radius(inputs.weighted_sets(spark, data_dir), k=4, z=10, dimension=PLANE, keys=SET)
+    members = points.weighted(read_table(spark, data_dir, "weighted_points"))
+    return pairs.initial_radius(members, k=4, z=10, dimension=PLANE, keys=SET)
 
 
 def ball_weights(spark: SparkSession, data_dir: str) -> DataFrame:

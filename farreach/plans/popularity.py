@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farreach.jobs.popularity import IncrementalPopularity, answer_popularity_requests
 from farreach.jobs.segments import segment_customers, top_products_by_segment
 from farreach.lineage import scratch_folder
-from farreach.models.recommendations import Recommender, count_hits
+from farreach.models.recommendations import count_hits, recommend
 from farreach.operators import baskets, offers, points, popularity, purchases, sketches, trends
 from farreach.plans import inputs
 from farreach.sources.store import JobFolder
@@ -165,9 +165,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, output: str | No
     dated, is_training = _dated(spark, data_dir), F.expr("invoice_ts < TIMESTAMP_NTZ '2024-08-01'")
     training, later = dated.where(is_training), dated.where(~is_training)
     folder = JobFolder(spark, output or scratch_folder(spark, "recommendations"), data_dir=str(data_dir))
-    model = Recommender(training)
-    recommended = folder.table("recommendations", lambda: model.by_taste(10))
-    folder.table("hits", lambda: count_hits({"model": recommended, "popularity": model.by_popularity(10)}, later))
+    rankings = recommend(training, 10)
+    recommended = folder.table("recommendations", lambda: rankings.model)
+    folder.table("hits", lambda: count_hits(rankings._replace(model=recommended), later))
     return recommended
 
 

@@ -38,7 +38,8 @@ SELECT product_id, row_number() OVER (ORDER BY product_id) AS list_position, pop
 TOP_PRODUCTS_DESCRIBED = f"""
 WITH usual AS (
     SELECT product_id, trim(description, ' ') AS spelling FROM {PURCHASES} WHERE spelling != ''
-    GROUP BY product_id, spelling QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, spelling) = 1)
+    GROUP BY product_id, spelling
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, spelling) = 1)
 SELECT product_id, rank() OVER (ORDER BY popularity DESC)::INTEGER AS rank, popularity, spelling AS description
 FROM ({PRODUCT_POPULARITY}) LEFT JOIN usual USING (product_id) QUALIFY rank <= 100"""
 
@@ -75,7 +76,8 @@ FROM {PURCHASES}, (VALUES (7), (14), (21), (28)) ahead(days) WHERE invoice_ts IS
 POPULARITY_GROWTH = f"""
 SELECT *, (sum(new_buyers) OVER (PARTITION BY product_id ORDER BY month_start))::BIGINT AS popularity_to_date
 FROM (SELECT product_id, month_start, count(*) AS buyers, count(*) FILTER (month_start = first_month) AS new_buyers
-      FROM (SELECT *, min(month_start) OVER (PARTITION BY product_id, customer_id) AS first_month FROM {_MONTHLY_BUYERS})
+      FROM (SELECT *, min(month_start) OVER (PARTITION BY product_id, customer_id) AS first_month
+            FROM {_MONTHLY_BUYERS})
       GROUP BY ALL)"""
 
 PRODUCT_PAIR_POPULARITY = f"""
@@ -112,7 +114,8 @@ listed AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY if(top_h > 0, -popularity, 0), product_id) AS place
     FROM counts QUALIFY top_h = 0 OR place <= top_h)
 SELECT run_id, coalesce(place, 0) AS list_position,
-       CASE WHEN place IS NOT NULL THEN 'ok' WHEN valid THEN 'empty' ELSE 'invalid' END AS status, product_id, popularity
+       CASE WHEN place IS NOT NULL THEN 'ok' WHEN valid THEN 'empty' ELSE 'invalid' END AS status,
+       product_id, popularity
 FROM runs LEFT JOIN listed USING (run_id)"""
 
 POPULARITY_INCREMENTAL_JOB = f"""

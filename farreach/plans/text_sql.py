@@ -5,7 +5,8 @@ from farreach.plans.inputs_sql import INVOICE_FIELDS, LOGGED_PURCHASES, POINT_LI
 INVOICE_TEXT_LOAD = rf"""
 SELECT line_id, field[1] AS transaction_id, field[2] AS product_id, field[3] AS description, quantity,
        CASE WHEN strftime(try_cast(field[5] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = field[5]
-                 AND length(field[5]) = 19 AND field[5] >= '0001' THEN try_cast(field[5] AS TIMESTAMP) END AS invoice_ts,
+                 AND length(field[5]) = 19 AND field[5] >= '0001'
+            THEN try_cast(field[5] AS TIMESTAMP) END AS invoice_ts,
        CASE WHEN regexp_full_match(field[6], '-?[0-9]{{1,10}}(\.[0-9]{{1,2}})?')
             THEN field[6]::DECIMAL(12, 2) END AS unit_price,
        customer_id, nullif(field[8], '') AS country

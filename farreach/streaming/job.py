@@ -36,8 +36,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job's queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        queries = []
-        with _default_settings(self.spark, STATE_SETTINGS):
+        queries, settings, context = [], dict(STATE_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every partition has a state store of its own, and Spark's default number is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _default_settings(self.spark, settings):
             for name, writer in self.writers(stream).items():
                 writer = writer.option("checkpointLocation", self.folder.path(f"_checkpoints/{name}"))
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())

@@ -47,7 +47,10 @@ def center_table(spark: SparkSession, positions: Iterable) -> DataFrame:
 
 def dated_points(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Points on a line from their id, their day in ISO form and their position; the last two may be None."""
-    points = [(row_id, day and datetime.fromisoformat(day), at if at is None else _features(at)) for row_id, day, at in rows]
+    points = [
+        (point_id, day and datetime.fromisoformat(day), None if position is None else _features(position))
+        for point_id, day, position in rows
+    ]
     return local_table(spark, points, "point_id long, seen_at timestamp_ntz, features array<double>")
 
 

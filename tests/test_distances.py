@@ -70,8 +70,8 @@ def test_a_chain_is_followed_across_many_districts(spark):
 
 
 def test_a_graph_too_large_for_a_task_is_contracted_level_by_level(spark):
-    edges = [(node, node + 2) for node in range(600)] + [(-1, -1)]
+    edges = local_table(spark, [(node, node + 2) for node in range(600)] + [(-1, -1)], "source_id long, target_id long")
     with limits(spark, task_rows=24):
-        roots = dict(rows_of(components.connected_components(local_table(spark, edges, "source_id long, target_id long"))))
+        roots = dict(rows_of(components.connected_components(edges)))
     assert len(set(roots.values())) == 3
     assert roots == {node: roots[node % 2] for node in range(602)} | {-1: -1}

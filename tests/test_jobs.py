@@ -57,8 +57,8 @@ def test_labelling_resumes_from_the_stored_coreset(spark, output):
 
 
 def test_finished_requests_are_skipped_and_invalid_ones_listed(spark, output):
-    runs = [(1, 1, 0, 1), (2, 2, 0, 1), (3, 0, 0, 1)]
-    requests, rows = local_table(spark, runs, "run_id long, k int, z int, n_buckets int"), point_table(spark, [0, 1, 99])
+    runs, rows = [(1, 1, 0, 1), (2, 2, 0, 1), (3, 0, 0, 1)], point_table(spark, [0, 1, 99])
+    requests = local_table(spark, runs, "run_id long, k int, z int, n_buckets int")
     with stopped_before("runs/batch=2"):
         kcenter.answer_cluster_requests(requests, rows, output, dimension=1)
     first = files_in(f"{output}/runs/batch=1")
@@ -127,7 +127,13 @@ def test_a_strict_command_ends_with_an_error(spark, tmp_path, output, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["", "cluster-each-file in 3", "cluster-each-file in 0 1 out", "report-popularity 1 -1 all in out", "run-plan x in out"],
+    [
+        "",
+        "cluster-each-file in 3",
+        "cluster-each-file in 0 1 out",
+        "report-popularity 1 -1 all in out",
+        "run-plan unknown in out",
+    ],
 )
 def test_commands_refuse_missing_or_invalid_arguments(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -53,7 +53,8 @@ def test_the_two_objectives_differ_on_ties(spark):
 
 def test_a_traversal_over_many_blocks_picks_what_one_task_would(spark):
     positions = clumps(400, dimension=3)
-    expected = [(index, pick.id, pick.weight) for index, pick in enumerate(brute.farthest_first(brute.numbered(positions), 9))]
+    route = brute.farthest_first(brute.numbered(positions), 9)
+    expected = [(index, pick.id, pick.weight) for index, pick in enumerate(route)]
     with limits(spark, task_rows=640):
         picks = traversal.farthest_first(point_table(spark, positions).repartition(3), 9, 3)
         assert_same_rows(picks.select("pick", "point_id", "weight"), expected)

@@ -19,7 +19,8 @@ def clouds(draw, most: int, least: int = 1, dimensions: tuple[int, ...] = (1, 2,
     chance = np.random.default_rng(draw(st.integers(0, 2**32)))
     size, dimension = chance.integers(least, most + 1), draw(st.sampled_from(dimensions))
     clumps = chance.integers(-200, 200, (draw(st.integers(1, 6)), dimension))
-    return np.round(chance.choice(clumps, size) + chance.normal(0, draw(st.sampled_from([1, 4, 30])), (size, dimension)))
+    spread = draw(st.sampled_from([1, 4, 30]))
+    return np.round(chance.choice(clumps, size) + chance.normal(0, spread, (size, dimension)))
 
 
 def distances_within(cloud):
@@ -31,10 +32,10 @@ def distances_within(cloud):
 def test_the_tree_finds_the_nearest_center_with_the_lowest_id(cloud):
     ids = np.arange(len(cloud) // 2)
     tree, table = CenterTree(ids, cloud[ids]), distances_within(cloud)[:, ids]
-    rows, least = tree.nearest(cloud)
-    assert np.array_equal(tree.ids[rows], table.argmin(axis=1)) and np.array_equal(least, table.min(axis=1))
-    table[np.arange(len(cloud)), tree.ids[rows]] = np.inf
-    assert np.array_equal(tree.ids[tree.nearest(cloud, excluded=tree.ids[rows])[0]], table.argmin(axis=1))
+    nearest, least = tree.nearest(cloud)
+    assert np.array_equal(nearest, table.argmin(axis=1)) and np.array_equal(least, table.min(axis=1))
+    table[np.arange(len(cloud)), nearest] = np.inf
+    assert np.array_equal(tree.nearest(cloud, excluded=nearest)[0], table.argmin(axis=1))
 
 
 @repeatable
@@ -57,9 +58,10 @@ def test_chain_labels_match_a_search_of_the_whole_graph(cloud, radius):
 @given(clouds(500), radii, st.integers(1, 5))
 def test_both_covers_follow_the_greedy_rule(cloud, radius, k):
     weight, table = np.arange(len(cloud)) % 4, distances_within(cloud)
-    expected = [(center.id, center.weight) for center in brute.greedy_cover(brute.numbered(cloud, weight), k, radius, 0, table)]
-    for found in (cover.cover_by_matrix(table, weight, k, radius, 3 * radius), cover.cover_by_tree(cloud, weight, k, radius, 3 * radius)):
-        assert list(zip(found.centers, found.covered)) == expected
+    expected = brute.greedy_cover(brute.numbered(cloud, weight), k, radius, 0, table)
+    found = cover.cover_by_matrix(table, weight, k, radius, 3 * radius)
+    assert list(zip(found.centers, found.covered)) == [(center.id, center.weight) for center in expected]
+    assert cover.cover_by_tree(cloud, weight, k, radius, 3 * radius) == found
 
 
 @repeatable

@@ -73,7 +73,8 @@ def test_net_centers_are_apart_and_cover_every_pickup(spark, data):
     centers = chosen(points, sorted({row[1] for row in rows}), len(points))
     assert all(len(near) == 1 for near in brute.neighbours(centers, 0.02005))
     assert max(row[2] for row in rows) <= 0.02005
-    assert rows == sorted((point, centers[index].id, apart) for point, index, apart, _ in brute.labels(points, centers, 0))
+    nearest = brute.labels(points, centers, 0)
+    assert rows == sorted((point, centers[index].id, apart) for point, index, apart, _ in nearest)
 
 
 def test_monthly_centers_are_good_and_their_drift_is_true(spark, data):

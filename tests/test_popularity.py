@@ -53,7 +53,7 @@ def test_giant_baskets_count_for_pairs_like_any_other(spark, min_customers):
     bought |= {("small", customer): range(customer - 4, customer) for customer in range(4, 12)}
     rows = [(*basket, str(product)) for basket, products in bought.items() for product in products]
     table = local_table(spark, rows, "transaction_id string, customer_id long, product_id string")
-    buyers = {(basket[1], pair) for basket, items in bought.items() for pair in combinations(sorted(map(str, items)), 2)}
+    buyers = {(who, pair) for (_, who), items in bought.items() for pair in combinations(sorted(map(str, items)), 2)}
     expected = [(*pair, count) for pair, count in Counter(pair for _, pair in buyers).items() if count >= min_customers]
     with limits(spark, tile_rows=8):
         assert rows_of(baskets.product_pair_popularity(table, min_customers)) == sorted(expected)

@@ -76,6 +76,16 @@ def test_a_few_long_values_count_against_the_broadcast_limit(spark):
         assert not measure(spark.range(3).selectExpr("array(repeat('long', 1000)) AS notes")).fits_broadcast
 
 
+def test_a_long_loop_of_joins_stays_quick_to_plan(spark, capsys):
+    rows = spark.range(3)
+    for _ in range(12):
+        stored = measure(rows.join(rows.selectExpr("id", "1 AS step"), "id").selectExpr("id + step AS id"))
+        rows = stored.frame
+    assert (stored.rows, rows_of(rows)) == (3, [(12,), (13,), (14,)])
+    rows.explain("cost")
+    assert not re.search(r"sizeInBytes=\S+E\+\d{3}", capsys.readouterr().out)
+
+
 def test_a_cluster_uses_the_shared_folder_and_never_a_local_one():
     assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -89,7 +99,9 @@ def test_the_top_products_read_three_columns_and_sort_nothing(spark, sample_data
     assert not re.search("rangepartitioning|Python|Arrow", plan)
 
 
-@pytest.mark.parametrize("plan", [geometry.assign_nearest_center, geometry.assign_nearest_site, evaluation.top_outliers])
+@pytest.mark.parametrize(
+    "plan", [geometry.assign_nearest_center, geometry.assign_nearest_site, evaluation.top_outliers]
+)
 def test_points_are_assigned_without_a_shuffle(spark, sample_data, capsys, plan):
     assert not re.search("Exchange|Join", physical_plan(plan(spark, sample_data.folder), capsys))
 

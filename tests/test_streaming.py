@@ -16,11 +16,15 @@ from tests.support.rows import center_table, dated_points, rows_of
 
 LINE = "transaction_id string, product_id string, customer_id long, quantity int, country string"
 POINTS = [(0, "2024-01-01", 0), (1, "2024-01-02", 1), (2, "2024-01-01", 50), (3, "2024-01-09", 50), (4, None, None)]
+DAILY_LOAD = [(0, date(2024, 1, 1), 2, 50.0), (0, date(2024, 1, 2), 1, 1.0), (0, date(2024, 1, 9), 1, 50.0)]
 
 
 def purchases(spark, *rows):
     """Purchases of one product, from the customer, the day of the invoice and the day of delivery."""
-    lines = [("T", "a", who, 1, "X", datetime.fromisoformat(day), date.fromisoformat(loaded)) for who, day, loaded in rows]
+    lines = [
+        ("T", "a", customer, 1, "X", datetime.fromisoformat(bought), date.fromisoformat(loaded))
+        for customer, bought, loaded in rows
+    ]
     return local_table(spark, lines, f"{LINE}, invoice_ts timestamp_ntz, loaded_on date")
 
 
@@ -47,7 +51,7 @@ def test_purchase_streams_resume(spark, output, job, stored_table, expected):
 @pytest.mark.parametrize(
     "job, arguments, stored_table, expected",
     [
-        (CenterLoad, {}, "load", [(0, date(2024, 1, day), *load) for day, *load in [(1, 2, 50), (2, 1, 1), (9, 1, 50)]]),
+        (CenterLoad, {}, "load", DAILY_LOAD),
         (OutlierAlerts, {"radius": 1}, "alerts", [(2, datetime(2024, 1, 1), 0, 50), (3, datetime(2024, 1, 9), 0, 50)]),
         (WeeklyObjective, {"z": 1}, "weeks", [(date(2024, 1, 1), 3, 1.0), (date(2024, 1, 8), 1, None)]),
     ],
@@ -67,13 +71,15 @@ def test_group_coresets_resume(spark, output):
 
 def test_running_centers_resume(spark, output):
     rows = dated_points(spark, POINTS)
-    [(n_points, (near, far))] = result_after_a_stop(lambda: RunningCenters(spark, output, 2, 0, 1), "centers", rows, "point_id")
+    result = result_after_a_stop(lambda: RunningCenters(spark, output, 2, 0, 1), "centers", rows, "point_id")
+    [(n_points, (near, far))] = result
     assert n_points == 4 and near in (0, 1) and far in (2, 3)
 
 
 def test_days_that_leave_the_window_leave_the_state(spark, output):
     days = [(0, "2024-01-01", 0), (1, "2024-01-03", 1), (10, "2024-01-05", 2), (20, "2024-01-02", 3), (30, None, 4)]
-    result = backfill(SlidingCenters(spark, output, 3, 0, 1, days=3), dated_points(spark, days), "point_id", deliveries=4)
+    job = SlidingCenters(spark, output, k=3, z=0, dimension=1, days=3)
+    result = backfill(job, dated_points(spark, days), "point_id", deliveries=4)
     assert rows_of(result) == [(date(2024, 1, 5), 2, [1, 10])]
     kept = [row[0] for row in rows_of(state_of(spark, output, "centers"), "value.groupState.summary")]
     assert sorted(from_bytes(kept, 1)["point_id"]) == [1, 10]

@@ -23,7 +23,12 @@ def test_a_purchase_line_is_typed_by_position(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "line, reason",
-    [("  ", "blank"), ("T,p,d,1", "too_few_fields"), ("T,p,CUP, TALL,1,,,7", "bad_quantity"), ("T,p,,-1,,,", "bad_customer")],
+    [
+        ("  ", "blank"),
+        ("T,p,d,1", "too_few_fields"),
+        ("T,p,CUP, TALL,1,,,7", "bad_quantity"),
+        ("T,p,,-1,,,", "bad_customer"),
+    ],
 )
 def test_a_bad_line_fails_the_read_even_if_a_filter_would_drop_it(spark, tmp_path, line, reason):
     source = text_folder(tmp_path, log=f"{line}\n{GOOD_LINE}\n")
