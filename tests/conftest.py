@@ -3,28 +3,25 @@ from pathlib import Path
 
 import pytest
 
-from farreach.session import build_session
-from tests.support.data import TIGHT_LIMITS, Data, limits
+from tests.support.data import TIGHT_LIMITS, Data, limits, local_session
 from tests.support.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support.rows")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tight", action="store_true", help="also run every plan on the odd tables under tiny limits")
+
+
+def pytest_generate_tests(metafunc):
+    if "data" in metafunc.fixturenames:
+        tight = ["tight"] if metafunc.config.getoption("--tight", default=False) else []
+        metafunc.parametrize("data", ["sample", "odd", *tight], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "farreach-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +36,11 @@ def odd_data(spark, tmp_path_factory):
     return Data(folder)
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture
 def data(request, spark):
-    """The sample tables under the usual limits, and the odd tables under tight ones."""
-    with limits(spark, **(TIGHT_LIMITS if request.param == "odd" else {})):
-        yield request.getfixturevalue(f"{request.param}_data")
+    """The sample tables, the odd tables, or the odd tables under tight limits."""
+    with limits(spark, **(TIGHT_LIMITS if request.param == "tight" else {})):
+        yield request.getfixturevalue("sample_data" if request.param == "sample" else "odd_data")
 
 
 @pytest.fixture

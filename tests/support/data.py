@@ -1,4 +1,4 @@
-"""A data folder as DuckDB sees it, temporary session settings, text files and staged failures."""
+"""The test session and its temporary settings, a data folder as DuckDB sees it, text files and staged failures."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farreach.limits import SETTING_PREFIX
+from farreach.session import build_session
 from farreach.sources.store import JobFolder
 from farreach.sources.tables import SCHEMAS, table_path
 from tests.support.brute import Point
@@ -18,6 +19,21 @@ from tests.support.brute import Point
 TIGHT_LIMITS = {"broadcast_bytes": 4000, "task_rows": 100, "solver_rows": 100, "tile_rows": 16, "top_rows": 20}
 
 
+def local_session() -> SparkSession:
+    return build_session(
+        "farreach-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        },
+    )
+
+
 class Data:
     def __init__(self, folder: Path | str):
         self.folder, self.duckdb = str(folder), duckdb.connect()
