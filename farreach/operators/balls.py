@@ -7,14 +7,18 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farreach.functions.vectors import distance
 from farreach.kernels.geometry import total_weight
 from farreach.kernels.neighbours import ball_sums
 from farreach.limits import require_non_negative, require_whole
 from farreach.lineage import checkpoint
-from farreach.operators.districts import Districts, into_districts, score_points, score_positions
-from farreach.operators.grid import Radius, small_cell
+from farreach.operators.districts import Districts, score_points, score_positions
+from farreach.operators.grid import LOW_DIMENSION, Grid, Radius, small_cell
 from farreach.operators.points import merge_positions, spread_to_points, with_unit_weights
 from farreach.operators.ranking import top_n
+from farreach.operators.skew import lookup
+
+_SUSPECT_CELL_RADII = 3.0
 
 
 def ball_weights(points: DataFrame, radius: float, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -48,20 +52,20 @@ def approximate_ball_weights(points: DataFrame, radius: float, dimension: int, t
 def isolated_points(points: DataFrame, radius: float, min_neighbors: int, dimension: int) -> DataFrame:
     """The points with fewer than ``min_neighbors`` other rows within ``radius``, with their ``n_neighbors``.
 
-    Points that share a small cell with enough others cannot be isolated, so only the rest are counted around.
+    A few points of every small cell are enough to clear nearly all: those of a full cell, and those near enough
+    of the few. Only the remaining suspects are joined with the whole table.
     """
     require_whole("min_neighbors", min_neighbors, 1)
-    cell = small_cell(radius, dimension)
-    heads = top_n(points.withColumns(cell), ["point_id"], min_neighbors + 1, list(cell))
-    heads = heads.withColumn("_held", F.count("*").over(Window.partitionBy(*cell)))
-    suspects = checkpoint(heads.where(F.col("_held") <= min_neighbors).select(*points.columns))
-    rows = suspects.selectExpr("*", "true AS scored", "false AS counted").unionByName(
-        with_unit_weights(points).selectExpr("point_id", "features", "weight", "false AS scored", "true AS counted"),
-        allowMissingColumns=True,
-    )
-    weighed = weigh_balls(into_districts(rows.fillna(0, "weight"), radius, dimension), radius)
-    lonely = weighed.where(F.col("ball_weight") <= min_neighbors)
-    return lonely.select(*points.columns, (F.col("ball_weight") - 1).cast("int").alias("n_neighbors"))
+    if dimension > LOW_DIMENSION:
+        lonely = ball_weights(with_unit_weights(points), radius, dimension).where(F.col("ball_weight") <= min_neighbors)
+    else:
+        cell = small_cell(radius, dimension)
+        few = top_n(points.withColumns(cell), ["point_id"], min_neighbors + 1, list(cell))
+        is_full = F.count("*").over(Window.partitionBy(*cell)) > min_neighbors
+        few = checkpoint(few.select(*points.columns, is_full.alias("_is_full")))
+        suspects = _with_light_balls(few.where("NOT _is_full"), few, radius, min_neighbors, dimension)
+        lonely = _with_light_balls(checkpoint(suspects.drop("ball_weight")), points, radius, min_neighbors, dimension)
+    return lonely.selectExpr(*points.columns, "int(ball_weight - 1) AS n_neighbors")
 
 
 def weigh_balls(districts: Districts, radius: Radius) -> DataFrame:
@@ -74,6 +78,16 @@ def weigh_balls(districts: Districts, radius: Radius) -> DataFrame:
     return weighed.groupBy(*weighed.drop("ball_weight").columns).agg(F.sum("ball_weight").alias("ball_weight"))
 
 
+def _with_light_balls(suspects: DataFrame, others: DataFrame, radius: float, most: int, dimension: int) -> DataFrame:
+    """The suspects, which must lie sparsely and be among the ``others``, with at ``most`` of these in their ball."""
+    grid = Grid(radius, _SUSPECT_CELL_RADII, dimension)
+    placed = others.select(F.col("features").alias("_other"), grid.home_cell().alias("_cell"))
+    balls = grid.to_touched_cells(suspects.select("point_id", "features"), "_cell")
+    near = lookup(placed, balls, ["_cell"], condition=distance("features", "_other", dimension) <= radius)
+    light = near.groupBy("point_id").agg(F.count("*").alias("ball_weight")).where(F.col("ball_weight") <= most)
+    return suspects.join(light, "point_id")
+
+
 def _weigh_district(rows: dict, radius: Radius) -> dict:
     features, scored, counted = rows["features"], rows["scored"], rows["counted"] & (rows["weight"] > 0)
     sums, weight = np.zeros(len(features), dtype=np.int64), rows["weight"][counted]

@@ -2,8 +2,8 @@
 
 Space is cut into districts that are many radii wide. A point is ``scored`` in the district that holds it and
 ``counted`` in every district within the radius, so the task that scores a point sees its whole ball, and only
-points near a border are copied. Where districts are crowded, repeated positions are merged, then the districts
-are narrowed, and as a last resort each crowded one is cut into tiles that pair its rows part by part.
+points near a border are copied. If districts are crowded they are narrowed and repeated positions are merged.
+As a last resort each crowded one is cut into tiles that pair its rows part by part.
 """
 
 from collections.abc import Callable, Sequence
@@ -84,9 +84,11 @@ def score_points(
     Repeats are merged, and the scores joined back to them, only if some district is too crowded without that.
     """
     points = weighted(in_groups(points, keys))
-    districts = _placed(_in_both_roles(points), radius, dimension, keys, _WIDTHS_IN_RADII[0])
-    if largest_group(districts.rows, [*keys, *districts.place]) <= district_capacity(points, dimension):
-        return score(districts)
+    capacity = district_capacity(points, dimension)
+    for width in _WIDTHS_IN_RADII[:-1]:
+        districts = _placed(_in_both_roles(points), radius, dimension, keys, width)
+        if largest_group(districts.rows, [*keys, *districts.place]) <= capacity:
+            return score(districts)
     scores = score_positions(merge_positions(points, dimension, keys), radius, dimension, keys, score)
     return spread_to_points(points, scores.drop("point_id", "weight"), dimension, keys)
 

@@ -1,4 +1,7 @@
-"""Joins and splits that stay balanced when one key holds a large share of the rows."""
+"""Joins and splits that stay balanced when one key holds a large share of the rows.
+
+A join finds its hot keys by counting a sample. That decides only how the work is divided; every row is joined.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,9 @@ from farreach.lineage import Measured, measure
 
 _TASKS_PER_CORE = 4
 
+# A key at the limit is expected this often in the sample, so one of twice that size is practically never missed.
+_SAMPLES_AT_LIMIT = 100
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by ``keys`` for a step whose cost is computation rather than bytes.
@@ -50,8 +56,8 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, F.broadcast(table.frame), keys, how, condition)
 
-    task_rows = Limits.of(rows).task_rows
-    hot = _shard_counts(rows, keys, task_rows, task_rows)
+    sample, limit = _sampled(rows.select(*keys), Limits.of(rows).task_rows)
+    hot = _shard_counts(sample, keys, limit, limit)
     if not hot.rows:
         return _join(rows, table.frame.hint("merge"), keys, how, condition)
     counts = F.broadcast(hot.frame) if hot.fits_broadcast else hot.frame
@@ -86,10 +92,11 @@ def cut_into_tiles(
     A hot key becomes a grid of tiles: each left row goes to one row of the grid and each right row to one
     column, so every pair still meets exactly once. Returns both sides and their new keys.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
-    shape = sides.groupBy(*keys).agg(
-        F.greatest(F.ceil(F.count_if("_left") / tile_rows), F.lit(1)).alias("_high"),
-        F.greatest(F.ceil(F.count_if(~F.col("_left")) / tile_rows), F.lit(1)).alias("_wide"),
+    sides = left.selectExpr(*keys, "true AS _left").unionByName(right.selectExpr(*keys, "false AS _left"))
+    sample, limit = _sampled(sides, tile_rows)
+    shape = sample.groupBy(*keys).agg(
+        F.expr(f"greatest(ceil(count_if(_left) / {limit}), 1) AS _high"),
+        F.expr(f"greatest(ceil(count_if(NOT _left) / {limit}), 1) AS _wide"),
     )
     hot = measure(shape.where("_high > 1 OR _wide > 1"))
     if not hot.rows:
@@ -110,6 +117,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition
     return pairs.drop(*tile_keys[len(keys) :])
 
 
+def _sampled(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """A sample of the rows, and the size in it of a group that has ``limit`` rows in all."""
+    if limit <= _SAMPLES_AT_LIMIT:
+        return rows, limit
+    return rows.sample(fraction=_SAMPLES_AT_LIMIT / limit, seed=0), _SAMPLES_AT_LIMIT
+
+
 def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int, shard_rows: int) -> Measured:
     crowded = rows.groupBy(*keys).count().where(F.col("count") > limit)
     return measure(crowded.select(*keys, F.ceil(F.col("count") / shard_rows).alias("_shards")))
