@@ -28,6 +28,11 @@ def coordinates_sql(vector: str, dimension: int) -> list[str]:
     return [f"get({vector}, {axis})" for axis in range(dimension)]
 
 
+def checked_coordinates_sql(vector: str, dimension: int) -> list[str]:
+    """The same for a valid point. Telling Spark that nothing is null removes a branch from every use."""
+    return [f"coalesce({value}, 0D)" for value in coordinates_sql(vector, dimension)]
+
+
 def literals_sql(position: Iterable[float]) -> list[str]:
     """SQL for each coordinate of a fixed position, exact to the last bit."""
     return [f"{float(value)!r}D" for value in position]

@@ -11,6 +11,7 @@ from farreach.lineage import local_table, measure
 from farreach.operators.popularity import list_products, product_popularity, product_popularity_two_phase, top_products
 from farreach.operators.purchases import ALL_COUNTRIES, PAIR, filter_country, filter_purchases, product_customer_pairs
 from farreach.operators.ranking import with_position
+from farreach.operators.scopes import popularity_by_value
 from farreach.operators.skew import lookup
 from farreach.sources.store import BatchTable, JobFolder
 from farreach.sources.text import parse_invoice_lines, read_lines
@@ -84,24 +85,23 @@ def answer_popularity_requests(requests: DataFrame, lines: DataFrame, output: st
 
 
 def _answers(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    valid = (F.col("n_partitions") >= 1) & (F.col("top_h") >= 0) & F.col("country").isNotNull()
-    requests = requests.select(
+    requests = requests.selectExpr(
         "run_id",
         "top_h",
-        F.lower("country").alias("scope"),
-        (F.col("top_h") > 0).alias("ranked"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        "lower(country) AS country",
+        "top_h > 0 AS ranked",
+        "coalesce(n_partitions >= 1 AND top_h >= 0 AND country IS NOT NULL, false) AS valid",
     )
-    runs = measure(requests.where("valid"))
-    lists = runs.derived(runs.frame.select("scope", "ranked").distinct())
-
-    scoped = filter_purchases(lines).select(*PAIR, F.explode(F.array(F.lower("country"), F.lit(ALL_COUNTRIES))))
-    popularity = product_popularity(lookup(scoped.toDF(*PAIR, "scope"), runs, ["scope"], "semi"), ["scope"])
-    entries = lookup(popularity, lists, ["scope"]).withColumn("_score", F.expr("if(ranked, popularity, 0)"))
-    entries = with_position(entries, [F.desc("_score"), "product_id"], ["scope", "ranked"], "list_position")
-    wanted = ~F.col("ranked") | (F.col("list_position") <= F.col("top_h"))
-    listed = lookup(entries, runs, ["scope", "ranked"], condition=wanted).select(
-        "run_id", "list_position", F.lit("ok").alias("status"), "product_id", "popularity"
+    runs, one_list = measure(requests.where("valid")), ["country", "ranked"]
+    purchases = filter_purchases(lines).withColumn("country", F.lower("country"))
+    countries = runs.frame.where(F.col("country") != ALL_COUNTRIES)
+    popularity = popularity_by_value(purchases, "country", countries).fillna(ALL_COUNTRIES, "country")
+
+    entries = lookup(popularity, runs.derived(runs.frame.select(*one_list).distinct()), ["country"])
+    entries = entries.selectExpr("*", "if(ranked, popularity, 0) AS _score")
+    entries = with_position(entries, [F.desc("_score"), "product_id"], one_list, "list_position")
+    listed = lookup(entries, runs, one_list, condition=F.expr("NOT ranked OR list_position <= top_h")).selectExpr(
+        "run_id", "list_position", "'ok' AS status", "product_id", "popularity"
     )
 
     answered = listed.where(F.col("list_position") == 1).select("run_id")

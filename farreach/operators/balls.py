@@ -13,7 +13,7 @@ from farreach.kernels.neighbours import ball_sums
 from farreach.limits import require_non_negative, require_whole
 from farreach.lineage import checkpoint
 from farreach.operators.districts import Districts, score_points, score_positions
-from farreach.operators.grid import LOW_DIMENSION, Grid, Radius, small_cell
+from farreach.operators.grid import LOW_DIMENSION, Grid, Radius, radius_columns, small_cell
 from farreach.operators.points import merge_positions, spread_to_points, with_unit_weights
 from farreach.operators.ranking import top_n
 from farreach.operators.skew import lookup
@@ -70,7 +70,7 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int, dimens
 
 def weigh_balls(districts: Districts, radius: Radius) -> DataFrame:
     """The scored rows, each with the ``ball_weight`` of the counted rows within ``radius`` of it."""
-    inputs = ["features", "weight", "scored", "counted", *([radius] if isinstance(radius, str) else [])]
+    inputs = ["features", "weight", "scored", "counted", *radius_columns(radius)]
     weighed = districts.extend(inputs, partial(_weigh_district, radius=radius), "ball_weight long")
     weighed = weighed.where("scored").drop("scored", "shared")
     if not districts.is_cut:

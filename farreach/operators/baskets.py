@@ -28,12 +28,14 @@ def product_pair_popularity(purchases: DataFrame, min_customers: int) -> DataFra
     numbers = measure(with_position(checkpoint(frequent), ["product_id"], name="number"))
     if numbers.rows >= 2**_NUMBER_BITS:
         raise OverflowError(f"{numbers.rows} products are too many to number; raise min_customers")
-    items = lookup(purchases.select(*_BASKET, "product_id"), numbers, ["product_id"]).drop("product_id")
 
-    ordinary, heavy = split_crowded(items, ["customer_id"], Limits.of(purchases).tile_rows)
-    votes = _votes_of_ordinary_customers(ordinary)
+    def numbered(lines: DataFrame) -> DataFrame:
+        return lookup(lines.select(*_BASKET, "product_id"), numbers, ["product_id"]).drop("product_id")
+
+    ordinary, heavy = split_crowded(purchases, ["customer_id"], Limits.of(purchases).tile_rows)
+    votes = _votes_of_ordinary_customers(numbered(ordinary))
     if heavy is not None:
-        votes = _with_votes_of_heavy_customers(votes, checkpoint(heavy.distinct()), min_customers)
+        votes = _with_votes_of_heavy_customers(votes, checkpoint(numbered(heavy).distinct()), min_customers)
     pairs = _totalled(votes).where(F.col("popularity") >= min_customers).selectExpr(*_ENDS_SQL, "popularity")
     for end, name in (("low", "product_a"), ("high", "product_b")):
         pairs = lookup(pairs, numbers.derived(numbers.frame.toDF(name, end)), [end])

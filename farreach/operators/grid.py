@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import coordinates_sql, distance
+from farreach.functions.vectors import checked_coordinates_sql, distance
 from farreach.limits import require_non_negative
 from farreach.operators.points import in_groups
 from farreach.operators.skew import tiled_join
@@ -38,7 +38,7 @@ class Grid(NamedTuple):
 
     def home_cell(self, vector: str = "features") -> Column:
         """The cell that holds a vector."""
-        return self._name([self._index(value) for value in coordinates_sql(vector, self.axes)])
+        return self._name([self._index(value) for value in checked_coordinates_sql(vector, self.axes)])
 
     def to_touched_cells(self, rows: DataFrame, name: str, vector: str = "features") -> DataFrame:
         """Repeat each row for every cell within the radius of its vector, adding that cell as ``name``."""
@@ -54,18 +54,19 @@ class Grid(NamedTuple):
     def _index(self, value: str) -> str:
         # At radius zero any small cell serves.
         radius = radius_sql(self.radius)
-        return f"floor(({value}) / if({radius} > 1E-140D, {radius} * {self.width!r}D, 1E-9D))"
+        return f"floor(({value}) * if({radius} > 1E-140D, {1 / self.width!r}D / {radius}, 1E9D))"
 
     def _touched(self, vector: str) -> list[tuple[str, str]]:
         # A little more than the radius, so that rounding cannot lose a pair.
         reach = f"({radius_sql(self.radius)} * 1.000000001D + 1E-150D)"
-        values = coordinates_sql(vector, self.axes)
+        values = checked_coordinates_sql(vector, self.axes)
         return [(self._index(f"{value} - {reach}"), self._index(f"{value} + {reach}")) for value in values]
 
     def _name(self, indexes: list[str]) -> Column:
         bits = min(63, 64 // self.axes)
         parts = [f"shiftleft({index} & {2**bits - 1}L, {axis * bits})" for axis, index in enumerate(indexes)]
-        return F.expr(" | ".join(parts))
+        # Were the name nullable, a join would compute it a second time just to test that.
+        return F.expr(f"coalesce({' | '.join(parts)}, 0L)")
 
 
 def radius_sql(radius: Radius) -> str:
@@ -76,6 +77,11 @@ def radius_sql(radius: Radius) -> str:
     return f"{float(radius)!r}D"
 
 
+def radius_columns(radius: Radius) -> list[str]:
+    """The column that holds a radius, if it is not a plain number."""
+    return [radius] if isinstance(radius, str) else []
+
+
 def require_low_dimension(dimension: int) -> None:
     """Refuse points of more dimensions than a cell-by-cell method can handle."""
     if not 1 <= dimension <= LOW_DIMENSION:
@@ -107,21 +113,30 @@ def radius_join(
     """
     left, right = in_groups(left, keys), in_groups(right, keys)
     grid = _fitted_grid(right, radius, dimension, keys)
-    probes = grid.to_touched_cells(left, "_cell").withColumnRenamed("features", "_left")
-    placed = right.withColumn("_cell", grid.home_cell()).withColumnRenamed("features", "_right")
-    if isinstance(radius, str):
-        probes = probes.drop(radius)
-    apart = distance("_left", "_right", dimension)
-    pairs = tiled_join(probes, placed, [*keys, "_cell"], apart <= F.expr(radius_sql(radius)))
-    return pairs.withColumn("distance", apart).drop("_left", "_right", "_cell")
+    probes, placed = grid.to_touched_cells(left, "_cell"), right.withColumn("_cell", grid.home_cell())
+    return _close_pairs(probes, placed, radius, dimension, keys).drop("_cell")
 
 
 def radius_self_join(points: DataFrame, radius: Radius, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
     """Each pair of different points within ``radius`` once: ``left_id`` < ``right_id``, and ``distance``."""
-    shared = [*keys, "features", *([radius] if isinstance(radius, str) else [])]
-    left, right = (points.select(*shared, F.col("point_id").alias(name)) for name in ("left_id", "right_id"))
-    pairs = radius_join(left, right, radius, dimension, keys).where(F.col("left_id") < F.col("right_id"))
-    return pairs.select(*keys, "left_id", "right_id", "distance")
+    points = in_groups(points, keys).select(*keys, "point_id", "features", *radius_columns(radius))
+    grid = _fitted_grid(points, radius, dimension, keys)
+    points = points.withColumn("_home", grid.home_cell())
+    # Of two neighbouring cells, only one needs to visit the other.
+    probes = grid.to_touched_cells(points, "_cell").where("_cell >= _home").withColumnRenamed("point_id", "_visitor")
+    pairs = _close_pairs(probes, points.withColumnRenamed("_home", "_cell"), radius, dimension, keys)
+    return pairs.where("_cell > _home OR _visitor < point_id").selectExpr(
+        *keys, "least(_visitor, point_id) AS left_id", "greatest(_visitor, point_id) AS right_id", "distance"
+    )
+
+
+def _close_pairs(
+    probes: DataFrame, placed: DataFrame, radius: Radius, dimension: int, keys: Sequence[str]
+) -> DataFrame:
+    probes = probes.drop(*radius_columns(radius)).withColumnRenamed("features", "_probe")
+    apart = distance("_probe", "features", dimension)
+    pairs = tiled_join(probes, placed, ["_cell", *keys], apart <= F.expr(radius_sql(radius)))
+    return pairs.withColumn("distance", apart).drop("_probe", "features")
 
 
 def _fitted_grid(points: DataFrame, radius: Radius, dimension: int, keys: Sequence[str]) -> Grid:

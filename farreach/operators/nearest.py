@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.functions.columns import evaluated_once
-from farreach.functions.vectors import coordinates_sql, distance, distance_sql, literals_sql
+from farreach.functions.vectors import checked_coordinates_sql, coordinates_sql, distance, distance_sql, literals_sql
 from farreach.kernels.kdtree import CenterTree
 from farreach.limits import Limits
 from farreach.lineage import checkpoint, measure
@@ -100,8 +100,7 @@ def _by_expression(
     if excluding:
         terms = [f"if({excluding} = {center}, NULL, {term})" for (center, _), term in zip(choices, terms)]
     ids = ", ".join(center for center, _ in choices)
-    # coalesce tells Spark that a coordinate is never null, which removes a branch from every term.
-    unpacked = [f"coalesce({value}, 0D) AS {name}" for value, name in zip(coordinates_sql("features", dimension), own)]
+    unpacked = [f"{value} AS {name}" for value, name in zip(checked_coordinates_sql("features", dimension), own)]
     assigned = (
         points.selectExpr("*", *unpacked)
         .withColumn("_distances", evaluated_once(F.expr(f"array({', '.join(terms)})")))

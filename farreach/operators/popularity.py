@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
 from farreach.lineage import checkpoint, measure
-from farreach.operators.purchases import PAIR, country_key
+from farreach.operators.purchases import country_key
 from farreach.operators.ranking import top_n, with_position
+from farreach.operators.scopes import popularity_by_value
 from farreach.operators.skew import lookup
 
 
@@ -64,9 +65,8 @@ def with_usual_description(products: DataFrame, purchases: DataFrame) -> DataFra
 
 def country_rollup(purchases: DataFrame) -> DataFrame:
     """Popularity per product and country beside ``overall_popularity``, where a customer counts once, and ``share``."""
-    # A null country stands for all countries, so that one aggregation yields both figures.
-    scoped = purchases.select(*PAIR, F.explode(F.array(country_key(), F.lit(None))).alias("country"))
-    counts = product_popularity(scoped, ["country"])
+    countries = purchases.select("country").distinct().withColumn("country", country_key())
+    counts = popularity_by_value(purchases.withColumn("country", country_key()), "country", countries)
     counts = counts.withColumn("overall_popularity", F.max("popularity").over(Window.partitionBy("product_id")))
     return counts.dropna(subset="country").select(
         "product_id", "country", "popularity", "overall_popularity", F.expr("popularity / overall_popularity AS share")

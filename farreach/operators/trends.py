@@ -1,5 +1,7 @@
 """Popularity over time. The input is ``purchases.dated_purchases``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from farreach.limits import require_whole
 from farreach.operators.popularity import most_popular_first, product_popularity
 from farreach.operators.purchases import PAIR
 from farreach.operators.ranking import with_position
+from farreach.operators.scopes import popularity_in_ranges
+
+# Weeks are numbered from this Monday.
+_MONDAY = date(1970, 1, 5)
 
 
 def monthly_top_products(purchases: DataFrame, n: int) -> DataFrame:
@@ -26,32 +32,22 @@ def monthly_top_products(purchases: DataFrame, n: int) -> DataFrame:
 
 
 def rolling_popularity(purchases: DataFrame, weeks: int) -> DataFrame:
-    """For every Monday (``as_of``), each product's distinct buyers in the ``weeks`` weeks before it.
-
-    A week in which a customer bought counts only for the windows that their previous such week has not
-    reached, so customers need not be told apart again per window.
-    """
+    """For every Monday (``as_of``), each product's distinct buyers in the ``weeks`` weeks before it."""
     require_whole("weeks", weeks, 1)
-    active = _active_periods(purchases, "week")
-    first_new = F.greatest(F.lit(7), 7 * (weeks + 1) - F.datediff("period", "previous"))
-    windows = active.withColumn("_days", F.explode(F.sequence(first_new, F.lit(7 * weeks), F.lit(7))))
-    return windows.groupBy("product_id", F.date_add("period", F.col("_days")).alias("as_of")).agg(
-        F.count("*").alias("popularity")
-    )
+    next_monday = F.floor(F.datediff(F.col("invoice_ts").cast("date"), F.lit(_MONDAY)) / 7) + 1
+    as_of = F.date_add(F.lit(_MONDAY), 7 * F.col("scope").cast("int")).alias("as_of")
+    return popularity_in_ranges(purchases, next_monday, weeks).select("product_id", as_of, "popularity")
 
 
 def popularity_growth(purchases: DataFrame) -> DataFrame:
     """Per product and month: ``buyers``, the first-time ``new_buyers`` among them, and ``popularity_to_date``."""
+    active = purchases.select(*PAIR, period_start("invoice_ts", "month").alias("month_start")).distinct()
+    # Both windows are as small as the calendar, since they have one row per month.
+    is_new = F.row_number().over(Window.partitionBy("customer_id", "product_id").orderBy("month_start")) == 1
     monthly = (
-        _active_periods(purchases, "month")
-        .groupBy("product_id", F.col("period").alias("month_start"))
-        .agg(F.count("*").alias("buyers"), F.count_if(F.col("previous").isNull()).alias("new_buyers"))
+        active.withColumn("is_new", is_new)
+        .groupBy("product_id", "month_start")
+        .agg(F.count("*").alias("buyers"), F.count_if("is_new").alias("new_buyers"))
     )
     so_far = Window.partitionBy("product_id").orderBy("month_start")
     return monthly.withColumn("popularity_to_date", F.sum("new_buyers").over(so_far))
-
-
-def _active_periods(purchases: DataFrame, period: str) -> DataFrame:
-    """Each ``period`` in which a customer bought a product, and the ``previous`` one. The calendar bounds a pair."""
-    active = purchases.select(*PAIR, period_start("invoice_ts", period).alias("period")).distinct()
-    return active.withColumn("previous", F.lag("period").over(Window.partitionBy(*PAIR).orderBy("period")))

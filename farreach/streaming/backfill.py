@@ -40,7 +40,7 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3
 
     inbox, options = folder.subfolder(_INBOX), {"recursiveFileLookup": "true"}
     if as_text:
-        stream = stream_lines(job.spark, inbox, **options)
+        stream = stream_lines(job.spark, inbox, lineSep="\n", **options)
     else:
         stream = job.spark.readStream.schema(table.schema).options(**options).parquet(inbox)
     waiting = [name.removeprefix("delivery=") for name in folder.children(_WAITING) if name.startswith("delivery=")]

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from farreach.lineage import local_table
-from farreach.operators import baskets, offers, popularity, purchases, trends
+from farreach.operators import baskets, offers, popularity, purchases, scopes, trends
 from tests.support.data import limits
 from tests.support.rows import rows_of
 
@@ -47,6 +47,15 @@ def test_a_customer_counts_once_per_rolling_window(spark):
     assert rows_of(trends.rolling_popularity(dated, weeks=2)) == windows
 
 
+def test_scopes_are_counted_across_the_pages_of_their_masks(spark):
+    bought = spark.range(-70, 70).selectExpr("'a' AS product_id", "id div 10 AS customer_id", "id AS value")
+    buyers = {(scope, int(value / 10)) for value in range(-70, 70) for scope in range(value, value + 66)}
+    in_ranges = scopes.popularity_in_ranges(bought, bought.value, 66)
+    assert rows_of(in_ranges, "scope", "popularity") == sorted(Counter(scope for scope, _ in buyers).items())
+    by_value = scopes.popularity_by_value(bought, "value", bought.where("value < 60"))
+    assert rows_of(by_value, "value", "popularity") == [(None, 14), *[(value, 1) for value in range(-70, 60)]]
+
+
 @pytest.mark.parametrize("min_customers", [1, 3])
 def test_giant_baskets_count_for_pairs_like_any_other(spark, min_customers):
     bought = {("giant", 1): range(40), ("again", 1): range(3), ("giant", 2): range(5, 35), ("third", 3): range(20, 39)}

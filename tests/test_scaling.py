@@ -81,6 +81,7 @@ def test_a_long_loop_of_joins_stays_quick_to_plan(spark, capsys):
     for _ in range(12):
         stored = measure(rows.join(rows.selectExpr("id", "1 AS step"), "id").selectExpr("id + step AS id"))
         rows = stored.frame
+        assert measure(rows.join(rows, "id").where("id < 0")).rows == 0
     assert (stored.rows, rows_of(rows)) == (3, [(12,), (13,), (14,)])
     rows.explain("cost")
     assert not re.search(r"sizeInBytes=\S+E\+\d{3}", capsys.readouterr().out)
