@@ -99,7 +99,7 @@ def small_cell(diameter: float, dimension: int) -> dict[str, Column]:
     side = f"{small_cell_side(diameter, dimension)!r}D"
     return {
         f"_corner{axis}": F.expr(f"if(abs({value} / {side}) < {2**40}D, floor({value} / {side}) * {side}, {value})")
-        for axis, value in enumerate(coordinates_sql("features", dimension))
+        for axis, value in enumerate(checked_coordinates_sql("features", dimension))
     }
 
 
