@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import math
 from collections.abc import Callable, Sequence
 
@@ -164,6 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its results."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("farreach").setLevel(logging.INFO)
     try:
         tables = arguments.pop("command")(build_session(), **arguments)
     except ValueError as refusal:

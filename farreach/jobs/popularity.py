@@ -9,7 +9,14 @@ from farreach.jobs.loading import sort_lines
 from farreach.limits import require_text, require_whole
 from farreach.lineage import local_table, measure
 from farreach.operators.popularity import list_products, product_popularity, product_popularity_two_phase, top_products
-from farreach.operators.purchases import ALL_COUNTRIES, PAIR, filter_country, filter_purchases, product_customer_pairs
+from farreach.operators.purchases import (
+    ALL_COUNTRIES,
+    PAIR,
+    PAIR_BY_CUSTOMER,
+    filter_country,
+    filter_purchases,
+    product_customer_pairs,
+)
 from farreach.operators.ranking import with_position
 from farreach.operators.scopes import popularity_by_value
 from farreach.operators.skew import lookup
@@ -132,8 +139,8 @@ class IncrementalPopularity:
         """Merge one delivery. Batch numbers must rise; a finished batch is skipped and a broken-off one completed."""
         if self.popularity.has_finished(batch, begun_in=self.pairs):
             return
-        bought = filter_purchases(lines).groupBy(*PAIR).agg(F.min("loaded_on").alias("gained_on"))
-        self.pairs.append(batch, bought.join(self.pairs.read(before=batch).hint("merge"), PAIR, "anti"))
+        bought = filter_purchases(lines).groupBy(*PAIR_BY_CUSTOMER).agg(F.min("loaded_on").alias("gained_on"))
+        self.pairs.append(batch, bought.join(self.pairs.read(before=batch).hint("merge"), PAIR_BY_CUSTOMER, "anti"))
         gains = (
             self.pairs.read_batch(batch)
             .groupBy("product_id")

@@ -10,10 +10,8 @@ from farreach.kernels.geometry import distance_matrix, distances
 LEAF_SIZE = 8
 
 _NO_CENTER = np.iinfo(np.int64).max
-
-# Up to this many centers, comparing a point with all of them is faster than a search.
 _SCANNED_CENTERS = 128
-_SCANNED_POINTS = 4096
+_SCANNED_PAIRS = 131_072
 _SEARCH_BATCH = 16_384
 
 
@@ -115,7 +113,7 @@ class CenterTree(KdTree):
 
     def nearest(self, points: np.ndarray, excluded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The id of each point's nearest center other than its ``excluded`` one, and the distance (NaN if none)."""
-        if len(self.ids) <= _SCANNED_CENTERS and excluded is None:
+        if _scan_is_faster(self.features) and excluded is None:
             return _scan(points, self.ids, self.features)
         points = np.ascontiguousarray(points)
         home = self.home_leaf(points)
@@ -146,16 +144,22 @@ def nearest_of(
     points: np.ndarray, ids: np.ndarray, centers: np.ndarray, excluded: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """``CenterTree.nearest`` for centers that are searched only once, so that a few need no tree."""
-    if len(ids) <= _SCANNED_CENTERS and excluded is None:
+    if _scan_is_faster(centers) and excluded is None:
         by_id = np.argsort(ids)
         return _scan(points, ids[by_id], centers[by_id])
     return CenterTree(ids, centers).nearest(points, excluded)
 
 
+def _scan_is_faster(centers: np.ndarray) -> bool:
+    """A tree rules out little unless there are many centers, and enough of them to split every axis."""
+    return len(centers) <= max(_SCANNED_CENTERS, 2 ** centers.shape[1])
+
+
 def _scan(points: np.ndarray, ids: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     center, least = np.empty(len(points), dtype=np.int64), np.empty(len(points))
-    for start in range(0, len(points), _SCANNED_POINTS):
-        strip = slice(start, start + _SCANNED_POINTS)
+    width = max(32, _SCANNED_PAIRS // len(centers))
+    for start in range(0, len(points), width):
+        strip = slice(start, start + width)
         matrix = distance_matrix(centers, points[strip])
         center[strip], least[strip] = matrix.argmin(axis=0), matrix.min(axis=0)
     return ids[center], least

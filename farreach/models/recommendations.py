@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farreach.lineage import Measured, measure
 from farreach.operators.grouped import apply_per_chunk
 from farreach.operators.offers import PAGE_BITS, best_unbought, owned_on_page, popularity_ranking
-from farreach.operators.purchases import PAIR, product_customer_pairs
+from farreach.operators.purchases import PAIR, PAIR_BY_CUSTOMER
 from farreach.operators.skew import lookup
 
 # The model covers this many best sellers. All other products follow them in order of popularity.
@@ -56,8 +56,8 @@ def recommend(purchases: DataFrame, n: int) -> Recommendations:
 def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame:
     """Per ``ranking`` that has rows: ``n_recommended``, and the ``hits`` that customers went on to buy."""
     named = [rows.select(*PAIR, F.lit(name).alias("ranking")) for name, rows in offers._asdict().items()]
-    bought = product_customer_pairs(later_purchases).withColumn("_hit", F.lit(True))
-    outcomes = reduce(DataFrame.union, named).join(bought, PAIR, "left")
+    bought = later_purchases.select(*PAIR_BY_CUSTOMER).distinct().withColumn("_hit", F.lit(True))
+    outcomes = reduce(DataFrame.union, named).join(bought, PAIR_BY_CUSTOMER, "left")
     return outcomes.groupBy("ranking").agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
 
 

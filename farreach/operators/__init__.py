@@ -1,5 +1,14 @@
 """Transformations from DataFrames to DataFrames.
 
+Purchases: ``purchases`` filters invoice lines, ``popularity`` counts and ranks, ``trends`` and ``scopes`` count over
+time and overlapping groups, ``sketches`` estimates, ``baskets`` pairs products and ``offers`` picks products to offer.
+
+Points: ``points`` prepares them; ``nearest`` (with ``small_centers`` and ``regions``), ``grid`` and ``pairs`` join them
+by distance; ``balls`` and ``components`` (with ``districts``) describe neighbourhoods; ``traversal``, ``cover``,
+``nets`` and ``kcenter`` choose centers; ``objective`` and ``planning`` judge them.
+
+Shared: ``skew`` balances joins, ``ranking`` orders large groups, and ``grouped`` and ``blocks`` run NumPy steps.
+
 Points have a unique ``point_id`` (bigint), which gives their order and breaks ties, and ``features``
 (array<double>), which ``points.valid_points`` has checked. Centers have ``center_id`` and ``features``.
 Operators that take ``keys`` treat each combination of these columns as a problem of its own; rows with a null

@@ -61,7 +61,7 @@ def removal_impact(points: DataFrame, centers: DataFrame, z: int, dimension: int
     """Per center, the cost of losing only it: ``n_moved``, ``added_distance`` and the exact ``objective_without``.
 
     A lost center's points go to their second nearest center. That cannot lower the objective, so only
-    distances above the present objective are ranked.
+    distances above the present objective are ranked: those of the moved points, and ``z`` more for each center.
     """
     require_whole("z", z, 0)
     first = nearest_center(points.select("point_id", "features"), centers, dimension)

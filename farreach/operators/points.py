@@ -11,9 +11,9 @@ from farreach.operators.skew import lookup, split_crowded
 
 
 def valid_points(rows: DataFrame, dimension: int) -> DataFrame:
-    """Keep the rows whose ``features`` are exactly ``dimension`` finite numbers."""
+    """Keep the rows whose ``features`` are exactly ``dimension`` finite numbers, and make these doubles."""
     require_whole("dimension", dimension, 1)
-    return rows.where(is_point(dimension))
+    return rows.where(is_point(dimension)).withColumn("features", F.expr("CAST(features AS array<double>)"))
 
 
 def in_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

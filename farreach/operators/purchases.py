@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 ALL_COUNTRIES = "all"
 PAIR = ["product_id", "customer_id"]
 
+# The faster order for sorting and joining pairs, because a number decides most comparisons.
+PAIR_BY_CUSTOMER = ["customer_id", "product_id"]
+
 
 def is_purchase() -> Column:
     """Whether a line is a known customer buying a positive quantity of a known product."""

@@ -3,6 +3,7 @@
 A join finds its hot keys by counting a sample. That decides only how the work is divided; every row is joined.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ _TASKS_PER_CORE = 4
 # A key at the limit is expected this often in the sample, so one of twice that size is practically never missed.
 _SAMPLES_AT_LIMIT = 100
 
+_log = logging.getLogger(__name__)
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by ``keys`` for a step whose cost is computation rather than bytes.
@@ -58,6 +61,7 @@ def lookup(
 
     sample, limit = _sampled(rows.select(*keys), Limits.of(rows).task_rows)
     hot = _shard_counts(sample, keys, limit, limit)
+    _log.info("shuffling a lookup of %d bytes on %s, with %d hot keys", table.size, keys, hot.rows)
     if not hot.rows:
         return _join(rows, table.frame.hint("merge"), keys, how, condition)
     counts = F.broadcast(hot.frame) if hot.fits_broadcast else hot.frame
@@ -77,6 +81,7 @@ def split_crowded(
     crowded = _shard_counts(rows, keys, limit, shard_rows or limit)
     if not crowded.rows:
         return rows, None
+    _log.info("%d groups by %s have over %d rows and are split across tasks", crowded.rows, keys, limit)
     tagged = lookup(rows, crowded, keys, "left")
     large = tagged.where(F.col("_shards").isNotNull())
     if shard_rows:
@@ -101,6 +106,7 @@ def cut_into_tiles(
     hot = measure(shape.where("_high > 1 OR _wide > 1"))
     if not hot.rows:
         return left, right, list(keys)
+    _log.info("cutting %d hot values of %s into tiles", hot.rows, keys)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup(side, hot, keys, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farreach.functions.columns import period_start
 from farreach.limits import require_whole
 from farreach.operators.popularity import most_popular_first, product_popularity
-from farreach.operators.purchases import PAIR
+from farreach.operators.purchases import PAIR, PAIR_BY_CUSTOMER
 from farreach.operators.ranking import with_position
 from farreach.operators.scopes import popularity_in_ranges
 
@@ -43,7 +43,7 @@ def popularity_growth(purchases: DataFrame) -> DataFrame:
     """Per product and month: ``buyers``, the first-time ``new_buyers`` among them, and ``popularity_to_date``."""
     active = purchases.select(*PAIR, period_start("invoice_ts", "month").alias("month_start")).distinct()
     # Both windows are as small as the calendar, since they have one row per month.
-    is_new = F.row_number().over(Window.partitionBy("customer_id", "product_id").orderBy("month_start")) == 1
+    is_new = F.row_number().over(Window.partitionBy(*PAIR_BY_CUSTOMER).orderBy("month_start")) == 1
     monthly = (
         active.withColumn("is_new", is_new)
         .groupBy("product_id", "month_start")

@@ -5,8 +5,9 @@ table is never overwritten. Like Spark's streaming checkpoints, this needs a fil
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _ARGUMENTS = "_arguments.json"
 _SCHEMA = "_schema.json"
 _COMPLETE_STATE = "_COMPLETE_STATE"
 
+_log = logging.getLogger(__name__)
+
 
 class JobFolder:
     """The output folder of one job. It remembers the job's arguments and refuses to be reused for others."""
@@ -67,15 +70,16 @@ class JobFolder:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         marker: str | None = None,
-        file_format: str = "parquet",
+        **options: object,
     ) -> None:
-        """Publish a new table, optionally together with an empty ``marker`` file."""
+        """Publish a new table, optionally with an empty ``marker`` file and further options of Spark's writer."""
         staged = self._staging_name()
-        rows.write.partitionBy(*partition_by).format(file_format).save(self.path(staged))
+        rows.write.partitionBy(*partition_by).format("parquet").save(self.path(staged), **options)
         self._write_text(f"{staged}/{_SCHEMA}", rows.schema.json())
         if marker:
             self._write_text(f"{staged}/{marker}", "")
         self.move(staged, name)
+        _log.info("stored %s", self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """A published table, with the columns and types it was written with even if it is empty."""
@@ -84,7 +88,9 @@ class JobFolder:
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """One resumable step: the stored table, built and published first unless an earlier run has done so."""
-        if not self.has(name):
+        if self.has(name):
+            _log.info("reusing %s from an earlier run", self.path(name))
+        else:
             self.write(name, build(), partition_by)
         return self.read(name)
 
@@ -176,13 +182,19 @@ class BatchTable:
 
     def _live_batches(self, before: int | None) -> list[int]:
         live = []
-        for batch in reversed(self.batches()):
-            if before is None or batch < before:
-                live.append(batch)
-                if self.folder.has(f"{self._part(batch)}/{_COMPLETE_STATE}"):
-                    break
+        for batch in self._newest_first(before):
+            live.append(batch)
+            if self.folder.has(f"{self._part(batch)}/{_COMPLETE_STATE}"):
+                break
         return live
 
+    def _newest_first(self, before: int | None) -> Iterator[int]:
+        # Consecutive batches are found without listing them all, so a stream does not slow down as they pile up.
+        while before is not None and self.folder.has(self._part(before - 1)):
+            before -= 1
+            yield before
+        yield from (batch for batch in reversed(self.batches()) if before is None or batch < before)
+
     def _scan(self, batches: list[int]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
         if batches:

@@ -10,6 +10,7 @@ from farreach.streaming.job import StreamJob
 
 _INBOX = "backfill/inbox"
 _WAITING = "backfill/waiting"
+_LEAST_FILE_ROWS = 50_000
 
 
 def with_delivery(table: DataFrame, arrival: str, deliveries: int) -> DataFrame:
@@ -33,10 +34,10 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3
     folder = job.folder
     if not folder.has(_WAITING):
         parts = with_delivery(table, arrival, deliveries)
-        if as_text:
-            folder.write(_WAITING, parts.select("line", "delivery"), ["delivery"], file_format="text")
-        else:
-            folder.write(_WAITING, parts, ["delivery"])
+        # A table in order of arrival would give each delivery only a few files, and its batch as few tasks.
+        file_rows = max(_LEAST_FILE_ROWS, table.count() // (deliveries * job.spark.sparkContext.defaultParallelism))
+        parts, kind = (parts.select("line", "delivery"), "text") if as_text else (parts, "parquet")
+        folder.write(_WAITING, parts, ["delivery"], format=kind, maxRecordsPerFile=file_rows)
 
     inbox, options = folder.subfolder(_INBOX), {"recursiveFileLookup": "true"}
     if as_text:

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from farreach.lineage import local_table
 from farreach.operators import balls, components, cover, grid
 from farreach.operators.nearest import nearest_center
+from farreach.operators.points import valid_points
 from tests.support import brute
 from tests.support.data import limits
 from tests.support.rows import assert_same_rows, center_table, clumps, point_table, rows_of
@@ -63,6 +65,24 @@ def test_neighbourhoods_are_exact_when_one_position_holds_a_third_of_the_points(
         assert_same_rows(balls.isolated_points(table, 2.0, 3, 2).drop("features"), lonely)
 
 
+def test_long_vectors_of_floats_are_handled_as_doubles(spark):
+    positions = (clumps(300, dimension=64) / 7).astype(np.float32)
+    table = valid_points(point_table(spark, positions).selectExpr("point_id", "CAST(features AS array<float>)"), 64)
+    points = brute.numbered(positions.astype(float))
+    centers = table.where("point_id < 200").withColumnRenamed("point_id", "center_id")
+    nearest = [row[:3] for row in brute.labels(points, points[:200], 0)]
+    assert_same_rows(nearest_center(table, centers, 64).drop("features"), nearest)
+    lonely = [(row, len(near) - 1) for row, near in enumerate(brute.neighbours(points, 5.5)) if len(near) <= 3]
+    assert_same_rows(balls.isolated_points(table, 5.5, 3, 64).drop("features"), lonely)
+    assert 0 < len(lonely) < len(points)
+
+
+def test_unchecked_vectors_are_refused_rather_than_misread(spark):
+    with pytest.raises(PySparkException, match="valid_points"), limits(spark, inline_terms=0):
+        ragged = point_table(spark, [[1], [2, 3, 4]]).coalesce(1)
+        rows_of(nearest_center(ragged, center_table(spark, [[0, 0]]), 2))
+
+
 def test_a_chain_is_followed_across_many_districts(spark):
     chain = point_table(spark, [*range(600, 0, -1), 602])
     labelled = components.radius_components(chain, 1.0, 1).drop("point_id").distinct()

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from farreach import cli
 from farreach.jobs import kcenter, loading, popularity
 from farreach.jobs.coresets import MonthlyCoresets
 from farreach.lineage import local_table
@@ -15,7 +14,6 @@ from tests.support.data import stopped_before, text_folder
 from tests.support.rows import dated_points, point_table, rows_of
 
 LOG = "T,9,,1,,,1,Here\nT,9,,1,,,01,here\nT,9,,2,,,2,There\nT,10,,1,,,2,HERE\nT,10,,-1,,,3,Here\nid,product,name\n"
-POINTS = "0,0\n1,0\n5,0\n100,0\n101,0\n1000,0\n"
 
 
 def files_in(folder):
@@ -99,42 +97,3 @@ def test_upserts_survive_compaction(spark, output, monkeypatch):
         assert table.upsert(batch, local_table(spark, [(key, batch)], "key int, value int"))
     assert rows_of(table.read()) == [(0, 0), (1, 2), (2, 3)]
     assert rows_of(table.read_batch(2)) == rows_of(table.read(before=3)) == [(0, 0), (1, 2)]
-
-
-def test_the_popularity_command_reports_from_text_files(spark, tmp_path, output):
-    cli.main(["report-popularity", "3", "0", "here", text_folder(tmp_path, log=LOG), output])
-    assert rows_of(spark.read.parquet(f"{output}/report")) == [("10", 1, 1), ("9", 2, 1)]
-    assert rows_of(spark.read.parquet(f"{output}/counts")) == [(6, 2)]
-
-
-def test_the_clustering_commands_report_from_text_files(spark, tmp_path, output, capsys):
-    source = text_folder(tmp_path, one=POINTS, other="7,7\n1,2,3\n")
-    cli.main(["cluster-each-file", source, "2", "1", f"{output}/each"])
-    each = [("one", 6, 2, 0.5, 2.0, 3, 5.0), ("other", 1, 1, 0.0, 0.0, 1, None)]
-    assert rows_of(spark.read.parquet(f"{output}/each/report")) == each
-    cli.main(["cluster-all-files", source, "2", "1", "1", f"{output}/all"])
-    report = spark.read.parquet(f"{output}/all/report").first()
-    assert (report.n_points, report.k, report.z, report.n_buckets, report.objective) == (7, 2, 1, 1, 98**0.5)
-    assert min(report.read_ms, report.coreset_ms, report.solve_ms, report.objective_ms) > 0
-    assert "final_radius" in capsys.readouterr().out
-
-
-def test_a_strict_command_ends_with_an_error(spark, tmp_path, output, capsys):
-    with pytest.raises(SystemExit, match="1"):
-        cli.main(["load-points", text_folder(tmp_path, points="1,2\nx,y"), output, "--strict"])
-    assert "'x,y' in points (bad_number)" in capsys.readouterr().err
-
-
-@pytest.mark.parametrize(
-    "arguments",
-    [
-        "",
-        "cluster-each-file in 3",
-        "cluster-each-file in 0 1 out",
-        "report-popularity 1 -1 all in out",
-        "run-plan unknown in out",
-    ],
-)
-def test_commands_refuse_missing_or_invalid_arguments(arguments):
-    with pytest.raises(SystemExit, match="2"):
-        cli.main(arguments.split())

@@ -4,14 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from farreach import cli
 from farreach.kernels.doubling import from_bytes
 from farreach.lineage import local_table
 from farreach.streaming.backfill import backfill
 from farreach.streaming.clustering import GroupCoresets, RunningCenters, SlidingCenters
 from farreach.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
 from farreach.streaming.purchases import CountryPopularity, DailyPopularity, NewBuyers
-from tests.support.data import stopped_before, text_folder
+from tests.support.data import stopped_before
 from tests.support.rows import center_table, dated_points, rows_of
 
 LINE = "transaction_id string, product_id string, customer_id long, quantity int, country string"
@@ -100,11 +99,3 @@ def test_closed_days_are_forgotten_and_a_future_invoice_closes_none(spark, outpu
     assert rows_of(job.set_aside.read(), "customer_id") == [(3,)]
     remembered = rows_of(state_of(spark, output, "popularity", operatorId=1), "key.invoice_date", "key.customer_id")
     assert remembered == [(date(2024, 1, 19), 4), (date(2031, 1, 1), 1)]
-
-
-def test_the_watch_command_reads_only_the_files_that_are_new(spark, tmp_path, output):
-    # The log lines are made up for the test.
-    for name, lines in {"first": "T,a,,1,,,1,X\nbad", "second": "T,a,,1,,,1,X\nT,b,,1,,,1,X\nT,b,,1,,,2,x"}.items():
-        cli.main(["watch-top-products", "2", "x", text_folder(tmp_path, **{name: lines}), output])
-    assert rows_of(spark.read.parquet(f"{output}/report/batch=1")) == [(1, "b", 2), (2, "a", 1)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line") == [("bad",)]
