@@ -84,7 +84,9 @@ def _merged(rows: dict, heads: np.ndarray, targets: np.ndarray, moves: np.ndarra
     """Move the cell of each row in ``heads`` into that of the row in ``targets``, which is ``moves`` away."""
     by_id = np.argsort(rows["point_id"][heads])
     own_head = by_id[np.searchsorted(rows["point_id"][heads], rows["cell"], sorter=by_id)]
-    return _regrouped(rows, targets[own_head], rows["reach"] + moves[own_head], members, scale)
+    # For three points on a line, the sum of two distances can round to just below the third.
+    reach = (rows["reach"] + moves[own_head]) * np.where(moves[own_head] > 0, 1 + 1e-12, 1.0)
+    return _regrouped(rows, targets[own_head], reach, members, scale)
 
 
 def _regrouped(rows: dict, head: np.ndarray, reach: np.ndarray, members: int, scale: float) -> dict:
