@@ -33,8 +33,9 @@ INVOICE_FIELDS = (
 def read_lines(spark: SparkSession, path: str, line_format: str = "text", numbered: bool = True) -> DataFrame:
     """The lines of a text file or folder, or of an archive that holds them as a ``parquet`` table.
 
-    Text lines are numbered from 0 in reading order, files by name, however Spark splits them. That takes a
-    checkpoint, so callers that do not need the order can turn ``numbered`` off and get null ids.
+    Text lines are numbered from 0 in reading order, files by path, however Spark splits them, and files of the
+    same name are called by their paths. That takes a checkpoint, so callers that need neither can turn ``numbered``
+    off and get null ids.
     """
     if line_format not in LINE_FORMATS:
         raise ValueError(f"line_format must be one of {LINE_FORMATS}, not {line_format!r}")
@@ -53,10 +54,15 @@ def read_lines(spark: SparkSession, path: str, line_format: str = "text", number
             "_metadata.file_block_start",
         )
     )
-    split = ["file_path", "file_block_start"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("line_id").alias("_last"))
-    shifts = splits.select(*split, (F.sum("_lines").over(Window.orderBy(*split)) - 1 - F.col("_last")).alias("_shift"))
-    return lookup(lines, shifts, split).select(F.expr("line_id + _shift AS line_id"), "file_name", "line")
+    split, namesakes = ["file_path", "file_block_start"], Window.partitionBy("file_name")
+    splits = lines.groupBy(*split, "file_name").agg(F.count("*").alias("_lines"), F.max("line_id").alias("_last"))
+    is_unique = F.min("file_path").over(namesakes) == F.max("file_path").over(namesakes)
+    splits = splits.select(
+        *split,
+        (F.sum("_lines").over(Window.orderBy(*split)) - 1 - F.col("_last")).alias("_shift"),
+        F.when(is_unique, F.col("file_name")).otherwise(F.col("file_path")).alias("_name"),
+    )
+    return lookup(lines, splits, split).selectExpr("line_id + _shift AS line_id", "_name AS file_name", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_lines_keep_their_order_however_the_files_are_split(spark, tmp_path):
     assert lines == [(number, name, str(number)) for name, own in numbers.items() for number in own]
 
 
+def test_files_of_the_same_name_are_kept_apart(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        text_folder(tmp_path / day, points="1", **{day: "2"})
+    names = [row[1] for row in rows_of(text.read_lines(spark, f"{tmp_path}/*/source"))]
+    paths = [f"file:{tmp_path}/{day}/source/points" for day in ("monday", "tuesday")]
+    assert names == ["monday", *paths, "tuesday"]
+
+
 def test_unknown_modes_are_refused(spark, tmp_path):
     source = text_folder(tmp_path, log=GOOD_LINE)
     with pytest.raises(ValueError, match="on_error"):
