@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,9 +48,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LARGEST_KEPT_ESTIMATE:
         shared_folder(spark)
         return frame.checkpoint()
-    table = scratch_folder(spark, "checkpoint")
-    frame.write.parquet(table)
-    return spark.read.schema(frame.schema).parquet(table)
+    return as_table(frame)
+
+
+def as_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and continue from a compressed table, which later steps can read column by column."""
+    table = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(table, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(table)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -77,12 +82,12 @@ class Measured(NamedTuple):
         return self._replace(frame=frame, size=self.size if size is None else size)
 
 
-def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint ``frame``, counting its rows, its bytes and any further aggregates in the same pass."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, /, **figures: Column) -> Measured:
+    """Store ``frame`` with ``keep``, counting its rows, its bytes and any further aggregates in the same pass."""
     row_size = " + ".join(["8L", *(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])
     totals = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_size}) AS _size")]
     observation = Observation()
-    stored = checkpoint(frame.observe(observation, *totals, *[value.alias(name) for name, value in figures.items()]))
+    stored = keep(frame.observe(observation, *totals, *[value.alias(name) for name, value in figures.items()]))
     observed = observation.get
     return Measured(stored, observed.pop("_rows"), observed.pop("_size") or 0, observed)
 
