@@ -1,9 +1,20 @@
 """Each corpus operator with its production settings, as a function of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farreach.llm import decontamination, language_id, line_dedup, quality_rules, quality_trees, sharding
+from farreach.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    licenses,
+    line_dedup,
+    quality_rules,
+    quality_trees,
+    sharding,
+    suffix_dedup,
+    tokenization,
+)
 from farreach.llm.tables import read_table
 from farreach.llm.text import text_or_empty
 from farreach.llm.training import held_out
@@ -19,6 +30,40 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in 400-byte strings that occur twice in the corpus, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the basic licence phrases stand, and the labels of these and of the notices it contains."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.first_word").alias("first_word"),
+        F.array_max("places.first_word").alias("last_word"),
+        listed(F.col("places.label")).alias("base_labels"),
+        listed(F.concat("places.label", "spans.label")).alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words inside ten-word quotations of the benchmark, and a digest of the items that it quotes.
 
@@ -72,3 +117,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_trees.score_documents(documents, forest).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, their number, and whether they decode to its very text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenization.encode_and_verify(documents, tokenization.load_vocabulary())
