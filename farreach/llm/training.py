@@ -24,7 +24,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, bala
     require_whole("max_rows", max_rows, 1)
     labels = labels.select("doc_id", "label").dropna()
     strata = ["label"] if balanced else []
-    sizes = measure(labels.groupBy(*strata).agg(F.count("*").alias("size")))
+    sizes = measure(labels.groupBy(*strata).agg(F.approx_count_distinct("doc_id").alias("size")))
     # A hashed id, scaled to the size of its stratum, is about the id's rank there.
     draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("size")
     drawn = lookup(labels, sizes, strata).withColumn("draw", draw).where(F.col("draw") <= 2 * max_rows)
