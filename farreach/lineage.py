@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import cycle
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,8 +16,6 @@ from farreach.limits import Limits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_LARGEST_KEPT_ESTIMATE = 10**60
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,16 +38,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and continue from a reliable copy of it.
-
-    A checkpoint inherits the optimizer's size estimate, which every join multiplies. In a loop that number soon has
-    millions of digits and stalls planning, so a table, which starts from its true size, is written now and then.
-    """
-    spark = frame.sparkSession
-    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LARGEST_KEPT_ESTIMATE:
-        shared_folder(spark)
-        return frame.checkpoint()
-    return as_table(frame)
+    """Compute ``frame`` now and continue from a reliable copy of it. Loops should use ``loop_stores``."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def as_table(frame: DataFrame) -> DataFrame:
@@ -58,6 +50,15 @@ def as_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(table)
 
 
+def loop_stores() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """How to store the state of a loop after each pass.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. In a loop that number soon has
+    millions of digits and stalls planning, so every third pass writes a table, which starts from its true size.
+    """
+    return cycle([checkpoint, checkpoint, as_table])
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a table inside the query plan, which needs no Python worker to be read."""
     fields = T.StructType.fromDDL(schema)

@@ -1,6 +1,7 @@
 """Trimmed k-means (Chawla and Gionis, 2013): Lloyd's iteration that sets the farthest points aside."""
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farreach.kernels.kdtree import CenterTree
 from farreach.limits import require_whole
-from farreach.lineage import checkpoint
+from farreach.lineage import checkpoint, loop_stores
 from farreach.operators.blocks import apply_per_block, block_rows, pack_in_place
 from farreach.operators.grouped import apply_per_chunk
 from farreach.operators.nearest import nearest_center
@@ -36,9 +37,9 @@ def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: in
     local = collect_if_small(centers, dimension)
     if local is None:
         step, chunk_rows = partial(_partial_sums, z=z), block_rows(points, dimension)
-        for _ in range(iterations):
+        for store in islice(loop_stores(), iterations):
             sums = apply_per_chunk(nearest_center(points, centers, dimension), (), step, _PARTIAL_SUMS, chunk_rows)
-            centers = checkpoint(_moved(centers, sums, z, dimension))
+            centers = store(_moved(centers, sums, z, dimension))
     elif len(local):
         blocks = pack_in_place(points, dimension)
         for _ in range(iterations):

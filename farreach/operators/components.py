@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farreach.kernels.geometry import joined, totals_by
 from farreach.kernels.neighbours import chain_labels
 from farreach.limits import Limits
-from farreach.lineage import checkpoint, measure
+from farreach.lineage import checkpoint, loop_stores, measure
 from farreach.operators.districts import Districts, score_points
 from farreach.operators.grouped import apply_per_chunk
 from farreach.operators.skew import lookup
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     While the graph is too large for a task, each task contracts the edges that it holds. Nodes that several
     tasks saw link their local roots, which gives a smaller graph to contract next.
     """
-    task_rows = Limits.of(edges).task_rows
+    task_rows, stores = Limits.of(edges).task_rows, loop_stores()
     remaining, levels = measure(edges.select("source_id", "target_id").distinct()), []
     while remaining.rows > task_rows:
         ranges = remaining.frame.repartitionByRange(remaining.rows // task_rows + 1, "target_id", "source_id")
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         local = checkpoint(apply_per_chunk(ordered, (), _local_roots, _ROOTS, task_rows))
         levels.append(measure(local.groupBy("node").agg(F.min("root").alias("parent"))))
         disputed = lookup(local, levels[-1], ["node"]).where(F.col("root") != F.col("parent"))
-        remaining = measure(disputed.selectExpr("root AS source_id", "parent AS target_id").distinct())
+        remaining = measure(disputed.selectExpr("root AS source_id", "parent AS target_id").distinct(), next(stores))
 
     roots = apply_per_chunk(remaining.frame.coalesce(1), (), _local_roots, _ROOTS, task_rows)
     for level in reversed(levels):

@@ -13,7 +13,7 @@ from farreach.functions.vectors import vector_distance_sql
 from farreach.kernels.cover import cover_by_tree, radius_factors
 from farreach.kernels.geometry import distances, separated, total_weight
 from farreach.limits import Limits, require_non_negative, require_whole
-from farreach.lineage import Measured, checkpoint, measure
+from farreach.lineage import Measured, checkpoint, loop_stores, measure
 from farreach.operators.balls import weigh_balls
 from farreach.operators.districts import district_capacity, into_districts
 from farreach.operators.grid import LOW_DIMENSION, Grid, Radius, radius_sql, small_cell, small_cell_side
@@ -163,7 +163,7 @@ def _cover_in_passes(positions: DataFrame, k: int, dimension: int, alpha: float,
     waiting = active & F.col("center_id").isNull() & (F.col("weight") > 0)
     progress = {"stale": F.count_if(stale), "waiting": F.count_if(waiting)}
 
-    state, chosen = measure(start, **progress), []
+    state, chosen, stores = measure(start, **progress), [], loop_stores()
     while not chosen or state.figures["waiting"]:
         scored = state.frame
         if state.figures["stale"]:
@@ -171,7 +171,7 @@ def _cover_in_passes(positions: DataFrame, k: int, dimension: int, alpha: float,
             weighed = weigh_balls(into_districts(involved, "_ball", dimension, keys), "_ball")
             scored = checkpoint(weighed.unionByName(scored.where(~stale)).hint("rebalance") if chosen else weighed)
         chosen.append(measure(_next_centers(scored.where(active), k, alpha, keys)))
-        state = measure(_cover_around(scored, chosen[-1], dimension, alpha, keys), **progress)
+        state = measure(_cover_around(scored, chosen[-1], dimension, alpha, keys), next(stores), **progress)
 
     centers = reduce(DataFrame.unionByName, [batch.frame for batch in chosen])
     gains = state.frame.groupBy(*keys, "center_id").agg(F.sum("weight").alias("newly_covered"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.functions.vectors import distance
-from farreach.lineage import measure
+from farreach.lineage import loop_stores, measure
 from farreach.operators.grid import Grid, require_low_dimension, small_cell_side
 from farreach.operators.skew import lookup
 
@@ -31,7 +31,7 @@ def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     covers = distance("features", "_center", dimension) <= radius
 
     uncovered, chosen = points.select("point_id", "features", grid.home_cell().alias("_cell")), []
-    for colour in cycle(product(range(period), repeat=dimension)):
+    for colour, store in zip(cycle(product(range(period), repeat=dimension)), loop_stores()):
         centers = measure(
             uncovered.where(own_colour == F.lit(list(colour)).cast("array<long>"))
             .groupBy(*cell)
@@ -41,7 +41,7 @@ def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
         chosen.append(centers.frame.withColumnRenamed("_center", "features"))
         balls = grid.to_touched_cells(centers.frame.drop("center_id"), "_cell", "_center")
         balls = centers.derived(balls, centers.size * 3**dimension)
-        rest = measure(lookup(uncovered, balls, ["_cell"], "anti", covers))
+        rest = measure(lookup(uncovered, balls, ["_cell"], "anti", covers), store)
         if not rest.rows:
             break
         uncovered = rest.frame

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farreach.kernels.geometry import totals_by
 from farreach.kernels.traversal import traverse, weighted_picks
 from farreach.limits import Limits, require_whole
-from farreach.lineage import measure
+from farreach.lineage import loop_stores, measure
 from farreach.operators.blocks import PACKED_COLUMNS, apply_per_block, block_rows, pack_by_shard, pack_in_place
 from farreach.operators.grouped import apply_per_chunk, apply_per_group
 from farreach.operators.points import bucketize, in_groups, split_by_size, valid_points, weighted
@@ -99,7 +99,7 @@ def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFram
     """
     lanes = max(_FEWEST_LANES, min(_MOST_LANES, Limits.of(blocks).task_rows // (2 * k)))
     asked, pool, settled = blocks.withColumn("route", F.lit(b"")), None, []
-    while True:
+    for store in loop_stores():
         nominees = apply_per_block(asked, keys, partial(_nominate, size=k), f"{_PICKS}, block long")
         best = F.min(F.struct((-F.col("gap")).alias("shortfall"), "point_id", "features", "gap"))
         nominees = (
@@ -112,14 +112,16 @@ def _traverse_blocks(blocks: DataFrame, k: int, keys: Sequence[str]) -> DataFram
             nominees = nominees.unionByName(pool.withColumn("fresh", F.lit(False)))
         returns = f"{_PICKS}, route binary, settled boolean"
         proposals = apply_per_group(nominees, keys, partial(_propose, size=k, spares=k * lanes), returns)
-        proposals = measure(proposals, open=F.count_if(~F.col("settled")), route_bytes=F.sum(F.length("route") + 64))
+        figures = {"open": F.count_if(~F.col("settled")), "route_bytes": F.sum(F.length("route") + 64)}
+        proposals = measure(proposals, store, **figures)
         settled.append(proposals.frame.where("settled").drop("route", "settled"))
         if not proposals.figures["open"]:
-            return reduce(DataFrame.unionByName, settled)
+            break
         unsettled = proposals.frame.where("NOT settled")
         routes = unsettled.where(F.col("pick") == 0).select(*keys, "route")
         asked = lookup(blocks, proposals.derived(routes, proposals.figures["route_bytes"]), keys)
         pool = unsettled.drop("route", "settled")
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _nominate(block: dict, size: int) -> dict:

@@ -1,13 +1,13 @@
 """What keeps the operators fit for a cluster: balanced joins, shared checkpoints and lean query plans."""
 
 import re
-from itertools import accumulate
+from itertools import accumulate, islice
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from farreach.lineage import CHECKPOINT_SETTING, measure, shared_folder
+from farreach.lineage import CHECKPOINT_SETTING, loop_stores, measure, shared_folder
 from farreach.operators import ranking, skew
 from farreach.operators.grouped import apply_per_group
 from farreach.plans import evaluation, geometry, popularity
@@ -78,8 +78,8 @@ def test_a_few_long_values_count_against_the_broadcast_limit(spark):
 
 def test_a_long_loop_of_joins_stays_quick_to_plan(spark, capsys):
     rows = spark.range(3)
-    for _ in range(12):
-        stored = measure(rows.join(rows.selectExpr("id", "1 AS step"), "id").selectExpr("id + step AS id"))
+    for store in islice(loop_stores(), 12):
+        stored = measure(rows.join(rows.selectExpr("id", "1 AS step"), "id").selectExpr("id + step AS id"), store)
         rows = stored.frame
         assert measure(rows.join(rows, "id").where("id < 0")).rows == 0
     assert (stored.rows, rows_of(rows)) == (3, [(12,), (13,), (14,)])
