@@ -1,31 +1,40 @@
 """Personal product rankings from the main directions of taste (PureSVD; Cremonesi, Koren and Turrin, 2010).
 
-A customer's profile is a bit mask over the best sellers. One pass adds up how often two of these share a buyer, the
-leading eigenvectors of that table of fixed size are the tastes, and a second pass projects each profile on them.
-Customers are never compared with each other, so the work is linear in the purchases.
+Every product gets a short vector by subspace iteration on the whole product-customer relation: customers average the
+vectors of their products, and products add up those of their buyers. A customer's score for a product is the inner
+product of their vectors. Products are searched longest vector first, and a customer leaves the search once no shorter
+one can beat their list, so all products are ranked exactly without listing all pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farreach.lineage import Measured, measure
-from farreach.operators.grouped import apply_per_chunk
-from farreach.operators.offers import PAGE_BITS, best_unbought, owned_on_page, popularity_ranking
+from farreach.limits import Limits
+from farreach.lineage import Measured, as_table, loop_stores, measure
+from farreach.operators.grouped import apply_per_chunk, to_numpy
+from farreach.operators.offers import best_unbought, popularity_ranking
 from farreach.operators.purchases import PAIR, PAIR_BY_CUSTOMER
+from farreach.operators.ranking import with_position
 from farreach.operators.skew import lookup
+from farreach.operators.small_centers import broadcast_capacity
 
-# The model covers this many best sellers. All other products follow them in order of popularity.
-SIGNATURE_PRODUCTS = 512
 TASTES = 16
+DOUBLE_STEPS = 2
 
+_AXES = [f"taste{axis}" for axis in range(TASTES)]
+_CUSTOMER = ["customer_id"]
 _OFFER = ["customer_id", "rank", "product_id"]
-_CHUNK_CUSTOMERS = 65_536
-_STRIP_CUSTOMERS = 1024
+_SCORES_AT_ONCE = 1 << 19
+_PAGE_GROWTH = 4
+
+# Directions this much weaker than the strongest are rounding noise.
+_LEAST_STRENGTH = 1e-13
 
 
 class Recommendations(NamedTuple):
@@ -37,20 +46,9 @@ class Recommendations(NamedTuple):
 
 def recommend(purchases: DataFrame, n: int) -> Recommendations:
     """For every customer, ``n`` products that others have bought but they have not; all of them, if there are fewer."""
-    ranking = popularity_ranking(purchases)
-    by_popularity = best_unbought(purchases, ranking, n).select(*_OFFER)
-    size = min(SIGNATURE_PRODUCTS, ranking.rows)
-    has_choice = F.expr(f"aggregate(owned, {n}, (needed, page) -> needed + bit_count(page)) <= {size}")
-    profiles = measure(_profiles(purchases, ranking), without_choice=F.count_if(~has_choice))
-
-    step = partial(_best_positions, affinity=_fit_affinity(profiles.frame, size), n=n)
-    returns = "customer_id long, rank int, position long"
-    personal = apply_per_chunk(profiles.frame.where(has_choice), (), step, returns, _CHUNK_CUSTOMERS)
-    personal = lookup(personal, ranking, ["position"]).select(*_OFFER)
-    if profiles.figures["without_choice"]:
-        sated = profiles.frame.where(~has_choice).select("customer_id")
-        personal = personal.unionByName(lookup(by_popularity, sated, ["customer_id"], "semi"))
-    return Recommendations(personal, by_popularity)
+    pairs = as_table(purchases.select(*PAIR_BY_CUSTOMER).distinct())
+    by_popularity = best_unbought(pairs, popularity_ranking(pairs), n).select(*_OFFER)
+    return Recommendations(rank_products(pairs, fit_products(pairs), n), by_popularity)
 
 
 def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame:
@@ -61,47 +59,120 @@ def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame
     return outcomes.groupBy("ranking").agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
 
 
-def _profiles(purchases: DataFrame, ranking: Measured) -> DataFrame:
-    pages = F.array(*[owned_on_page(page) for page in range(SIGNATURE_PRODUCTS // PAGE_BITS)])
-    return lookup(purchases.select(*PAIR), ranking, ["product_id"]).groupBy("customer_id").agg(pages.alias("owned"))
-
-
-def _fit_affinity(profiles: DataFrame, size: int) -> np.ndarray:
-    """How much owning the product of each row speaks for the product of each column."""
-    step = partial(_shared_buyers, size=size)
-    parts = apply_per_chunk(profiles, (), step, "cell int, shared double", _CHUNK_CUSTOMERS)
-    totals = parts.groupBy("cell").agg(F.sum("shared").alias("shared")).toArrow()
-    shared = np.bincount(totals["cell"].to_numpy(), totals["shared"].to_numpy(), size * size).reshape(size, size)
-    # Dividing by the roots of the totals keeps the best sellers from drowning out the tastes.
-    scale = np.sqrt(shared.sum(axis=1) + 1)
-    strengths, tastes = np.linalg.eigh(shared / np.outer(scale, scale))
-    tastes = tastes[:, strengths > 0][:, -TASTES:]
-    return ((tastes / scale[:, None]) @ (tastes.T * scale)).astype(np.float32)
-
-
-def _ownership(chunk: dict, size: int) -> Iterator[np.ndarray]:
-    """The profiles of a chunk, strip by strip, as a matrix of zeros and ones."""
-    for start in range(0, len(chunk["owned"]), _STRIP_CUSTOMERS):
-        pages = np.ascontiguousarray(chunk["owned"][start : start + _STRIP_CUSTOMERS], dtype="<i8")
-        yield np.unpackbits(pages.view(np.uint8), axis=1, count=size, bitorder="little").astype(np.float32)
-
-
-def _shared_buyers(chunk: dict, size: int) -> dict:
-    """The buyers of every two products, where a customer counts the less the more they own."""
-    shared = sum((owned / owned.sum(axis=1, keepdims=True).clip(min=1)).T @ owned for owned in _ownership(chunk, size))
-    np.fill_diagonal(shared, 0)
-    cells = np.flatnonzero(shared)
-    return {"cell": cells, "shared": shared.ravel()[cells].astype(float)}
-
-
-def _best_positions(chunk: dict, affinity: np.ndarray, n: int) -> dict:
-    best, more_popular_first = [], np.arange(len(affinity), dtype=np.float32) * 1e-9
-    for owned in _ownership(chunk, len(affinity)):
-        cost = np.where(owned, np.inf, more_popular_first - owned @ affinity)
-        slots = cost.argpartition(n - 1, axis=1)[:, :n]
-        best.append(np.take_along_axis(slots, np.take_along_axis(cost, slots, axis=1).argsort(axis=1), axis=1))
-    return {
-        "customer_id": chunk["customer_id"].repeat(n),
-        "rank": np.tile(np.arange(1, n + 1), len(chunk["customer_id"])),
-        "position": np.concatenate(best).ravel() + 1,
-    }
+def fit_products(pairs: DataFrame) -> DataFrame:
+    """Every ``product_id`` of the distinct ``pairs`` with its number of ``buyers`` and its ``vector``.
+
+    Vectors are divided by the buyers when customers take them up, which keeps best sellers from drowning out tastes.
+    """
+    start = F.array(*[F.xxhash64("product_id", F.lit(axis)) / 2.0**63 * F.sqrt("buyers") for axis in _AXES])
+    products = measure(pairs.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("vector", start))
+    for remaining in reversed(range(DOUBLE_STEPS)):
+        # Weak directions would drown in rounding after more than two steps, so they are made orthonormal again.
+        stepped = _step(pairs, _step(pairs, products))
+        basis = _taste_basis(stepped.frame.drop("product_id"), attracting_only=not remaining)
+        sums = [" + ".join(f"{weight!r}D * get(vector, {axis})" for axis, weight in enumerate(row)) for row in basis]
+        turned = F.array(*map(F.expr, sums)).alias("vector")
+        products = stepped.derived(stepped.frame.select("product_id", "buyers", turned))
+    return as_table(products.frame)
+
+
+def rank_products(pairs: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` unbought products of highest score. The longer vector, then the more popular, wins ties.
+
+    The products are broadcast page by page, each within the broadcast limit, to the customers who are still searching.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    products = measure(with_position(products, [length.desc(), F.desc("buyers"), "product_id"]))
+    owned = lookup(pairs, products, ["product_id"])
+    taste = F.array(*[F.sum(F.col("vector")[axis] / (F.col("buyers") + 1)) for axis in range(TASTES)])
+    empty = F.expr("named_struct('positions', CAST(array() AS array<long>), 'scores', CAST(array() AS array<double>))")
+    searching = measure(owned.groupBy("customer_id").agg(taste.alias("taste"), empty.alias("best")))
+
+    finished, first, size, stores = [], 1, Limits.of(pairs).tile_rows, loop_stores()
+    while searching.rows or not finished:
+        size = max(min(size, broadcast_capacity(pairs, TASTES)), 1)
+        on_page = F.col("position").between(first, first + size - 1)
+        page = products.frame.where(on_page).toArrow().sort_by("position")["vector"]
+        asked = lookup(owned.where(on_page), searching, _CUSTOMER, "semi") if finished else owned.where(on_page)
+        barred = asked.groupBy("customer_id").agg(F.collect_list("position").alias("barred"))
+        best = _page_search(page, first, n, is_last=first + size > products.rows)("taste", "barred", "best")
+        searched = searching.frame.join(barred, _CUSTOMER, "left").select("customer_id", "taste", best.alias("best"))
+        searched = measure(searched, next(stores), left=F.count_if(~F.col("best.final")))
+        finished.append(searched.frame.where("best.final"))
+        left, row_bytes = searched.figures["left"], searched.size // max(searched.rows, 1)
+        searching = Measured(searched.frame.where("NOT best.final"), left, left * row_bytes, {})
+        first, size = first + size, _PAGE_GROWTH * size
+
+    lists = reduce(DataFrame.union, finished)
+    listed = lists.selectExpr("customer_id", "posexplode(best.positions) AS (rank, position)")
+    return lookup(listed.withColumn("rank", F.col("rank") + 1), products, ["position"]).select(*_OFFER)
+
+
+def _step(pairs: DataFrame, products: Measured) -> Measured:
+    """Each product's next ``vector``, from the other products of its buyers, and its ``previous`` one, diluted."""
+    diluted = [F.expr(f"get(vector, {index}) / (buyers + 1) AS {axis}") for index, axis in enumerate(_AXES)]
+    owned = lookup(pairs, products.derived(products.frame.select("product_id", *diluted)), ["product_id"])
+    totals, previous = F.array(*map(F.sum, _AXES)).alias("totals"), F.array(*map(F.max, _AXES)).alias("previous")
+    customers = owned.groupBy("customer_id").agg(totals, F.count("*").alias("n_owned"))
+    others = F.array(*[F.expr(f"sum((get(totals, {index}) - {axis}) / n_owned)") for index, axis in enumerate(_AXES)])
+    pulled = lookup(owned, customers, _CUSTOMER).groupBy("product_id")
+    return measure(pulled.agg(F.count("*").alias("buyers"), previous, others.alias("vector")), as_table)
+
+
+def _taste_basis(products: DataFrame, attracting_only: bool) -> list[list[float]]:
+    """Orthonormal combinations of the directions; if asked, only of those along which purchases attract each other.
+
+    They follow from two tables of inner products of fixed size: of the last iterate with itself and with the one
+    before.
+    """
+    parts = apply_per_chunk(products, (), _inner_products, "cell int, value double", _SCORES_AT_ONCE // TASTES)
+    totals = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    cells = np.bincount(totals["cell"].to_numpy(), totals["value"].to_numpy(), 2 * TASTES**2)
+    with_itself, with_previous = cells.reshape(2, TASTES, TASTES)
+    strengths, directions = np.linalg.eigh(with_itself)
+    whitening = directions / np.sqrt(np.where(strengths > _LEAST_STRENGTH * strengths.max(), strengths, np.inf))
+    attraction, turn = np.linalg.eigh(whitening.T @ with_previous @ whitening)
+    return (whitening @ turn * (attraction > 0) if attracting_only else whitening).T.tolist()
+
+
+def _inner_products(chunk: dict) -> dict:
+    tables = np.vstack([chunk["vector"].T / (chunk["buyers"] + 1), chunk["previous"].T]) @ chunk["vector"]
+    return {"cell": np.arange(tables.size), "value": tables.ravel()}
+
+
+def _page_search(page: pa.ChunkedArray, first: int, n: int, is_last: bool) -> Callable[..., Column]:
+    """A function that improves customers' lists by one page, and tells whether each is ``final``."""
+    vectors = page.combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+    improve, strip = partial(_improved, page=vectors, first=first, n=n), _SCORES_AT_ONCE // (len(vectors) + n) + 1
+
+    @F.arrow_udf("positions array<long>, scores array<double>, final boolean")
+    def search(taste: pa.Array, barred: pa.Array, best: pa.Array) -> pa.Array:
+        tastes = to_numpy(taste)
+        parts = [slice(start, start + strip) for start in range(0, len(tastes), strip)]
+        positions, scores = map(np.vstack, zip(*(improve(tastes[part], barred[part], best[part]) for part in parts)))
+        final = is_last | (scores[:, -1] >= np.linalg.norm(tastes, axis=1) * np.linalg.norm(vectors[-1]))
+        listed = scores > -np.inf
+        offsets = pa.array(np.append(0, listed.sum(axis=1).cumsum()), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, values[listed]) for values in (positions, scores)]
+        return pa.StructArray.from_arrays([*lists, pa.array(final)], ["positions", "scores", "final"])
+
+    return search
+
+
+def _improved(
+    tastes: np.ndarray, barred: pa.Array, best: pa.Array, page: np.ndarray, first: int, n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` best positions and scores among the lists so far and a page. An empty place scores minus infinity."""
+    scores = np.hstack([np.full((len(tastes), n), -np.inf), tastes @ page.T])
+    scores[barred.value_parent_indices(), barred.flatten().to_numpy() - first + n] = -np.inf
+    held = np.arange(n) < best.field("scores").value_lengths().to_numpy()[:, None]
+    earlier = np.zeros(held.shape, np.int64)
+    scores[:, :n][held], earlier[held] = best.field("scores").flatten(), best.field("positions").flatten()
+
+    rows, positions, values = np.arange(len(tastes)), [], []
+    for _ in range(n):
+        slot = scores.argmax(axis=1)
+        positions.append(np.where(slot < n, earlier[rows, slot % n], slot - n + first))
+        values.append(scores[rows, slot])
+        scores[rows, slot] = -np.inf
+    return np.column_stack(positions), np.column_stack(values)
