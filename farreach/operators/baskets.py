@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farreach.limits import Limits, require_whole
 from farreach.lineage import checkpoint, measure
+from farreach.operators.popularity import product_popularity
 from farreach.operators.ranking import top_n, with_position
 from farreach.operators.skew import lookup, split_crowded, spread, tiled_join
 
@@ -21,10 +22,10 @@ _ENDS_SQL = [f"shiftrightunsigned(pair, {_NUMBER_BITS}) AS low", f"pair & {2**_N
 def product_pair_popularity(purchases: DataFrame, min_customers: int) -> DataFrame:
     """Pairs of products (``product_a`` < ``product_b``) that ``min_customers`` or more bought in one transaction.
 
-    Products that are too rare on their own are removed first. Transactions of every size count.
+    Products that too few customers bought at all are removed first. Transactions of every size count.
     """
     require_whole("min_customers", min_customers, 1)
-    frequent = purchases.groupBy("product_id").count().where(F.col("count") >= min_customers).drop("count")
+    frequent = product_popularity(purchases).where(F.col("popularity") >= min_customers).select("product_id")
     numbers = measure(with_position(checkpoint(frequent), ["product_id"], name="number"))
     if numbers.rows >= 2**_NUMBER_BITS:
         raise OverflowError(f"{numbers.rows} products are too many to number; raise min_customers")
@@ -59,15 +60,17 @@ def _votes_of_ordinary_customers(items: DataFrame) -> DataFrame:
 def _with_votes_of_heavy_customers(votes: DataFrame, items: DataFrame, min_customers: int) -> DataFrame:
     """Add the votes of customers with too many lines for one row, by joining their baskets tile by tile.
 
-    A qualifying pair must also occur outside any ``min_customers - 1`` baskets. So that many of the very largest
-    are not expanded into pairs at all: they only vouch for the pairs found elsewhere.
+    A qualifying pair must also occur outside any ``min_customers - 1`` customers. So the large baskets of that many
+    of the very heaviest are not expanded into pairs at all: they only vouch for the pairs found elsewhere.
     """
 
     def as_ends(rows: DataFrame) -> list[DataFrame]:
         return [rows.withColumnRenamed("number", end) for end in ("low", "high")]
 
-    large = items.groupBy(*_BASKET).count().where(F.col("count") > Limits.of(items).tile_rows)
-    giants = measure(top_n(large, [F.desc("count"), *_BASKET], min_customers).where(F.col("rank") < min_customers))
+    large = checkpoint(items.groupBy(*_BASKET).count().where(F.col("count") > Limits.of(items).tile_rows // 4))
+    loads = large.groupBy("customer_id").agg(F.sum(F.pow("count", 2)).alias("load"))
+    spared = top_n(loads, [F.desc("load"), "customer_id"], min_customers).where(F.col("rank") < min_customers)
+    giants = measure(lookup(large, spared, ["customer_id"], "semi"))
     expanded = lookup(items, giants, _BASKET, "anti") if giants.rows else items
     buyers = tiled_join(*as_ends(expanded), _BASKET, F.col("low") < F.col("high"))
     buyers = buyers.selectExpr(f"{_PAIR_SQL} AS pair", "customer_id").distinct()

@@ -68,6 +68,14 @@ def test_giant_baskets_count_for_pairs_like_any_other(spark, min_customers):
         assert rows_of(baskets.product_pair_popularity(table, min_customers)) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_wholesalers", [1, 2])
+def test_the_baskets_of_too_few_customers_are_never_expanded(spark, n_wholesalers):
+    lines = spark.range(60_000 * n_wholesalers).selectExpr("string(id % 20000) AS product_id", "id div 20000 AS basket")
+    bought = lines.selectExpr("product_id", "string(basket) AS transaction_id", "basket div 3 AS customer_id")
+    singles = spark.range(20_000).selectExpr("string(id)", "'single'", "id + 10")
+    assert baskets.product_pair_popularity(bought.union(singles), 3).count() == 0
+
+
 def test_offers_look_past_everything_that_a_wholesaler_owns(spark):
     bought = {f"{number:03}": [1, 2] for number in range(200)} | {"rare": [2], "rarer": [3]}
     offered = rows_of(offers.popular_unbought_products(pairs(spark, bought), 2), "customer_id", "rank", "product_id")
