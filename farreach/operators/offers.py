@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
-from farreach.lineage import Measured, checkpoint, local_table, measure
+from farreach.lineage import Measured, as_table, checkpoint, local_table, measure
 from farreach.operators.popularity import most_popular_first, product_popularity, product_popularity_two_phase
 from farreach.operators.purchases import PAIR, product_customer_pairs
 from farreach.operators.ranking import top_n, with_position
@@ -57,19 +57,26 @@ def best_unbought(purchases: DataFrame, ranking: Measured, n: int) -> DataFrame:
 def greedy_product_reach(purchases: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` products, each bought by the most customers that no earlier one has reached.
 
-    Returns ``step`` (from 1), ``product_id``, ``new_customers`` and the running total ``reached``.
+    Returns ``step`` (from 1), ``product_id``, ``new_customers`` and the running total ``reached``. The pairs are stored
+    once; each step subtracts those of its new customers from a count per product.
     """
     require_whole("n", n, 1)
-    unreached, chosen, reached = product_customer_pairs(purchases), [], 0
+    pairs = as_table(product_customer_pairs(purchases).sortWithinPartitions("product_id"))
+    leader = F.min(F.struct(-F.col("popularity"), "product_id"))
+    unreached, chosen, reached = product_popularity_two_phase(pairs), [], 0
     for step in range(1, n + 1):
-        pairs = measure(unreached)
-        if not pairs.rows:
+        counts = measure(unreached, product=leader["product_id"], gain=F.max("popularity"))
+        if not counts.rows:
             break
-        best = product_popularity_two_phase(pairs.frame).orderBy(*most_popular_first()).first()
-        reached += best.popularity
-        chosen.append((step, best.product_id, best.popularity, reached))
-        buyers = pairs.frame.where(F.col("product_id") == best.product_id).select("customer_id")
-        unreached = lookup(pairs.frame, pairs.derived(buyers, best.popularity * _ID_ROW_BYTES), _CUSTOMER, "anti")
+        product, gain = counts.figures["product"], counts.figures["gain"]
+        reached += gain
+        chosen.append((step, product, gain, reached))
+        buyers = pairs.where(F.col("product_id").isin([row[1] for row in chosen])).groupBy("customer_id")
+        new = buyers.agg(F.bool_and(F.col("product_id") == product).alias("is_new")).where("is_new").drop("is_new")
+        lost = lookup(pairs, counts.derived(new, gain * _ID_ROW_BYTES), _CUSTOMER, "semi")
+        lost = lost.selectExpr("product_id", "-1L AS popularity")
+        unreached = counts.frame.union(lost).groupBy("product_id").agg(F.sum("popularity").alias("popularity"))
+        unreached = unreached.where("popularity > 0")
     return local_table(purchases.sparkSession, chosen, "step int, product_id string, new_customers long, reached long")
 
 
