@@ -1,7 +1,7 @@
 """Outliers and the k-center objective. ``assigned`` is a result of ``nearest.nearest_center``."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from farreach.kernels.kdtree import CenterTree
 from farreach.limits import Limits, require_whole
-from farreach.lineage import checkpoint
+from farreach.lineage import measure
 from farreach.operators.grouped import apply_per_chunk
 from farreach.operators.nearest import nearest_center
 from farreach.operators.points import in_groups
-from farreach.operators.ranking import rows_at_ranks, top_n, with_running_total
+from farreach.operators.ranking import rows_at_ranks, top_n, with_position, with_running_total
+from farreach.operators.skew import lookup
 from farreach.operators.small_centers import collect_if_small, trees_by_group
 
 _CHUNK_ROWS = 32_768
@@ -98,16 +99,16 @@ def compare_plans(points: DataFrame, centers: DataFrame, z: int, dimension: int,
 def largest_distances(points: DataFrame, centers: DataFrame, count: int, dimension: int, plan: str) -> DataFrame:
     """Rows of ``plan`` and ``distance`` that include each plan's ``count`` largest nearest-center distances.
 
-    Plans that fit a broadcast together are all measured in a single pass over the points.
+    The points are read once. If the plans do not fit a broadcast together, each point is sent to its region of each.
     """
     centers = in_groups(centers, [plan]).selectExpr(plan, "CAST(center_id AS long)", "features")
     small = collect_if_small(centers, dimension)
     if small is None:
-        points, tails = points.select("point_id", "features"), []
-        for (name,) in centers.select(plan).distinct().toLocalIterator():
-            farthest = top_outliers(nearest_center(points, centers.where(F.col(plan) == name), dimension), count)
-            tails.append(checkpoint(farthest.select(F.lit(name).alias(plan), "distance")))
-        return reduce(DataFrame.unionByName, tails)
+        plans = measure(with_position(centers.select(plan).distinct(), [plan], name="_number"))
+        each_plan = F.explode(F.sequence(F.lit(1), F.lit(plans.rows).cast("long"))).alias("_number")
+        numbered = lookup(centers, plans, [plan])
+        assigned = nearest_center(points.select("point_id", "features", each_plan), numbered, dimension, ["_number"])
+        return lookup(top_outliers(assigned, count, ["_number"]), plans, ["_number"]).select(plan, "distance")
     if not len(small):
         return centers.selectExpr(plan, "0D AS distance")
     step = partial(_largest_in_chunk, trees=trees_by_group(small, [plan]), count=count)

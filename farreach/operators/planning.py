@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farreach.functions.vectors import distance_to
@@ -60,31 +60,24 @@ def reassignment(points: DataFrame, old_centers: DataFrame, new_centers: DataFra
 def removal_impact(points: DataFrame, centers: DataFrame, z: int, dimension: int) -> DataFrame:
     """Per center, the cost of losing only it: ``n_moved``, ``added_distance`` and the exact ``objective_without``.
 
-    A lost center's points go to their second nearest center. That cannot lower the objective, so only
-    distances above the present objective are ranked: those of the moved points, and ``z`` more for each center.
+    A lost center's points go to their second nearest center. That cannot lower the objective, so only distances above
+    the present one are ranked: those of the moved points, and as many of the least distant present outliers.
     """
     require_whole("z", z, 0)
     first = nearest_center(points.select("point_id", "features"), centers, dimension)
     first = first.withColumnsRenamed({"center_id": "_own", "distance": "present"})
     both = nearest_center(first, centers, dimension, excluding="_own")
     both = checkpoint(both.select(F.col("_own").alias("center_id"), "present", F.col("distance").alias("detour")))
-    numbered = measure(with_position(centers.select("center_id"), ["center_id"], name="_number"))
-
+    listed = measure(centers.select("center_id"))
     present = rows_at_ranks(both.select("present"), "present", [z + 1]).first()
     floor = F.lit(present and present.present).cast("double")
-    moved = lookup(both.where(F.col("detour") > floor), numbered, ["center_id"])
-    # A present outlier stays above the floor whichever center is lost; any other point only if its own is.
-    affected_by = F.when(F.col("present") > floor, F.sequence(F.lit(1), F.lit(numbered.rows)))
-    tails = moved.withColumn("_lost", F.explode(affected_by.otherwise(F.array("_number")))).select(
-        F.col("_lost").alias("_number"), F.expr("if(_lost = _number, detour, present) AS raised")
-    )
-    raised = rows_at_ranks(tails, "raised", [z + 1], ["_number"])
+    raised = _raised_objectives(both.where(F.col("detour") > floor), floor, z)
 
     costs = both.groupBy("center_id").agg(
         F.count("*").alias("n_moved"), F.sum(F.col("detour") - F.col("present")).alias("added_distance")
     )
-    impact = numbered.frame.where(F.lit(numbered.rows > 1)).join(costs, "center_id", "left")
-    return impact.join(raised, "_number", "left").select(
+    impact = listed.frame.where(F.lit(listed.rows > 1)).join(costs, "center_id", "left")
+    return impact.join(raised, "center_id", "left").select(
         "center_id",
         F.coalesce("n_moved", F.lit(0)).alias("n_moved"),
         F.coalesce("added_distance", F.lit(0.0)).alias("added_distance"),
@@ -104,6 +97,23 @@ def extend_plan(points: DataFrame, centers: DataFrame, steps: int, z: int, dimen
     return local_table(points.sparkSession, added, "step int, point_id long, objective_before double")
 
 
+def _raised_objectives(moved: DataFrame, floor: Column, z: int) -> DataFrame:
+    """The objective, as ``raised``, without each center whose loss puts more than ``z`` distances above ``floor``.
+
+    With an ``excess`` of distances above the floor, the objective is the ``excess``-th least of them. So each moved
+    point brings along one of the least distant outliers, and no center needs them all.
+    """
+    is_outside = F.col("present") > floor
+    moved = with_position(moved, ["detour"], ["center_id"])
+    outliers = moved.where(is_outside).selectExpr("center_id AS home", "present AS raised")
+    outliers = measure(with_position(outliers, ["raised", "home"]))
+    staying = lookup(moved, outliers, ["position"]).where("home != center_id").select("center_id", "raised")
+    excess = moved.groupBy("center_id").agg((F.count_if(~is_outside) + outliers.rows - z).alias("excess"))
+    above = lookup(moved.selectExpr("center_id", "detour AS raised").union(staying), excess, ["center_id"])
+    ranked = rows_at_ranks(above, "raised", lambda size: size - F.col("excess") + 1, ["center_id", "excess"])
+    return ranked.select("center_id", "raised")
+
+
 def _worst_members(served: DataFrame, z: int) -> Iterator[tuple[int, float]]:
     """The id and distance of the worst served point after the outliers, each time after making the last a center.
 
