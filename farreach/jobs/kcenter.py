@@ -1,26 +1,31 @@
-"""Clustering jobs: per point file, over a folder of files, for a table of requests, and with labelled output."""
+"""Clustering jobs: per point file or set, over a folder of files, for a table of requests, and with labelled output."""
 
 import time
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, groupby
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farreach.functions.vectors import is_point
+from farreach.functions.vectors import is_finite_vector, is_point
 from farreach.jobs.loading import sort_lines
+from farreach.jobs.requests import unanswered
 from farreach.limits import require_budget, require_text, require_whole
 from farreach.lineage import checkpoint
-from farreach.operators.kcenter import kcenter_outliers_by_group, kcenter_summary, solve_budgets, solve_coreset
+from farreach.operators.kcenter import kcenter_summary, solve_and_evaluate, solve_budgets, solve_coreset
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import is_outlier
-from farreach.operators.points import valid_points
+from farreach.operators.points import in_groups, valid_points
 from farreach.operators.skew import lookup
 from farreach.operators.traversal import weighted_coreset
+from farreach.sources.fingerprint import fingerprint
 from farreach.sources.store import BatchTable, JobFolder
-from farreach.sources.text import first_dimension, parse_point_lines, read_lines
+from farreach.sources.text import parse_point_lines, read_lines, reject_unusual_lengths
+
+# Requests with this many different budgets share one set of passes over the points.
+_BUDGETS_AT_ONCE = 16
 
 
 def cluster_each_file(
@@ -35,16 +40,32 @@ def cluster_each_file(
 ) -> DataFrame:
     """Solve every point file directly and on its own; store the ``centers`` and a ``report`` row per file.
 
-    The reported objective drops the ``z`` largest distances and every distance equal to one of them. A center's
-    ``point_id`` is its line's ``line_id``.
+    Unless a ``dimension`` is given, each file has its own: the most common length of its vectors. Other lines are
+    quarantined and reported as ``n_rejected``. The reported objective drops the ``z`` largest distances and every
+    distance equal to one of them. A center's ``point_id`` is its line's ``line_id``.
     """
     require_text("source", source)
     require_budget(k, z)
     folder = JobFolder(spark, output, job="cluster-each-file", source=source, k=k, z=z, dimension=dimension)
-    points = _stored_points(folder, source, dimension, strict, line_format)
-    dimension, file = dimension or _dimension_of(points), ["file_name"]
-    centers = folder.table("centers", lambda: kcenter_outliers_by_group(points, k, z, dimension, file))
-    return folder.table("report", lambda: kcenter_summary(points, centers, z, dimension, file, drop_ties=True))
+    points = _stored_points(folder, source, dimension, strict, line_format, ["file_name"])
+    return _report_per_input(folder, points, k, z)
+
+
+def cluster_each_set(
+    rows: DataFrame, output: str, k: int, z: int, key: str = "set_id", strict: bool = False
+) -> DataFrame:
+    """``cluster_each_file`` for a table of ``point_id`` and unchecked ``features``; each ``key`` is a file's name."""
+    require_budget(k, z)
+    rows = in_groups(rows, [key]).selectExpr("point_id AS line_id", f"CAST(`{key}` AS string) AS file_name", "features")
+    folder = JobFolder(rows.sparkSession, output, job="cluster-each-set", source=fingerprint(rows), k=k, z=z)
+
+    def check() -> DataFrame:
+        checked = rows.withColumn("reason", F.when(~is_finite_vector(), "bad_number"))
+        checked = reject_unusual_lengths(checked, ["file_name"])
+        return checked.withColumn("line", F.col("features").cast("string"))
+
+    points = sort_lines(folder, check, ["features"], strict).loaded.withColumnRenamed("line_id", "point_id")
+    return _report_per_input(folder, points, k, z)
 
 
 def cluster_all_files(
@@ -60,8 +81,9 @@ def cluster_all_files(
 ) -> DataFrame:
     """Cluster all point files as one set over coresets; store the ``coreset``, the ``centers`` and a ``report``.
 
-    The report also has the arguments and the milliseconds that this run spent on each step. Buckets are formed
-    by ``line_id``, which is also a center's ``point_id``.
+    The ``dimension`` defaults to the most common length of all vectors. The report also has the arguments, the number
+    of quarantined lines as ``n_rejected``, and the milliseconds that this run spent on each step. Buckets are formed by
+    ``line_id``, which is also a center's ``point_id``.
     """
     require_text("source", source)
     require_budget(k, z)
@@ -76,12 +98,13 @@ def cluster_all_files(
         return result
 
     points = timed("read", _stored_points, folder, source, dimension, strict, line_format)
-    dimension = dimension or _dimension_of(points)
+    dimension = facts["dimension"] = dimension or _dimension_of(points)
     coreset = timed("coreset", _stored_coreset, folder, points, k, z, n_buckets, dimension)
     centers = timed("solve", _stored_centers, folder, coreset, k, z, n_buckets, dimension)
 
     def report() -> DataFrame:
         summary = timed("objective", lambda: checkpoint(kcenter_summary(points, centers, z, dimension)))
+        facts["n_rejected"] = folder.read("lines").where(F.col("status") == "quarantined").count()
         return summary.withColumns({name: F.lit(value) for name, value in facts.items()})
 
     return folder.table("report", report)
@@ -92,32 +115,35 @@ def answer_cluster_requests(
 ) -> DataFrame:
     """Cluster the same points once for each request (``run_id``, ``k``, ``z``, ``n_buckets``).
 
-    Each result is stored as soon as it is known, and a later call skips the runs that are stored. Requests with
-    the same ``n_buckets`` share their passes over the points. Invalid ones are listed in ``invalid_runs`` and hold
-    up nothing.
+    Requests with the same ``n_buckets`` share their passes over the points, and are stored as soon as they are known.
+    A later call answers only the runs that are new; it refuses other points, and a stored run with other arguments.
+    Invalid requests are listed in ``invalid_runs`` and hold up nothing.
     """
-    spark = requests.sparkSession
-    folder = JobFolder(spark, output, job="cluster-requests", dimension=dimension)
-    outcome = "run_id long, n_centers int, final_radius double, guesses int, objective double"
-    results = BatchTable(folder, "runs", outcome)
-    refusals = BatchTable(folder, "invalid_runs", "run_id long, k int, z int, n_buckets int")
-
-    valid = F.expr("coalesce(k >= 1 AND z >= 0 AND n_buckets >= 1, false)")
+    spark, rows = requests.sparkSession, rows.select("point_id", "features")
+    folder = JobFolder(spark, output, job="cluster-requests", source=fingerprint(rows), dimension=dimension)
+    request = "run_id long, k int, z int, n_buckets int"
+    outcome = "n_centers int, final_radius double, guesses int, objective double"
+    results = BatchTable(folder, "runs", f"{request}, {outcome}")
+    refusals = BatchTable(folder, "invalid_runs", request)
+
+    arguments, valid = ["n_buckets", "k", "z"], F.expr("coalesce(k >= 1 AND z >= 0 AND n_buckets >= 1, false)")
+    waiting = unanswered(requests, results.read(), arguments).frame.where(valid)
     refusals.replace(max(refusals.batches(), default=-1) + 1, requests.where(~valid))
-    finished, waiting = set(results.batches()), defaultdict(list)
-    for request in requests.where(valid).toLocalIterator():
-        if request.run_id not in finished:
-            waiting[request.n_buckets].append(request)
 
-    def run(n_buckets: int) -> None:
-        outcomes = solve_budgets(rows, {(request.k, request.z) for request in waiting[n_buckets]}, n_buckets, dimension)
-        for request in waiting[n_buckets]:
-            results.append(request.run_id, outcomes[request.k, request.z].withColumn("run_id", F.lit(request.run_id)))
+    def run(settings: Sequence[Row]) -> None:
+        n_buckets = settings[0].n_buckets
+        outcomes = solve_budgets(rows, [(setting.k, setting.z) for setting in settings], n_buckets, dimension)
+        answered = lookup(waiting.where(F.col("n_buckets") == n_buckets), outcomes, ["k", "z"])
+        results.append(min(setting.first_run for setting in settings), answered)
 
+    distinct = waiting.groupBy(*arguments).agg(F.min("run_id").alias("first_run")).orderBy(*arguments)
+    alike = groupby(distinct.toLocalIterator(), lambda setting: setting.n_buckets)
+    groups = (settings for _, same_buckets in alike for settings in batched(same_buckets, _BUDGETS_AT_ONCE))
     with ThreadPoolExecutor(concurrency) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(run), n_buckets) for n_buckets in waiting]:
-            started.result()
-    return results.read()
+        for several in batched(groups, 2 * concurrency):
+            for started in [pool.submit(inheritable_thread_target(spark)(run), settings) for settings in several]:
+                started.result()
+    return results.read().join(requests, "run_id", "semi").drop(*arguments)
 
 
 def label_points(rows: DataFrame, output: str, k: int, z: int, n_buckets: int, dimension: int) -> DataFrame:
@@ -125,11 +151,14 @@ def label_points(rows: DataFrame, output: str, k: int, z: int, n_buckets: int, d
 
     Stores ``quarantine`` (rows with unusable features), ``coreset``, ``centers`` and ``labels``. The labels have
     one subfolder per center under ``is_outlier=false``, and the outliers lie apart under ``is_outlier=true``.
+    A folder that holds the labels of other rows is refused.
     """
     require_budget(k, z)
     require_whole("n_buckets", n_buckets, 1)
     points = valid_points(rows, dimension).select("point_id", "features")
-    folder = JobFolder(rows.sparkSession, output, job="label", k=k, z=z, n_buckets=n_buckets, dimension=dimension)
+    arguments = {"k": k, "z": z, "n_buckets": n_buckets, "dimension": dimension}
+    source = fingerprint(rows.select("point_id", "features"))
+    folder = JobFolder(rows.sparkSession, output, job="label", source=source, **arguments)
     folder.table("quarantine", lambda: rows.where(~is_point(dimension)))
     coreset = _stored_coreset(folder, rows.select("point_id", "features"), k, z, n_buckets, dimension)
     centers = _stored_centers(folder, coreset, k, z, n_buckets, dimension)
@@ -148,10 +177,32 @@ def label_points(rows: DataFrame, output: str, k: int, z: int, n_buckets: int, d
     return folder.table("labels", labels, ["is_outlier", "center_id"])
 
 
-def _stored_points(folder: JobFolder, source: str, dimension: int | None, strict: bool, line_format: str) -> DataFrame:
+def _report_per_input(folder: JobFolder, points: DataFrame, k: int, z: int) -> DataFrame:
+    def shapes() -> DataFrame:
+        return folder.read("lines").groupBy("file_name").agg(
+            F.max(F.array_size("features")).alias("dimension"),
+            F.count("features").alias("n_points"),
+            F.count("reason").alias("n_rejected"),
+        )
+
+    def report() -> DataFrame:
+        inputs = folder.table("inputs", shapes)
+        centers = folder.table("centers", lambda: solve_and_evaluate(points, inputs, k, z, "file_name"))
+        search = ["first_radius", "final_radius", "guesses", "objective"]
+        solved = centers.groupBy("file_name", *search).agg(F.expr("int(count(*)) AS n_centers"))
+        solved = solved.join(inputs, "file_name")
+        arguments = F.lit(k).alias("k"), F.lit(z).alias("z")
+        return solved.select("file_name", "n_points", "n_centers", *search, "dimension", *arguments, "n_rejected")
+
+    return folder.table("report", report)
+
+
+def _stored_points(
+    folder: JobFolder, source: str, dimension: int | None, strict: bool, line_format: str, keys: Sequence[str] = ()
+) -> DataFrame:
     def parse() -> DataFrame:
-        lines = read_lines(folder.spark, source, line_format)
-        return parse_point_lines(lines, dimension or first_dimension(lines))
+        parsed = parse_point_lines(read_lines(folder.spark, source, line_format), dimension)
+        return parsed if dimension else reject_unusual_lengths(parsed, keys)
 
     return sort_lines(folder, parse, ["features"], strict).loaded.withColumnRenamed("line_id", "point_id")
 

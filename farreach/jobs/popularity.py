@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farreach.jobs.loading import sort_lines
+from farreach.jobs.requests import unanswered
 from farreach.limits import require_text, require_whole
-from farreach.lineage import local_table, measure
+from farreach.lineage import checkpoint, local_table, measure
 from farreach.operators.popularity import list_products, product_popularity, product_popularity_two_phase, top_products
 from farreach.operators.purchases import (
     ALL_COUNTRIES,
@@ -20,6 +21,7 @@ from farreach.operators.purchases import (
 from farreach.operators.ranking import with_position
 from farreach.operators.scopes import popularity_by_value
 from farreach.operators.skew import lookup
+from farreach.sources.fingerprint import fingerprint
 from farreach.sources.store import BatchTable, JobFolder
 from farreach.sources.text import parse_invoice_lines, read_lines
 
@@ -44,30 +46,41 @@ def report_popularity(
     """Report the ``top`` most popular products of a purchase log in one ``country`` (or ``all``).
 
     With ``top=0`` every product is listed by id, after checking that counting the stored pairs and counting
-    distinct customers on the lines agree. ``partitions`` is the most parts that the pair table is kept in; it
-    never changes the report.
+    distinct customers on the lines agree. ``partitions`` raises the number of parts of the pair table above the
+    session's number of shuffle partitions; it never lowers it, and never changes the report.
     """
     require_text("source", source)
     require_whole("partitions", partitions, 1)
     require_whole("top", top, 0)
     require_text("country", country)
     folder = JobFolder(spark, output, job="popularity", source=source, top=top, country=country.lower())
-    lines = sort_lines(
-        folder,
-        lambda: parse_invoice_lines(read_lines(spark, source, line_format, numbered=False)),
-        [*PAIR, "quantity", "country"],
-        strict,
-    )
+    written: dict[str, Observation] = {}
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        return rows.observe(written.setdefault(name, Observation()), F.count("*").alias("rows"))
+
+    def parse() -> DataFrame:
+        return counted("lines", parse_invoice_lines(read_lines(spark, source, line_format, numbered=False)))
+
+    def distinct_pairs() -> DataFrame:
+        distinct = product_customer_pairs(purchases)
+        is_finer = partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return counted("pairs", distinct.repartition(partitions, *PAIR) if is_finer else distinct)
+
+    lines = sort_lines(folder, parse, [*PAIR, "quantity", "country"], strict)
     purchases = filter_country(filter_purchases(lines.loaded), country)
-    pairs = folder.table("pairs", lambda: product_customer_pairs(purchases).coalesce(partitions))
+    pairs = folder.table("pairs", distinct_pairs)
 
     def counts() -> DataFrame:
-        return local_table(spark, [(folder.read("lines").count(), pairs.count())], "n_lines long, n_pairs long")
+        # Only a table that an earlier run wrote has to be counted again.
+        names = "lines", "pairs"
+        sizes = [written[name].get["rows"] if name in written else folder.read(name).count() for name in names]
+        return local_table(spark, [sizes], "n_lines long, n_pairs long")
 
     def products() -> DataFrame:
-        popularity = product_popularity_two_phase(pairs)
         if top:
-            return top_products(popularity, top)
+            return top_products(product_popularity_two_phase(pairs), top)
+        popularity = checkpoint(product_popularity_two_phase(pairs))
         require_same_counts(popularity, product_popularity(purchases))
         return list_products(popularity)
 
@@ -85,10 +98,18 @@ def answer_popularity_requests(requests: DataFrame, lines: DataFrame, output: st
     """Answer every request (``run_id``, ``n_partitions``, ``top_h``, ``country``) from one pass over the lines.
 
     The results are stored by run. A request that is ``invalid``, or ``empty`` for lack of purchases, gets one
-    row with that ``status`` and does not hold up the others.
+    row with that ``status`` and does not hold up the others. A later call answers only the runs that are new; it
+    refuses other lines, and a stored run with other arguments.
     """
-    folder = JobFolder(requests.sparkSession, output, job="popularity-requests")
-    return folder.table("results", lambda: _answers(requests, lines), ["run_id"])
+    source = fingerprint(lines.select(*PAIR, "quantity", "country"))
+    folder = JobFolder(requests.sparkSession, output, job="popularity-requests", source=source)
+    answer = "run_id long, list_position long, status string, product_id string, popularity long"
+    results = BatchTable(folder, "results", f"{answer}, n_partitions int, top_h int, country string")
+    arguments = ["n_partitions", "top_h", "country"]
+    waiting = unanswered(requests, results.read().where("list_position <= 1"), arguments)
+    if waiting.rows:
+        results.append(len(results.batches()), lookup(_answers(waiting.frame, lines), waiting, ["run_id"]), ["run_id"])
+    return results.read().join(requests, "run_id", "semi").drop(*arguments)
 
 
 def _answers(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -112,10 +133,26 @@ def _answers(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
     answered = listed.where(F.col("list_position") == 1).select("run_id")
-    unanswered = lookup(requests, runs.derived(answered), ["run_id"], "anti").selectExpr(
+    unlisted = lookup(requests, runs.derived(answered), ["run_id"], "anti").selectExpr(
         "run_id", "0L AS list_position", "if(valid, 'empty', 'invalid') AS status"
     )
-    return listed.unionByName(unanswered, allowMissingColumns=True)
+    return listed.unionByName(unlisted, allowMissingColumns=True)
+
+
+def new_pairs(bought: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``bought``, one per pair, that are not ``stored``.
+
+    The stored pairs are filtered where they lie, by the delivery's pairs or else its customers, if either fit a
+    broadcast.
+    """
+    delivery, stored = measure(bought), stored.select(*PAIR_BY_CUSTOMER)
+    if delivery.fits_broadcast:
+        known = delivery.derived(lookup(stored, delivery, PAIR_BY_CUSTOMER, "semi"))
+        return lookup(delivery.frame, known, PAIR_BY_CUSTOMER, "anti")
+    customers = measure(delivery.frame.select("customer_id").distinct())
+    if customers.fits_broadcast:
+        stored = lookup(stored, customers, ["customer_id"], "semi")
+    return delivery.frame.join(stored.hint("merge"), PAIR_BY_CUSTOMER, "anti")
 
 
 class IncrementalPopularity:
@@ -140,7 +177,7 @@ class IncrementalPopularity:
         if self.popularity.has_finished(batch, begun_in=self.pairs):
             return
         bought = filter_purchases(lines).groupBy(*PAIR_BY_CUSTOMER).agg(F.min("loaded_on").alias("gained_on"))
-        self.pairs.append(batch, bought.join(self.pairs.read(before=batch).hint("merge"), PAIR_BY_CUSTOMER, "anti"))
+        self.pairs.append(batch, new_pairs(bought, self.pairs.read(before=batch)))
         gains = (
             self.pairs.read_batch(batch)
             .groupBy("product_id")

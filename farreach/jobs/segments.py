@@ -10,6 +10,7 @@ from farreach.operators.objective import is_outlier
 from farreach.operators.popularity import product_popularity, top_products
 from farreach.operators.purchases import PAIR
 from farreach.operators.skew import lookup
+from farreach.sources.fingerprint import fingerprint
 from farreach.sources.store import JobFolder
 
 ACTIVITY = ["product_id", "transaction_id"]
@@ -22,7 +23,10 @@ def customer_activity(purchases: DataFrame) -> DataFrame:
 
 
 def segment_customers(purchases: DataFrame, output: str, k: int, z: int, n_buckets: int) -> DataFrame:
-    """Cluster customers by activity and store each one's ``segment`` and ``is_outlier`` flag."""
+    """Cluster customers by activity and store each one's ``segment`` and ``is_outlier`` flag.
+
+    A folder that holds the segments of other purchases is refused.
+    """
 
     def build() -> DataFrame:
         customers = checkpoint(customer_activity(purchases))
@@ -34,7 +38,8 @@ def segment_customers(purchases: DataFrame, output: str, k: int, z: int, n_bucke
             is_outlier(assigned, z).alias("is_outlier"),
         )
 
-    folder = JobFolder(purchases.sparkSession, output, job="segments", k=k, z=z, n_buckets=n_buckets)
+    source = fingerprint(purchases.select("customer_id", *ACTIVITY))
+    folder = JobFolder(purchases.sparkSession, output, job="segments", source=source, k=k, z=z, n_buckets=n_buckets)
     return folder.table("segments", build)
 
 

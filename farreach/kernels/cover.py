@@ -5,12 +5,15 @@ summaries follow Ceccarello, Pietracaprina and Pucci (2019).
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from farreach.kernels.geometry import distance_matrix, distances, least_positive, total_weight
+from farreach.kernels.kdtree import CenterTree
 from farreach.kernels.neighbours import ball_sums
+from farreach.kernels.traversal import traverse
 
 
 class Cover(NamedTuple):
@@ -37,13 +40,21 @@ def cover_by_matrix(matrix: np.ndarray, weight: np.ndarray, k: int, ball_radius:
     )
 
 
-def cover_by_tree(points: np.ndarray, weight: np.ndarray, k: int, ball_radius: float, cover_radius: float) -> Cover:
-    """The same cover, in memory that is linear in the points."""
+def cover_by_tree(
+    points: np.ndarray,
+    weight: np.ndarray,
+    k: int,
+    ball_radius: float,
+    cover_radius: float,
+    candidates: np.ndarray | None = None,
+) -> Cover:
+    """The same cover, in memory that is linear in the points. Centers may be rows of other ``candidates``."""
+    candidates = points if candidates is None else candidates
     return _cover_greedily(
         weight,
         k,
-        lambda rows: ball_sums(points, points[rows], weight[rows], ball_radius),
-        lambda center, rows: distances(points[rows], points[center]) <= cover_radius,
+        lambda rows: ball_sums(candidates, points[rows], weight[rows], ball_radius),
+        lambda center, rows: distances(points[rows], candidates[center]) <= cover_radius,
     )
 
 
@@ -54,21 +65,31 @@ def first_guess(matrix: np.ndarray) -> float:
     return float(matrix[~np.eye(len(matrix), dtype=bool)].min()) / 2
 
 
-def cover_by_doubling(group: dict, k: int, z: int, alpha: float) -> dict:
-    """The cover at the first radius guess that leaves at most ``z`` of the weight out."""
-    weight, total = group["weight"], total_weight(group["weight"])
-    matrix = distance_matrix(group["features"], group["features"])
-    first = first_guess(matrix[: k + z + 1, : k + z + 1])
+def cover_by_doubling(group: dict, k: int, z: int, alpha: float, matrix_rows: float = np.inf) -> dict:
+    """The cover at the first radius guess that leaves at most ``z`` of the weight out.
+
+    A group of more than ``matrix_rows`` is solved with search trees, to the same result.
+    """
+    features, weight, total = group["features"], group["weight"], total_weight(group["weight"])
     ball, reach = radius_factors(alpha)
+    if len(features) <= matrix_rows:
+        matrix = distance_matrix(features, features)
+        first, least_gap = first_guess(matrix[: k + z + 1, : k + z + 1]), partial(least_positive, matrix)
+        cover_at, hopeless = partial(cover_by_matrix, matrix), 0.0
+    else:
+        first, least_gap = _least_distance(features[: k + z + 1]) / 2, partial(_least_positive_distance, features)
+        # Trees are slow enough to make it worth skipping the guesses whose covers are provably too narrow.
+        cover_at, hopeless = partial(cover_by_tree, features), spread_bound(features[weight > 0], k, z) * (1 - 1e-9)
     attempts = (
-        (guesses, radius, cover_by_matrix(matrix, weight, k, ball * radius, reach * radius))
-        for guesses, radius in enumerate(_guesses(matrix, first), start=1)
+        (guesses, radius, cover_at(weight, k, ball * radius, reach * radius))
+        for guesses, radius in enumerate(_guesses(first, least_gap), start=1)
+        if reach * radius >= hopeless
     )
     guesses, radius, cover = next(attempt for attempt in attempts if total - sum(attempt[-1].covered) <= z)
     return {
         "center_id": np.arange(len(cover.centers)),
         "point_id": group["point_id"][cover.centers],
-        "features": group["features"][cover.centers],
+        "features": features[cover.centers],
         "covered_weight": np.array(cover.covered, dtype=np.int64),
         "first_radius": first,
         "final_radius": radius,
@@ -77,10 +98,29 @@ def cover_by_doubling(group: dict, k: int, z: int, alpha: float) -> dict:
     }
 
 
-def _guesses(matrix: np.ndarray, radius: float) -> Iterator[float]:
+def spread_bound(features: np.ndarray, k: int, z: int) -> float:
+    """A lower bound on the objective: two of the first ``k + z + 1`` farthest-first picks share a center."""
+    gaps = traverse(features, k + z + 1)[1] if len(features) > k + z else ()
+    return gaps[-1] / 2 if len(gaps) > k + z else 0.0
+
+
+def _guesses(radius: float, least_gap: Callable[[], float]) -> Iterator[float]:
     while True:
         yield radius
-        radius = 2 * radius or least_positive(matrix) / 2
+        radius = 2 * radius or least_gap() / 2
+
+
+def _neighbour_distances(features: np.ndarray) -> np.ndarray:
+    rows = np.arange(len(features))
+    return CenterTree(rows, features).nearest(features, excluded=rows)[1]
+
+
+def _least_distance(features: np.ndarray) -> float:
+    return float(_neighbour_distances(features).min()) if len(features) > 1 else 0.0
+
+
+def _least_positive_distance(features: np.ndarray) -> float:
+    return least_positive(_neighbour_distances(np.unique(features + 0.0, axis=0)))
 
 
 def _cover_greedily(

@@ -19,6 +19,7 @@ class Limits:
         broadcast_bytes: largest measured table that is sent to every executor.
         task_rows: most rows of one group that a task takes for work that is linear in them.
         solver_rows: most rows of one group that a task takes for work that is quadratic in them.
+        tree_rows: most rows of one group that a task solves with search trees instead of a distance matrix.
         tile_rows: most rows per side of one key in a join whose output is the product of its sides.
         top_rows: longest top-n list that is selected per partition instead of by a distributed sort.
         inline_terms: most center coordinates that are compiled into one expression. Much longer
@@ -28,6 +29,7 @@ class Limits:
     broadcast_bytes: int = 64 << 20
     task_rows: int = 1_000_000
     solver_rows: int = 4096
+    tree_rows: int = 32_768
     tile_rows: int = 2048
     top_rows: int = 1000
     inline_terms: int = 64

@@ -8,20 +8,25 @@ import math
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farreach.kernels.cover import cover_by_doubling, radius_factors
 from farreach.kernels.fit import LEAST_SUMMARY, fit_summary
+from farreach.kernels.geometry import distance_matrix
 from farreach.limits import Limits, require_budget, require_non_negative
-from farreach.lineage import checkpoint, measure
+from farreach.lineage import checkpoint, loop_stores, measure
 from farreach.operators.cover import greedy_cover_by_group
-from farreach.operators.grouped import apply_per_group
+from farreach.operators.grouped import apply_per_group, to_numpy
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import largest_distances, objective
 from farreach.operators.pairs import initial_radius
 from farreach.operators.points import bucketize, in_groups, merge_positions, split_by_size, valid_points, weighted
-from farreach.operators.skew import lookup
+from farreach.operators.skew import lookup, spread
 from farreach.operators.traversal import summarize, traversals, weighted_coreset
 
 # The slack that makes up for coreset points standing in for their neighbours: balls of 5r, covers of 11r.
@@ -49,8 +54,9 @@ def kcenter_outliers_by_group(
     require_budget(k, z)
     require_non_negative("alpha", alpha)
     points = weighted(points).select(*keys, "point_id", "features", "weight")
-    ordinary, crowded = split_by_size(points, dimension, keys, Limits.of(points).solver_rows)
-    step = partial(cover_by_doubling, k=k, z=z, alpha=alpha)
+    limits = Limits.of(points)
+    ordinary, crowded = split_by_size(points, dimension, keys, limits.tree_rows)
+    step = partial(cover_by_doubling, k=k, z=z, alpha=alpha, matrix_rows=limits.solver_rows)
     centers = apply_per_group(ordinary, keys, step, _CENTERS, ["point_id"])
     if crowded is None:
         return centers
@@ -59,6 +65,27 @@ def kcenter_outliers_by_group(
     return centers.unionByName(solved.select(*centers.columns))
 
 
+def solve_and_evaluate(points: DataFrame, shapes: DataFrame, k: int, z: int, key: str) -> DataFrame:
+    """``kcenter_outliers_by_group`` for groups of differing dimensions, with the ``objective`` that drops ties.
+
+    The ``points`` must be valid, and ``shapes`` has each ``key`` with its ``dimension`` and ``n_points``. The task that
+    solves a group also evaluates it, so all but the largest groups are read once.
+    """
+    require_budget(k, z)
+    points, limits = points.select(key, "point_id", "features"), Limits.of(points)
+    crowded = measure(shapes.where(F.col("n_points") > limits.tree_rows), dimensions=F.collect_set("dimension"))
+    schema = StructType([points.schema[key], *StructType.fromDDL(f"{_CENTERS}, objective double")])
+    step = partial(_solve_group, key=key, k=k, z=z, matrix_rows=limits.solver_rows, schema=to_arrow_schema(schema))
+    ordinary = lookup(points, crowded, [key], "anti") if crowded.rows else points
+    solved = spread(ordinary, [key]).groupBy(key).applyInArrow(lambda group: step(group), schema)
+    for dimension in crowded.figures["dimensions"]:
+        own = lookup(points, crowded.derived(crowded.frame.where(F.col("dimension") == dimension)), [key], "semi")
+        centers = checkpoint(kcenter_outliers_by_group(own, k, z, dimension, [key]))
+        quality = objective(nearest_center(own, centers, dimension, [key]), z, [key], drop_ties=True)
+        solved = solved.unionByName(centers.join(quality.drop("n_dropped"), key))
+    return solved
+
+
 def kcenter_outliers(
     points: DataFrame, k: int, z: int, n_buckets: int, dimension: int, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -76,10 +103,10 @@ def solve_coreset(
     coreset: DataFrame, k: int, z: int, n_buckets: int, dimension: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The second stage of ``kcenter_outliers``. The picks count as ordered by bucket, and then as picked."""
-    size = k + z + 1
+    size, limits = k + z + 1, Limits.of(coreset)
     coreset = coreset.select(*keys, "bucket", "pick", "point_id", "features", "weight")
-    if n_buckets * size <= Limits.of(coreset).solver_rows:
-        step = partial(cover_by_doubling, k=k, z=z, alpha=CORESET_ALPHA)
+    if n_buckets * size <= limits.tree_rows:
+        step = partial(cover_by_doubling, k=k, z=z, alpha=CORESET_ALPHA, matrix_rows=limits.solver_rows)
         return apply_per_group(coreset, keys, step, _CENTERS, ["bucket", "pick"])
 
     place = F.col("bucket").cast("long") * size + F.col("pick")
@@ -107,10 +134,8 @@ def kcenter_summary(
     return summary.select(*keys, "n_points", "n_centers", "first_radius", "final_radius", "guesses", "objective")
 
 
-def solve_budgets(
-    rows: DataFrame, budgets: Collection[tuple[int, int]], n_buckets: int, dimension: int
-) -> dict[tuple[int, int], DataFrame]:
-    """For each ``(k, z)``, a row with the ``n_centers``, radius guesses and ``objective`` of ``kcenter_outliers``.
+def solve_budgets(rows: DataFrame, budgets: Collection[tuple[int, int]], n_buckets: int, dimension: int) -> DataFrame:
+    """Each ``k`` and ``z`` with the ``n_centers``, radius guesses and ``objective`` of ``kcenter_outliers``.
 
     All budgets share one shuffle for their coresets and one pass for their objectives.
     """
@@ -125,11 +150,25 @@ def solve_budgets(
     depth = max(z for _, z in budgets) + 1
     tails = checkpoint(largest_distances(valid_points(rows, dimension), centers, depth, dimension, "plan"))
 
-    def outcome(plan: int, z: int) -> DataFrame:
+    def outcome(plan: int, k: int, z: int) -> DataFrame:
         own = F.col("plan") == plan
-        return lookup(_search_figures(centers.where(own), ()), objective(tails.where(own), z), (), "left")
+        figures = lookup(_search_figures(centers.where(own), ()), objective(tails.where(own), z), (), "left")
+        return figures.withColumns({"k": F.lit(k), "z": F.lit(z)})
+
+    return reduce(DataFrame.unionByName, [outcome(plan, *budget) for plan, budget in numbered.items()])
+
 
-    return {(k, z): outcome(plan, z) for plan, (k, z) in numbered.items()}
+def _solve_group(group: pa.Table, key: str, k: int, z: int, matrix_rows: int, schema: pa.Schema) -> pa.Table:
+    group = group.sort_by("point_id")
+    points = {name: to_numpy(group[name]) for name in ("point_id", "features")}
+    with np.errstate(over="ignore"):
+        solved = cover_by_doubling(points | {"weight": np.ones(len(group), np.int64)}, k, z, 0.0, matrix_rows)
+        served = np.sort(distance_matrix(points["features"], solved["features"]).min(axis=1))
+    kept = served[served < served[-z:][0]] if z else served
+    columns = solved | {key: group[key][0].as_py(), "objective": kept[-1] if len(kept) else None}
+    size = len(solved["center_id"])
+    listed = {name: value.tolist() if np.ndim(value) else [value] * size for name, value in columns.items()}
+    return pa.table(listed, schema)
 
 
 def _search_figures(centers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,7 +177,7 @@ def _search_figures(centers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _solve_by_joins(points: DataFrame, k: int, z: int, dimension: int, keys: list[str], alpha: float) -> DataFrame:
     """Guesses do not depend on each other, so several are covered at once and the first feasible one is kept."""
-    positions = checkpoint(merge_positions(points, dimension, keys))
+    positions, stores = checkpoint(merge_positions(points, dimension, keys)), loop_stores()
     pending, solved = measure(_radius_ladders(points, positions, k, z, dimension, keys, alpha)), []
     while pending.rows:
         doublings = F.explode(F.sequence("_next", F.col("_next") + (_GUESSES_PER_PASS - 1)))
@@ -158,7 +197,7 @@ def _solve_by_joins(points: DataFrame, k: int, z: int, dimension: int, keys: lis
         accepted = feasible.where(F.col("guesses") == F.col("_earliest")).join(guesses, attempt)
         solved.append(checkpoint(accepted.withColumnRenamed("newly_covered", "covered_weight")))
         remaining = pending.frame.dropna(subset="_bound").join(solved[-1], keys, "anti")
-        pending = measure(remaining.withColumn("_next", F.col("_next") + _GUESSES_PER_PASS))
+        pending = measure(remaining.withColumn("_next", F.col("_next") + _GUESSES_PER_PASS), next(stores))
     return reduce(DataFrame.unionByName, solved)
 
 

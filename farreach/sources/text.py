@@ -4,7 +4,9 @@ Raw text is handled as a table of ``line_id``, ``file_name`` and ``line``. The p
 ``reason``, which is null for a good line, so that callers can fail on, skip or quarantine the bad ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farreach.functions.columns import evaluated_once
@@ -29,6 +31,8 @@ INVOICE_FIELDS = (
     "country",
 )
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_lines(spark: SparkSession, path: str, line_format: str = "text", numbered: bool = True) -> DataFrame:
     """The lines of a text file or folder, or of an archive that holds them as a ``parquet`` table.
@@ -42,27 +46,7 @@ def read_lines(spark: SparkSession, path: str, line_format: str = "text", number
     if line_format == "parquet":
         return spark.read.schema(LINES).parquet(path)
     text = spark.read.text(path)
-    if not numbered:
-        return _unnumbered(text)
-
-    lines = checkpoint(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            "_metadata.file_name",
-            F.col("value").alias("line"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-        )
-    )
-    split, namesakes = ["file_path", "file_block_start"], Window.partitionBy("file_name")
-    splits = lines.groupBy(*split, "file_name").agg(F.count("*").alias("_lines"), F.max("line_id").alias("_last"))
-    is_unique = F.min("file_path").over(namesakes) == F.max("file_path").over(namesakes)
-    splits = splits.select(
-        *split,
-        (F.sum("_lines").over(Window.orderBy(*split)) - 1 - F.col("_last")).alias("_shift"),
-        F.when(is_unique, F.col("file_name")).otherwise(F.col("file_path")).alias("_name"),
-    )
-    return lookup(lines, splits, split).selectExpr("line_id + _shift AS line_id", "_name AS file_name", "line")
+    return _in_reading_order(_with_splits(text), "line_id") if numbered else _unnumbered(text)
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -97,15 +81,17 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
 def parse_point_lines(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     """Add ``features`` and a ``reason``. With a ``dimension``, lines of any other length are bad too."""
     reason = F.when(F.trim("line") == "", "blank").when(~is_finite_vector(), "bad_number")
-    if dimension is not None:
-        reason = reason.when(F.array_size("features") != dimension, "wrong_dimension")
-    return lines.withColumn("features", evaluated_once(number_list(F.col("line")))).withColumn("reason", reason)
+    parsed = lines.withColumn("features", evaluated_once(number_list(F.col("line")))).withColumn("reason", reason)
+    return parsed if dimension is None else _reject_other_lengths(parsed, F.lit(dimension))
 
 
-def first_dimension(lines: DataFrame) -> int | None:
-    """The dimension of the first readable point, or None if there is none."""
-    readable = parse_point_lines(lines).where(F.col("reason").isNull())
-    return readable.agg(F.min_by(F.array_size("features"), "line_id")).first()[0]
+def reject_unusual_lengths(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Give a ``reason`` to the vectors that lack the most common length of their group; the earliest wins ties."""
+    parsed = checkpoint(parsed)
+    lengths = parsed.where(F.col("reason").isNull()).groupBy(*keys, F.array_size("features").alias("_dimension"))
+    lengths = lengths.agg(F.struct(-F.count("*"), F.min("line_id")).alias("order"))
+    usual = lengths.groupBy(*keys).agg(F.min_by("_dimension", "order").alias("_dimension"))
+    return _reject_other_lengths(lookup(parsed, usual, keys, "left"), F.col("_dimension")).drop("_dimension")
 
 
 def number_points(good_lines: DataFrame) -> DataFrame:
@@ -121,12 +107,15 @@ def read_transactions(spark: SparkSession, path: str, on_error: str = "raise") -
 def read_points(spark: SparkSession, path: str, dimension: int | None = None, on_error: str = "raise") -> DataFrame:
     """Point files as ``point_id`` and ``features``, in reading order.
 
-    The dimension defaults to that of the first point. A bad or ragged line fails the read, or is skipped with
-    ``on_error="drop"``.
+    The dimension defaults to the most common one, the lowest of equals. A bad or ragged line fails the read, or is
+    skipped with ``on_error="drop"``. Only the parsed points are checkpointed, and none is shuffled.
     """
-    lines = read_lines(spark, path)
-    parsed = parse_point_lines(lines, dimension or first_dimension(lines))
-    return number_points(_good_lines(parsed, on_error).select("line_id", "features")).select("point_id", "features")
+    lines = _with_splits(spark.read.text(path))
+    if dimension is None:
+        readable = parse_point_lines(lines).where(F.col("reason").isNull())
+        dimension = readable.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0]
+    points = _good_lines(parse_point_lines(lines, dimension), on_error).drop("line", "reason")
+    return _in_reading_order(points, "point_id").drop("file_name")
 
 
 def audit_point_files(lines: DataFrame) -> DataFrame:
@@ -158,6 +147,31 @@ def audit_point_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _reject_other_lengths(parsed: DataFrame, dimension: Column) -> DataFrame:
+    ragged = F.when(F.array_size("features") != dimension, "wrong_dimension")
+    return parsed.withColumn("reason", F.coalesce("reason", ragged))
+
+
+def _with_splits(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_name", F.col("value").alias("line"), *(f"_metadata.{name}" for name in _SPLIT))
+
+
+def _in_reading_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that still lie in their file splits, from the count of each split. The window has a row per split."""
+    rows = checkpoint(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+    namesakes = Window.partitionBy("file_name")
+    splits = rows.groupBy(*_SPLIT, "file_name").agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    is_unique = F.min("file_path").over(namesakes) == F.max("file_path").over(namesakes)
+    splits = splits.select(
+        *_SPLIT,
+        (F.sum("_rows").over(Window.orderBy(*_SPLIT)) - 1 - F.col("_last")).alias("_shift"),
+        F.when(is_unique, F.col("file_name")).otherwise(F.col("file_path")).alias("_name"),
+    )
+    final = {name: F.col(name) + F.col("_shift"), "file_name": F.col("_name")}
+    placed = lookup(rows, splits, _SPLIT).withColumns(final)
+    return placed.drop(*_SPLIT, "_shift", "_name")
+
+
 def _unnumbered(text: DataFrame) -> DataFrame:
     return text.select(F.lit(None).cast("long").alias("line_id"), "_metadata.file_name", F.col("value").alias("line"))
 

@@ -1,9 +1,6 @@
-import os
-from pathlib import Path
-
 import pytest
 
-from tests.support.data import TIGHT_LIMITS, Data, limits, local_session
+from tests.support.data import TIGHT_LIMITS, Data, limits, local_session, sample_folder
 from tests.support.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support.rows")
@@ -26,7 +23,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Data(sample_folder())
 
 
 @pytest.fixture(scope="session")

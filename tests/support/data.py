@@ -1,5 +1,6 @@
 """The test session and its temporary settings, a data folder as DuckDB sees it, text files and staged failures."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,7 +17,14 @@ from farreach.sources.tables import SCHEMAS, table_path
 from tests.support.brute import Point
 
 # Limits so low that a few hundred rows take the routes meant for billions.
-TIGHT_LIMITS = {"broadcast_bytes": 4000, "task_rows": 100, "solver_rows": 100, "tile_rows": 16, "top_rows": 20}
+TIGHT_LIMITS = {
+    "broadcast_bytes": 4000,
+    "task_rows": 100,
+    "solver_rows": 50,
+    "tree_rows": 100,
+    "tile_rows": 16,
+    "top_rows": 20,
+}
 
 
 def local_session() -> SparkSession:
@@ -34,6 +42,13 @@ def local_session() -> SparkSession:
     )
 
 
+def sample_folder() -> Path:
+    """Where the sample tables lie."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("this test reads the sample tables: set TEST_DATA_DIR to the folder that holds sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
 class Data:
     def __init__(self, folder: Path | str):
         self.folder, self.duckdb = str(folder), duckdb.connect()

@@ -7,10 +7,11 @@ import pytest
 
 from farreach.jobs import kcenter, loading, popularity
 from farreach.jobs.coresets import MonthlyCoresets
+from farreach.jobs.segments import segment_customers
 from farreach.lineage import local_table
 from farreach.sources import store
 from farreach.sources.store import BatchTable, JobFolder
-from tests.support.data import stopped_before, text_folder
+from tests.support.data import limits, stopped_before, text_folder
 from tests.support.rows import dated_points, point_table, rows_of
 
 LOG = "T,9,,1,,,1,Here\nT,9,,1,,,01,here\nT,9,,2,,,2,There\nT,10,,1,,,2,HERE\nT,10,,-1,,,3,Here\nid,product,name\n"
@@ -55,7 +56,7 @@ def test_labelling_resumes_from_the_stored_coreset(spark, output):
 
 
 def test_finished_requests_are_skipped_and_invalid_ones_listed(spark, output):
-    runs, rows = [(1, 1, 0, 1), (2, 2, 0, 1), (3, 0, 0, 1)], point_table(spark, [0, 1, 99])
+    runs, rows = [(1, 1, 0, 1), (2, 2, 0, 2), (3, 0, 0, 1)], point_table(spark, [0, 1, 99])
     requests = local_table(spark, runs, "run_id long, k int, z int, n_buckets int")
     with stopped_before("runs/batch=2"):
         kcenter.answer_cluster_requests(requests, rows, output, dimension=1)
@@ -66,6 +67,71 @@ def test_finished_requests_are_skipped_and_invalid_ones_listed(spark, output):
     assert rows_of(spark.read.parquet(f"{output}/invalid_runs/batch=1")) == runs[2:]
 
 
+def test_added_cluster_requests_are_answered_and_changed_ones_refused(spark, output):
+    def answer(*runs):
+        requests = local_table(spark, runs, "run_id long, k int, z int, n_buckets int")
+        return kcenter.answer_cluster_requests(requests, point_table(spark, [0, 1, 99]), output, dimension=1)
+
+    answer((1, 1, 0, 1))
+    assert rows_of(answer((1, 1, 0, 1), (2, 2, 0, 1), (3, 2, 0, 1)), "run_id", "objective") == [(1, 99), (2, 1), (3, 1)]
+    with pytest.raises(ValueError, match="run 1 was answered for other arguments"):
+        answer((1, 12, 0, 1))
+
+
+def test_added_popularity_requests_are_answered_and_changed_ones_refused(spark, output):
+    def answer(*runs, customer=1):
+        requests = local_table(spark, runs, "run_id long, n_partitions int, top_h int, country string")
+        schema = "product_id string, customer_id long, quantity int, country string"
+        lines = local_table(spark, [("a", customer, 1, "X")], schema)
+        return rows_of(popularity.answer_popularity_requests(requests, lines, output), "run_id", "status")
+
+    assert answer((1, 1, 5, "x"), (3, None, 5, "x")) == [(1, "ok"), (3, "invalid")]
+    first = files_in(output)
+    assert answer((1, 1, 5, "x"), (2, 1, 0, "y"), (3, None, 5, "x")) == [(1, "ok"), (2, "empty"), (3, "invalid")]
+    assert first.items() < files_in(output).items()
+    with pytest.raises(ValueError, match="run 3 was answered for other arguments"):
+        answer((3, 1, 5, "x"))
+    with pytest.raises(ValueError, match="choose another folder"):
+        answer((1, 1, 5, "x"), customer=2)
+
+
+def test_labels_and_segments_of_another_table_are_not_returned(spark, output):
+    def label(*positions):
+        return kcenter.label_points(point_table(spark, positions), f"{output}/labels", 1, 0, 1, dimension=1)
+
+    def segment(*customers):
+        bought = [(customer, "a", "T") for customer in customers]
+        purchases = local_table(spark, bought, "customer_id long, product_id string, transaction_id string")
+        return segment_customers(purchases, f"{output}/segments", 1, 0, 1)
+
+    for job in (label, segment):
+        assert rows_of(job(1, 2)) == rows_of(job(1, 2))
+        with pytest.raises(ValueError, match="choose another folder"):
+            job(1, 3)
+
+
+def test_the_most_common_length_is_the_dimension_of_a_file_or_a_folder(spark, tmp_path, output):
+    source = text_folder(tmp_path, a="7\n0,0,0\n1,0,0\n9,9,9\n", b="0,0\n3,4\n", c="x,y\n")
+    each = kcenter.cluster_each_file(spark, source, f"{output}/each", k=1, z=0)
+    expected = [("a", 3, 3, 1, 243**0.5), ("b", 2, 2, 0, 5.0)]
+    columns = "file_name", "dimension", "n_points", "n_rejected", "objective"
+    assert rows_of(each, *columns) == expected
+    assert rows_of(spark.read.parquet(f"{output}/each/lines/status=quarantined"), "line") == [("7",), ("x,y",)]
+    with limits(spark, tree_rows=2):
+        assert rows_of(kcenter.cluster_each_file(spark, source, f"{output}/large", k=1, z=0), *columns) == expected
+    together = kcenter.cluster_all_files(spark, source, f"{output}/all", k=1, z=0, n_buckets=1)
+    assert rows_of(together, "dimension", "n_points", "n_rejected") == [(3, 3, 4)]
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_pairs(spark, capsys):
+    stored = spark.range(1000).selectExpr("id AS customer_id", "string(id % 7) AS product_id")
+    delivery = local_table(spark, [(1, "1"), (1, "2")], "customer_id long, product_id string")
+    fresh = popularity.new_pairs(delivery, stored)
+    fresh.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(fresh) == [(1, "2")]
+
+
 def test_a_delivery_counts_once_whether_it_is_replayed_or_broken_off(spark, output):
     schema = "product_id string, customer_id long, quantity int, loaded_on date"
     first, second = date(2024, 1, 1), date(2024, 5, 1)

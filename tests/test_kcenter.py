@@ -72,10 +72,11 @@ def test_the_greedy_cover_is_the_same_in_one_task_and_in_passes(spark, dimension
     assert found == [(index, center.id, center.weight, left[index]) for index, center in enumerate(expected)]
 
 
-def test_a_coreset_too_large_for_a_distance_matrix_gives_the_same_centers(spark):
+@pytest.mark.parametrize("tree_rows", [20, 1000])
+def test_a_coreset_too_large_for_a_distance_matrix_gives_the_same_centers(spark, tree_rows):
     positions = clumps(300, dimension=2)
     centers, *search = brute.solve_over_coresets(brute.numbered(positions), k=2, z=9, n_buckets=5)
-    with limits(spark, solver_rows=20):
+    with limits(spark, solver_rows=20, tree_rows=tree_rows):
         found = kcenter.kcenter_outliers(point_table(spark, positions), k=2, z=9, n_buckets=5, dimension=2)
         assert_same_rows(found.select(*SEARCH), [(center.id, *search) for center in centers])
 

@@ -99,3 +99,11 @@ def test_a_streamed_summary_stays_small_and_good_for_any_chunking(cloud, k, z, c
 def test_weights_beyond_a_bigint_are_refused():
     with pytest.raises(OverflowError):
         geometry.total_weight(np.array([2**62, 2**62]))
+
+
+@repeatable
+@given(clouds(120), st.integers(1, 4), st.integers(0, 6), st.sampled_from([0.0, 2.0]))
+def test_doubling_with_trees_equals_doubling_with_a_matrix(cloud, k, z, alpha):
+    group = {"point_id": np.arange(len(cloud)), "features": cloud, "weight": np.arange(len(cloud)) % 3}
+    by_matrix, by_trees = (cover.cover_by_doubling(group, k, z, alpha, rows) for rows in (len(cloud), 0))
+    assert all(np.array_equal(by_matrix[name], by_trees[name]) for name in by_matrix)

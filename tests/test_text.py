@@ -53,6 +53,13 @@ def test_lines_keep_their_order_however_the_files_are_split(spark, tmp_path):
     assert lines == [(number, name, str(number)) for name, own in numbers.items() for number in own]
 
 
+def test_points_are_numbered_without_gaps_whatever_their_first_line(spark, tmp_path):
+    files = {name: "7\n" + "".join(f"{first + n},0\nbad\n" for n in range(90)) for name, first in (("a", 0), ("b", 90))}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1}):
+        points = text.read_points(spark, text_folder(tmp_path, **files), on_error="drop")
+    assert rows_of(points) == [(number, [number, 0]) for number in range(180)]
+
+
 def test_files_of_the_same_name_are_kept_apart(spark, tmp_path):
     for day in ("monday", "tuesday"):
         (tmp_path / day).mkdir()
