@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from farreach.kernels.cover import cover_by_matrix
+from farreach.kernels.cover import cover_by_matrix, spread_bound
 from farreach.kernels.geometry import distance_matrix, least_positive, totals_by
 from farreach.kernels.traversal import traverse
 
@@ -15,6 +15,7 @@ LEAST_SUMMARY = 256
 _RADIUS_STEP = 1.02
 _POLISH_PASSES = 3
 _CLEAR_SEPARATION = 2.5
+_SPENT_ON_OUTLIERS = 8
 
 
 class Fit(NamedTuple):
@@ -25,6 +26,14 @@ class Fit(NamedTuple):
     lower_bound: float
 
 
+class Groups(NamedTuple):
+    """A row for each group, whether the group is heavy enough for a cluster, and whether they lie clearly apart."""
+
+    rows: np.ndarray
+    is_heavy: np.ndarray
+    is_clear: bool
+
+
 def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach: float) -> Fit:
     """Up to ``k`` good centers for the points behind a summary, each of which is within ``reach`` of its row.
 
@@ -56,30 +65,28 @@ def fit_summary(features: np.ndarray, weight: np.ndarray, k: int, z: int, reach:
     return Fit(best, _objective(matrix[best].min(axis=0), weight, z) + reach, bound * (1 - 1e-9))
 
 
-def spread_bound(features: np.ndarray, k: int, z: int) -> float:
-    """A lower bound on the objective: two of the first ``k + z + 1`` farthest-first picks share a center."""
-    gaps = traverse(features, k + z + 1)[1]
-    return gaps[-1] / 2 if len(gaps) > k + z else 0.0
-
-
-def natural_budget(features: np.ndarray, weight: np.ndarray, max_k: int, max_share: float) -> tuple[int, int]:
-    """The number of clusters and of outliers that a summary suggests.
+def natural_groups(features: np.ndarray, weight: np.ndarray, spare: float, is_whole: bool) -> Groups:
+    """The separate groups of a summary, of which light ones of total weight ``spare`` may be outliers.
 
-    Farthest-first gaps fall sharply once every separate group has a pick. At the finest such fall the groups
-    are weighed, and the steepest step in their sizes parts the clusters from the outliers.
+    Farthest-first gaps fall sharply once every separate group has a pick. At the finest such fall the groups are
+    weighed, and the steepest step in their sizes parts the clusters from the outliers. Without a sharp fall, the
+    summary may have been spent on outliers: then most of its rows weigh next to nothing, and those are the light ones.
+    A summary that ``is_whole`` holds every position, so its sharpest fall is taken in any case.
     """
     stops, gaps, _, _ = traverse(features, len(features))
-    to_stops, total = distance_matrix(features, features[stops]), weight.sum()
-    falls = np.concatenate([[1.0], np.nan_to_num(gaps[1:-1]) / gaps[2:], [1.0]])
-    options = []
-    for n_groups in range(1, len(stops) + 1):
-        sizes = np.sort(totals_by(to_stops[:, :n_groups].argmin(axis=1), weight, n_groups))[::-1]
-        left_out = (total - sizes.cumsum())[:max_k]
-        steps = (sizes / np.append(sizes[1:], 1))[:max_k] * (left_out <= max_share * total)
-        if steps.any():
-            clarity = min(falls[n_groups - 1], _CLEAR_SEPARATION)
-            options.append((clarity, n_groups, int(steps.argmax()) + 1, int(left_out[steps.argmax()])))
-    return max(options)[2:]
+    falls = np.minimum(np.append(1.0, np.nan_to_num(gaps[1:-1]) / gaps[2:]), _CLEAR_SEPARATION)
+    n_groups, is_clear = len(falls) - int(falls[::-1].argmax()), is_whole or falls.max() == _CLEAR_SEPARATION
+    if not is_clear and _SPENT_ON_OUTLIERS * np.median(weight) <= weight.mean():
+        lightest = np.argsort(weight, kind="stable")
+        is_light = (2 * weight[lightest] <= weight.mean()) & (weight[lightest].cumsum() <= spare)
+        if is_light.any():
+            return Groups(lightest, ~is_light, False)
+
+    sizes = totals_by(traverse(features, n_groups)[2], weight, n_groups)
+    heaviest = np.argsort(-sizes, kind="stable")
+    sizes = sizes[heaviest]
+    steps = sizes / np.append(sizes[1:], 1) * (sizes.sum() - sizes.cumsum() <= spare)
+    return Groups(stops[heaviest], np.arange(n_groups) <= steps.argmax(), bool(is_clear))
 
 
 def _objective(served: np.ndarray, weight: np.ndarray, z: int) -> float:

@@ -3,6 +3,7 @@
 Centers are input points, and their ``center_id`` is their ``point_id``.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.functions.columns import period_start
-from farreach.kernels.fit import LEAST_SUMMARY, fit_summary, natural_budget
+from farreach.kernels.fit import LEAST_SUMMARY, fit_summary, natural_groups
 from farreach.limits import Limits, require_budget, require_non_negative, require_whole
-from farreach.lineage import checkpoint, measure
+from farreach.lineage import as_table, checkpoint, measure
 from farreach.operators.cover import greedy_cover
 from farreach.operators.grouped import apply_per_group
+from farreach.operators.kcenter import CORESET_ALPHA, kcenter_outliers_by_group
 from farreach.operators.nearest import nearest_center
 from farreach.operators.objective import objective
 from farreach.operators.planning import cluster_profiles
@@ -26,7 +28,11 @@ from farreach.operators.traversal import summarize
 
 CERTIFIED_FACTOR = 4
 
-_FITTED = "center_id long, features array<double>, k int, z long, n_points long, lower_bound double"
+_FITTED = "center_id long, features array<double>, n_points long, lower_bound double"
+_GROUPS = "center_id long, features array<double>, is_heavy boolean, is_clear boolean"
+_SUMMARY_GROWTH = 4
+
+_log = logging.getLogger(__name__)
 
 
 class Certified(NamedTuple):
@@ -41,14 +47,20 @@ class Certified(NamedTuple):
 def fit_centers(points: DataFrame, k: int, z: int, dimension: int, keys: Sequence[str] = ()) -> DataFrame:
     """Up to ``k`` centers per group from one pass, provably within 24 times the optimum and usually close to it.
 
-    Returns the keys, ``center_id`` and ``features``, with the group's ``n_points`` and ``lower_bound``.
+    Returns the keys, ``center_id`` and ``features``, with the group's ``n_points`` and ``lower_bound``. If ``k + z``
+    reaches ``solver_rows``, the summary has no distance matrix and is solved by doubling, across tasks if need be;
+    the proven factor is then 44.
     """
     require_budget(k, z)
     size = max(LEAST_SUMMARY, k + z + 1)
-    if size > max(LEAST_SUMMARY, Limits.of(points).solver_rows):
-        raise ValueError(f"k + z = {k + z} is too large for a summary; use sampled_centers or kcenter_outliers")
     summary = summarize(points, size, dimension, keys)
-    return checkpoint(apply_per_group(summary, keys, partial(_fit, k=k, z=z), _FITTED, ["pick"]).drop("k", "z"))
+    if size <= max(LEAST_SUMMARY, Limits.of(points).solver_rows):
+        return checkpoint(apply_per_group(summary, keys, partial(_fit, k=k, z=z), _FITTED, ["pick"]))
+    summary = checkpoint(summary)
+    half_last_gap = F.max(F.when(F.col("pick") == k + z, F.col("gap") * (0.5 - 1e-9)).otherwise(0.0))
+    figures = summary.groupBy(*keys).agg(F.sum("weight").alias("n_points"), half_last_gap.alias("lower_bound"))
+    solved = kcenter_outliers_by_group(summary, k, z, dimension, keys, CORESET_ALPHA)
+    return checkpoint(lookup(solved.select(*keys, F.col("point_id").alias("center_id"), "features"), figures, keys))
 
 
 def certified_centers(points: DataFrame, k: int, z: int, dimension: int) -> Certified:
@@ -118,26 +130,52 @@ def monthly_drift(points: DataFrame, k: int, z: int, dimension: int, time: str =
     return center_lists(centers, [*month, "n_points"]).join(quality, month).join(drift, month, "left")
 
 
-def choose_and_cluster(points: DataFrame, dimension: int, max_k: int = 64, max_outlier_share: float = 0.1) -> DataFrame:
+def choose_and_cluster(points: DataFrame, dimension: int, max_outlier_share: float = 0.1) -> DataFrame:
     """Learn ``k`` and ``z`` from the gaps and sizes of the natural groups, and cluster with them.
 
-    Returns one row per cluster: ``k``, ``z``, ``center_point_id`` and the figures of ``cluster_profiles``.
+    The centers are fitted to the points of the heavy groups, and ``z`` counts the points that lie farther out than any
+    of those. Returns one row per cluster: ``k``, ``z``, ``center_point_id`` and the figures of ``cluster_profiles``.
     """
-    require_whole("max_k", max_k, 1)
     require_non_negative("max_outlier_share", max_outlier_share)
-    summary = summarize(points, max(LEAST_SUMMARY, 4 * max_k), dimension)
-    step = partial(_choose_and_fit, max_k=max_k, max_share=max_outlier_share)
-    fitted = measure(apply_per_group(summary, (), step, _FITTED, ["pick"]), z=F.max("z"))
-    profiles = cluster_profiles(points, fitted.frame, fitted.figures["z"] or 0, dimension)
-    described = lookup(profiles, fitted, ["center_id"]).select("k", "z", *profiles.columns)
-    return described.withColumnRenamed("center_id", "center_point_id")
+    points = points.select("point_id", "features")
+    members, k = _heavy_groups(points, dimension, max_outlier_share * points.count())
+    centers = fit_centers(members, max(k, 1), 0, dimension)
+    radius = objective(nearest_center(members, centers, dimension), 0).first().objective
+    z = nearest_center(points, centers, dimension).where(F.col("distance") > F.lit(radius)).count()
+    profiles = cluster_profiles(points, centers, z, dimension).withColumnRenamed("center_id", "center_point_id")
+    return profiles.selectExpr(f"{k} AS k", f"{z}L AS z", "*")
+
+
+def _heavy_groups(points: DataFrame, dimension: int, spare: float) -> tuple[DataFrame, int]:
+    """The points outside light groups of at most ``spare`` points in all, and the number of groups that they form.
+
+    Outliers use up a farthest-first summary first. So light groups are set aside and the rest is summarized again,
+    until only heavy groups are left. While no groups stand out, the summary grows, as far as a task can search it.
+    """
+    size, largest = LEAST_SUMMARY, Limits.of(points).solver_rows
+    while True:
+        step = partial(_groups, spare=spare)
+        found = apply_per_group(summarize(points, size, dimension), (), step, _GROUPS, ["pick"])
+        groups = measure(found, heavy=F.count_if("is_heavy"), unclear=F.count_if(~F.col("is_clear")))
+        if groups.figures["heavy"] < groups.rows:
+            assigned = lookup(nearest_center(points, groups.frame, dimension), groups, ["center_id"])
+            light = measure(assigned.where(~F.col("is_heavy")).select("point_id"), as_table)
+            points, spare = lookup(points, light, ["point_id"], "anti"), max(spare - light.rows, 0)
+        elif groups.figures["unclear"] and size < largest:
+            size = min(_SUMMARY_GROWTH * size, largest)
+        else:
+            if groups.figures["unclear"]:
+                _log.warning("no groups stand out among %d picks, so k is a guess; raise solver_rows for more", size)
+            return points, groups.figures["heavy"]
+
+
+def _groups(summary: dict, spare: float) -> dict:
+    rows, is_heavy, is_clear = natural_groups(summary["features"], summary["weight"], spare, not summary["reach"].any())
+    picks = {"center_id": summary["point_id"][rows], "features": summary["features"][rows]}
+    return picks | {"is_heavy": is_heavy, "is_clear": is_clear}
 
 
 def _fit(summary: dict, k: int, z: int) -> dict:
     rows, _, bound = fit_summary(summary["features"], summary["weight"], k, z, summary["reach"].max())
     centers = {"center_id": summary["point_id"][rows], "features": summary["features"][rows]}
-    return centers | {"k": k, "z": z, "n_points": summary["weight"].sum(), "lower_bound": bound}
-
-
-def _choose_and_fit(summary: dict, max_k: int, max_share: float) -> dict:
-    return _fit(summary, *natural_budget(summary["features"], summary["weight"], max_k, max_share))
+    return centers | {"n_points": summary["weight"].sum(), "lower_bound": bound}
