@@ -1,86 +1,83 @@
-"""The streaming jobs, backfilled from the stored tables in order of arrival."""
+"""The streaming jobs, run over the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farreach.lineage import scratch_folder
 from farreach.plans import inputs
 from farreach.plans.inputs import PLANE, PROFILE
-from farreach.sources.tables import read_table
+from farreach.sources.tables import SCHEMAS, read_table, table_path
 from farreach.streaming.backfill import backfill
 from farreach.streaming.clustering import GroupCoresets, RunningCenters, SlidingCenters
+from farreach.streaming.job import StreamJob
 from farreach.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
 from farreach.streaming.purchases import CountryPopularity, DailyPopularity, LiveTopProducts, NewBuyers
+from farreach.streaming.tables import stream_table
 
-_PURCHASE = ["product_id", "customer_id", "quantity", "loaded_on"]
-_POINT = ["point_id", "seen_at", "features"]
 
-
-def stream_popularity_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_popularity_top_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ölvaria's ten most popular products after all raw log files have arrived."""
-    job = LiveTopProducts(spark, scratch_folder(spark, "live-top"), top=10, country="ölvaria")
-    return backfill(job, read_table(spark, data_dir, "invoice_text"), "line_id", as_text=True)
+    job = LiveTopProducts(spark, output or scratch_folder(spark, "live-top"), top=10, country="ölvaria")
+    return _streamed(job, data_dir, "invoice_text", as_text=True)
 
 
-def stream_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each product and customer, emitted once when their first purchase arrives."""
-    job = NewBuyers(spark, scratch_folder(spark, "new-buyers"))
-    return backfill(job, _invoice_lines(spark, data_dir), "loaded_on")
+    job = NewBuyers(spark, output or scratch_folder(spark, "new-buyers"))
+    return _streamed(job, data_dir, "invoice_lines")
 
 
-def stream_country_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The upserted table of popularity per country and product."""
-    job = CountryPopularity(spark, scratch_folder(spark, "country-popularity"))
-    return backfill(job, _invoice_lines(spark, data_dir, "country"), "loaded_on")
+    job = CountryPopularity(spark, output or scratch_folder(spark, "country-popularity"))
+    return _streamed(job, data_dir, "invoice_lines")
 
 
-def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct buyers per product and invoice day, from deliveries at most a week late."""
-    job = DailyPopularity(spark, scratch_folder(spark, "daily-popularity"), grace_days=7)
-    return backfill(job, _invoice_lines(spark, data_dir, "transaction_id", "invoice_ts"), "loaded_on")
+    job = DailyPopularity(spark, output or scratch_folder(spark, "daily-popularity"), grace_days=7)
+    return backfill(job, read_table(spark, data_dir, "invoice_lines").select(*job.set_aside.schema.names), "loaded_on")
 
 
-def stream_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_center_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pickups that each current depot serves per day, and how far away the farthest is."""
     depots = inputs.center_plan(spark, data_dir, "depots_now", PLANE)
-    job = CenterLoad(spark, scratch_folder(spark, "center-load"), depots, PLANE)
-    return backfill(job, read_table(spark, data_dir, "pickups").select(*_POINT), "point_id")
+    job = CenterLoad(spark, output or scratch_folder(spark, "center-load"), depots, PLANE)
+    return _streamed(job, data_dir, "pickups")
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert for each measurement more than 25 away from every current profile."""
     profiles = inputs.center_plan(spark, data_dir, "profiles_now", PROFILE)
-    job = OutlierAlerts(spark, scratch_folder(spark, "alerts"), profiles, PROFILE, radius=25.0)
-    return backfill(job, _measurements(spark, data_dir), "point_id")
+    job = OutlierAlerts(spark, output or scratch_folder(spark, "alerts"), profiles, PROFILE, radius=25.0)
+    return _streamed(job, data_dir, "feature_points")
 
 
-def stream_kcenter_objective(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kcenter_objective(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current profiles' objective with ten outliers, week by week."""
     profiles = inputs.center_plan(spark, data_dir, "profiles_now", PROFILE)
-    job = WeeklyObjective(spark, scratch_folder(spark, "weekly-objective"), profiles, PROFILE, z=10)
-    return backfill(job, _measurements(spark, data_dir), "point_id")
+    job = WeeklyObjective(spark, output or scratch_folder(spark, "weekly-objective"), profiles, PROFILE, z=10)
+    return _streamed(job, data_dir, "feature_points")
 
 
-def stream_coreset_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coreset_by_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """At most sixteen weighted pickups that stand for each area."""
-    job = GroupCoresets(spark, scratch_folder(spark, "area-coresets"), key="area_id", size=16, dimension=PLANE)
-    return backfill(job, read_table(spark, data_dir, "pickups").drop("seen_at"), "point_id")
+    output = output or scratch_folder(spark, "area-coresets")
+    job = GroupCoresets(spark, output, key="area_id", size=16, dimension=PLANE)
+    return _streamed(job, data_dir, "pickups")
 
 
-def stream_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kcenter_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Twelve centers with fifty outliers for all measurements, from one pass."""
-    job = RunningCenters(spark, scratch_folder(spark, "running-centers"), k=12, z=50, dimension=PROFILE)
-    return backfill(job, _measurements(spark, data_dir), "point_id")
+    job = RunningCenters(spark, output or scratch_folder(spark, "running-centers"), k=12, z=50, dimension=PROFILE)
+    return _streamed(job, data_dir, "feature_points")
 
 
-def stream_sliding_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_kcenter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Twelve centers with ten outliers for the measurements of the last thirty days."""
-    job = SlidingCenters(spark, scratch_folder(spark, "sliding-centers"), k=12, z=10, dimension=PROFILE, days=30)
-    return backfill(job, _measurements(spark, data_dir), "point_id")
-
-
-def _invoice_lines(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "invoice_lines").select(*_PURCHASE, *further_columns)
+    output = output or scratch_folder(spark, "sliding-centers")
+    job = SlidingCenters(spark, output, k=12, z=10, dimension=PROFILE, days=30)
+    return _streamed(job, data_dir, "feature_points")
 
 
-def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feature_points").select(*_POINT)
+def _streamed(job: StreamJob, data_dir: str, table: str, as_text: bool = False) -> DataFrame:
+    return stream_table(job, table_path(data_dir, table), SCHEMAS[table], as_text=as_text)

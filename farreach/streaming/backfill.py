@@ -1,11 +1,10 @@
-"""Run a streaming job over a stored table, as when a new job has to catch up on history."""
+"""Run a streaming job that depends on the order of arrival over a stored table that is not in that order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from farreach.limits import require_whole
-from farreach.sources.text import stream_lines
 from farreach.streaming.job import StreamJob
 
 _INBOX = "backfill/inbox"
@@ -25,25 +24,20 @@ def with_delivery(table: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     return table.withColumn("delivery", F.least(part, F.lit(deliveries - 1)).cast("int"))
 
 
-def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3, as_text: bool = False) -> DataFrame:
+def backfill(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
     """Feed a table to a job in order of ``arrival`` and return the job's result.
 
-    The rows go unchanged into an inbox, one delivery at a time; with ``as_text``, a table of lines goes as text
-    files. Each delivery becomes one batch. A backfill that was interrupted resumes from the job's checkpoint.
+    The rows are copied into an inbox, one delivery at a time, and each delivery becomes one batch. A backfill that was
+    interrupted resumes from the job's checkpoint. Where order does not matter, ``stream_table`` needs no copy.
     """
     folder = job.folder
     if not folder.has(_WAITING):
         parts = with_delivery(table, arrival, deliveries)
         # A table in order of arrival would give each delivery only a few files, and its batch as few tasks.
         file_rows = max(_LEAST_FILE_ROWS, table.count() // (deliveries * job.spark.sparkContext.defaultParallelism))
-        parts, kind = (parts.select("line", "delivery"), "text") if as_text else (parts, "parquet")
-        folder.write(_WAITING, parts, ["delivery"], format=kind, maxRecordsPerFile=file_rows)
-
-    inbox, options = folder.subfolder(_INBOX), {"recursiveFileLookup": "true"}
-    if as_text:
-        stream = stream_lines(job.spark, inbox, lineSep="\n", **options)
-    else:
-        stream = job.spark.readStream.schema(table.schema).options(**options).parquet(inbox)
+        folder.write(_WAITING, parts, ["delivery"], maxRecordsPerFile=file_rows)
+
+    stream = job.spark.readStream.schema(table.schema).parquet(folder.subfolder(_INBOX), recursiveFileLookup=True)
     waiting = [name.removeprefix("delivery=") for name in folder.children(_WAITING) if name.startswith("delivery=")]
     with job.running(stream) as catch_up:
         catch_up()

@@ -9,7 +9,8 @@ from farreach.lineage import local_table
 from farreach.streaming.backfill import backfill
 from farreach.streaming.clustering import GroupCoresets, RunningCenters, SlidingCenters
 from farreach.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
-from farreach.streaming.purchases import CountryPopularity, DailyPopularity, NewBuyers
+from farreach.streaming.purchases import CountryPopularity, DailyPopularity, LiveTopProducts, NewBuyers
+from farreach.streaming.tables import stream_table
 from tests.support.data import stopped_before
 from tests.support.rows import center_table, dated_points, rows_of
 
@@ -62,6 +63,31 @@ def test_monitors_resume(spark, output, job, arguments, stored_table, expected):
     assert result_after_a_stop(make_job, stored_table, dated_points(spark, POINTS), "point_id") == expected
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, output):
+    table, schema = str(tmp_path / "table"), "product_id string, customer_id long, quantity int"
+    lines = spark.range(60, numPartitions=6).selectExpr("'a' AS product_id", "id % 45 AS customer_id", "1 AS quantity")
+    lines.write.parquet(table)
+    with stopped_before("pairs/batch=1"):
+        stream_table(NewBuyers(spark, output), table, schema)
+    job = NewBuyers(spark, output)
+    assert rows_of(stream_table(job, table, schema)) == [("a", customer) for customer in range(45)]
+    assert job.pairs.batches() == [0, 1, 2]
+    assert [name for name in job.folder.children("") if not name.startswith("_")] == ["pairs"]
+
+
+@pytest.mark.parametrize("stored_table", ["report", "quarantine"])
+def test_the_live_report_resumes_from_the_middle_of_a_batch(spark, tmp_path, output, stored_table):
+    # Made-up log lines, of which every second one is corrupt.
+    log = [line for n, product in enumerate("aabab") for line in (f"T,{product},,1,,,{n % 3},X", f"bad {n}")]
+    table = str(tmp_path / "log")
+    local_table(spark, [(line,) for line in log], "line string").coalesce(1).write.parquet(table)
+    with stopped_before(f"{stored_table}/batch=1"):
+        stream_table(LiveTopProducts(spark, output, 2, "x"), table, "line string", as_text=True)
+    job = LiveTopProducts(spark, output, 2, "x")
+    assert rows_of(stream_table(job, table, "line string", as_text=True)) == [(1, "a", 2), (2, "b", 2)]
+    assert rows_of(job.quarantine.read(), "line") == [(line,) for line in log[1::2]]
+
+
 def test_group_coresets_resume(spark, output):
     rows = dated_points(spark, POINTS).selectExpr("*", "7L AS area")
     result = result_after_a_stop(lambda: GroupCoresets(spark, output, "area", 3, 1), "coresets", rows, "point_id")
