@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from farreach.jobs import kcenter, loading, popularity
+from farreach.jobs import kcenter, loading, popularity, sites
 from farreach.plans.catalogue import all_plans
 from farreach.session import build_session
+from farreach.sources.store import JobFolder
 from farreach.sources.text import LINE_FORMATS, audit_point_files, read_lines, stream_lines
 from farreach.streaming.clustering import RunningCenters, SlidingCenters
 from farreach.streaming.job import StreamJob
@@ -46,6 +47,11 @@ def cluster_each_file(spark, source, k, z, output, *, dimension, strict, line_fo
     return [kcenter.cluster_each_file(spark, source, output, k, z, dimension, strict, line_format).orderBy("file_name")]
 
 
+def cluster_each_set(spark, table, k, z, output, *, strict):
+    """Solve k-center with outliers directly, once for each set_id of a table of points."""
+    return [kcenter.cluster_each_set(spark.read.parquet(table), output, k, z, strict=strict).orderBy("file_name")]
+
+
 def cluster_all_files(spark, source, k, z, buckets, output, *, dimension, strict, line_format):
     """Solve k-center with outliers over coresets, for all point files as one set."""
     return [kcenter.cluster_all_files(spark, source, output, k, z, buckets, dimension, strict, line_format)]
@@ -63,6 +69,12 @@ def label_points(spark, table, dimension, k, z, buckets, output):
     return [labels.groupBy("is_outlier", "center_id").count().orderBy("is_outlier", "center_id")]
 
 
+def select_sites(spark, table, candidates, dimension, k, z, output):
+    """Choose which candidate sites to open for a table of points, and assign every point."""
+    sites.select_sites(spark.read.parquet(table), spark.read.parquet(candidates), output, k, z, dimension)
+    return [spark.read.parquet(f"{output}/plan").orderBy("site_id")]
+
+
 def load_invoices(spark, source, output, *, strict, line_format):
     """Load a raw purchase log into a typed table and quarantine its bad lines."""
     return _load_summary(loading.load_invoices(spark, source, output, strict, line_format))
@@ -100,9 +112,10 @@ def watch_outliers(spark, table, dimension, centers, radius, output, *, every):
 
 
 def run_plan(spark, plan, data_dir, output):
-    """Run one of the ready-made analyses on a data folder."""
-    all_plans()[plan](spark, data_dir).write.parquet(output)
-    return [spark.read.parquet(output)]
+    """Run one of the ready-made analyses on a data folder, and store its result and the tables of its job."""
+    folder, analysis = JobFolder(spark, output, plan=plan, data_dir=data_dir), all_plans()[plan]
+    options = {"output": folder.path("job")} if "output" in inspect.signature(analysis).parameters else {}
+    return [folder.table("result", lambda: analysis(spark, data_dir, **options))]
 
 
 # A command's parameters are its arguments; keyword-only ones become options. It returns the tables to show.
@@ -111,9 +124,11 @@ COMMANDS = (
     answer_popularity_requests,
     merge_delivery,
     cluster_each_file,
+    cluster_each_set,
     cluster_all_files,
     answer_cluster_requests,
     label_points,
+    select_sites,
     load_invoices,
     load_points,
     audit_points,
@@ -131,17 +146,18 @@ def build_parser() -> argparse.ArgumentParser:
         "table": {"help": "a Parquet table of invoice lines or points"},
         "requests": {"help": "a Parquet table with one row of arguments per run"},
         "centers": {"help": "a Parquet table with center_id and features"},
+        "candidates": {"help": "a Parquet table with site_id and features"},
         "data_dir": {"help": "a folder of Parquet tables"},
         "output": {"help": "the folder for the results; a job that is given the same folder again resumes"},
         "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "one of: %(choices)s"},
         "country": {"help": "a country in any case, or 'all'"},
-        "partitions": {"type": _at_least(1), "help": "the most parts that the pair table is kept in"},
+        "partitions": {"type": _at_least(1), "help": "parts of the pair table, if more than the session's"},
         "top": {"type": _at_least(0), "help": "how many products to report; in a batch job, 0 lists all by id"},
         "batch": {"type": _at_least(0), "help": "the number of the delivery, rising from one to the next"},
         "k": {"type": _at_least(1), "help": "the most centers"},
         "z": {"type": _at_least(0), "help": "the number of outliers allowed"},
         "buckets": {"type": _at_least(1), "help": "the number of parts that each contribute a coreset"},
-        "dimension": {"type": _at_least(1), "help": "coordinates per point; if optional, those of the first point"},
+        "dimension": {"type": _at_least(1), "help": "coordinates per point; if optional, the most common number"},
         "radius": {"type": _at_least(0, float), "help": "the distance that a center covers"},
         "days": {"type": _at_least(1), "help": "forget points that are older than this many days"},
         "every": {"type": _at_least(1), "help": "keep running, and look for new files after this many seconds"},

@@ -1,6 +1,6 @@
 """Ready-made analyses of a data folder. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 A plan fixes the tables and the parameters and leaves the work to the operators, models and jobs. Plans that
-store something do so in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside a module
-states the same results in DuckDB SQL, where SQL can.
+store something take an ``output`` folder to resume in, and otherwise use a fresh one under ``spark.checkpoint.dir``.
+The ``*_sql`` module beside a module states the same results in DuckDB SQL, where SQL can.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farreach.jobs.coresets import MonthlyCoresets
 from farreach.jobs.kcenter import answer_cluster_requests, label_points
+from farreach.jobs.sites import select_sites
 from farreach.lineage import checkpoint, scratch_folder
 from farreach.models import centers, means, novelty, prototypes
 from farreach.operators import cover, kcenter, traversal
@@ -78,21 +79,28 @@ def kcenter_outliers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved.join(quality, AREA).select("area_id", "center_id", "point_id", "final_radius", "objective")
 
 
-def kcenter_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kcenter_runs_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outcome of every valid requested clustering of the measurements."""
     requests, rows = read_table(spark, data_dir, "cluster_runs"), read_table(spark, data_dir, "feature_points")
-    return answer_cluster_requests(requests, rows, scratch_folder(spark, "cluster-requests"), PROFILE)
+    return answer_cluster_requests(requests, rows, output or scratch_folder(spark, "cluster-requests"), PROFILE)
 
 
-def kcenter_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kcenter_label_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every measurement labelled with one of twelve centers, and the fifty farthest marked as outliers."""
     rows = read_table(spark, data_dir, "feature_points")
-    return label_points(rows, scratch_folder(spark, "labels"), k=12, z=50, n_buckets=16, dimension=PROFILE)
+    return label_points(rows, output or scratch_folder(spark, "labels"), k=12, z=50, n_buckets=16, dimension=PROFILE)
 
 
-def coreset_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_selection_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every pickup assigned to one of twelve candidate sites, chosen to serve all but a tenth of them closely."""
+    pickups, sites = inputs.pickups(spark, data_dir), inputs.sites(spark, data_dir)
+    output = output or scratch_folder(spark, "sites")
+    return select_sites(pickups, sites, output, k=12, z=pickups.count() // 10, dimension=PLANE)
+
+
+def coreset_monthly_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One weighted summary of the measurements, merged from monthly coresets that a second delivery corrects."""
-    job = MonthlyCoresets(spark, scratch_folder(spark, "monthly-coresets"), size=61, dimension=PROFILE)
+    job = MonthlyCoresets(spark, output or scratch_folder(spark, "monthly-coresets"), size=61, dimension=PROFILE)
     deliveries = 2
     arrivals = with_delivery(read_table(spark, data_dir, "feature_points"), "point_id", deliveries)
     for delivery in range(deliveries):

@@ -29,9 +29,10 @@ def distance_from_first_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("set_id", "point_id", "distance")
 
 
-def bucketize_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucketize_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The measurements, stored in 16 buckets with unit weights."""
-    return store_by_bucket(inputs.measurements(spark, data_dir), scratch_folder(spark, "buckets"), n_buckets=16)
+    output = output or scratch_folder(spark, "buckets")
+    return store_by_bucket(inputs.measurements(spark, data_dir), output, n_buckets=16)
 
 
 def merge_repeated_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,30 +130,30 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approximate_top_products(inputs.purchases(spark, data_dir), 20)
 
 
-def popularity_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_sketch_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarterly popularity, estimated from stored sketches per product, country and month."""
-    folder = JobFolder(spark, scratch_folder(spark, "buyer-sketches"))
+    folder = JobFolder(spark, output or scratch_folder(spark, "buyer-sketches"))
     stored = folder.table("sketches", lambda: sketches.buyer_sketches(_dated(spark, data_dir)))
     return sketches.quarterly_popularity(stored)
 
 
-def popularity_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_runs_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The answer to every requested popularity run."""
     requests, lines = read_table(spark, data_dir, "popularity_runs"), read_table(spark, data_dir, "invoice_lines")
-    return answer_popularity_requests(requests, lines, scratch_folder(spark, "popularity-requests"))
+    return answer_popularity_requests(requests, lines, output or scratch_folder(spark, "popularity-requests"))
 
 
-def popularity_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_incremental_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored popularity table after the deliveries have been merged quarter by quarter."""
-    job = IncrementalPopularity(spark, scratch_folder(spark, "incremental-popularity"))
+    job = IncrementalPopularity(spark, output or scratch_folder(spark, "incremental-popularity"))
     job.apply_by_quarter(read_table(spark, data_dir, "invoice_lines"))
     return job.popularity.read()
 
 
-def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five most popular products in each of up to six segments of similarly active customers."""
     bought = inputs.purchases(spark, data_dir)
-    segments = segment_customers(bought, scratch_folder(spark, "segments"), k=6, z=20, n_buckets=8)
+    segments = segment_customers(bought, output or scratch_folder(spark, "segments"), k=6, z=20, n_buckets=8)
     return top_products_by_segment(bought, segments, 5)
 
 

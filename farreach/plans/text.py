@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farreach.jobs.kcenter import cluster_all_files, cluster_each_file
+from farreach.jobs.kcenter import cluster_all_files, cluster_each_file, cluster_each_set
 from farreach.jobs.loading import load_invoices, load_points
 from farreach.jobs.popularity import report_popularity
 from farreach.lineage import scratch_folder
@@ -12,19 +12,19 @@ from farreach.sources.tables import read_table, table_path
 from farreach.sources.text import audit_point_files
 
 
-def invoice_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_text_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readable lines of the purchase log as a stored, typed table."""
-    return load_invoices(spark, **_archive(spark, data_dir, "invoice_text")).loaded.drop("file_name")
+    return load_invoices(spark, **_archive(spark, data_dir, "invoice_text", output)).loaded.drop("file_name")
 
 
-def invoice_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_text_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines of the purchase log that would stop a strict run, each with its reason."""
-    return load_invoices(spark, fields=(), **_archive(spark, data_dir, "invoice_text")).quarantined
+    return load_invoices(spark, fields=(), **_archive(spark, data_dir, "invoice_text", output)).quarantined
 
 
-def point_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_text_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readable lines of the point files as a stored table of numbered vectors."""
-    return load_points(spark, **_archive(spark, data_dir, "point_text")).loaded
+    return load_points(spark, **_archive(spark, data_dir, "point_text", output)).loaded
 
 
 def point_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,34 +32,45 @@ def point_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_point_files(read_table(spark, data_dir, "point_text"))
 
 
-def popularity_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_top_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five most popular products of the purchase log, with its numbers of lines and pairs."""
-    log = _archive(spark, data_dir, "invoice_text")
+    log = _archive(spark, data_dir, "invoice_text", output)
     report = report_popularity(spark, partitions=_partitions(spark), top=5, country="all", **log)
     return lookup(report.products, report.counts, (), "left")
 
 
-def popularity_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_listing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every product's popularity in the home market, from the purchase log, in order of product id."""
-    log = _archive(spark, data_dir, "invoice_text")
+    log = _archive(spark, data_dir, "invoice_text", output)
     return report_popularity(spark, partitions=_partitions(spark), top=0, country="great_marlend", **log).products
 
 
-def kcenter_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kcenter_per_file_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Radius guesses and objective for three centers and three outliers in each point file."""
-    return cluster_each_file(spark, k=3, z=3, dimension=SPACE, **_archive(spark, data_dir, "point_text"))
+    report = cluster_each_file(spark, k=3, z=3, dimension=SPACE, **_archive(spark, data_dir, "point_text", output))
+    return report.drop("dimension", "k", "z", "n_rejected")
 
 
-def kcenter_all_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kcenter_own_dimension_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Three centers and three outliers for every point file and every point set, each in its own dimension."""
+    output = output or scratch_folder(spark, "own-dimension")
+    files = cluster_each_file(spark, k=3, z=3, **_archive(spark, data_dir, "point_text", f"{output}/point_text"))
+    sets = cluster_each_set(read_table(spark, data_dir, "weighted_points"), f"{output}/weighted_points", k=3, z=3)
+    shown = ["file_name AS input_name", "dimension", "k", "z", "n_points", "n_rejected", "final_radius", "objective"]
+    return files.selectExpr("'point_text' AS source", *shown).union(sets.selectExpr("'weighted_points'", *shown))
+
+
+def kcenter_all_files_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Radius guesses and objective for six centers and fifty outliers over all point files together."""
-    files = _archive(spark, data_dir, "point_text")
+    files = _archive(spark, data_dir, "point_text", output)
     report = cluster_all_files(spark, k=6, z=50, n_buckets=16, dimension=SPACE, **files)
     return report.select("n_points", "n_centers", "first_radius", "final_radius", "guesses", "objective")
 
 
-def _archive(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
-    """Job arguments that read a table of archived lines and write to a fresh folder."""
-    return {"source": table_path(data_dir, table), "line_format": "parquet", "output": scratch_folder(spark, table)}
+def _archive(spark: SparkSession, data_dir: str, table: str, output: str | None) -> dict[str, str]:
+    """Job arguments that read a table of archived lines and write to ``output``, or else to a fresh folder."""
+    output = output or scratch_folder(spark, table)
+    return {"source": table_path(data_dir, table), "line_format": "parquet", "output": output}
 
 
 def _partitions(spark: SparkSession) -> int:

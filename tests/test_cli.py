@@ -20,7 +20,7 @@ def test_the_popularity_command_reports_from_text_files(spark, tmp_path, output)
 def test_the_clustering_commands_report_from_text_files(spark, tmp_path, output, capsys):
     source = text_folder(tmp_path, one=POINTS, other="7,7\n1,2,3\n")
     cli.main(["cluster-each-file", source, "2", "1", f"{output}/each"])
-    each = [("one", 6, 2, 0.5, 2.0, 3, 5.0), ("other", 1, 1, 0.0, 0.0, 1, None)]
+    each = [("one", 6, 2, 0.5, 2.0, 3, 5.0, 2, 2, 1, 0), ("other", 1, 1, 0.0, 0.0, 1, None, 2, 2, 1, 1)]
     assert rows_of(spark.read.parquet(f"{output}/each/report")) == each
     cli.main(["cluster-all-files", source, "2", "1", "1", f"{output}/all"])
     report = spark.read.parquet(f"{output}/all/report").first()
@@ -69,7 +69,10 @@ def test_the_watch_command_reads_only_the_files_that_are_new(spark, tmp_path, ou
         ("watch-centers {feature_points} 8 3 2", "centers", "n_points"),
         ("watch-centers --days 7 {feature_points} 8 3 2", "centers", "n_points"),
         ("watch-outliers {feature_points} 8 {center_plans} 2.5", "alerts", "distance"),
-        ("run-plan top_products {data_dir}", "", "popularity"),
+        ("run-plan top_products {data_dir}", "result", "popularity"),
+        ("run-plan popularity_top_job {data_dir}", "job/counts", "n_pairs"),
+        ("cluster-each-set {weighted_points} 2 1", "report", "n_rejected"),
+        ("select-sites {pickups} {sites} 2 3 50", "assignments", "objective"),
     ],
 )
 def test_commands_over_tables_store_and_show_their_results(

@@ -26,6 +26,27 @@ def test_each_file_is_solved_alone(spark, data):
     assert_same_rows(text.kcenter_per_file_job(spark, data.folder), expected)
 
 
+def test_each_input_is_solved_in_its_own_dimension(spark, data):
+    finite = "len(features) > 0 AND len(list_filter(features, lambda value: isfinite(value))) = len(features)"
+    tables = {
+        "point_text": f"""(
+            SELECT line_id AS point_id, file_name AS name, if(good, features, NULL) AS features FROM {POINT_LINES})""",
+        "weighted_points": f"""(
+            SELECT point_id, set_id AS name, if({finite}, features, NULL) AS features FROM weighted_points)""",
+    }
+    expected = []
+    for source, table in tables.items():
+        for name, rows in brute.grouped(data.points(table, "name")).items():
+            for dimension, size in Counter(len(row.features) for row in rows if row.features).most_common(1):
+                points = [row for row in rows if len(row.features or ()) == dimension]
+                solution = brute.solve(points, k=3, z=3, alpha=0)
+                served = brute.served(points, solution.centers)
+                objective = max(set(served) - set(served[:3]), default=None)
+                sizes = dimension, 3, 3, size, len(rows) - size
+                expected.append((source, str(name), *sizes, solution.final_radius, objective))
+    assert_same_rows(text.kcenter_own_dimension_job(spark, data.folder), expected)
+
+
 def test_all_files_are_solved_over_coresets(spark, data):
     points = data.points(FILE_POINTS, key="line_id")
     solution = brute.solve_over_coresets(points, k=6, z=50, n_buckets=16)
@@ -98,11 +119,12 @@ def test_products_are_ranked_within_segments(spark, data):
     assert_same_rows(popularity.segment_top_products(spark, data.folder), expected)
 
 
-def test_purchase_buckets_keep_every_purchase_and_split_no_pair(spark, data):
+def test_purchase_buckets_are_even_keep_every_purchase_and_split_no_pair(spark, data):
     buckets, purchases, pairs = zip(*rows_of(popularity.purchase_buckets(spark, data.folder)))
     assert buckets == tuple(range(16))
     totals = data.rows(f"SELECT count(*), count(DISTINCT (product_id, customer_id)) FROM {PURCHASES}")
     assert [(sum(purchases), sum(pairs))] == totals
+    assert max(abs(count - np.mean(pairs)) for count in pairs) <= 4 * np.mean(pairs) ** 0.5
 
 
 def test_components_follow_every_chain(spark, data):

@@ -16,6 +16,8 @@ from farreach.plans import (
     text,
     text_sql,
 )
+from tests.support.column_types import assert_documented_types
+from tests.support.data import TIGHT_LIMITS, limits
 from tests.support.rows import assert_same_rows
 
 STATEMENTS = {
@@ -89,8 +91,30 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, data, plan):
+def assert_matches_sql(spark, data, plan):
     actual, expected = plan(spark, data.folder), data.duckdb.sql(STATEMENTS[plan])
     assert actual.columns == expected.columns
+    assert_documented_types(actual)
     assert_same_rows(actual, expected.fetchall())
+
+
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_sql(spark, data, plan):
+    assert_matches_sql(spark, data, plan)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        popularity.product_pair_popularity,
+        popularity.popularity_incremental_job,
+        geometry.assign_nearest_site,
+        evaluation.kcenter_objective,
+        evaluation.center_removal_impact,
+        clustering.greedy_cover,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_plan_matches_its_sql_on_the_routes_for_large_data(spark, odd_data, plan):
+    with limits(spark, **TIGHT_LIMITS):
+        assert_matches_sql(spark, odd_data, plan)

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 
 from farreach.plans import clustering, evaluation, geometry, popularity, streams
-from farreach.plans.inputs_sql import MEASUREMENTS, PICKUPS, PICKUPS_BY_DEPOT, PURCHASES
+from farreach.plans.inputs_sql import MEASUREMENTS, PICKUPS, PICKUPS_BY_DEPOT, PURCHASES, SITES
 from farreach.plans.popularity_sql import PRODUCT_POPULARITY
 from tests.support import brute
 from tests.support.rows import assert_same_rows, rows_of
@@ -116,6 +116,17 @@ def test_chosen_budget_separates_clusters_from_outliers(spark, data):
     assert 0 < z < len(points) / 10 and brute.objective(points, centers, z - 1) > 2 * radius
 
 
+def test_every_pickup_goes_to_the_nearest_of_the_stored_sites(spark, data, output):
+    points, assigned = data.points(PICKUPS), clustering.site_selection_job(spark, data.folder, output)
+    plan, z = spark.read.parquet(f"{output}/plan").orderBy("site_id").collect(), len(points) // 10
+    sites = chosen(data.points(SITES, key="site_id"), [row.site_id for row in plan], 12)
+    objective = brute.objective(points, sites, z)
+    assert {(row.k, row.z, row.objective) for row in plan} == {(12, z, objective)}
+    assert objective <= 4 * plan[0].lower_bound
+    labels = brute.labels(points, sites, z)
+    assert_same_rows(assigned, [(point, sites[index].id, *rest, objective) for point, index, *rest in labels])
+
+
 def test_novelty_is_judged_by_the_training_points_alone(spark, data, output):
     points = data.points(f"{MEASUREMENTS} WHERE seen_at IS NOT NULL", "seen_at < '2024-08-01'")
     training, scored = brute.grouped(points)[True], clustering.novelty_detector(spark, data.folder, output)
