@@ -30,7 +30,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     stripped = line_dedup.remove_boilerplate(docs.select(*COLUMNS), keep_first=True)
     changed = F.col("n_removed") > 0
     remaining = stripped.where(~changed | F.col("text").rlike(SPACED_WORD))
-    return remaining.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    return remaining.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
