@@ -32,7 +32,9 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], returns
     return map_partitions(rows, lambda batches: map(step, batches), returns)
 
 
-def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], returns: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], returns: str
+) -> DataFrame:
     """Like ``map_batches``, for a step that reads all batches of a partition and yields any number of results."""
     bound_batches(rows.sparkSession)
     schema = arrow_schema(returns)

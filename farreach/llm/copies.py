@@ -11,7 +11,8 @@ from farreach.operators.skew import lookup
 
 def with_digests(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, which is never null, and its ``digest``."""
-    return documents.select("doc_id", text_or_empty().alias("text")).withColumn("digest", evaluated_once(digest("text")))
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    return texts.withColumn("digest", evaluated_once(digest("text")))
 
 
 def copied_texts(digested: DataFrame) -> Measured:
@@ -22,5 +23,6 @@ def copied_texts(digested: DataFrame) -> Measured:
 
 def distinct_texts(digested: DataFrame, copied: Measured) -> DataFrame:
     """``digest``, ``copies``, ``first_id`` and ``text``, once for each text. Only copied texts are shuffled."""
-    single = lookup(digested, copied, ["digest"], "anti").selectExpr("digest", "1L AS copies", "doc_id AS first_id", "text")
+    single = lookup(digested, copied, ["digest"], "anti")
+    single = single.selectExpr("digest", "1L AS copies", "doc_id AS first_id", "text")
     return single.unionByName(lookup(digested, copied, ["digest"]).drop("doc_id").distinct())

@@ -42,9 +42,9 @@ def benchmark_matches(
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, and three sorted lists, all empty for a null or empty text.
 
-    ``hit_words`` has the positions inside any exact occurrence of a window, and ``item_ids`` the items of those windows.
-    ``near_item_ids`` has the further items that occur only within ``slop``. An item without an id hits words but is not
-    listed. Repeated documents and items are counted once.
+    ``hit_words`` has the positions inside any exact occurrence of a window, and ``item_ids`` the items of those
+    windows. ``near_item_ids`` has the further items that occur only within ``slop``. An item without an id hits words
+    but is not listed. Repeated documents and items are counted once.
     """
 
     def listed(value: Column) -> Column:

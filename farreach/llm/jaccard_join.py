@@ -55,7 +55,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, n_words: int = 5, percent: int = 80, tile_sets: int = 1024, block_bytes: int = 2 << 20
 ) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, that of lowest id, unchanged. Texts without words all stay."""
+    """The row of lowest id from each group of ``near_duplicate_groups``, unchanged. Texts without words all stay."""
     grouped = _grouped_texts(with_digests(documents), n_words, percent, tile_sets, block_bytes)
     linked = measure(grouped.where("n_links > 0").select("digest", "component", "component_id"))
     rows = documents.select(F.struct("*").alias("row"), evaluated_once(digest(text_or_empty())).alias("digest"))
@@ -66,7 +66,8 @@ def drop_near_duplicates(
 
 def _grouped_texts(digested: DataFrame, n_words: int, percent: int, tile_sets: int, block_bytes: int) -> DataFrame:
     """Per distinct text with words: ``digest``, ``size``, ``n_links``, ``component_id`` and a unique ``component``."""
-    for name, value in ("n_words", n_words), ("percent", percent), ("tile_sets", tile_sets), ("block_bytes", block_bytes):
+    numbers = {"n_words": n_words, "percent": percent, "tile_sets": tile_sets, "block_bytes": block_bytes}
+    for name, value in numbers.items():
         require_whole(name, value, 1)
     if percent > 100:
         raise ValueError(f"percent must be at most 100, not {percent}")

@@ -46,7 +46,8 @@ class _Paths:
         characters = np.frombuffer(flat_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         self.characters = np.insert(characters, self.sizes.cumsum(), _BETWEEN_STRINGS)
         self.origins = offsets_of(self.sizes + 1)[:-1]
-        self.score, self.last = np.full(len(self.characters), -np.inf), np.full(len(self.characters), vocabulary.unknown)
+        self.score = np.full(len(self.characters), -np.inf)
+        self.last = np.full(len(self.characters), vocabulary.unknown)
         self.score[self.origins], self.last[self.origins] = 0, previous
 
         # All strings advance together, one character at a time. Of equal paths, that with the longer last piece stays.
@@ -178,7 +179,8 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
 def _without_inner_words(vocabulary: Vocabulary, chunk: Chunk) -> Chunk:
     """Whole words that no border piece reaches add the same weight to every entry of the matrix, and can go."""
     text, start, end = chunk
-    first = vocabulary.splits_at_spaces and _WORD_START.search(text, start + vocabulary.longest, end - vocabulary.longest)
+    inner = start + vocabulary.longest, end - vocabulary.longest
+    first = vocabulary.splits_at_spaces and _WORD_START.search(text, *inner)
     if not first:
         return chunk
     last = len(text[: text.rindex(" ", 0, end - vocabulary.longest)].rstrip(" "))

@@ -79,7 +79,8 @@ class LicenseScanner:
                 for chain in self._strongest(chains, bounds[row + 1] - bounds[row])
             ]
             scores[row] = max(map(self._coverage, [*whole, *chains]), default=0)
-        return {"doc_id": batch["doc_id"], "n_words": np.diff(bounds), "places": places, "spans": spans, "score": scores}
+        findings = {"places": places, "spans": spans, "score": scores}
+        return {"doc_id": batch["doc_id"], "n_words": np.diff(bounds)} | findings
 
     def _matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, list[_Match]]:
         """By row, the matches that the next word does not continue, in order of their ends."""
@@ -129,7 +130,8 @@ class LicenseScanner:
             for earlier in reversed(chains[match.template]):
                 if match.first_word - earlier.last_word > self.max_gap + 1:
                     break
-                gain = min(match.covered, match.last_word - earlier.last_word, match.template_end - earlier.template_end)
+                advances = match.last_word - earlier.last_word, match.template_end - earlier.template_end
+                gain = min(match.covered, *advances)
                 if gain > 0 and earlier.covered + gain > best.covered:
                     best = match._replace(first_word=earlier.first_word, covered=earlier.covered + gain)
             chains[match.template].append(best)

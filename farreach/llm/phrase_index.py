@@ -41,8 +41,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     """Every occurrence of the ``phrases`` (a unique ``phrase_id`` and ``terms``) in a stored table of postings.
 
     The rarest term of a phrase, the first of equals, fixes its ``start``. Each other term must occur within ``slop``
-    words of its place. Returns ``DOCUMENT_KEY``, ``phrase_id``, ``length``, ``start`` and ``displacement``, the farthest
-    that any term is from its place: 0 marks an exact occurrence.
+    words of its place. Returns ``DOCUMENT_KEY``, ``phrase_id``, ``length``, ``start`` and ``displacement``, the
+    farthest that any term is from its place: 0 marks an exact occurrence.
 
     The lists of the two rarest terms are intersected first. The long lists of the common terms are then shuffled only
     for the few documents that remain.

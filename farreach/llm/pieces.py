@@ -124,7 +124,7 @@ class _Merges:
         self._remembered = None
 
     def _record(self, text: str, ids: dict[str, int], scores: Sequence[float]) -> bool:
-        """Merge the best pair, the leftmost of equals, until none is left, and tell whether the piece came out whole."""
+        """Merge the best pair, the leftmost of equals, until none is left. Tells whether the piece came out whole."""
         parts, step = list(text), ids[text] * self._steps
         while offers := [(scores[ids[a + b]], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ids]:
             score, at = max(offers)

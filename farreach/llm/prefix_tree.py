@@ -60,7 +60,8 @@ class TokenSets:
 
     def _bit_rows(self, rows: np.ndarray, ranks: np.ndarray, n_rows: int) -> np.ndarray:
         bits = np.zeros((n_rows, len(self.vocabulary) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bits.ravel(), rows * bits.shape[1] + ranks // 64, np.uint64(1) << (ranks % 64).astype(np.uint64))
+        word, bit = np.divmod(ranks, 64)
+        np.bitwise_or.at(bits.ravel(), rows * bits.shape[1] + word, 1 << bit.astype(np.uint64))
         return bits
 
     def _overlap(self, probes: np.ndarray, row: int, lowest: int, highest: int) -> np.ndarray:

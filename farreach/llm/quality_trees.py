@@ -17,7 +17,7 @@ from farreach.llm.statistics import Examples, feature_vector, quality_examples,
 
 
 class Forest(NamedTuple):
-    """One row per tree. Inner node ``i`` has children ``2i + 1`` and ``2i + 2``; values above the threshold go right."""
+    """One row per tree. Node ``i`` has children ``2i + 1`` and ``2i + 2``; values above the threshold go right."""
 
     feature: np.ndarray
     threshold: np.ndarray

@@ -63,7 +63,8 @@ def ring_point(*values: Column | str) -> Column:
 def ring_nodes(spark: SparkSession, n_shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """The point and the shard of every virtual node, clockwise. Adding a shard leaves the others' nodes in place."""
     nodes = spark.range(n_shards * virtual_nodes, numPartitions=1)
-    return sorted(map(tuple, nodes.select(ring_point(F.lit("node"), "id"), F.expr(f"id div {virtual_nodes}")).collect()))
+    placed = nodes.select(ring_point(F.lit("node"), "id"), F.expr(f"id div {virtual_nodes}"))
+    return sorted(map(tuple, placed.collect()))
 
 
 def _with_arcs(rows: DataFrame, points: tuple[int, ...]) -> DataFrame:

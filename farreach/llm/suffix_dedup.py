@@ -72,7 +72,8 @@ def remove_repeats(
     pieces = _pieces(texts, _candidate_runs(texts, length, hot_anchor_runs), length)
     repeats = _repeated_runs(pieces, length, shard_bytes, scratch)
     covered = _merged(repeats.withColumn("last", F.col("last") + length - 1))
-    spans = covered.groupBy("digest").agg(F.sort_array(F.collect_list(_span("first", F.col("last") + 1))).alias("spans"))
+    span = _span("first", F.col("last") + 1)
+    spans = covered.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     marked = lookup(lookup(digested, copied, ["digest"], "left"), spans, ["digest"], "left")
     n_bytes = F.octet_length("text").cast("long")
@@ -133,7 +134,7 @@ def _anchor_runs(batch: pa.RecordBatch, length: int, anchor_bytes: int) -> dict:
 
 
 def _anchors_from(data: np.ndarray, bounds: np.ndarray, begin: int, length: int, anchor_bytes: int) -> tuple:
-    """Row, first start, last start and anchor of runs of windows. The anchor whose first bytes hash lowest is chosen."""
+    """Row, first and last start, and anchor of runs of windows. The anchor whose first bytes hash lowest is chosen."""
     view = eight_byte_view(data[begin : begin + _WINDOWS_AT_ONCE + length - 1])
     heads = view[: len(view) - anchor_bytes + 1] << 8 * max(8 - anchor_bytes, 0)
     lowest = (heads * GOLDEN >> 32 << 32 | np.arange(len(heads), dtype=np.uint64)).view(np.int64)
@@ -153,10 +154,12 @@ def _anchors_from(data: np.ndarray, bounds: np.ndarray, begin: int, length: int,
 
 
 def _pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``digest``, ``owner``, ``offset`` and ``data`` of pieces of text that hold each window of the runs exactly once."""
-    stretches = _merged(runs, "owner").withColumn("offset", F.explode(F.sequence("first", "last", F.lit(_PIECE_WINDOWS))))
+    """``digest``, ``owner``, ``offset`` and ``data`` of pieces that hold each window of the runs exactly once."""
+    offsets = F.sequence("first", "last", F.lit(_PIECE_WINDOWS))
+    stretches = _merged(runs, "owner").withColumn("offset", F.explode(offsets))
     size = F.least(F.col("last") - F.col("offset"), F.lit(_PIECE_WINDOWS - 1)) + length
-    wanted = stretches.groupBy("digest").agg(F.collect_list(F.struct("owner", "offset", size.alias("size"))).alias("cuts"))
+    cut = F.struct("owner", "offset", size.alias("size"))
+    wanted = stretches.groupBy("digest").agg(F.collect_list(cut).alias("cuts"))
     cuts = lookup(texts, wanted, ["digest"]).select("digest", "data", F.inline("cuts"))
     piece = F.substring("data", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
     return cuts.select("digest", "owner", "offset", piece.alias("data"))

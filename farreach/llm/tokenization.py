@@ -36,8 +36,10 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.load(path or os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_MODEL))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, giant_chars: int = 32_768, chunk_chars: int = 4096) -> DataFrame:
-    """Every row with ``token_ids`` in place of its ``text``. Null and empty texts have no ids, and no markers are added.
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, giant_chars: int = 32_768, chunk_chars: int = 4096
+) -> DataFrame:
+    """Every row with ``token_ids`` in place of its ``text``. Null and empty texts have none; no markers are added.
 
     For a byte-pair model the ids are exactly SentencePiece's. For a unigram model they have the best total score, and
     the chunk size can only decide between equally good ones. An unknown character becomes its bytes, or one unknown

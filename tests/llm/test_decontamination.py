@@ -33,11 +33,13 @@ def test_the_plan_equals_brute_force_and_needs_no_python(spark, sample_dir, samp
 def test_short_items_repeated_words_and_odd_rows_equal_brute_force(spark, broadcast_bytes):
     chance = random.Random(0)
     texts = [" ".join(chance.choices("aAb,c", k=chance.randrange(120))) for _ in range(30)] + list(ODD_TEXTS)
-    items = [(10, "a a a a a"), (9, "B-c"), (9, "B-c"), (8, "b c"), (7, "one"), (6, "é"), (5, "la " * 9), (4, "c a b a c c")]
+    items = [(10, "a a a a a"), (9, "B-c"), (9, "B-c"), (8, "b c"), (7, "one"), (6, "é")]
+    items += [(5, "la " * 9), (4, "c a b a c c")]
     items += [(3, None), (2, "?!"), (None, "a b c d"), (1, "a b unheard")]
     with limits(spark, broadcast_bytes=broadcast_bytes, task_rows=90, tile_rows=90):
         found = contamination(documents(spark, texts), benchmark(spark, items), window=4, slop=1)
-    assert_same_rows(found.drop("near_item_ids"), [(n, *brute.quotations(text, items, 4)) for n, text in enumerate(texts)])
+    expected = [(n, *brute.quotations(text, items, 4)) for n, text in enumerate(texts)]
+    assert_same_rows(found.drop("near_item_ids"), expected)
 
 
 def test_a_stored_index_answers_proximity_searches(spark):

@@ -25,7 +25,7 @@ def test_the_tree_finds_exactly_the_similar_sets(variants, percent):
     tree = TokenSets(np.concatenate([sorted(own) for own in sets]), offsets_of(list(map(len, sets))), sizes)
     rows = np.arange(len(sets))
     assert {(row, other) for row, others in tree.similar(rows, rows, percent) for other in others} == {
-        (a, b) for a in rows for b in rows if (100 + percent) * len(sets[a] & sets[b]) >= percent * (sizes[a] + sizes[b])
+        (a, b) for a in rows for b in rows if (100 + percent) * len(sets[a] & sets[b]) >= percent * sizes[[a, b]].sum()
     }
 
 
@@ -55,7 +55,7 @@ def test_crowded_groups_in_tiles_lose_and_repeat_no_link(spark, n_words, percent
 
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
-    rows = [(9, first), (4, edited(first, 1, 1)), (5, second), (5, second), (None, second), (None, third), (None, third)]
+    rows = [(9, first), (4, edited(first, 1, 1)), (5, second), (5, second), (None, second), *[(None, third)] * 2]
     ids, texts = zip(*rows, (5, "same id, other text"), (6, ""), (7, ""), (8, None))
     kept = drop_near_duplicates(documents(spark, texts, ids))
     assert set(rows_of(kept, "doc_id", "text")) == {rows[1], rows[2], rows[5], *zip(ids[-4:], texts[-4:])}

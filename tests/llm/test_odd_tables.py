@@ -41,7 +41,8 @@ def tables(request, spark, tmp_path_factory):
     rows = DOCUMENTS[request.param]
     labels = [(50, 1, 0), (50, 0, None), (3, None, 1), (None, 1, 1), (5, 0, 0), (1, 1, 0)] if rows else []
     benchmark = [(1, None), (None, "one"), (2, prose(2, 20)), (2, prose(2, 20)), (3, "")] if rows else []
-    return rows, write_tables(spark, tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels, benchmark=benchmark)
+    folder = tmp_path_factory.mktemp("corpus")
+    return rows, write_tables(spark, folder, documents=rows, labels=labels, benchmark=benchmark)
 
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)

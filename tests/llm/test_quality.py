@@ -34,8 +34,9 @@ def test_the_rule_plan_counts_exactly_and_rejects_just_the_bad(spark, sample_dir
 
 def test_odd_texts_are_counted_exactly(spark):
     unique = [f"w{n}" for n in range(50)]
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "l\n \n \nl\nl \nl\r\nl", "<#>|", prose(1, 30_000)]
-    texts += [" ".join(unique), " ".join(unique[1:]), " ".join(unique[:45] + unique[:15]), " ".join(unique[:44] + unique[:15])]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "l\n \n \nl\nl \nl\r\nl", "<#>|"]
+    texts += [prose(1, 90_000), "a\vb\fc\x1cd\x85e\xa0f"]
+    texts += map(" ".join, [unique, unique[1:], unique[:45] + unique[:15], unique[:44] + unique[:15]])
     judged = judge_documents(documents(spark, texts), DecisionList())
     assert_same_rows(judged.select(*BASE), [(n, *brute.base_statistics(text)) for n, text in enumerate(texts)])
     assert [kept for _, kept in rows_of(judged, "doc_id", "kept")[-4:]] == [True, False, True, False]
@@ -72,7 +73,8 @@ def test_the_forest_plan_is_accurate_on_held_out_documents(spark, sample_dir, sa
     rows = plans.quality_scores(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == list(sample_texts)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.97
+    unseen = [row for row in rows if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in unseen]) > 0.97
 
 
 def test_boosting_learns_an_interaction_and_the_arrays_equal_a_walk():

@@ -28,7 +28,8 @@ def test_the_plan_fills_all_shards_evenly_without_python(spark, sample_dir, samp
     result = plans.balanced_shards(spark, sample_dir)
     counts = loads(result)
     assert sorted(counts) == list(range(24)) and max(counts.values()) - min(counts.values()) <= 1
-    expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None) for n, text in sample_texts.items()]
+    encoded = {n: text.encode() for n, text in sample_texts.items()}
+    expected = [(n, len(data) + 8, zlib.crc32(data), "rows", None) for n, data in encoded.items()]
     assert_same_rows(result.drop("shard", "slot"), expected)
     assert not uses_python(result, capsys)
 
@@ -44,7 +45,8 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
 
 @pytest.mark.parametrize(("slack", "most_moved"), [(0.0, 0.10), (0.25, 0.05)])
 def test_few_rows_move_when_a_shard_is_added(spark, slack, most_moved):
-    before, after = (rows_of(assign_shards(numbered(spark, 20_000), n, slack=slack), "doc_id", "shard") for n in (24, 25))
+    rows = numbered(spark, 20_000)
+    before, after = (rows_of(assign_shards(rows, n_shards, slack=slack), "doc_id", "shard") for n_shards in (24, 25))
     assert len(set(after) - set(before)) < most_moved * 20_000
 
 

@@ -77,4 +77,5 @@ def test_hot_anchors_small_shards_and_spills_change_nothing(spark, tmp_path):
     texts = [f"{prose(n, 9)} {passage} {prose(-n, 9)}" for n in range(1, 30)]
     texts += [edited(prose(50, 120), n, 2) for n in range(12)] + [prose(60, 40)] * 20
     with limits(spark, broadcast_bytes=0, task_rows=10):
-        assert_exact(spark, texts, 60, shard_bytes=20_000, hot_anchor_runs=8, memory_bytes=1 << 16, spill_dir=str(tmp_path))
+        sizes = {"shard_bytes": 20_000, "hot_anchor_runs": 8, "memory_bytes": 1 << 16}
+        assert_exact(spark, texts, 60, spill_dir=str(tmp_path), **sizes)

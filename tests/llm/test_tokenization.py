@@ -68,7 +68,8 @@ def test_chunk_borders_change_no_id(spark, vocabulary, library, chunk_chars):
 
 def test_a_giant_text_makes_the_round_trip_and_a_space_mark_does_not(spark, vocabulary, library):
     texts = [prose(1, 60_000), "a" * 200_000, "a▁b"]
-    found = rows_of(encode_and_verify(documents(spark, texts, [None, 1, 2]), vocabulary), "doc_id", "token_ids", "round_trip")
+    encoded = encode_and_verify(documents(spark, texts, [None, 1, 2]), vocabulary)
+    found = rows_of(encoded, "doc_id", "token_ids", "round_trip")
     assert [row[1:] for row in found] == list(zip(library.encode(texts), [True, True, False]))
 
 
