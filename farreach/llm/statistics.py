@@ -1,13 +1,14 @@
 """Statistics of whole texts, in built-in expressions, and labelled tables of them to learn from."""
 
+from collections.abc import Callable
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farreach.functions.columns import evaluated_once
-from farreach.llm.text import SPACED_WORD, text_or_empty, words
+from farreach.llm.text import text_or_empty, words
 from farreach.llm.training import labelled_sample
 
 # What the quality models see, as SQL over the counts of ``text_counts``. A share of nothing is 0.
@@ -25,6 +26,11 @@ FEATURES = {
     "exclamations_per_word": "n_exclamations / greatest(n_words, 1)",
 }
 
+# In Java, this short form of a word between ASCII white space is matched faster than its list of ranges.
+_WORD = r"\S+"
+# All characters that are counted by kind. They are few, so they are picked out first, in one pass.
+_MARKS = f"[^{ascii_lowercase} ]+"
+
 
 class Examples(NamedTuple):
     """A row of ``FEATURES`` for each labelled document, and whether it is good."""
@@ -42,25 +48,25 @@ def text_counts(documents: DataFrame, *carried: str) -> DataFrame:
     ``n_exclamations``. The work per text is that of sorting its words.
     """
     texts = documents.select(*carried, text_or_empty().alias("text"))
-    texts = texts.select("*", evaluated_once(words(F.col("text"), SPACED_WORD)).alias("words"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
-    texts = texts.select("*", F.inline(F.array(F.struct(lines.alias("lines"), _sorted_windows().alias("windows")))))
+    texts = _generated(texts, words=words(F.col("text"), _WORD), marks=F.concat_ws("", words(F.col("text"), _MARKS)))
+    texts = texts.withColumn("hashed", _hashed_windows())
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+    texts = _generated(texts, lines=lines, suspects=_suspect_windows())
     counts = {
         "n_words": F.size("words"),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
+        "n_symbols": _marks("[#*$%&|<>]"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_digits": F.regexp_count("text", F.lit("[0-9]")),
-        "n_full_stops": _occurrences("."),
-        "n_exclamations": _occurrences("!"),
+        "n_capitals": _marks(r"\p{Lu}"),
+        "n_digits": _marks("[0-9]"),
+        "n_full_stops": _marks("[.]"),
+        "n_exclamations": _marks("!"),
     }
-    # Generated columns are computed once, however many later filters read them.
-    row = F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
-    return texts.select(*carried, F.inline(F.array(row)))
+    counted = _generated(texts, **{name: count.cast("long") for name, count in counts.items()})
+    return counted.select(*carried, *counts)
 
 
 def feature(name: str) -> Column:
@@ -85,25 +91,44 @@ def quality_examples(documents: DataFrame, labels: DataFrame, max_rows: int, whe
     return Examples(features, np.array([row.label == 1 for row in rows], dtype=bool))
 
 
-def _sorted_windows() -> Column:
-    """The 64-bit hash and the start of every three-word window, in an order that brings equal windows together."""
+def _generated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once, however many later expressions and filters read them."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def _marks(pattern: str) -> Column:
+    return F.regexp_count("marks", F.lit(pattern))
+
+
+def _window_at(start: Column) -> list[Column]:
+    return [F.get("words", start + step) for step in range(3)]
 
-    def window(word: Column, start: Column) -> Column:
-        hashed = F.xxhash64(word, F.get("words", start + 1), F.get("words", start + 2))
-        return F.struct(hashed.alias("hash"), start.alias("start"))
 
-    return F.sort_array(F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window))
+def _hashed_windows() -> Column:
+    """For every three-word window, half a hash and its start in one number, sorted. Plain numbers sort fastest."""
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*_window_at(start)), 32) + start))
+
+
+def _suspect_windows() -> Column:
+    """The ``words`` and the ``start`` of the few windows that share their hash with another, sorted."""
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(start)).alias("words"), start.alias("start"))
+
+    return F.sort_array(F.transform(_with_twins("hashed", lambda number: F.shiftright(number, 32)), spelled))
 
 
 def _repeated_words() -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        return (window["hash"] == F.get("windows", index - 1)["hash"]) | (
-            window["hash"] == F.get("windows", index + 1)["hash"]
-        )
+    starts = _with_twins("suspects", lambda window: window["words"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+
 
-    covered = F.transform(F.filter("windows", has_twin)["start"], lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _with_twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same ``key`` as a neighbour."""
 
+    def has_twin(element: Column, index: Column) -> Column:
+        return (key(element) == key(F.get(ordered, index - 1))) | (key(element) == key(F.get(ordered, index + 1)))
 
-def _occurrences(character: str) -> Column:
-    return F.octet_length("text") - F.octet_length(F.replace("text", F.lit(character)))
+    return F.filter(ordered, has_twin)
