@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# Scheduling a stage of more tasks than this costs more than it gains, so beyond it the tasks get larger.
+MOST_TASKS = 100_000
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farreach.llm.batches import (
     GOLDEN,
+    MOST_TASKS,
     arrow_schema,
     cut_lists,
     flat_bytes,
@@ -46,16 +47,17 @@ def ordered_sets(texts: DataFrame, corpus_bytes: int, n_words: int, percent: int
     """
     n_blocks = max(math.ceil(corpus_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     n_parts = math.ceil(n_blocks / _BLOCKS_PER_PART)
+    n_tasks = min(n_parts, MOST_TASKS)
     key_bits = min(max((corpus_bytes * _KEYS_PER_BYTE).bit_length(), 32), _HASH_BITS)
     count = partial(_count_block, n_words=n_words, key_bits=key_bits, n_parts=n_parts)
     order = partial(_order_block, n_words=n_words, key_bits=key_bits, percent=percent)
     counts_schema, sets_schema = arrow_schema(_COUNTS), arrow_schema(_SETS)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition(n_parts, "block")
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition(n_tasks, "block")
     counted = blocks.groupBy("block").applyInArrow(lambda block: pa.table(count(block), counts_schema), _COUNTS)
-    parts = counted.repartition(n_parts, "part").groupBy("part")
+    parts = counted.repartition(n_tasks, "part").groupBy("part")
     shared = parts.applyInArrow(lambda part: pa.table(_shared_keys(part), counts_schema), _COUNTS)
-    answered = blocks.groupBy("block").cogroup(shared.repartition(n_parts, "block").groupBy("block"))
+    answered = blocks.groupBy("block").cogroup(shared.repartition(n_tasks, "block").groupBy("block"))
     return answered.applyInArrow(lambda block, answers: pa.table(order(block, answers), sets_schema), _SETS)
 
 

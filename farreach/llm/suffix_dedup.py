@@ -20,6 +20,7 @@ from farreach.limits import require_whole
 from farreach.lineage import as_table, measure, shared_folder
 from farreach.llm.batches import (
     GOLDEN,
+    MOST_TASKS,
     bound_batches,
     eight_byte_view,
     flat_bytes,
@@ -55,10 +56,10 @@ def remove_repeats(
     ``end``) and the ``kept`` bytes, which may end inside a character. All occurrences go, overlapping ones too, and
     strings never cross texts. A null text is empty. Repeated rows are copies of each other.
 
-    The other arguments only divide the work. A shard holds about ``shard_bytes``; an anchor that occurs more than
-    ``hot_anchor_runs`` times is split. In a task, every queue or array above ``memory_bytes`` moves to ``spill_dir``,
-    a folder that is mounted on the executors. It defaults to the shared checkpoint folder, if that is such a folder;
-    otherwise shards stay in memory.
+    The other arguments only divide the work. A shard holds about ``shard_bytes``, or more in a huge corpus; an anchor
+    that occurs more than ``hot_anchor_runs`` times is split. In a task, every queue or array above ``memory_bytes``
+    moves to ``spill_dir``, a folder that is mounted on the executors. It defaults to the shared checkpoint folder, if
+    that is such a folder; otherwise shards stay in memory.
     """
     require_whole("length", length, 1)
     require_whole("shard_bytes", shard_bytes, 1)
@@ -169,7 +170,7 @@ def _repeated_runs(pieces: DataFrame, length: int, shard_bytes: int, scratch: Sc
     """``digest``, ``first`` and ``last`` start of runs of windows that occur twice within their shard."""
     stored = measure(pieces.withColumn("piece", digest("data")), as_table)
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(stored.size / shard_bytes), min(cores, stored.rows), 1)
+    n_shards = min(max(math.ceil(stored.size / shard_bytes), min(cores, stored.rows), 1), MOST_TASKS)
     shards = stored.frame.groupBy("owner", "piece", "data").count().repartition(n_shards, "owner").drop("owner")
     step = partial(_repeats_in_shard, length=length, scratch=scratch)
     found = map_partitions(shards, step, "piece binary, first long, last long")
