@@ -43,11 +43,14 @@ def descending_suffixes(text: np.ndarray, alphabet: int, scratch: Scratch) -> It
 
 
 class _Level:
-    """One text of the recursion. Between two ``cuts`` of its alphabet lies one symbol, or at most a block of suffixes."""
+    """One text of the recursion. Between two ``cuts`` of its alphabet is one symbol, or a block of suffixes at most."""
 
     def __init__(self, text: np.ndarray, cuts: np.ndarray, scratch: Scratch):
         self.text, self.cuts, self.scratch = text, cuts, scratch
         self.block = min(max(scratch.memory_bytes // _BYTES_PER_SUFFIX, 2), 1 << _INDEX_BITS - 1)
+        self.bucket_of = scratch.zeros(int(cuts[-1]), np.min_scalar_type(len(cuts)))
+        for bucket, (low, high) in enumerate(pairwise(cuts)):
+            self.bucket_of[low:high] = bucket
         self.rises = self._classify()
         places = (np.arange(first, end) for first, end in self._blocks(len(text)))
         self.valleys = Tape(scratch, np.int64, (part[self._is_valley(part)] for part in places)).finish()
@@ -67,7 +70,7 @@ class _Level:
         return rises
 
     def _is_valley(self, position: np.ndarray) -> np.ndarray:
-        return self.rises[position] & ~self.rises[position - 1]
+        return self.rises.take(position) & ~self.rises.take(position - 1)
 
     def _descending_valleys(self) -> Iterator[Suffixes]:
         """Sort the valleys as suffixes of the text of their names, and turn common names into common symbols."""
@@ -76,7 +79,8 @@ class _Level:
         names, cuts = self._name_valleys(rough)
         if cuts[-1] < len(names):
             reduced = _Level(names, cuts, self.scratch).descending()
-            blocks = ((self.valleys[rank], self.valleys[rank + common] - self.valleys[rank]) for rank, common in reduced)
+            reduced = ((self.valleys[number], self.valleys[number + common]) for number, common in reduced)
+            blocks = ((position, first_difference - position) for position, first_difference in reduced)
         else:
             parts = (rough.position[first:end][::-1] for first, end in reversed(self._blocks(len(names))))
             blocks = ((position, np.zeros_like(position)) for position in parts)
@@ -96,18 +100,22 @@ class _Level:
 
         with closing(BucketQueue(self.scratch)) as queue:
             for first, end in self._blocks(len(self.valleys)):
-                order, buckets, starts = self._by_bucket(self.valleys[first:end])
-                position = self.valleys[first:end][order]
-                _push(queue, buckets, starts, np.stack([position, self.text[position]]))
+                pairs = np.stack([self.valleys[first:end], self.text[self.valleys[first:end]]])
+                order, buckets, starts = self._by_bucket(pairs[1])
+                _push(queue, buckets, starts, pairs.take(order, axis=1))
             return self._reversed(descending(), len(self.valleys))
 
     def _name_valleys(self, rough: Suffixes) -> tuple[np.ndarray, np.ndarray]:
-        """Number the distinct stretches from a valley to the next in sorted order. Also returns cuts for these names."""
-        names, splitters = self.scratch.zeros(len(self.valleys), np.int64), []
-        name, length = np.array([-1]), np.array([0])
+        """Number the distinct stretches from a valley to the next in sorted order, and choose cuts for these names."""
+        # No two valleys are neighbours, so half a position identifies one.
+        kind = np.min_scalar_type(-len(self.text))
+        names, numbers = self.scratch.zeros(len(self.valleys), kind), self.scratch.zeros(len(self.text) // 2 + 1, kind)
+        for first, end in self._blocks(len(names)):
+            numbers[self.valleys[first:end] >> 1] = np.arange(first, end)
+        name, length, splitters = np.array([-1]), np.array([0]), []
         for first, end in self._blocks(len(names)):
             position, common = rough.part(first, end)
-            number = np.searchsorted(self.valleys, position)
+            number = numbers[position >> 1].astype(np.intp)
             length = np.append(length[-1], self.valleys.take(number + 1, mode="clip") - position + 1)
             name = name[-1] + np.cumsum((common < length[1:]) | (length[1:] != length[:-1]))
             names[number] = name
@@ -115,12 +123,15 @@ class _Level:
         return names, np.unique([*splitters, name[-1] + 1])
 
     def _induce_all(self, valleys: Suffixes) -> Iterator[Suffixes]:
-        falling = _selected(self._scan(valleys, rising=False), lambda position: ~self.rises[position])
+        # The valleys come last within their symbol, so leaving them out changes no common length.
+        scanned = self._scan(valleys, rising=False)
+        marked = ((block, np.flatnonzero(~self.rises.take(block.position))) for block in scanned)
+        falling = (Suffixes(block.position[kept], block.common[kept]) for block, kept in marked)
         yield from self._scan(self._reversed(falling, len(self.text) - len(self.valleys)), rising=True)
         yield self._last_suffix()
 
     def _scan(self, seeds: Suffixes, rising: bool) -> Iterator[Suffixes]:
-        """The sorted ``seeds``, merged with the suffixes that they induce: falling ones upward, rising ones downward."""
+        """The sorted ``seeds`` merged with the suffixes that they induce: falling ones upward, rising ones downward."""
         # For each bucket, the least common length that was seen since its latest push; -1 before the first.
         least, taken = np.full(len(self.cuts) - 1, -1), 0
         with closing(BucketQueue(self.scratch)) as queue:
@@ -133,25 +144,14 @@ class _Level:
                 else:
                     blocks = self._sort_symbols(Suffixes(*queue.pop(bucket, self.block)), own, low, high, rising)
                 for block in blocks:
-                    inducing = self._inducing(block.position, rising)
+                    inducing, symbol = self._predecessors(block.position, rising)
                     if not single:
-                        inducing = inducing[~self._within(block.position[inducing] - 1, low, high)]
-                    self._push_predecessors(queue, block, inducing, least)
+                        elsewhere = np.flatnonzero((symbol < low) | (symbol >= high))
+                        inducing, symbol = inducing[elsewhere], symbol[elsewhere]
+                    order, buckets, starts = self._by_bucket(symbol)
+                    _push(queue, buckets, starts, _induced(block, inducing[order], buckets, starts, least))
                     yield block
 
-    def _push_predecessors(self, queue: BucketQueue, block: Suffixes, inducing: np.ndarray, least: np.ndarray) -> None:
-        """Two suffixes that follow each other in a queue share one symbol more than the two that induced them."""
-        order, buckets, starts = self._by_bucket(block.position[inducing] - 1)
-        inducing, common = inducing[order], np.append(block.common, _UNBOUNDED).astype(np.int32)
-        since = np.roll(inducing, 1) + 1
-        since[starts] = 0
-        shared = _range_minima(common, since, inducing)
-        shared[starts] = np.minimum(shared[starts], least[buckets])
-        _push(queue, buckets, starts, np.stack([block.position[inducing] - 1, shared + 1]))
-        until_end = np.minimum.accumulate(common[::-1])[::-1]
-        np.minimum(least, until_end[0], out=least)
-        least[buckets] = until_end[inducing[np.roll(starts, -1) - 1] + 1]
-
     def _stream_symbol(self, queue: BucketQueue, bucket: int, seeds: Suffixes) -> Iterator[Suffixes]:
         """Suffixes of one symbol arrive in sorted order, also those that they induce themselves. The seeds follow."""
         last = self._last_suffix().position
@@ -171,13 +171,14 @@ class _Level:
             return
         links, chain, first = [np.arange(len(given))], [np.concatenate([queued.position, seeds.position])], 0
         while len(chain[-1]):
-            inducing = self._inducing(chain[-1], rising)
-            inducing = inducing[self._within(chain[-1][inducing] - 1, low, high)]
+            inducing, symbol = self._predecessors(chain[-1], rising)
+            inducing = inducing[(low <= symbol) & (symbol < high)]
             links.append(first + inducing)
             first += len(chain[-1])
             chain.append(chain[-1][inducing] - 1)
         position = np.concatenate(chain)
-        symbol = high - 1 - self.text[position] if rising else self.text[position] - low
+        symbol = self.text.take(position).astype(np.int64)
+        symbol = high - 1 - symbol if rising else symbol - low
 
         # Within a symbol the queued come first and the seeds last, each in their given order. Chained suffixes lie
         # between, in the order of the suffixes that induced them.
@@ -185,37 +186,32 @@ class _Level:
         turn[: len(given)] = links[0] + (links[0] >= len(queued.position))
         order, left, right, common = _sort_chains(symbol, turn, np.concatenate(links))
 
-        same = np.flatnonzero(symbol[left] == symbol[right])
-        left, right, n_queued = left[same], right[same], len(queued.position)
-        known = (np.maximum(left, right) < len(given)) & ((left < n_queued) == (right < n_queued))
-        common[same[known]] += _range_minima(given, left[known] + 1, right[known])
-        left, right = position[left[~known]], position[right[~known]]
-        common[same[~known]] += self._extended(left, right, np.ones_like(left))
+        same, n_queued = symbol[left] == symbol[right], len(queued.position)
+        same_origin = (np.maximum(left, right) < len(given)) & ((left < n_queued) == (right < n_queued))
+        known, seams = np.flatnonzero(same & same_origin), np.flatnonzero(same & ~same_origin)
+        common[known] += _range_minima(given, left[known] + 1, right[known])
+        common[seams] += self._extended(position[left[seams]], position[right[seams]], np.ones_like(seams))
         yield Suffixes(position[order], np.append(0, common))
 
-    def _inducing(self, position: np.ndarray, rising: bool) -> np.ndarray:
-        return np.flatnonzero((self.rises[position - 1] == rising) & (position > 0))
-
-    def _within(self, position: np.ndarray, low: int, high: int) -> np.ndarray:
-        symbol = self.text[position]
-        return (low <= symbol) & (symbol < high)
+    def _predecessors(self, position: np.ndarray, rising: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffixes induce the one before them in this scan, and the symbols that those begin with."""
+        inducing = np.flatnonzero((self.rises.take(position - 1) == rising) & (position > 0))
+        return inducing, self.text.take(position[inducing] - 1)
 
-    def _by_bucket(self, position: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The stable order of suffixes by bucket, the buckets that occur, and where each begins in that order."""
-        bucket = self.text[position]
-        if len(self.cuts) <= self.cuts[-1]:
-            bucket = np.searchsorted(self.cuts, bucket, "right") - 1
-        bucket = bucket.astype(np.min_scalar_type(len(self.cuts)))
+    def _by_bucket(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The stable order of symbols by bucket, the buckets that occur, and where each begins in that order."""
+        bucket = self.bucket_of.take(symbol)
         order = np.argsort(bucket, kind="stable")
-        starts = run_starts(bucket[order])
+        starts = run_starts(bucket.take(order))
         return order, bucket[order[starts]], starts
 
     def _extended(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Complete ``known`` common lengths by comparing symbols. The closing 0 equals nothing."""
-        common, open_pairs = known.copy(), np.arange(len(known))
+        common, open_pairs, left, right = known.copy(), np.arange(len(known)), left + known, right + known
         while len(open_pairs):
-            symbol = self.text[left[open_pairs] + common[open_pairs]]
-            open_pairs = open_pairs[(symbol == self.text[right[open_pairs] + common[open_pairs]]) & (symbol > 0)]
+            symbol = self.text.take(left)
+            equal = np.flatnonzero((symbol == self.text.take(right)) & (symbol > 0))
+            open_pairs, left, right = open_pairs[equal], left[equal] + 1, right[equal] + 1
             common[open_pairs] += 1
         return common
 
@@ -239,6 +235,25 @@ def _push(queue: BucketQueue, buckets: np.ndarray, starts: np.ndarray, pairs: np
         queue.push(bucket, pairs[:, first:end])
 
 
+def _induced(
+    block: Suffixes, inducing: np.ndarray, buckets: np.ndarray, starts: np.ndarray, least: np.ndarray
+) -> np.ndarray:
+    """Positions and common lengths of the predecessors of some suffixes, grouped by bucket. Updates ``least``.
+
+    Two suffixes that follow each other in a queue share one symbol more than the two that induced them.
+    """
+    common = np.append(block.common, _UNBOUNDED).astype(np.int32)
+    since = np.append(0, inducing + 1)
+    after_last = since[np.append(starts, len(inducing))[1:]]
+    since[starts] = 0
+    shared = _range_minima(common, since[:-1], inducing)
+    shared[starts] = np.minimum(shared[starts], least[buckets])
+    until_end = np.minimum.accumulate(common[::-1])[::-1]
+    np.minimum(least, until_end[0], out=least)
+    least[buckets] = until_end[after_last]
+    return np.array([block.position[inducing] - 1, shared + 1])
+
+
 def _selected(blocks: Iterable[Suffixes], wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[Suffixes]:
     """Part of a sorted sequence. A suffix shares with the one chosen before it the least of what lies between."""
     carried = 0
@@ -254,34 +269,38 @@ def _sort_chains(symbol: np.ndarray, turn: np.ndarray, link: np.ndarray) -> tupl
 
     Returns the order and, for each two neighbours in it, the nodes at which their chains differ and the steps to there.
     """
-    order, rank = _ranked(symbol, turn)
-    levels = []
-    while rank[order[-1]] < len(rank) - 1:
-        levels.append((rank, link))
-        order, rank = _ranked(rank, rank[link])
-        link = link[link]
+    order, rank = np.empty_like(link), np.empty_like(link)
+    places = nodes = np.arange(len(link))
+    major, minor, levels = symbol, turn, []
+    while True:
+        # The nodes that still tie are sorted into the places that they hold. A rank is the first place of a tie.
+        keys = np.sort((major << _INDEX_BITS | minor) << _INDEX_BITS | nodes)
+        nodes, starts = keys & (1 << _INDEX_BITS) - 1, run_starts(keys >> _INDEX_BITS)
+        sizes = np.diff(starts, append=len(keys))
+        order[places], rank[nodes] = nodes, places[starts].repeat(sizes)
+        if len(starts) == len(keys):
+            break
+        tied = (sizes > 1).repeat(sizes)
+        places, nodes = places[tied], nodes[tied]
+        levels.append((rank.copy(), link, places[:-1]))
+        major, minor, link = rank[nodes], rank[link[nodes]], link[link]
+
     left, right, steps = order[:-1].copy(), order[1:].copy(), np.zeros(len(order) - 1, np.int64)
-    for level, (rank, link) in reversed(list(enumerate(levels))):
-        tied = np.flatnonzero(rank[left] == rank[right])
+    for level, (rank, link, places) in reversed(list(enumerate(levels))):
+        tied = places[rank[left[places]] == rank[right[places]]]
         left[tied], right[tied] = link[left[tied]], link[right[tied]]
         steps[tied] += 1 << level
     return order, left, right, steps
 
 
-def _ranked(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of pairs of small numbers, and their ranks, which are equal for equal pairs."""
-    keys = np.sort((major << _INDEX_BITS | minor) << _INDEX_BITS | np.arange(len(major)))
-    order, keys = keys & (1 << _INDEX_BITS) - 1, keys >> _INDEX_BITS
-    rank = np.zeros_like(order)
-    rank[order[1:]] = np.cumsum(keys[1:] != keys[:-1])
-    return order, rank
-
-
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """The least value of each inclusive range, from minima over spans of doubling width."""
-    levels, minima = np.frexp(lasts - firsts + 1)[1].astype(np.int8) - 1, np.zeros(len(firsts), np.int64)
-    for level in range(levels.max(initial=-1) + 1):
-        asked, width = np.flatnonzero(levels == level), 1 << level
-        minima[asked] = np.minimum(values[firsts[asked]], values[lasts[asked] - width + 1])
-        values = np.minimum(values[:-width], values[width:])
+    """The least value of each inclusive range, from minima over spans of doubling width. Most ranges are short."""
+    minima = np.minimum(values.take(firsts), values.take(lasts))
+    longer, width = np.flatnonzero(lasts - firsts > 1), 1
+    firsts, lasts = firsts[longer], lasts[longer]
+    levels = np.frexp((lasts - firsts).astype(np.float32))[1].astype(np.int8)
+    for level in range(2, levels.max(initial=0) + 1):
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+        asked = np.flatnonzero(levels == level)
+        minima[longer[asked]] = np.minimum(values.take(firsts[asked]), values.take(lasts[asked] - width + 1))
     return minima
