@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farreach.limits import require_whole
 from farreach.lineage import Measured, as_table, checkpoint, measure
 from farreach.llm.text import DOCUMENT_KEY, PLAIN_WORD, document_key, lower_ascii, text_or_empty, words
-from farreach.operators.skew import lookup
+from farreach.operators.skew import lookup, split_crowded
 
 # Lists are joined by document, term and block of positions, so neither a common term nor a long text is a hot key.
 _BLOCK_BITS = 5
@@ -25,9 +25,12 @@ def terms() -> Column:
 def postings(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """``term``, ``DOCUMENT_KEY`` and ``position`` of every word, or of those that are a ``term`` of ``vocabulary``.
 
-    Write this table once to search it for any number of phrases.
+    Write this table once to search it for any number of phrases. Repeated rows are listed once.
     """
-    listed = documents.select(F.inline(F.array(F.struct(*document_key(), terms().alias("terms")))))
+    keyed = documents.select(*document_key(), "text")
+    single, sharing_ids = split_crowded(keyed, ["key_id"], limit=1)
+    distinct = single if sharing_ids is None else single.unionByName(sharing_ids.distinct())
+    listed = distinct.select(F.inline(F.array(F.struct(*DOCUMENT_KEY, terms().alias("terms")))))
     index = listed.select(*DOCUMENT_KEY, F.posexplode("terms").alias("position", "term"))
     return index if vocabulary is None else lookup(index, vocabulary.select("term").distinct(), ["term"], "semi")
 

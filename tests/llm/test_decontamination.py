@@ -55,3 +55,8 @@ def test_only_quoting_rows_go_whatever_their_ids(spark):
     corpus = documents(spark, [quoting, quoting, almost, quoting, None, ""], [1, 1, 1, None, None, 2])
     kept = decontaminate(corpus, benchmark(spark, [(1, prose(1, 30))]))
     assert rows_of(kept, "doc_id", "text") == [(None, None), (1, almost), (2, "")]
+
+
+def test_repeated_rows_add_no_postings(spark):
+    index = postings(documents(spark, ["a b"] * 500 + ["c", "d"], [7] * 250 + [None] * 250 + [7, 8]))
+    assert rows_of(index, "key_id", "term") == [(0, "a"), (0, "b"), (7, "a"), (7, "b"), (7, "c"), (8, "d")]
