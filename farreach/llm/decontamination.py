@@ -44,7 +44,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     ``hit_words`` has the positions inside any exact occurrence of a window, and ``item_ids`` the items of those
     windows. ``near_item_ids`` has the further items that occur only within ``slop``. An item without an id hits words
-    but is not listed. Repeated documents and items are counted once.
+    but is not listed. Repeated items count once, and repeated documents get equal rows. Long texts are indexed whole.
+    Other columns are ignored, no documents give no rows, and an empty benchmark hits nothing.
     """
 
     def listed(value: Column) -> Column:
@@ -69,6 +70,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """The rows in which no window occurs, unchanged. Null and empty texts stay."""
+    """The rows in which no window occurs, with all their columns unchanged. Null and empty texts stay."""
     quoting = benchmark_matches(documents, benchmark, window, slop).select(*DOCUMENT_KEY).distinct()
     return lookup(keyed_rows(documents), quoting, DOCUMENT_KEY, "anti").select("row.*")

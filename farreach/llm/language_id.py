@@ -72,8 +72,9 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, ``doc_id``, the ``lang_pred`` of its whole text, and that language's share of the votes as ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Of languages with equal votes the first in alphabetical order wins.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Of
+    languages with equal votes the first in alphabetical order wins. A long text is read a few windows at a time. Each
+    row is judged alone, other columns are ignored, and no rows give no rows.
     """
     names = pa.array([UNDETERMINED, *model.languages])
 

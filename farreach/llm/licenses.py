@@ -156,6 +156,8 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     """Per row: ``doc_id``, ``n_words``, the ``places`` of phrases, the ``spans`` that cover templates, and a ``score``.
 
     The score is the largest share of any template or phrase that the text covers. A null text is empty: it has no
-    words, no findings and score 0. Nothing is shuffled.
+    words, no findings and score 0. Texts of any length are read whole and each row alone, so nothing is shuffled. Of
+    two templates that fit equally the earlier wins. Ids are only carried, other columns are ignored, and no rows give
+    no rows.
     """
     return map_batches(documents.select("doc_id", "text"), (scanner or LicenseScanner()).scan, _RESULT)

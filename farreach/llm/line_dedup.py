@@ -60,6 +60,7 @@ def remove_boilerplate(
     ``text`` is rewritten, and ``n_lines`` and ``n_removed`` are added or replaced. A null text stays null and has no
     lines; a text that loses every line becomes empty. Repeated rows add no site and are treated alike. With
     ``keep_first`` a line stays in the document of lowest id that has it, so a widely mirrored article survives once.
+    Long texts are read whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     lines = as_table(line_occurrences(documents, site))
     boilerplate = measure(widespread_lines(lines, min_sites, sketch_bits).select("line_hash", "first_doc_id"))

@@ -68,14 +68,15 @@ def learn_rules(
 def judge_documents(documents: DataFrame, rules: DecisionList) -> DataFrame:
     """Per row, ``doc_id``, the counts of ``text_counts``, ``base_failed`` by a fixed rule, ``kept`` and ``reason``.
 
-    Null and empty texts have no words, so they are too short.
+    Null and empty texts have no words, so they are too short. Long texts are counted whole. Each row is judged alone,
+    other columns are ignored, and no rows give no rows.
     """
     judged = text_counts(documents, "doc_id").withColumns({"base_failed": _base_failed(), "reason": rules.reason()})
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
 def filter_documents(documents: DataFrame, rules: DecisionList) -> DataFrame:
-    """The rows that no rule rejects, unchanged."""
+    """The rows that no rule rejects, with all their columns unchanged. Null and empty texts go."""
     counted = text_counts(documents.select(F.struct("*").alias("row"), "text"), "row")
     return counted.where(rules.reason().isNull()).select("row.*")
 

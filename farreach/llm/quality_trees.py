@@ -60,7 +60,11 @@ def train_forest(
 
 
 def score_documents(documents: DataFrame, forest: Forest) -> DataFrame:
-    """Per row, ``doc_id`` and the ``score`` of its whole text, from 0 to 1. A null text scores like an empty one."""
+    """Per row, ``doc_id`` and the ``score`` of its whole text, from 0 to 1.
+
+    A null text scores like an empty one, whose statistics are all 0. Each row is scored alone, other columns are
+    ignored, and no rows give no rows.
+    """
 
     def score(batch: pa.RecordBatch) -> dict:
         features = flat_lists(batch["features"])[0].reshape(len(batch), -1)

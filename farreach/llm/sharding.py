@@ -23,9 +23,10 @@ def assign_shards(
     """Add or replace ``shard``, from 0, and ``slot``, which numbers the rows of a shard from 0 without gaps.
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. Without slack the counts are at
-    most one apart; some slack means that fewer rows move when a shard is added. Null is a key like any other, and a
-    key with too many rows overflows too. Within an arc, a hash of ``doc_id`` decides which rows stay; rows that
-    repeat an id get a slot each.
+    most one apart; some slack means that fewer rows move when a shard is added. Null is a key like any other, and a key
+    with too many rows overflows too. Within an arc, a hash of ``doc_id`` decides which rows stay; rows that repeat an
+    id get a slot each. Texts play no part, other columns pass through whatever their names, and an empty table stays
+    empty.
 
     The tables that are collected and broadcast have a row for each virtual node and each ``task_rows`` input rows.
     """

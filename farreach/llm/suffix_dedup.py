@@ -54,7 +54,8 @@ def remove_repeats(
 
     Per row: ``doc_id``, ``n_bytes`` of the UTF-8 text, the maximal removed ``spans`` (``start`` from 0, exclusive
     ``end``) and the ``kept`` bytes, which may end inside a character. All occurrences go, overlapping ones too, and
-    strings never cross texts. A null text is empty. Repeated rows are copies of each other.
+    strings never cross texts. A null text is empty. Repeated rows are copies of each other. Long texts are sorted in
+    overlapping pieces, which loses no match. Ids are only carried, other columns are ignored, and no rows give no rows.
 
     The other arguments only divide the work. A shard holds about ``shard_bytes``, or more in a huge corpus; an anchor
     that occurs more than ``hot_anchor_runs`` times is split. In a task, every queue or array above ``memory_bytes``

@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from itertools import groupby
 
-from farreach.llm.text import PLAIN_WORD, SPACED_WORD
+SPACED_WORD = r"[^ \t\n\v\f\r]+"
+PLAIN_WORD = r"[0-9a-z\x80-\U0010ffff]+"
 
 
 def words(text: str | None, pattern: str = PLAIN_WORD) -> list[str]:
