@@ -4,19 +4,22 @@ Words are delimited by white space, with A to Z in lower case. Two sets can be s
 their *prefixes*, meet (Chaudhuri et al., 2006). Each prefix shingle is owned by one of the sets that have it, a set
 travels once to each of its owners, and there a prefix tree finds the links. Pairs never leave a task: it reports a
 count of links and one representative for each set.
+
+A huge group of near copies need not be compared within itself. The Jaccard distance is a metric, so all sets within
+half the allowed distance of the group's consensus, its *core*, are linked with each other and are simply counted.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farreach.functions.columns import evaluated_once
 from farreach.kernels.geometry import joined
 from farreach.limits import require_whole
-from farreach.lineage import as_table, checkpoint, measure
+from farreach.lineage import Measured, as_table, checkpoint, measure
 from farreach.llm.batches import arrow_schema, flat_lists
 from farreach.llm.copies import copied_texts, distinct_texts, with_digests
 from farreach.llm.prefix_tree import TokenSets
@@ -95,7 +98,7 @@ def _grouped_texts(digested: DataFrame, n_words: int, percent: int, tile_sets: i
 
 
 def _links(nodes: DataFrame, percent: int, tile_sets: int) -> DataFrame:
-    """For each ``node`` and tile in which it has links, their weight and a ``partner`` that they reach."""
+    """Rows of a ``node``, the weight of some of its links, and a ``partner`` that these reach. A link counts once."""
     prefix_length = F.size("tokens") - F.expr(f"int(({percent} * size + 99) div 100)") + 1
     load = F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1.0))
     prefixes = nodes.select("node", load.alias("load"), F.explode(F.slice("tokens", 1, prefix_length)).alias("token"))
@@ -103,28 +106,73 @@ def _links(nodes: DataFrame, percent: int, tile_sets: int) -> DataFrame:
     visits = lookup(prefixes, owners.where("n_sets > 1").drop("n_sets"), ["token"]).groupBy("owner", "node", "load")
     visits = checkpoint(visits.agg(F.collect_list("token").alias("owned")))
 
-    # A crowded owner's sets are cut into slices, and each two slices are a tile of their own.
-    crowds = visits.groupBy("owner").agg(F.ceil(F.sum("load") / tile_sets).alias("n_slices")).where("n_slices > 1")
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    sliced = lookup(visits, crowds, ["owner"], "left").join(nodes.hint("merge"), "node")
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-    sliced = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    crowds = visits.groupBy("owner").agg(F.count("*").alias("n_sets"), F.sum("load").alias("total_load"))
+    crowds = measure(crowds.where(F.col("total_load") > tile_sets))
+    if not crowds.rows:
+        whole = visits.selectExpr("*", "CAST(NULL AS long) AS core", "0 AS slice", "1 AS reach")
+        return _tile_links(whole, nodes, percent)
+
+    crowded = lookup(visits, crowds, ["owner"])
+    cores = measure(_cores(crowded.join(nodes.hint("merge"), "node"), percent))
+    totals = cores.frame.groupBy("core").agg(F.min("node").alias("partner"), F.sum("weight").alias("total"))
+    within_cores = lookup(cores.frame, totals, ["core"]).selectExpr("node", "partner", "total - weight AS n_links")
+    visits = lookup(visits, cores.derived(cores.frame.drop("weight")), ["node"], "left")
+    return _tile_links(_sliced(visits, crowds, tile_sets), nodes, percent).unionByName(within_cores)
+
+
+def _cores(members: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``weight`` and ``core`` of the sets that are very close to what most sets of a crowded owner hold."""
+    listed = members.select("owner", "n_sets", "node", "size", "weight", F.explode("tokens").alias("token"))
+    usual = listed.groupBy("owner", "n_sets", "token").count().where("2 * count > n_sets")
+    consensus = usual.select("owner", "token", F.count("*").over(Window.partitionBy("owner")).alias("usual_size"))
+    shared = lookup(listed, consensus, ["owner", "token"]).drop("token")
+    overlaps = shared.groupBy(*shared.columns).count()
+    close = overlaps.where(f"200 * count >= {100 + percent} * (size + usual_size - count)")
+    return close.groupBy("node", "weight").agg(F.max_by("owner", F.struct("n_sets", "owner")).alias("core"))
+
+
+def _sliced(visits: DataFrame, crowds: Measured, tile_sets: int) -> DataFrame:
+    """Give each visit a ``slice`` of its owner's sets, which must meet the first ``reach`` slices.
+
+    The sets of a crowded owner's largest core fill the last slices, which need not meet each other.
+    """
+    loads = lookup(visits, crowds, ["owner"], "semi").groupBy("owner", "core").agg(F.sum("load").alias("load"))
+    largest = F.max_by("core", F.when(F.col("core").isNotNull(), F.col("load"))).over(Window.partitionBy("owner"))
+    is_inner = F.coalesce(F.col("core") == F.col("main_core"), F.lit(False))
+
+    def slices(condition: Column) -> Column:
+        return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / tile_sets)
+
+    layouts = loads.withColumn("main_core", largest).groupBy("owner", "main_core")
+    layouts = layouts.agg(slices(~is_inner).alias("n_outer"), slices(is_inner).alias("n_inner"))
+    placed = lookup(visits, layouts, ["owner"], "left").fillna({"n_outer": 1, "n_inner": 0})
+    n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("node")
+    own = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    return placed.withColumns({"slice": own, "reach": F.when(is_inner, n_outer).otherwise(n_outer + n_inner)})
+
+
+def _tile_links(visits: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Each two slices of an owner that must meet are a tile, and each tile is a task's group."""
     keys = ["owner", "low", "high"]
-    tiles = sliced.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    tiles = spread(tiles.select(*keys, "slice", "node", "size", "weight", "tokens", "owned"), keys)
+    tiles = visits.where("reach > 0").join(nodes.hint("merge"), "node")
+    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+    tiles = tiles.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    # A set outside every core gets a number of its own.
+    core = F.coalesce("core", -1 - F.col("node")).alias("core")
+    tiles = spread(tiles.select(*keys, "slice", core, "node", "size", "weight", "tokens", "owned"), keys)
     link, schema = partial(_link_tile, percent=percent), arrow_schema(_LINKS)
     return tiles.groupBy(*keys).applyInArrow(lambda tile: pa.table(link(tile), schema), _LINKS)
 
 
 def _link_tile(tile: pa.Table, percent: int) -> dict:
     """Two sets may meet at several owners. Their link counts at the one that owns the first shingle they share."""
-    node, size, weight, slices = (tile[name].to_numpy() for name in ("node", "size", "weight", "slice"))
+    node, size, weight, slices, core = (tile[name].to_numpy() for name in ("node", "size", "weight", "slice", "core"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     sets = TokenSets(*flat_lists(tile["tokens"]), size)
     owned = sets.marks(flat_lists(tile["owned"])[0])
     n_links, ends = np.zeros(len(tile), np.int64), [np.empty((2, 0), np.intp)]
     for row, others in sets.similar(np.flatnonzero(slices == low), np.flatnonzero(slices == high), percent):
-        others = others[others > row] if low == high else others
+        others = others[(core[others] != core[row]) & ((others > row) | (low != high))]
         others = others[sets.first_shared_is_marked(row, others, owned)]
         n_links[row] += weight[others].sum()
         n_links[others] += weight[row]

@@ -6,17 +6,19 @@ each chunk is traced back on its own. A text below the size of a giant is one ch
 """
 
 import os
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
 from farreach.lineage import as_table
-from farreach.llm.batches import arrow_schema, cut_bytes, flat_bytes, map_batches, members, offsets_of
+from farreach.llm.batches import arrow_schema, cut_bytes, flat_bytes, map_partitions, members, offsets_of
 from farreach.llm.lattice import Chunk, best_segmentations, best_states, cut_into_chunks, transfer_matrices
 from farreach.llm.pieces import Vocabulary
 from farreach.llm.text import digest, text_or_empty
@@ -93,11 +95,17 @@ def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 def _runner(frame: DataFrame, vocabulary: Vocabulary) -> Callable[..., DataFrame]:
-    """``map_batches`` for steps that take the vocabulary, which is broadcast once. Its size is that of the model."""
-    shared = frame.sparkSession.sparkContext.broadcast(vocabulary)
+    """``map_batches`` for steps that take the vocabulary. Its sparse tables are broadcast once, compressed."""
+    shared = frame.sparkSession.sparkContext.broadcast(zlib.compress(cloudpickle.dumps(vocabulary), level=1))
 
     def run(rows: DataFrame, step: Callable[..., dict], returns: str, *arguments: object) -> DataFrame:
-        return map_batches(rows, lambda batch: step(batch, shared.value, *arguments), returns)
+        def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            unpacked = None
+            for batch in batches:
+                unpacked = unpacked or cloudpickle.loads(zlib.decompress(shared.value))
+                yield step(batch, unpacked, *arguments)
+
+        return map_partitions(rows, each_batch, returns)
 
     return run
 

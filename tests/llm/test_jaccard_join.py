@@ -1,11 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farreach.llm import plans, plans_sql
+from farreach.llm import jaccard_join, plans, plans_sql
 from farreach.llm.batches import offsets_of
 from farreach.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from farreach.llm.prefix_tree import TokenSets
@@ -53,6 +54,14 @@ def test_crowded_groups_in_tiles_lose_and_repeat_no_link(spark, n_words, percent
         assert_same_rows(groups, brute.similar_groups(texts, n_words, percent))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    words = prose(0, 300).split()
+    texts = [" ".join([*words[: n % 300], f"edit{n}", *words[n % 300 + 1 :]]) for n in range(1500)]
+    with patch.object(jaccard_join, "_link_tile", lambda tile, percent: pytest.fail("a tile was compared")):
+        groups = near_duplicate_groups(documents(spark, texts), tile_sets=1)
+        assert set(rows_of(groups, "component_id", "n_links")) == {(0, 1499)}
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(9, first), (4, edited(first, 1, 1)), (5, second), (5, second), (None, second), *[(None, third)] * 2]
