@@ -1,17 +1,21 @@
 """The word shingles of every text, in one order for the whole corpus: the rarer first.
 
 Shingles are 64-bit hashes. Texts are dealt into blocks, and each block sends its counts, a packed list per range of
-hash values, to be added up. A shingle that is in every text thus costs one entry per block. Counting uses shortened
-hashes, which can overstate a count but never understate it, and gives a shingle the same count everywhere.
+hash values, to be added up. Counting uses shortened hashes, *keys*, which can overstate a count but never understate
+it, and gives a shingle the same count everywhere.
+
+A huge corpus has more ranges than a block has keys. Its counts are added up in several stages, each of which splits
+the ranges further, so that lists stay long and a shingle that is in every text never crowds one task.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farreach.llm.batches import (
@@ -28,12 +32,15 @@ from farreach.llm.batches import (
 )
 from farreach.llm.text import SPACED_WORD
 
-_COUNTS = "block long, part long, keys binary, counts binary"
+_LISTS = "sender long, receiver long, keys binary, counts binary"
 _SETS = "digest binary, copies long, first_id long, size long, tokens array<long>"
 
-# Shortened hashes have this many values per byte of the corpus, and one range takes the shingles of this many blocks.
+# Keys have this many values per byte of the corpus, and one range takes the keys of this many blocks.
 _KEYS_PER_BYTE = 16
-_BLOCKS_PER_PART = 4
+_BLOCKS_PER_RANGE = 4
+
+# Nobody sends lists to more receivers than this. Two stages then suffice for over 100 TB in blocks of 2 MB.
+_MOST_RECEIVERS = 4096
 
 # A token is the binary length of a shingle's count, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -46,19 +53,24 @@ def ordered_sets(texts: DataFrame, corpus_bytes: int, n_words: int, percent: int
     if they make up less than ``percent`` of the set, since no other set can then be that similar.
     """
     n_blocks = max(math.ceil(corpus_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    n_parts = math.ceil(n_blocks / _BLOCKS_PER_PART)
-    n_tasks = min(n_parts, MOST_TASKS)
+    n_ranges, *spans = _range_spans(math.ceil(n_blocks / _BLOCKS_PER_RANGE))
     key_bits = min(max((corpus_bytes * _KEYS_PER_BYTE).bit_length(), 32), _HASH_BITS)
-    count = partial(_count_block, n_words=n_words, key_bits=key_bits, n_parts=n_parts)
-    order = partial(_order_block, n_words=n_words, key_bits=key_bits, percent=percent)
-    counts_schema, sets_schema = arrow_schema(_COUNTS), arrow_schema(_SETS)
+    deal = partial(_dealt, range_width=(1 << key_bits) // n_ranges + 1)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition(n_tasks, "block")
-    counted = blocks.groupBy("block").applyInArrow(lambda block: pa.table(count(block), counts_schema), _COUNTS)
-    parts = counted.repartition(n_tasks, "part").groupBy("part")
-    shared = parts.applyInArrow(lambda part: pa.table(_shared_keys(part), counts_schema), _COUNTS)
-    answered = blocks.groupBy("block").cogroup(shared.repartition(n_tasks, "block").groupBy("block"))
-    return answered.applyInArrow(lambda block, answers: pa.table(order(block, answers), sets_schema), _SETS)
+    def grouped(rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(min(n_ranges, MOST_TASKS), key).groupBy(key)
+
+    blocks = grouped(texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))), "block")
+    senders, step = [blocks], partial(_count_block, n_words=n_words, key_bits=key_bits)
+    for span in spans:
+        lists = _apply(partial(step, deal=partial(deal, span=span)), _LISTS, senders[-1])
+        senders, step = [*senders, grouped(lists, "receiver")], _relay
+
+    answers = _apply(_shared_keys, _LISTS, senders[-1])
+    for relays in reversed(senders[1:-1]):
+        answers = _apply(_relay_back, _LISTS, relays, grouped(answers, "sender"))
+    order = partial(_order_block, n_words=n_words, key_bits=key_bits, percent=percent)
+    return _apply(order, _SETS, blocks, grouped(answers, "sender"))
 
 
 def shingle_hashes(texts: pa.Array | pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,29 +86,69 @@ def shingle_hashes(texts: pa.Array | pa.ChunkedArray, n_words: int) -> tuple[np.
     return mixed(rolled[bounds[text] + n_words * text + number]), offsets_of(counts)
 
 
-def _count_block(block: pa.Table, n_words: int, key_bits: int, n_parts: int) -> dict:
+def _range_spans(least_ranges: int) -> list[int]:
+    """The number of ranges, then how many of them one receiver takes in each stage, down to 1."""
+    n_stages = max(math.ceil(math.log(least_ranges, _MOST_RECEIVERS)), 1)
+    fan_out = math.ceil(least_ranges ** (1 / n_stages))
+    return [fan_out**power for power in range(n_stages, -1, -1)]
+
+
+def _apply(step: Callable[..., dict], returns: str, own: GroupedData, answers: GroupedData | None = None) -> DataFrame:
+    schema = arrow_schema(returns)
+    if answers is None:
+        return own.applyInArrow(lambda group: pa.table(step(group), schema), returns)
+    return own.cogroup(answers).applyInArrow(lambda group, answer: pa.table(step(group, answer), schema), returns)
+
+
+def _count_block(block: pa.Table, n_words: int, key_bits: int, deal: Callable[..., dict]) -> dict:
     keys = np.sort(shingle_hashes(block["text"], n_words)[0] >> 64 - key_bits).view(np.int64)
     starts = run_starts(keys)
-    keys, counts = keys[starts], np.diff(starts, append=len(keys))
-    part = keys // ((1 << key_bits) // n_parts + 1)
-    return _packed(np.full(len(keys), block["block"][0].as_py()), part, keys, np.minimum(counts, 255))
+    return deal(block["block"][0].as_py(), keys[starts], np.diff(starts, append=len(keys)))
 
 
-def _shared_keys(part: pa.Table) -> dict:
-    """Tell each block which of its keys occur more than once in the corpus, with the binary length of the count."""
-    keys, counts, row = _unpacked(part)
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+def _dealt(sender: int, keys: np.ndarray, counts: np.ndarray, range_width: int, span: int) -> dict:
+    """Each ``span`` ranges have as many receivers, and every sender keeps to one of these."""
+    receiver = keys // (range_width * span) * span + sender % span
+    return _packed(np.full(len(keys), sender), receiver, keys, np.minimum(counts, 255))
+
+
+def _relay(lists: pa.Table, deal: Callable[..., dict]) -> dict:
+    keys, counts, _ = _unpacked(lists)
+    order, starts, totals = _added_up(keys, counts)
+    return deal(lists["receiver"][0].as_py(), keys[order[starts]], totals)
+
+
+def _shared_keys(lists: pa.Table) -> dict:
+    """Tell each sender which of its keys occur more than once in the corpus, with the binary length of the count."""
+    keys, counts, row = _unpacked(lists)
+    order, starts, totals = _added_up(keys, counts)
     levels = np.empty(len(keys), np.uint8)
     levels[order] = np.frexp(totals)[1].astype(np.uint8).repeat(np.diff(starts, append=len(keys)))
     shared = np.flatnonzero(levels > 1)
-    block, number = (part[name].to_numpy()[row[shared]] for name in ("block", "part"))
-    return _packed(block, number, keys[shared], levels[shared])
+    return _answered(lists, row[shared], keys[shared], levels[shared])
+
+
+def _relay_back(lists: pa.Table, answers: pa.Table) -> dict:
+    keys, _, row = _unpacked(lists)
+    known, levels, _ = _unpacked(answers.sort_by("receiver"))
+    place = np.searchsorted(known, keys)
+    shared = np.flatnonzero(np.append(known, -1)[place] == keys)
+    return _answered(lists, row[shared], keys[shared], levels[place[shared]])
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the keys, where each distinct one begins in it, and its total count."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return order, starts, np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _answered(lists: pa.Table, row: np.ndarray, keys: np.ndarray, levels: np.ndarray) -> dict:
+    return _packed(lists["sender"].to_numpy()[row], lists["receiver"].to_numpy()[row], keys, levels)
 
 
 def _order_block(block: pa.Table, answers: pa.Table, n_words: int, key_bits: int, percent: int) -> dict:
-    keys, levels, _ = _unpacked(answers.sort_by("part"))
+    keys, levels, _ = _unpacked(answers.sort_by("receiver"))
     keys, levels = np.append(keys, 1 << key_bits), levels.astype(np.int64)
     hashes, bounds = shingle_hashes(block["text"], n_words)
     hashes = (hashes >> 64 - _HASH_BITS).view(np.int64)
@@ -115,13 +167,13 @@ def _order_block(block: pa.Table, answers: pa.Table, n_words: int, key_bits: int
     return {name: block[name] for name in ("digest", "copies", "first_id")} | {"size": sizes, "tokens": tokens}
 
 
-def _packed(block: np.ndarray, part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict:
-    """A row for each block and part. Ascending keys are stored as steps, byte plane by byte plane, to compress well."""
-    starts = run_starts(block, part)
+def _packed(sender: np.ndarray, receiver: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """A row per sender and receiver. Ascending keys are stored as steps, byte plane by byte plane, to compress well."""
+    starts = run_starts(sender, receiver)
     rows = [slice(first, end) for first, end in pairwise([*starts.tolist(), len(keys)])]
     return {
-        "block": block[starts],
-        "part": part[starts],
+        "sender": sender[starts],
+        "receiver": receiver[starts],
         "keys": [np.diff(keys[row], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for row in rows],
         "counts": [counts[row].astype(np.uint8).tobytes() for row in rows],
     }

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farreach.llm import jaccard_join, plans, plans_sql
+from farreach.llm import jaccard_join, plans, plans_sql, shingles
 from farreach.llm.batches import offsets_of
+from farreach.llm.copies import copied_texts, distinct_texts, with_digests
 from farreach.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from farreach.llm.prefix_tree import TokenSets
 from tests.llm import brute
@@ -54,6 +55,17 @@ def test_crowded_groups_in_tiles_lose_and_repeat_no_link(spark, n_words, percent
         assert_same_rows(groups, brute.similar_groups(texts, n_words, percent))
 
 
+@pytest.mark.parametrize("most_receivers", [2, 4])
+def test_counting_in_stages_orders_the_sets_as_one_stage_does(spark, most_receivers):
+    texts = [edited(prose(n % 9, 150), n, n % 3) for n in range(300)] + [prose(n, 40) for n in range(10, 60)]
+    digested = with_digests(documents(spark, [f"{text} {prose(99, 8)}" for text in texts] + list(ODD_TEXTS)))
+    arguments = distinct_texts(digested, copied_texts(digested)), 300_000, 5, 80, 9000
+    at_once = rows_of(shingles.ordered_sets(*arguments), "first_id", "size", "tokens")
+    with patch.object(shingles, "_MOST_RECEIVERS", most_receivers):
+        assert rows_of(shingles.ordered_sets(*arguments), "first_id", "size", "tokens") == at_once
+    assert sum(bool(tokens) for _, _, tokens in at_once) > 150
+
+
 def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
     words = prose(0, 300).split()
     texts = [" ".join([*words[: n % 300], f"edit{n}", *words[n % 300 + 1 :]]) for n in range(1500)]
