@@ -9,6 +9,7 @@ prefixes of neighbouring suffixes show which do. Hashes only route windows; byte
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -57,7 +58,7 @@ def remove_repeats(
     strings never cross texts. A null text is empty. Repeated rows are copies of each other. Long texts are sorted in
     overlapping pieces, which loses no match. Ids are only carried, other columns are ignored, and no rows give no rows.
 
-    The other arguments only divide the work. A shard holds about ``shard_bytes``, or more in a huge corpus; an anchor
+    The other arguments only divide the work. A shard holds about ``shard_bytes`` in a corpus of any size; an anchor
     that occurs more than ``hot_anchor_runs`` times is split. In a task, every queue or array above ``memory_bytes``
     moves to ``spill_dir``, a folder that is mounted on the executors. It defaults to the shared checkpoint folder, if
     that is such a folder; otherwise shards stay in memory.
@@ -171,14 +172,27 @@ def _repeated_runs(pieces: DataFrame, length: int, shard_bytes: int, scratch: Sc
     """``digest``, ``first`` and ``last`` start of runs of windows that occur twice within their shard."""
     stored = measure(pieces.withColumn("piece", digest("data")), as_table)
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    n_shards = min(max(math.ceil(stored.size / shard_bytes), min(cores, stored.rows), 1), MOST_TASKS)
-    shards = stored.frame.groupBy("owner", "piece", "data").count().repartition(n_shards, "owner").drop("owner")
-    step = partial(_repeats_in_shard, length=length, scratch=scratch)
+    n_shards = max(math.ceil(stored.size / shard_bytes), min(cores, stored.rows), 1)
+    dealt = stored.frame.groupBy("owner", "piece", "data").count().repartition(min(n_shards, MOST_TASKS), "owner")
+    turn = F.pmod(F.xxhash64("owner"), F.lit(math.ceil(n_shards / MOST_TASKS)))
+    shards = dealt.select(turn.alias("turn"), "piece", "data", "count").sortWithinPartitions("turn")
+    step = partial(_repeats_in_task, length=length, scratch=scratch)
     found = map_partitions(shards, step, "piece binary, first long, last long")
     placed = lookup(stored.frame.select("digest", "offset", "piece"), found, ["piece"])
     return placed.selectExpr("digest", "offset + first AS first", "offset + last AS last")
 
 
+def _repeats_in_task(batches: Iterator[pa.RecordBatch], length: int, scratch: Scratch) -> Iterator[dict]:
+    """Where there are more shards than tasks, each of a task's shards has its ``turn``."""
+    parts = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise([*run_starts(batch["turn"].to_numpy()).tolist(), len(batch)])
+    )
+    for _, shard in groupby(parts, lambda part: part["turn"][0].as_py()):
+        yield from _repeats_in_shard(shard, length, scratch)
+
+
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, scratch: Scratch) -> Iterator[dict]:
     """Sort the suffixes of a shard's distinct pieces. A piece that occurs several times repeats as a whole."""
     symbols, extents, names = Tape(scratch, np.uint16), Tape(scratch, np.int64), Tape(scratch, np.uint8)

@@ -3,13 +3,14 @@ import os
 import random
 import tracemalloc
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farreach.llm import plans
+from farreach.llm import plans, suffix_dedup
 from farreach.llm.induced_sort import descending_suffixes
 from farreach.llm.spill import Scratch, Tape
 from farreach.llm.suffix_dedup import remove_repeats
@@ -79,3 +80,9 @@ def test_hot_anchors_small_shards_and_spills_change_nothing(spark, tmp_path):
     with limits(spark, broadcast_bytes=0, task_rows=10):
         sizes = {"shard_bytes": 20_000, "hot_anchor_runs": 8, "memory_bytes": 1 << 16}
         assert_exact(spark, texts, 60, spill_dir=str(tmp_path), **sizes)
+
+
+def test_a_task_sorts_many_shards_in_turn(spark):
+    texts = [edited(prose(n % 12, 60), n, 1) for n in range(40)]
+    with patch.object(suffix_dedup, "MOST_TASKS", 2):
+        assert_exact(spark, texts, 60, shard_bytes=3000)
