@@ -24,6 +24,11 @@ ID_BYTES = 8
 GOOD_SCORE = 0.3
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but those of the ``held_out`` fifth."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that five or more sources carry, and how many lines it had and lost."""
     cleaned = line_dedup.remove_boilerplate(read_table(spark, data_dir, "documents"))
@@ -104,7 +109,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fixed and the learned quality rules keep each document, with its statistics and the reason if not."""
     documents = read_table(spark, data_dir, "documents")
-    rules = quality_rules.learn_rules(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    rules = quality_rules.learn_rules(documents, training_labels(spark, data_dir))
     return quality_rules.judge_documents(documents, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "reason"
     )
@@ -113,7 +118,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be good, by boosted trees that never saw the labels of the ``held_out`` fifth."""
     documents = read_table(spark, data_dir, "documents")
-    forest = quality_trees.train_forest(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    forest = quality_trees.train_forest(documents, training_labels(spark, data_dir))
     return quality_trees.score_documents(documents, forest).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
