@@ -1,25 +1,28 @@
 """From raw documents to token ids: filter, strip boilerplate, deduplicate, decontaminate and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns of ``documents``; other columns are dropped. Null and empty
-texts go in the first stage, though every stage accepts them, and an empty table stays empty.
+``benchmark`` tables. All but the last return the columns that they were given, whatever their names. Null and empty
+texts go in the first stage and repeated rows in the third, though every stage accepts them. Long texts are read whole,
+and an empty table stays empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farreach.lineage import as_table
-from farreach.llm import decontamination, jaccard_join, line_dedup, quality_rules, tokenization
+from farreach.lineage import scratch_folder
+from farreach.llm import decontamination, jaccard_join, line_dedup, plans, quality_rules, tokenization
 from farreach.llm.tables import read_table
 from farreach.llm.text import SPACED_WORD
-
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+from farreach.session import build_session
+from farreach.sources.store import JobFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, or that a rule learned from the labels rejects."""
-    rules = quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.filter_documents(docs.select(*COLUMNS), rules)
+    return quality_rules.filter_documents(docs, quality_rules.learn_rules(docs, plans.training_labels(spark, sf_dir)))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,26 +30,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A line stays in the first document that has it, or an article that many sites mirror would be lost altogether.
     """
-    stripped = line_dedup.remove_boilerplate(docs.select(*COLUMNS), keep_first=True)
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    stripped = line_dedup.remove_boilerplate(docs.select("doc_id", "source", "text", others), keep_first=True)
     changed = F.col("n_removed") > 0
     remaining = stripped.where(~changed | F.col("text").rlike(SPACED_WORD))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return remaining.withColumn("n_chars", n_chars).select(*COLUMNS)
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
+    row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of lowest id from each group of exact and near copies."""
-    return jaccard_join.drop_near_duplicates(docs.select(*COLUMNS))
+    return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    return decontamination.decontaminate(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and tell whether they decode to it."""
-    return tokenization.encode_and_verify(docs.select(*COLUMNS), tokenization.load_vocabulary())
+    return tokenization.encode_and_verify(docs, tokenization.load_vocabulary())
 
 
 STAGES = [
@@ -58,9 +63,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as a Parquet table named like its stage, and read again.
+
+    The tables lie in ``output``, by default a new folder in the shared checkpoint folder. Running again on the same
+    ``output`` skips the stages that are finished.
+    """
+    folder = JobFolder(spark, output or scratch_folder(spark, "corpus"), job="corpus", data_dir=str(sf_dir))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = folder.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the table of each stage")
+    given = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    run(spark, given.data_dir, given.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{given.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
