@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from farreach.llm import decontamination, jaccard_join, line_dedup, plans, quality_rules, sharding, tokenization
-from farreach.llm.tables import read_table
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns, write_tables
 
 PLANS = (
@@ -54,9 +53,12 @@ def test_a_plan_gives_one_row_for_each_input_row(spark, tables, plan):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_any_documents(spark, tables, name, stage):
     rows, folder = tables
-    result = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
-    assert Counter(row.doc_id for row in result.collect()) <= Counter(row[0] for row in rows)
-    assert name == "sentencepiece" or result.dtypes == read_table(spark, folder, "documents").dtypes
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    result = stage(spark, given, folder)
+    kept = result.collect()
+    assert Counter(row.doc_id for row in kept) <= Counter(row[0] for row in rows)
+    assert all(row[column] == column for row in kept for column in CLASHING_NAMES)
+    assert name == "sentencepiece" or result.dtypes == given.dtypes
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,9 @@
 import corpus_pipeline
+from farreach.llm import plans
+from farreach.llm.tables import read_table
 from farreach.llm.tokenization import decode, load_vocabulary
 from tests.llm.corpus import edited, prose, write_tables
+from tests.support.data import stopped_before
 from tests.support.rows import rows_of
 
 
@@ -23,3 +26,19 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_come_through(spark,
     assert dict(rows_of(decode(result, load_vocabulary()), "doc_id", "text")) == clean | {11: texts[11]}
     assert dict(rows_of(result, "doc_id", "n_chars"))[12] == len(clean[12])
     assert set(rows_of(result, "round_trip")) == {(True,)}
+
+
+def test_the_first_stage_keeps_what_the_rule_verdicts_keep(spark, sample_dir):
+    kept = corpus_pipeline.filter_quality(spark, read_table(spark, sample_dir, "documents"), sample_dir)
+    assert rows_of(kept, "doc_id") == rows_of(plans.rule_verdicts(spark, sample_dir).where("kept"), "doc_id")
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, output, capsys):
+    texts = [prose(1, 60), prose(1, 60), prose(2, 60), "too short"]
+    folder = write_tables(spark, tmp_path, documents=[(n, text, "xx", "site", None) for n, text in enumerate(texts)])
+    with stopped_before("line_dedup"):
+        corpus_pipeline.run(spark, folder, output)
+    first_stage = spark.read.parquet(f"{output}/quality_rules").inputFiles()
+    corpus_pipeline.main([folder, output])
+    assert spark.read.parquet(f"{output}/quality_rules").inputFiles() == first_stage
+    assert [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()] == [3, 3, 2, 2, 2]
