@@ -82,12 +82,6 @@ def radius_columns(radius: Radius) -> list[str]:
     return [radius] if isinstance(radius, str) else []
 
 
-def require_low_dimension(dimension: int) -> None:
-    """Refuse points of more dimensions than a cell-by-cell method can handle."""
-    if not 1 <= dimension <= LOW_DIMENSION:
-        raise ValueError(f"dimension must be from 1 to {LOW_DIMENSION}, not {dimension!r}")
-
-
 def small_cell_side(diameter: float, dimension: int) -> float:
     """A cell side at which any two points of a cell are within ``diameter`` of each other."""
     require_non_negative("radius", diameter)

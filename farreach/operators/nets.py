@@ -8,19 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farreach.functions.vectors import distance
-from farreach.lineage import loop_stores, measure
-from farreach.operators.grid import Grid, require_low_dimension, small_cell_side
+from farreach.limits import Limits, require_whole
+from farreach.lineage import checkpoint, loop_stores, measure
+from farreach.operators.cover import uncovered_points
+from farreach.operators.grid import LOW_DIMENSION, Grid, radius_self_join, small_cell_side
+from farreach.operators.points import merge_positions
 from farreach.operators.skew import lookup
 
+# More points apply in the next pass if an applicant had at most this many rivals on average.
+_FEW_RIVALS = 16
+_APPLICANT_GROWTH = 8
+
 
 def radius_net(points: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Points, as ``center_id`` and ``features``, that are more than ``radius`` apart and cover all within it.
+    """Points, as ``center_id`` and ``features``, that are more than ``radius`` apart and cover all within it."""
+    require_whole("dimension", dimension, 1)
+    return (_by_colours if dimension <= LOW_DIMENSION else _by_lots)(points, radius, dimension)
+
+
+def _by_lots(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Uncovered points of low lot apply, and each wins unless a rival within ``radius`` drew lower (Luby, 1986).
+
+    The lots that may apply grow pass by pass, so dense places are covered before many of their points are paired.
+    """
+    uncovered = measure(merge_positions(points.select("point_id", "features"), dimension).drop("weight"))
+    share, chosen = Limits.of(points).tile_rows / max(uncovered.rows, 1), []
+    loser = F.when(F.xxhash64("left_id") > F.xxhash64("right_id"), F.col("left_id")).otherwise(F.col("right_id"))
+    for store in loop_stores():
+        applicants = measure(uncovered.frame.where(F.xxhash64("point_id") / 2.0**64 + 0.5 <= share))
+        losers = radius_self_join(applicants.frame, radius, dimension).groupBy(loser.alias("point_id")).count()
+        losers = measure(losers, pairs=F.zeroifnull(F.sum("count")))
+        winners = lookup(applicants.frame, losers, ["point_id"], "anti")
+        chosen.append(checkpoint(winners.select(F.col("point_id").alias("center_id"), "features")))
+        uncovered = measure(uncovered_points(uncovered.frame, chosen[-1], radius, dimension), store)
+        if not uncovered.rows:
+            break
+        if 2 * losers.figures["pairs"] <= _FEW_RIVALS * applicants.rows:
+            share = min(share * _APPLICANT_GROWTH, 1.0)
+    return reduce(DataFrame.unionByName, chosen)
+
+
+def _by_colours(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Colour by colour, every cell makes its first uncovered point a center. That takes nine passes in the plane.
 
-    Space is cut into cells so small that any point covers its cell, and these are coloured so that cells of
-    one colour are more than ``radius`` apart. Colour by colour, every cell makes its first uncovered point a
-    center. That takes nine passes in the plane, over fewer points each time.
+    Cells are so small that any point covers its cell, and those of one colour are more than ``radius`` apart.
     """
-    require_low_dimension(dimension)
     grid = Grid(radius, 2.0, dimension)
     side, period = small_cell_side(radius, dimension), math.isqrt(dimension) + 2
     position = [F.get("features", axis) for axis in range(dimension)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farreach.lineage import local_table
-from farreach.operators import balls, components, cover, grid
+from farreach.operators import balls, components, cover, grid, nets
 from farreach.operators.nearest import nearest_center
 from farreach.operators.points import valid_points
 from tests.support import brute
@@ -65,6 +65,15 @@ def test_neighbourhoods_are_exact_when_one_position_holds_a_third_of_the_points(
         assert_same_rows(balls.isolated_points(table, 2.0, 3, 2).drop("features"), lonely)
 
 
+@pytest.mark.parametrize("n_points", [0, 300])
+def test_a_net_in_many_dimensions_is_separated_and_covers_everything(spark, n_points):
+    positions = np.vstack([clumps(n_points, dimension=6), np.zeros((n_points // 2, 6))])
+    with limits(spark, tile_rows=16):
+        chosen = [row for (row,) in rows_of(nets.radius_net(point_table(spark, positions), 12.0, 6), "center_id")]
+    covered = np.linalg.norm(positions[:, None] - positions[chosen], axis=2) <= 12.0
+    assert covered.any(axis=1).all() and covered[chosen].sum() == len(chosen)
+
+
 def test_long_vectors_of_floats_are_handled_as_doubles(spark):
     positions = (clumps(300, dimension=64) / 7).astype(np.float32)
     table = valid_points(point_table(spark, positions).selectExpr("point_id", "CAST(features AS array<float>)"), 64)
