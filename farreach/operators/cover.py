@@ -169,7 +169,7 @@ def _cover_in_passes(positions: DataFrame, k: int, dimension: int, alpha: float,
         if state.figures["stale"]:
             involved = scored.withColumns({"scored": stale, "counted": waiting & F.col("_nearby")}).drop("ball_weight")
             weighed = weigh_balls(into_districts(involved, "_ball", dimension, keys), "_ball")
-            scored = checkpoint(weighed.unionByName(scored.where(~stale)).hint("rebalance") if chosen else weighed)
+            scored = checkpoint(weighed).unionByName(scored.where(~stale)) if chosen else checkpoint(weighed)
         chosen.append(measure(_next_centers(scored.where(active), k, alpha, keys)))
         state = measure(_cover_around(scored, chosen[-1], dimension, alpha, keys), next(stores), **progress)
 
