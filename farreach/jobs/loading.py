@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farreach.limits import require_text
 from farreach.operators.points import bucketize, with_unit_weights
+from farreach.sources.fingerprint import fingerprint
 from farreach.sources.store import JobFolder
 from farreach.sources.text import INVOICE_FIELDS, number_points, parse_invoice_lines, parse_point_lines, read_lines
 
@@ -80,8 +81,11 @@ def load_points(
 
 
 def store_by_bucket(points: DataFrame, output: str, n_buckets: int) -> DataFrame:
-    """Store points with unit weights in one subfolder per bucket, so that a later run can read buckets singly."""
+    """Store points with unit weights in one subfolder per bucket, so that a later run can read buckets singly.
+
+    A folder that holds other points is refused.
+    """
     bucketed = with_unit_weights(bucketize(points, n_buckets)).select("point_id", "bucket", "features", "weight")
-    folder = JobFolder(points.sparkSession, output, job="bucketize", n_buckets=n_buckets)
+    folder = JobFolder(points.sparkSession, output, job="bucketize", source=fingerprint(bucketed), n_buckets=n_buckets)
     # Rebalancing writes few, evenly sized files, and splits a large bucket over many tasks.
     return folder.table("points", lambda: bucketed.hint("rebalance", "bucket"), ["bucket"])

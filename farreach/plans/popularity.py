@@ -1,5 +1,7 @@
 """Who buys what, from the typed invoice lines."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +134,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_sketch_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarterly popularity, estimated from stored sketches per product, country and month."""
-    folder = JobFolder(spark, output or scratch_folder(spark, "buyer-sketches"))
+    folder = JobFolder(spark, output or scratch_folder(spark, "buyer-sketches"), data_dir=str(data_dir))
     stored = folder.table("sketches", lambda: sketches.buyer_sketches(_dated(spark, data_dir)))
     return sketches.quarterly_popularity(stored)
 
@@ -165,9 +167,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, output: str | No
     dated, is_training = _dated(spark, data_dir), F.expr("invoice_ts < TIMESTAMP_NTZ '2024-08-01'")
     training, later = dated.where(is_training), dated.where(~is_training)
     folder = JobFolder(spark, output or scratch_folder(spark, "recommendations"), data_dir=str(data_dir))
-    rankings = recommend(training, 10)
-    recommended = folder.table("recommendations", lambda: rankings.model)
-    folder.table("hits", lambda: count_hits(rankings._replace(model=recommended), later))
+    rankings = cache(lambda: recommend(training, 10))
+    recommended = folder.table("recommendations", lambda: rankings().model)
+    folder.table("hits", lambda: count_hits(rankings()._replace(model=recommended), later))
     return recommended
 
 

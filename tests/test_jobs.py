@@ -95,7 +95,7 @@ def test_added_popularity_requests_are_answered_and_changed_ones_refused(spark,
         answer((1, 1, 5, "x"), customer=2)
 
 
-def test_labels_and_segments_of_another_table_are_not_returned(spark, output):
+def test_labels_segments_and_buckets_of_another_table_are_not_returned(spark, output):
     def label(*positions):
         return kcenter.label_points(point_table(spark, positions), f"{output}/labels", 1, 0, 1, dimension=1)
 
@@ -104,7 +104,10 @@ def test_labels_and_segments_of_another_table_are_not_returned(spark, output):
         purchases = local_table(spark, bought, "customer_id long, product_id string, transaction_id string")
         return segment_customers(purchases, f"{output}/segments", 1, 0, 1)
 
-    for job in (label, segment):
+    def store_buckets(*positions):
+        return loading.store_by_bucket(point_table(spark, positions), f"{output}/buckets", 2)
+
+    for job in (label, segment, store_buckets):
         assert rows_of(job(1, 2)) == rows_of(job(1, 2))
         with pytest.raises(ValueError, match="choose another folder"):
             job(1, 3)
