@@ -40,6 +40,7 @@ from farreach.operators.skew import lookup
 _END_OF_SHARD, _END_OF_PIECE, _FIRST_BYTE = 0, 1, 2
 
 _PIECE_WINDOWS = 4096
+_HOT_BLOCK_WINDOWS = 256
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -65,6 +66,7 @@ def remove_repeats(
     """
     require_whole("length", length, 1)
     require_whole("shard_bytes", shard_bytes, 1)
+    require_whole("hot_anchor_runs", hot_anchor_runs, 1)
     require_whole("memory_bytes", memory_bytes, 1)
     scratch = Scratch(spill_dir or _mounted_shared_folder(documents.sparkSession), memory_bytes)
     digested = with_digests(documents)
@@ -93,26 +95,29 @@ def _candidate_runs(texts: DataFrame, length: int, hot_anchor_runs: int) -> Data
     """Runs of windows that may repeat: ``digest``, ``first`` and ``last`` start, and the ``owner`` of their shard.
 
     The owner of an anchor is one of the text blocks that hold it. Near copies thus meet as a few long pieces, instead
-    of as one overlapping piece for each anchor. Under a hot anchor, each whole window becomes its own anchor: then
-    only equal windows meet, and equal pieces are folded before they are shuffled.
+    of as one overlapping piece for each anchor. An anchor that is nearly hot is its own owner, so that several such do
+    not add up. Under a hot anchor, each whole window becomes its own anchor and blocks are short: an owner then has
+    few different pieces however many texts hold them, and equal pieces are folded before they are shuffled.
     """
 
-    def shared_runs(parts: DataFrame, anchor_bytes: int) -> tuple[DataFrame, int]:
+    def shared_runs(parts: DataFrame, anchor_bytes: int, block_windows: int) -> tuple[DataFrame, int]:
         step = partial(_anchor_runs, length=length, anchor_bytes=anchor_bytes)
         returns = "digest binary, anchor long, first long, last long, places long"
         runs = as_table(map_batches(parts, step, returns))
-        block = F.xxhash64("digest", F.expr(f"first div {_PIECE_WINDOWS}"))
+        block = F.xxhash64("digest", F.expr(f"first div {block_windows}"))
         anchors = runs.groupBy("anchor").agg(
             F.sum("places").alias("all_places"), F.count("*").alias("n_runs"), F.min(block).alias("owner")
         )
         shared = measure(anchors.where("all_places > 1").drop("all_places"), hottest=F.max("n_runs"))
         return lookup(runs, shared, ["anchor"]), shared.figures["hottest"] or 0
 
-    runs, hottest = shared_runs(texts.withColumn("offset", F.lit(0)), max(length // 3, 1))
+    runs, hottest = shared_runs(texts.withColumn("offset", F.lit(0)), max(length // 3, 1), _PIECE_WINDOWS)
+    runs = runs.withColumn("owner", F.expr(f"if(4 * n_runs > {hot_anchor_runs}, anchor, owner)"))
     if hottest <= hot_anchor_runs:
         return runs
     is_hot = F.col("n_runs") > hot_anchor_runs
-    refined, _ = shared_runs(_pieces(texts, runs.where(is_hot).withColumn("owner", F.lit(0)), length), length)
+    hot_pieces = _pieces(texts, runs.where(is_hot).withColumn("owner", F.lit(0)), length)
+    refined, _ = shared_runs(hot_pieces, length, _HOT_BLOCK_WINDOWS)
     return runs.where(~is_hot).unionByName(refined)
 
 

@@ -20,7 +20,9 @@ CLASHING_NAMES = (
     "serial", "number", "others", "original", "arc", "rank", "site", "pos", "col", "n_words", "odd.name",
 )
 
-ODD_TEXTS = (None, "", " \t\n\r\n", "one", "One", "a b c d", "... !!! 123", "É é İ \x00   😀 梦", "x" * 5000, "la " * 900)
+ODD_TEXTS = (
+    None, "", " \t\n\r\n", "one", "One", "a b c d", "... !!! 123", "É é İ \x00   😀 梦", "x" * 5000, "la " * 900,
+)
 
 
 def prose(seed: int, n_words: int, syllables: tuple[str, ...] = SYLLABLES) -> str:

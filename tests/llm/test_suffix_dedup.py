@@ -82,6 +82,19 @@ def test_hot_anchors_small_shards_and_spills_change_nothing(spark, tmp_path):
         assert_exact(spark, texts, 60, spill_dir=str(tmp_path), **sizes)
 
 
+def test_a_hot_group_of_near_copies_fills_no_shard(spark):
+    texts = [edited(prose(1, 500), n, 4) + f" page{n}" for n in range(150)]
+    sort = suffix_dedup.descending_suffixes
+
+    def sort_if_small(text, *arguments):
+        if len(text) > 50_000:
+            raise MemoryError(f"a shard has {len(text)} bytes")
+        return sort(text, *arguments)
+
+    with patch.object(suffix_dedup, "descending_suffixes", sort_if_small):
+        assert_exact(spark, texts, 60, shard_bytes=20_000, hot_anchor_runs=16)
+
+
 def test_a_task_sorts_many_shards_in_turn(spark):
     texts = [edited(prose(n % 12, 60), n, 1) for n in range(40)]
     with patch.object(suffix_dedup, "MOST_TASKS", 2):
