@@ -5,6 +5,7 @@ matrices are computed in parallel and combined by max-plus products, which fixes
 each chunk is traced back on its own. A text below the size of a giant is one chunk and is not shuffled.
 """
 
+import hashlib
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
@@ -21,11 +22,13 @@ from farreach.lineage import as_table
 from farreach.llm.batches import arrow_schema, cut_bytes, flat_bytes, map_partitions, members, offsets_of
 from farreach.llm.lattice import Chunk, best_segmentations, best_states, cut_into_chunks, transfer_matrices
 from farreach.llm.pieces import Vocabulary
-from farreach.llm.text import digest, text_or_empty
+from farreach.llm.text import text_or_empty
 from farreach.operators.skew import spread
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
+GIANT_CHARS = 32_768
+CHUNK_CHARS = 4096
 
 _CHUNK_KEY = ["serial", "number"]
 _CUTS = "serial long, number long, skip long, reach long"
@@ -39,34 +42,19 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, giant_chars: int = 32_768, chunk_chars: int = 4096
+    documents: DataFrame, vocabulary: Vocabulary, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
     """Every row with ``token_ids`` in place of its ``text``. Null and empty texts have none; no markers are added.
 
     For a byte-pair model the ids are exactly SentencePiece's. For a unigram model they have the best total score, and
     the chunk size can only decide between equally good ones. An unknown character becomes its bytes, or one unknown
     piece if the model has no bytes. Texts of over ``giant_chars`` characters are cut into chunks of ``chunk_chars``.
+    Each row is encoded alone, other columns pass through whatever their names, and an empty table stays empty.
     """
-    require_whole("giant_chars", giant_chars, 0)
-    require_whole("chunk_chars", chunk_chars, 1)
     run = _runner(documents, vocabulary)
-    rows = documents.select(F.struct("*").dropFields("text", "token_ids").alias("row"), text_or_empty().alias("text"))
-    row = rows.select("row").schema.toDDL()
-    is_giant = F.length("text") > giant_chars
-    ordinary = run(rows.where(~is_giant), _encode_texts, f"{row}, token_ids array<int>")
-
-    giants = rows.where(is_giant).withColumn("serial", F.monotonically_increasing_id())
-    chunked = f"serial long, number long, text string, start long, end long, head struct<{row}>"
-    chunks = as_table(run(giants, _cut_texts, chunked, chunk_chars))
-    bodies = spread(chunks.drop("head"), _CHUNK_KEY)
-    matrices = run(bodies, _matrices, "serial long, number long, weights binary, reaches array<long>")
-    schema = arrow_schema(_CUTS)
-    cuts = matrices.groupBy("serial").applyInArrow(lambda text: pa.table(_best_cuts(text), schema), _CUTS)
-    traced = run(bodies.join(cuts, _CHUNK_KEY), _trace_chunks, "serial long, number long, ids array<int>")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])
-    heads = chunks.where("number = 0").select("serial", "head.row")
-    assembled = traced.groupBy("serial").agg(in_order.alias("token_ids")).join(heads, "serial")
-    return ordinary.unionByName(assembled.drop("serial")).select("row.*", "token_ids")
+    ordinary, giants = _by_size(documents, F.struct("*").dropFields("text", "token_ids"), giant_chars)
+    whole = run(ordinary, _encode_texts, f"{_row_type(ordinary)}, token_ids array<int>")
+    return whole.unionByName(_encode_in_chunks(giants, run, chunk_chars)).select("row.*", "token_ids")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -79,19 +67,51 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _runner(rows, vocabulary)(rows, _decode_rows, f"{rows.schema.toDDL()}, text string").select("row.*", "text")
 
 
-def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_and_verify(
+    documents: DataFrame, vocabulary: Vocabulary, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """Like ``encode``, adding ``n_tokens`` and ``round_trip``: whether decoding gives back the very text.
 
     It does not if the model normalizes the text, or if the text has U+2581, which SentencePiece reads as a space.
     """
+    run = _runner(documents, vocabulary)
     others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "round_trip")
-    rows = documents.select(others.alias("others"), "text", digest(text_or_empty()).alias("original"))
-    return decode(encode(rows, vocabulary), vocabulary).select(
-        "others.*",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (digest("text") == F.col("original")).alias("round_trip"),
-    )
+    row = F.struct(others.alias("others"), F.sha2(text_or_empty(), 256).alias("original"))
+    ordinary, giants = _by_size(documents, row, giant_chars)
+    returns = f"{_row_type(ordinary)}, token_ids array<int>, round_trip boolean"
+    # Two steps in a row would each take a Python worker, and its memory, in every task.
+    whole = run(ordinary, _encode_and_verify_texts, returns)
+    verified = whole.unionByName(run(_encode_in_chunks(giants, run, chunk_chars), _verify, returns))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return verified.select("row.others.*", "token_ids", n_tokens, "round_trip")
+
+
+def _by_size(documents: DataFrame, row: Column, giant_chars: int) -> tuple[DataFrame, DataFrame]:
+    """``row`` and ``text`` of the ordinary documents, and of the giants."""
+    require_whole("giant_chars", giant_chars, 0)
+    rows = documents.select(row.alias("row"), text_or_empty().alias("text"))
+    is_giant = (F.octet_length("text") > giant_chars) & (F.length("text") > giant_chars)
+    return rows.where(~is_giant), rows.where(is_giant)
+
+
+def _encode_in_chunks(giants: DataFrame, run: Callable[..., DataFrame], chunk_chars: int) -> DataFrame:
+    """``row`` and ``token_ids``. Only a text's small matrices and its finished ids ever meet in one task again."""
+    require_whole("chunk_chars", chunk_chars, 1)
+    chunked = f"serial long, number long, text string, start long, end long, head struct<{_row_type(giants)}>"
+    numbered = giants.withColumn("serial", F.monotonically_increasing_id())
+    chunks = as_table(run(numbered, _cut_texts, chunked, chunk_chars))
+    bodies = spread(chunks.drop("head"), _CHUNK_KEY)
+    matrices = run(bodies, _matrices, "serial long, number long, weights binary, reaches array<long>")
+    schema = arrow_schema(_CUTS)
+    cuts = matrices.groupBy("serial").applyInArrow(lambda text: pa.table(_best_cuts(text), schema), _CUTS)
+    traced = run(bodies.join(cuts, _CHUNK_KEY), _trace_chunks, "serial long, number long, ids array<int>")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])
+    heads = chunks.where("number = 0").select("serial", "head.row")
+    return traced.groupBy("serial").agg(in_order.alias("token_ids")).join(heads, "serial").drop("serial")
+
+
+def _row_type(rows: DataFrame) -> str:
+    return rows.select("row").schema.toDDL()
 
 
 def _runner(frame: DataFrame, vocabulary: Vocabulary) -> Callable[..., DataFrame]:
@@ -157,11 +177,23 @@ def _trace_chunks(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
     return {"serial": batch["serial"], "number": batch["number"], "ids": best_segmentations(vocabulary, own)}
 
 
+def _encode_and_verify_texts(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    return _verify(pa.record_batch(_encode_texts(batch, vocabulary)), vocabulary)
+
+
+def _verify(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in _spelled(batch["token_ids"], vocabulary)]
+    round_trip = pc.equal(pc.struct_field(batch["row"], "original"), digests)
+    return {"row": batch["row"], "token_ids": batch["token_ids"], "round_trip": round_trip}
+
+
 def _decode_rows(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
-    lists = pc.struct_field(batch["row"], "token_ids")
+    return {"row": batch["row"], "text": _spelled(pc.struct_field(batch["row"], "token_ids"), vocabulary)}
+
+
+def _spelled(lists: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown)
     data, bounds = flat_bytes(vocabulary.surfaces.take(ids))
     spelled = cut_bytes(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).to_pylist()
-    texts = [text.decode(errors="replace").removeprefix(vocabulary.prefix) for text in spelled]
-    return {"row": batch["row"], "text": texts}
+    return [text.decode(errors="replace").removeprefix(vocabulary.prefix) for text in spelled]
