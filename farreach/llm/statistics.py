@@ -1,6 +1,5 @@
 """Statistics of whole texts, in built-in expressions, and labelled tables of them to learn from."""
 
-from collections.abc import Callable
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -8,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farreach.llm.text import text_or_empty, words
+from farreach.llm.text import text_or_empty
 from farreach.llm.training import labelled_sample
 
 # What the quality models see, as SQL over the counts of ``text_counts``. A share of nothing is 0.
@@ -26,10 +25,10 @@ FEATURES = {
     "exclamations_per_word": "n_exclamations / greatest(n_words, 1)",
 }
 
-# In Java, this short form of a word between ASCII white space is matched faster than its list of ranges.
-_WORD = r"\S+"
-# All characters that are counted by kind. They are few, so they are picked out first, in one pass.
-_MARKS = f"[^{ascii_lowercase} ]+"
+# Splitting at a single character is faster than matching words, so all other white space first becomes a space.
+_OTHER_SPACE = r"[\t\n\x0B\f\r]"
+# Most characters are not counted by kind. They are removed first, in one pass, which leaves the marks.
+_UNMARKED = f"[{ascii_lowercase} ]+"
 
 
 class Examples(NamedTuple):
@@ -48,9 +47,10 @@ def text_counts(documents: DataFrame, *carried: str) -> DataFrame:
     ``n_exclamations``. The work per text is that of sorting its words.
     """
     texts = documents.select(*carried, text_or_empty().alias("text"))
-    texts = _generated(texts, words=words(F.col("text"), _WORD), marks=F.concat_ws("", words(F.col("text"), _MARKS)))
+    words = F.array_remove(F.split(F.regexp_replace("text", _OTHER_SPACE, " "), " "), "")
+    texts = _generated(texts, words=words, marks=F.regexp_replace("text", _UNMARKED, ""))
     texts = texts.withColumn("hashed", _hashed_windows())
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     texts = _generated(texts, lines=lines, suspects=_suspect_windows())
     counts = {
         "n_words": F.size("words"),
@@ -100,14 +100,10 @@ def _marks(pattern: str) -> Column:
     return F.regexp_count("marks", F.lit(pattern))
 
 
-def _window_at(start: Column) -> list[Column]:
-    return [F.get("words", start + step) for step in range(3)]
-
-
 def _hashed_windows() -> Column:
     """For every three-word window, half a hash and its start in one number, sorted. Plain numbers sort fastest."""
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*_window_at(start)), 32) + start))
+    windows = F.arrays_zip(*[F.slice("words", first, F.greatest(F.size("words") - 2, F.lit(0))) for first in (1, 2, 3)])
+    return F.sort_array(F.transform(windows, lambda words, start: F.shiftleft(F.xxhash64(words), 32).bitwiseOR(start)))
 
 
 def _suspect_windows() -> Column:
@@ -115,20 +111,21 @@ def _suspect_windows() -> Column:
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *_window_at(start)).alias("words"), start.alias("start"))
-
-    return F.sort_array(F.transform(_with_twins("hashed", lambda number: F.shiftright(number, 32)), spelled))
-
+        words = F.concat_ws(" ", *[F.get("words", start + step) for step in range(3)])
+        return F.struct(words.alias("words"), start.alias("start"))
 
-def _repeated_words() -> Column:
-    starts = _with_twins("suspects", lambda window: window["words"])["start"]
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+    def if_twins(number: Column, following: Column) -> Column:
+        same_hash = F.shiftright(number.bitwiseXOR(following), 32) == 0
+        return F.when(same_hash, F.array(number, following)).otherwise(F.array())
 
+    twins = F.flatten(F.zip_with("hashed", F.slice("hashed", 2, F.size("hashed")), if_twins))
+    return F.sort_array(F.transform(F.array_distinct(twins), spelled))
 
-def _with_twins(ordered: str, key: Callable[[Column], Column]) -> Column:
-    """The elements of a sorted array that have the same ``key`` as a neighbour."""
 
-    def has_twin(element: Column, index: Column) -> Column:
-        return (key(element) == key(F.get(ordered, index - 1))) | (key(element) == key(F.get(ordered, index + 1)))
+def _repeated_words() -> Column:
+    def has_twin(window: Column, index: Column) -> Column:
+        before, after = (F.get("suspects", index + step)["words"] for step in (-1, 1))
+        return (window["words"] == before) | (window["words"] == after)
 
-    return F.filter(ordered, has_twin)
+    starts = F.filter("suspects", has_twin)["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
