@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farreach.functions.columns import evaluated_once
 from farreach.limits import require_whole
 from farreach.lineage import checkpoint
-from farreach.llm.phrase_index import build_index, find_phrases, terms
+from farreach.llm.phrase_index import build_index, find_phrases, term_count, terms
 from farreach.llm.text import DOCUMENT_KEY, document_key, keyed_rows
 from farreach.operators.skew import lookup, tiled_join
 
@@ -59,7 +59,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
         listed(F.when(exact, F.col("item_id"))).alias("item_ids"),
         listed(F.col("item_id")).alias("all_item_ids"),
     )
-    sized = documents.select("doc_id", *document_key(), F.size(terms()).cast("long").alias("n_words"))
+    sized = documents.select("doc_id", *document_key(), term_count().alias("n_words"))
     return lookup(sized, found, DOCUMENT_KEY, "left").select(
         "doc_id",
         "n_words",

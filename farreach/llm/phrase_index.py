@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farreach.limits import require_whole
 from farreach.lineage import Measured, as_table, checkpoint, measure
-from farreach.llm.text import DOCUMENT_KEY, PLAIN_WORD, document_key, lower_ascii, text_or_empty, words
+from farreach.llm.text import DOCUMENT_KEY, document_key, lower_ascii, text_or_empty, words
 from farreach.operators.skew import lookup, split_crowded
 
 # Lists are joined by document, term and block of positions, so neither a common term nor a long text is a hot key.
@@ -16,10 +16,18 @@ _BLOCK_BITS = 5
 
 _CANDIDATE = (*DOCUMENT_KEY, "phrase_id", "length", "start")
 
+# A plain word as it is written. Java matches a list of single characters faster than a list of ranges.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
 
 def terms() -> Column:
     """The terms of the ``text`` column; null has none."""
-    return words(lower_ascii(text_or_empty()), PLAIN_WORD)
+    return F.transform(words(text_or_empty(), _WORD), lower_ascii)
+
+
+def term_count() -> Column:
+    """How many ``terms`` there are."""
+    return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
 
 
 def postings(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -30,8 +38,10 @@ def postings(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataF
     keyed = documents.select(*document_key(), "text")
     single, sharing_ids = split_crowded(keyed, ["key_id"], limit=1)
     distinct = single if sharing_ids is None else single.unionByName(sharing_ids.distinct())
-    listed = distinct.select(F.inline(F.array(F.struct(*DOCUMENT_KEY, terms().alias("terms")))))
-    index = listed.select(*DOCUMENT_KEY, F.posexplode("terms").alias("position", "term"))
+    listed = distinct.select(F.inline(F.array(F.struct(*DOCUMENT_KEY, words(text_or_empty(), _WORD).alias("words")))))
+    index = listed.select(*DOCUMENT_KEY, F.posexplode("words").alias("position", "term"))
+    # Word by word, few need the slow way to lower case. Were the term nullable, a join would compute it twice.
+    index = index.withColumn("term", F.coalesce(lower_ascii(F.col("term")), F.lit("")))
     return index if vocabulary is None else lookup(index, vocabulary.select("term").distinct(), ["term"], "semi")
 
 
