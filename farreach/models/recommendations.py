@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farreach.limits import Limits
 from farreach.lineage import Measured, as_table, loop_stores, measure
+from farreach.models.customer_blocks import CustomerBlocks
 from farreach.operators.grouped import apply_per_chunk, to_numpy
 from farreach.operators.offers import best_unbought, popularity_ranking
 from farreach.operators.purchases import PAIR, PAIR_BY_CUSTOMER
@@ -47,8 +48,9 @@ class Recommendations(NamedTuple):
 def recommend(purchases: DataFrame, n: int) -> Recommendations:
     """For every customer, ``n`` products that others have bought but they have not; all of them, if there are fewer."""
     pairs = as_table(purchases.select(*PAIR_BY_CUSTOMER).distinct())
-    by_popularity = best_unbought(pairs, popularity_ranking(pairs), n).select(*_OFFER)
-    return Recommendations(rank_products(pairs, fit_products(pairs), n), by_popularity)
+    blocks = CustomerBlocks(pairs, TASTES)
+    by_popularity = best_unbought(blocks.pairs, popularity_ranking(pairs), n).select(*_OFFER)
+    return Recommendations(rank_products(blocks, fit_products(blocks), n), by_popularity)
 
 
 def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame:
@@ -59,41 +61,47 @@ def count_hits(offers: Recommendations, later_purchases: DataFrame) -> DataFrame
     return outcomes.groupBy("ranking").agg(F.count("*").alias("n_recommended"), F.count("_hit").alias("hits"))
 
 
-def fit_products(pairs: DataFrame) -> DataFrame:
+def fit_products(pairs: DataFrame | CustomerBlocks) -> DataFrame:
     """Every ``product_id`` of the distinct ``pairs`` with its number of ``buyers`` and its ``vector``.
 
     Vectors are divided by the buyers when customers take them up, which keeps best sellers from drowning out tastes.
     """
-    start = F.array(*[F.xxhash64("product_id", F.lit(axis)) / 2.0**63 * F.sqrt("buyers") for axis in _AXES])
-    products = measure(pairs.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("vector", start))
+    blocks = _in_blocks(pairs)
+    vector = F.array(*[F.xxhash64("product_id", F.lit(axis)) / 2.0**63 * F.sqrt("buyers") for axis in _AXES])
+    products = measure(blocks.pairs.groupBy("product_id").agg(F.count("*").alias("buyers")))
     for remaining in reversed(range(DOUBLE_STEPS)):
         # Weak directions would drown in rounding after more than two steps, so they are made orthonormal again.
-        stepped = _step(pairs, _step(pairs, products))
-        basis = _taste_basis(stepped.frame.drop("product_id"), attracting_only=not remaining)
+        halfway, vector = _step(blocks, products, vector), F.col("vector")
+        stepped = _step(blocks, halfway, vector)
+        previous = halfway.derived(halfway.frame.select("product_id", _diluted(vector).alias("previous")))
+        iterates = lookup(stepped.frame, previous, ["product_id"]).drop("product_id")
+        basis = _taste_basis(iterates, attracting_only=not remaining)
         sums = [" + ".join(f"{weight!r}D * get(vector, {axis})" for axis, weight in enumerate(row)) for row in basis]
         turned = F.array(*map(F.expr, sums)).alias("vector")
         products = stepped.derived(stepped.frame.select("product_id", "buyers", turned))
     return as_table(products.frame)
 
 
-def rank_products(pairs: DataFrame, products: DataFrame, n: int) -> DataFrame:
+def rank_products(pairs: DataFrame | CustomerBlocks, products: DataFrame, n: int) -> DataFrame:
     """Each customer's ``n`` unbought products of highest score. The longer vector, then the more popular, wins ties.
 
     The products are broadcast page by page, each within the broadcast limit, to the customers who are still searching.
     """
+    blocks = _in_blocks(pairs)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     products = measure(with_position(products, [length.desc(), F.desc("buyers"), "product_id"]))
-    owned = lookup(pairs, products, ["product_id"])
-    taste = F.array(*[F.sum(F.col("vector")[axis] / (F.col("buyers") + 1)) for axis in range(TASTES)])
+    tastes = blocks.customer_totals(products, _diluted(F.col("vector"))).withColumnRenamed("total", "taste")
     empty = F.expr("named_struct('positions', CAST(array() AS array<long>), 'scores', CAST(array() AS array<double>))")
-    searching = measure(owned.groupBy("customer_id").agg(taste.alias("taste"), empty.alias("best")))
+    searching = measure(tastes.withColumn("best", empty))
 
-    finished, first, size, stores = [], 1, Limits.of(pairs).tile_rows, loop_stores()
+    positions = products.frame.select("product_id", "position")
+    finished, first, size, stores = [], 1, Limits.of(positions).tile_rows, loop_stores()
     while searching.rows or not finished:
-        size = max(min(size, broadcast_capacity(pairs, TASTES)), 1)
+        size = max(min(size, broadcast_capacity(positions, TASTES)), 1)
         on_page = F.col("position").between(first, first + size - 1)
         page = products.frame.where(on_page).toArrow().sort_by("position")["vector"]
-        asked = lookup(owned.where(on_page), searching, _CUSTOMER, "semi") if finished else owned.where(on_page)
+        owned = lookup(blocks.pairs, positions.where(on_page), ["product_id"])
+        asked = lookup(owned, searching, _CUSTOMER, "semi") if finished else owned
         barred = asked.groupBy("customer_id").agg(F.collect_list("position").alias("barred"))
         best = _page_search(page, first, n, is_last=first + size > products.rows)("taste", "barred", "best")
         searched = searching.frame.join(barred, _CUSTOMER, "left").select("customer_id", "taste", best.alias("best"))
@@ -105,18 +113,22 @@ def rank_products(pairs: DataFrame, products: DataFrame, n: int) -> DataFrame:
 
     lists = reduce(DataFrame.union, finished)
     listed = lists.selectExpr("customer_id", "posexplode(best.positions) AS (rank, position)")
-    return lookup(listed.withColumn("rank", F.col("rank") + 1), products, ["position"]).select(*_OFFER)
-
-
-def _step(pairs: DataFrame, products: Measured) -> Measured:
-    """Each product's next ``vector``, from the other products of its buyers, and its ``previous`` one, diluted."""
-    diluted = [F.expr(f"get(vector, {index}) / (buyers + 1) AS {axis}") for index, axis in enumerate(_AXES)]
-    owned = lookup(pairs, products.derived(products.frame.select("product_id", *diluted)), ["product_id"])
-    totals, previous = F.array(*map(F.sum, _AXES)).alias("totals"), F.array(*map(F.max, _AXES)).alias("previous")
-    customers = owned.groupBy("customer_id").agg(totals, F.count("*").alias("n_owned"))
-    others = F.array(*[F.expr(f"sum((get(totals, {index}) - {axis}) / n_owned)") for index, axis in enumerate(_AXES)])
-    pulled = lookup(owned, customers, _CUSTOMER).groupBy("product_id")
-    return measure(pulled.agg(F.count("*").alias("buyers"), previous, others.alias("vector")), as_table)
+    opened = positions.where(F.col("position") < first)
+    return lookup(listed.withColumn("rank", F.col("rank") + 1), opened, ["position"]).select(*_OFFER)
+
+
+def _in_blocks(pairs: DataFrame | CustomerBlocks) -> CustomerBlocks:
+    return pairs if isinstance(pairs, CustomerBlocks) else CustomerBlocks(pairs, TASTES)
+
+
+def _step(blocks: CustomerBlocks, products: Measured, vector: Column) -> Measured:
+    """Each product's ``buyers`` and next ``vector``, from the other products of its buyers."""
+    return measure(blocks.product_pulls(products, _diluted(vector)), as_table)
+
+
+def _diluted(vector: Column) -> Column:
+    """A product's vector as customers take it up."""
+    return F.array(*[F.get(vector, axis) / (F.col("buyers") + 1) for axis in range(TASTES)])
 
 
 def _taste_basis(products: DataFrame, attracting_only: bool) -> list[list[float]]:

@@ -1,13 +1,18 @@
 """The models on tables that are built to defeat any fixed-size shortcut."""
 
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from farreach.lineage import local_table
+from farreach.lineage import as_table, local_table, measure
 from farreach.models import recommendations
 from farreach.models.centers import choose_and_cluster, fit_centers
+from farreach.models.customer_blocks import CustomerBlocks
 from farreach.models.suppliers import choose_sites
 from tests.support import brute
 from tests.support.data import limits
@@ -66,6 +71,53 @@ def test_the_search_by_pages_finds_the_highest_scores(spark):
         assert rows_of(recommendations.rank_products(pairs, products, 3)) == expected
 
 
+def test_fitting_shuffles_less_than_two_vectors_for_each_pair(spark):
+    bought = spark.range(160_000).selectExpr("id div 40 AS customer_id", "string(pmod(hash(id), 1000)) AS product_id")
+    pairs, shuffled = as_table(bought.distinct()), {}
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def measure_and_tally(*arguments, **figures):
+        # Spark removes shuffle files that nothing refers to, so they are tallied after every step.
+        measured = measure(*arguments, **figures)
+        for file in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                shuffled[file] = file.stat().st_size
+        return measured
+
+    earlier = shuffle_files()
+    with (
+        limits(spark, broadcast_bytes=500_000),
+        patch.object(type(spark.sparkContext), "defaultParallelism", 4),
+        patch.object(recommendations, "measure", measure_and_tally),
+    ):
+        assert recommendations.fit_products(pairs).count() == 1000
+    assert 0 < sum(shuffled.values()) / pairs.count() < 2 * 8 * recommendations.TASTES
+
+
+@pytest.mark.parametrize("tight", [{}, {"task_rows": 20, "broadcast_bytes": 0}])
+def test_sums_by_blocks_equal_the_matrix_products(spark, tight):
+    chance = np.random.default_rng(0)
+    vectors, bought = chance.normal(size=(40, 3)), chance.random((25, 40)) < 0.1
+    bought[0] = bought[:, 0] = True
+    pairs = [(customer, str(number)) for customer, number in np.argwhere(bought).tolist()]
+    pairs += [(customer, "not listed") for customer in (0, 1, 99)]
+    products = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)]
+    products = measure(local_table(spark, products, "product_id string, vector array<double>"))
+    with limits(spark, **tight):
+        blocks = CustomerBlocks(local_table(spark, pairs, PAIRS), 3)
+        totals = sorted(blocks.customer_totals(products, F.col("vector")).collect())
+        pulls = sorted(blocks.product_pulls(products, F.col("vector")).collect(), key=lambda row: int(row.product_id))
+    together = bought.T @ (bought / bought.sum(axis=1, keepdims=True))
+    np.fill_diagonal(together, 0)
+    assert [row.customer_id for row in totals] == list(range(25))
+    assert [row.buyers for row in pulls] == bought.sum(axis=0).tolist()
+    np.testing.assert_allclose([row.total for row in totals], bought @ vectors, rtol=1e-10)
+    np.testing.assert_allclose([row.vector for row in pulls], together @ vectors, rtol=1e-10)
+
+
 @pytest.mark.parametrize("task_rows", [10**6, 20])
 def test_chosen_sites_bracket_the_true_optimum(spark, task_rows):
     positions, places = clumps(40, dimension=2), clumps(12, dimension=2) + 0.5
